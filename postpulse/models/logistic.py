@@ -3,12 +3,10 @@
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +30,8 @@ TERM_COLUMNS = {
 # The 97.5th percentile of the standard normal distribution.
 Z_CRITICAL = 1.959964
 
-_MAX_NEWTON_STEPS = 50
-_CELLS_PER_TASK = 50_000
+_MAX_REFINEMENTS = 6
+_CELLS_PER_TASK = 200_000
 _SINGULAR_CONDITION = 1e13
 
 
@@ -99,33 +97,32 @@ def fit(
 
     Raises `TrainingDataError` if there are no rows, a single class, or null or infinite values.
     """
-    counted = train.groupBy(*[F.col(name).cast("double") for name in features]).agg(
-        F.count("*").alias("n"),
-        F.count_if(F.col("label") == 1).alias("popular"),
-        F.count_if(F.col("label") == 0).alias("unpopular"),
+    cells = train.groupBy(*[F.col(name).cast("double") for name in (*features, "label")]).agg(
+        F.count("*").alias("weight")
     )
-    with cached(counted):
-        profile = _validated_profile(counted, features)
-        cells = counted.coalesce(math.ceil(profile.n_cells / _CELLS_PER_TASK))
+    with cached(cells):
+        profile = _validated_profile(cells, features)
+        class_sizes = (profile.n - profile.n_popular, profile.n_popular)
+        weighted = cells.coalesce(math.ceil(profile.n_cells / _CELLS_PER_TASK))
         if balanced:
-            cells = cells.withColumns(
-                {c: F.col(c) * (profile.n / 2 / profile[c]) for c in ("popular", "unpopular")}
-            )
+            class_size = F.lit(list(class_sizes))[F.col("label").cast("int")]
+            weighted = weighted.withColumn("weight", F.col("weight") / class_size * profile.n / 2)
         scales = {name: scale for name, scale in zip(features, profile.stddevs) if scale > 0}
         if scales:
-            solution = None if penalty else _solve_exactly(cells, list(scales))
-            intercept, slopes = solution or _solve_by_descent(cells, scales, penalty)
+            model = _refine(_fit_with_mllib(weighted, scales, penalty), weighted, scales, profile.n)
         else:
-            intercept, slopes = 0.0 if balanced else math.log(profile.popular / profile.unpopular), {}
-    coefficients = {name: float(slopes.get(name, 0.0)) for name in features}
-    return PopularityModel(intercept, coefficients, penalty)
+            model = PopularityModel(0.0 if balanced else math.log(class_sizes[1] / class_sizes[0]), {})
+    coefficients = {name: model.coefficients.get(name, 0.0) for name in features}
+    return PopularityModel(model.intercept, coefficients, penalty)
 
 
 def _validated_profile(cells: DataFrame, features: Sequence[str]) -> Row:
     usable = [F.coalesce(F.abs(name) < math.inf, F.lit(False)) for name in features]
     profile = cells.agg(
-        F.count("*").alias("n_cells"),
-        *[F.sum(name).alias(name) for name in ("n", "popular", "unpopular")],
+        F.expr("count(*) AS n_cells"),
+        F.expr("sum(weight) AS n"),
+        F.expr("sum(if(label = 1, weight, 0)) AS n_popular"),
+        F.expr("bool_and(label <=> 0 OR label <=> 1) AS labelled"),
         F.array(*[F.bool_and(condition) for condition in usable]).alias("usable"),
         F.array(*[_weighted_stddev(name) for name in features]).alias("stddevs"),
     ).collect()[0]
@@ -134,57 +131,81 @@ def _validated_profile(cells: DataFrame, features: Sequence[str]) -> Row:
     broken = [name for name, sound in zip(features, profile.usable) if not sound]
     if broken:
         raise TrainingDataError(f"null or infinite values in feature {', '.join(broken)}")
-    if profile.popular + profile.unpopular < profile.n:
+    if not profile.labelled:
         raise TrainingDataError("every training label must be 0 or 1")
-    if not (profile.popular and profile.unpopular):
+    if profile.n_popular in (0, profile.n):
         raise NothingToLearnError(f"all {profile.n} training rows belong to a single class")
     return profile
 
 
 def _weighted_stddev(name: str) -> Column:
     """Aggregate over cells: the sample deviation of the posts that they stand for."""
-    value, n = F.col(name), F.col("n")
+    value, n = F.col(name), F.col("weight")
     scatter = F.sum(n * value * value) - F.sum(n * value) ** 2 / F.sum(n)
     return F.when(F.min(value) < F.max(value), F.sqrt(scatter / (F.sum(n) - 1))).otherwise(0.0)
 
 
-def _assembled(cells: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(cells)
+def _fit_with_mllib(cells: DataFrame, scales: dict[str, float], penalty: float) -> PopularityModel:
+    # MLlib would not read the weights as repeats when it standardises, so that is done here.
+    scaled = cells.withColumns({name: F.col(name) / scale for name, scale in scales.items()})
+    regression = LogisticRegression(
+        family="binomial", weightCol="weight", regParam=penalty, standardization=False
+    )
+    fitted = regression.fit(
+        VectorAssembler(inputCols=list(scales), outputCol="features").transform(scaled)
+    )
+    slopes = {name: float(slope) / scales[name] for name, slope in zip(scales, fitted.coefficients)}
+    return PopularityModel(fitted.intercept, slopes, penalty)
 
 
-def _solve_exactly(cells: DataFrame, features: list[str]) -> tuple[float, dict] | None:
-    """Newton's method: about ten passes to full precision, or None if it finds no optimum."""
-    weight = F.col("popular") + F.col("unpopular")
-    shares = cells.withColumns({"weight": weight, "label": F.col("popular") / weight})
-    model = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", tol=1e-10, maxIter=_MAX_NEWTON_STEPS
-    ).fit(_assembled(shares, features))
-    if model.summary.numIterations >= _MAX_NEWTON_STEPS:
-        return None
-    return model.intercept, dict(zip(features, model.coefficients))
+def _refine(
+    model: PopularityModel, cells: DataFrame, scales: dict[str, float], n_posts: int
+) -> PopularityModel:
+    """Finish MLlib's fit with Newton steps, usually one.
 
+    MLlib stops once the gradient is small. With heavy-tailed features the likelihood is so flat
+    that the last digits are then still open, and would vary with the partitioning.
+    """
+    ridge = n_posts * model.penalty * np.array([0.0, *scales.values()]) ** 2
+    for _ in range(_MAX_REFINEMENTS):
+        terms = np.array(list(model.terms.values()))
+        gradient, information = _derivatives(model, cells, F.col("weight"))
+        covariance = _inverse(information + np.diag(ridge))
+        if covariance is None:
+            break
+        step = covariance @ (gradient - ridge * terms)
+        intercept, *slopes = (terms + step).tolist()
+        model = PopularityModel(intercept, dict(zip(scales, slopes)), model.penalty)
+        if np.allclose(terms + step, terms, rtol=1e-4, atol=1e-14):
+            break
+    return model
+
+
+def _derivatives(
+    model: PopularityModel, rows: DataFrame, weight: Column
+) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient of the log-likelihood and the information matrix, in one aggregate."""
+    values = [F.lit(1.0), *map(F.col, model.coefficients)]
+    size, probability = len(values), F.col("probability")
+    residual = weight * (F.col("label") - probability)
+    variance = weight * probability * (1 - probability)
+    sums = model.score(rows).agg(
+        *[F.sum(residual * x) for x in values],
+        *[F.sum(variance * (x * y)) for x in values for y in values],
+    )
+    totals = np.array([total or 0.0 for total in sums.collect()[0]])
+    return totals[:size], totals[size:].reshape(size, size)
 
-def _solve_by_descent(
-    cells: DataFrame, scales: dict[str, float], penalty: float
-) -> tuple[float, dict]:
-    """L-BFGS, which handles a penalty and cannot diverge.
 
-    The features are standardised here, because MLlib would not read the weights as repeats.
-    """
-    by_label = cells.select(
-        *[(F.col(name) / scale).alias(name) for name, scale in scales.items()],
-        F.posexplode(F.array("unpopular", "popular")).alias("label", "weight"),
-    ).where(F.col("weight") > 0)
-    model = LogisticRegression(
-        family="binomial",
-        weightCol="weight",
-        regParam=penalty,
-        standardization=False,
-        tol=1e-15,
-        maxIter=200,
-    ).fit(_assembled(by_label, list(scales)))
-    slopes = {name: slope / scales[name] for name, slope in zip(scales, model.coefficients)}
-    return model.intercept, slopes
+def _inverse(information: np.ndarray) -> np.ndarray | None:
+    """The inverse, or None if there is none. Rescaling keeps the features' units out of that."""
+    spread = np.sqrt(np.diag(information))
+    if not spread.all():
+        return None
+    units = np.outer(spread, spread)
+    if np.linalg.cond(information / units) > _SINGULAR_CONDITION:
+        return None
+    return np.linalg.inv(information / units) / units
 
 
 def feature_effects(model: PopularityModel, train: DataFrame) -> DataFrame:
@@ -207,31 +228,14 @@ def coefficient_significance(model: PopularityModel, train: DataFrame) -> DataFr
 
     They are null if the information matrix has no inverse, as with a constant feature.
     """
-    errors = _standard_errors(_information_matrix(model, train))
-    rows = [(*term, error) for term, error in zip(model.terms.items(), errors)]
+    _, information = _derivatives(model, train, F.lit(1.0))
+    covariance = _inverse(information)
+    rows = [
+        (*term, None if covariance is None else math.sqrt(covariance[index, index]))
+        for index, term in enumerate(model.terms.items())
+    ]
     return (
         small_table(train.sparkSession, rows, "term string, coefficient double, std_error double")
         .withColumn("z_stat", F.try_divide("coefficient", "std_error"))
         .withColumn("significant", F.abs("z_stat") > Z_CRITICAL)
     )
-
-
-def _information_matrix(model: PopularityModel, train: DataFrame) -> np.ndarray:
-    values = [F.lit(1.0), *map(F.col, model.coefficients)]
-    entries = list(combinations_with_replacement(range(len(values)), 2))
-    weighted = train.withColumn("_weight", sigmoid(model.logit()) * sigmoid(-model.logit()))
-    sums = weighted.agg(*[F.sum(F.col("_weight") * values[i] * values[j]) for i, j in entries])
-    matrix = np.zeros((len(values), len(values)))
-    for (i, j), total in zip(entries, sums.collect()[0]):
-        matrix[i, j] = matrix[j, i] = total or 0.0
-    return matrix
-
-
-def _standard_errors(information: np.ndarray) -> list[float | None]:
-    scale = np.sqrt(np.diag(information))
-    if scale.all():
-        # With a unit diagonal, the condition number no longer depends on the features' units.
-        unit = information / np.outer(scale, scale)
-        if np.linalg.cond(unit) < _SINGULAR_CONDITION:
-            return (np.sqrt(np.diag(np.linalg.inv(unit))) / scale).tolist()
-    return [None] * len(information)

@@ -9,14 +9,10 @@ from pyspark.sql import functions as F
 from postpulse.functions.probability import digamma_rise, log_gamma
 from postpulse.operators.engagement import METRICS
 from postpulse.operators.frequency import frequency_table
-from postpulse.operators.relational import join_groups
-from postpulse.storage.workspace import materialize
 
-# The search covers these dispersions on a logarithmic scale. Each pass narrows it to one step of
-# the grid; after the last, interpolation leaves a relative error of about 1e-10.
+# Bisection covers these dispersions on a logarithmic scale, to a relative error of about 1e-11.
 _DISPERSION_RANGE = (1e-9, 1e16)
-_GRID_STEPS = 40
-_PASSES = 4
+_HALVINGS = 42
 
 
 def negative_binomial_fit(
@@ -26,16 +22,26 @@ def negative_binomial_fit(
 
     Counts that vary no more than their mean get dispersion 0, the Poisson distribution. Also gives
     `n_posts`, `mean`, `log_likelihood`, and the fitted and observed shares of zeros. The posts are
-    read once; all groups are then fitted together on their frequency table.
+    reduced to a frequency table in parallel, and each group is then fitted on its few values.
     """
     keys = [*by, "metric"]
-    counts = frequency_table(df, columns, by).select(*keys, "value", "n_posts")
-    frequencies = materialize(join_groups(counts, _moments(counts, keys), keys))
-    dispersions = _most_likely_dispersions(frequencies.where("overdispersed"), keys)
-    fitted = join_groups(frequencies, dispersions, keys, "left").fillna(0.0, ["dispersion"])
+    n = F.sum("n_posts")
+    total = F.expr("sum(cast(value AS decimal(38)) * n_posts)")
+    squares = F.expr("sum(cast(value AS decimal(38)) * value * n_posts)")
+    histograms = (
+        frequency_table(df, columns, by)
+        .groupBy(*keys)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("value", "n_posts"))).alias("histogram"),
+            (total.cast("double") / n).alias("mean"),
+            (n * (squares - total) > total * total).alias("overdispersed"),
+        )
+    )
+    dispersion = F.when(F.col("overdispersed"), _most_likely_dispersion()).otherwise(0.0)
     log_zero = F.expr("if(dispersion > 0, -log1p(dispersion * mean) / dispersion, -mean)")
     return (
-        fitted.withColumn("log_zero", log_zero)
+        histograms.withColumn("dispersion", dispersion)
+        .select(*keys, "mean", "dispersion", log_zero.alias("log_zero"), F.inline("histogram"))
         .withColumn("log_probability", F.col("log_zero") + _log_odds_against_zero())
         .groupBy(*keys)
         .agg(
@@ -49,46 +55,21 @@ def negative_binomial_fit(
     )
 
 
-def _moments(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the `mean` and whether the variance exceeds it, decided in exact arithmetic."""
-    n = F.sum("n_posts")
-    total = F.expr("sum(cast(value AS decimal(38)) * n_posts)")
-    squares = F.expr("sum(cast(value AS decimal(38)) * value * n_posts)")
-    return counts.groupBy(*keys).agg(
-        (total.cast("double") / n).alias("mean"),
-        (n * (squares - total) > total * total).alias("overdispersed"),
-    )
-
-
-def _most_likely_dispersions(frequencies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Close in on the only point at which the likelihood of each group stops rising."""
-    low, high = (F.lit(math.log(end)) for end in _DISPERSION_RANGE)
-    brackets = _narrow(frequencies.withColumns({"low": low, "high": high}), keys)
-    for _ in range(_PASSES - 1):
-        brackets = _narrow(join_groups(frequencies, brackets, keys), keys)
-    crossing = "low + (high - low) * coalesce(try_divide(low_slope, low_slope - high_slope), 0)"
-    return brackets.select(*keys, F.exp(F.expr(crossing)).alias("dispersion"))
+def _most_likely_dispersion() -> Column:
+    """The only dispersion at which the likelihood of `histogram` stops rising."""
+    low, high = map(math.log, _DISPERSION_RANGE)
 
+    def halve(point: Column, step: Column) -> Column:
+        shape = F.exp(-point)
+        pull = F.log1p(F.col("mean") / shape)
+        slope = F.aggregate(
+            "histogram",
+            F.lit(0.0),
+            lambda total, bar: total + bar["n_posts"] * (pull - digamma_rise(shape, bar["value"])),
+        )
+        return point + F.signum(slope) * (high - low) / F.pow(2, step + 1)
 
-def _narrow(bracketed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Lay a grid from `low` to `high`, and return the step in which the slope changes sign."""
-    shape = F.col("shape")
-    slope = F.log1p(F.col("mean") / shape) - digamma_rise(shape, F.col("value"))
-    slopes = (
-        bracketed.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(_GRID_STEPS))))
-        .withColumn("point", F.expr(f"low + (high - low) * step / {_GRID_STEPS}"))
-        .withColumn("shape", F.exp(-F.col("point")))
-        .groupBy(*keys, "step", "point")
-        .agg(F.sum(F.col("n_posts") * slope).alias("slope"))
-    )
-    rising = F.expr("if(slope > 0 OR step = 0, point, null)")
-    falling = F.expr(f"if(slope <= 0 OR step = {_GRID_STEPS}, point, null)")
-    return slopes.groupBy(*keys).agg(
-        F.max(rising).alias("low"),
-        F.min(falling).alias("high"),
-        F.max_by("slope", rising).alias("low_slope"),
-        F.min_by("slope", falling).alias("high_slope"),
-    )
+    return F.exp(F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), F.lit((low + high) / 2), halve))
 
 
 def _log_odds_against_zero() -> Column:

@@ -1,6 +1,9 @@
 """PageRank over the graph of who reacts to whom."""
 
-from pyspark.sql import DataFrame, Observation
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.engagement import distinct_reactions
@@ -11,12 +14,36 @@ from postpulse.storage.workspace import materialize, temporary_folder
 DAMPING = 0.85
 
 # Iteration ends when no user's score moves by more than this share of itself in one step.
-TOLERANCE = 1e-9
+TOLERANCE = 1e-8
 
 # An actor's links are dealt into shards of about this size, so that none fills a task alone.
 SHARD_LINKS = 50_000
 
-_STEPS_PER_CHECKPOINT = 4
+_STEPS_PER_CHECKPOINT = 5
+_MIN_LINKS_PER_TASK = 200_000
+
+
+@dataclass(frozen=True)
+class _Graph:
+    """Users, and the `edges` that pass a `share` of an actor's score on, joined by `keys`."""
+
+    users: DataFrame
+    edges: DataFrame
+    keys: list[str]
+
+    def step(self, scores: DataFrame, receivers: DataFrame, base: float) -> DataFrame:
+        """The `receivers`, each with a new `score`: the base plus what their links bring in."""
+        shards = ["explode(sequence(0, n_shards - 1)) AS shard"] if "shard" in self.keys else []
+        senders = scores.selectExpr("user_id", "score", *shards)
+        carried = self.edges.join(senders, self.keys).selectExpr(
+            "author_id AS user_id", "share * score AS score"
+        )
+        attributes = [F.max(name).alias(name) for name in receivers.columns if name != "user_id"]
+        return (
+            union_all([receivers.withColumn("score", F.lit(base)), carried])
+            .groupBy("user_id")
+            .agg(*attributes, F.sum("score").alias("score"))
+        )
 
 
 def influence_rank(
@@ -36,16 +63,20 @@ def influence_rank(
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     links = materialize(_links(posts, interactions))
     users = materialize(_users(links, shard_links))
-    shares = links.join(users, "user_id").select(
+    edges = links.join(users, "user_id").select(
         "user_id",
         F.pmod(F.xxhash64("author_id"), "n_shards").alias("shard"),
         "author_id",
         (damping * F.col("n_links") / F.col("n_made")).alias("share"),
     )
+    n_links, most_shards = users.agg(F.sum("n_made"), F.max("n_shards")).fillna(1).collect()[0]
+    # Where no actor needs shards, leaving them out saves one of the two shuffles in each step.
+    keys = ["user_id", "shard"] if most_shards > 1 else ["user_id"]
+    shuffle_partitions = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(shuffle_partitions, math.ceil(n_links / _MIN_LINKS_PER_TASK))
     # Kept in the join's own layout, the links are shuffled and sorted once for all steps.
-    keys = ["user_id", "shard"]
-    with cached(shares.repartition(*keys).sortWithinPartitions(*keys)) as edges:
-        scores, total = _converge(users, edges, damping, tolerance)
+    with cached(edges.repartition(partitions, *keys).sortWithinPartitions(*keys)) as laid_out:
+        scores, total = _converge(_Graph(users, laid_out, keys), damping, tolerance)
     influence = F.col("score") / F.lit(total).cast("double")
     return scores.select("user_id", "n_received", "n_made", influence.alias("influence"))
 
@@ -73,44 +104,28 @@ def _users(links: DataFrame, shard_links: int) -> DataFrame:
     )
 
 
-def _converge(
-    users: DataFrame, edges: DataFrame, damping: float, tolerance: float
-) -> tuple[DataFrame, float | None]:
+def _converge(graph: _Graph, damping: float, tolerance: float) -> tuple[DataFrame, float | None]:
     """Unnormalised scores and their total.
 
     Every user gets the same base score on top of what links bring in. Any base leads to the same
     proportions, so it can stay fixed for a few steps, which then run as one query. It is reset at
     each checkpoint to the score that links do not pass on, because that converges fastest.
     """
-    scores, base, previous_folder = users.withColumn("score", F.lit(1.0)), 1 - damping, None
+    scores, base, superseded = graph.users.withColumn("score", F.lit(1.0)), 1 - damping, None
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT - 1):
-            scores = _step(scores, users, edges, base)
-        last = scores.select(*users.columns, F.col("score").alias("previous"))
-        observed, folder = Observation(), temporary_folder(users.sparkSession)
-        watched = _step(scores, last, edges, base).observe(
-            observed,
-            F.expr("sum(score) AS total"),
-            F.avg(F.col("score") * (1 - damping * F.signum("n_made"))).alias("base"),
-            F.expr("coalesce(max(abs(1 - previous / score)), 0) AS change"),
+            scores = graph.step(scores, graph.users, base)
+        folder = temporary_folder(scores.sparkSession)
+        scores = (folder / "scores").write_table(
+            graph.step(scores, scores.withColumnRenamed("score", "previous"), base)
         )
-        scores = (folder / "scores").write_table(watched.drop("previous"))
-        if previous_folder:
-            previous_folder.discard()
-        if observed.get["change"] <= tolerance:
-            return scores, observed.get["total"]
-        base, previous_folder = observed.get["base"], folder
-
-
-def _step(scores: DataFrame, users: DataFrame, edges: DataFrame, base: float) -> DataFrame:
-    """`users`, each with a new `score`: the base plus what their incoming links carry."""
-    senders = scores.select("user_id", "score", F.expr("explode(sequence(0, n_shards - 1)) AS shard"))
-    carried = edges.join(senders, ["user_id", "shard"]).selectExpr(
-        "author_id AS user_id", "share * score AS score"
-    )
-    attributes = [F.max(name).alias(name) for name in users.columns if name != "user_id"]
-    return (
-        union_all([users.withColumn("score", F.lit(base)), carried])
-        .groupBy("user_id")
-        .agg(*attributes, F.sum("score").alias("score"))
-    )
+        if superseded:
+            superseded.discard()
+        total, base, change = scores.selectExpr(
+            "sum(score)",
+            f"avg(score * (1 - {damping}D * sign(n_made)))",
+            "coalesce(max(abs(1 - previous / score)), 0)",
+        ).collect()[0]
+        if change <= tolerance:
+            return scores, total
+        superseded = folder
