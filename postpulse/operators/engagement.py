@@ -8,33 +8,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.posts import in_first_day, is_reaction
+from postpulse.operators.skew import join_skewed
 
 METRICS = ("likes", "comments")
 
 
-def _deliveries(interactions: DataFrame) -> DataFrame:
-    return interactions.where(is_reaction()).withColumn("is_like", F.col("kind") == "like")
-
-
 def distinct_reactions(interactions: DataFrame, *columns: str) -> DataFrame:
     """One row per reaction of a table or stream: `interaction_id` and the named columns.
 
     `is_like` may be named too. Naming only what is needed keeps the shuffle narrow. A stream
     remembers every id, without a watermark, because a copy may come at any later time.
     """
-    rows = _deliveries(interactions).select("interaction_id", *columns)
+    delivered = interactions.where(is_reaction()).withColumn("is_like", F.col("kind") == "like")
+    rows = delivered.select("interaction_id", *columns)
     return rows.dropDuplicates(["interaction_id"]) if rows.isStreaming else rows.distinct()
 
 
-def reactions_on_posts(posts: DataFrame, interactions: DataFrame) -> DataFrame:
-    """One row per reaction to a known post, with the post's `author_id` and `created_at`.
-
-    Copies are dropped after the join. No later step can then lean on the join's partitioning,
-    which leaves adaptive execution free to split the partition of a viral post.
-    """
-    known = posts.select("post_id", F.col("user_id").alias("author_id"), "created_at")
-    joined = _deliveries(interactions).drop("kind").join(known, "post_id")
-    return joined.dropDuplicates(["interaction_id"])
+def join_posts(reactions: DataFrame, posts: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the columns of `posts` to their reactions, spreading those of a viral post over tasks."""
+    return join_skewed(reactions, posts, ["post_id"], "interaction_id", how)
 
 
 def like_and_comment_counts() -> list[Column]:
@@ -63,4 +55,6 @@ def post_engagement(posts: DataFrame, interactions: DataFrame) -> DataFrame:
 
 def first_day_engagement(posts: DataFrame, interactions: DataFrame) -> DataFrame:
     """Every post with the `likes`, `comments` and `engagement` of its first 24 hours."""
-    return with_counts(posts, reactions_on_posts(posts, interactions).where(in_first_day()))
+    reactions = distinct_reactions(interactions, "post_id", "is_like", "ts")
+    dated = join_posts(reactions, posts.select("post_id", "created_at"))
+    return with_counts(posts, dated.where(in_first_day()))

@@ -7,6 +7,7 @@ from postpulse.functions.posts import content_length, first_day_end, split_bucke
 from postpulse.operators import history
 from postpulse.operators.engagement import distinct_reactions, first_day_engagement, with_counts
 from postpulse.operators.frequency import quantile_of
+from postpulse.storage.workspace import materialize
 
 FEATURES = ("content_length", "prior_engagement")
 POPULAR_QUANTILE = 0.5
@@ -54,8 +55,9 @@ def first_day_labels(posts: DataFrame, interactions: DataFrame) -> DataFrame:
     threshold and get a label.
     """
     data_end = interactions.agg(F.max("ts")).scalar()
-    counted = first_day_engagement(posts, interactions).withColumn(
-        "mature", F.coalesce(first_day_end() <= data_end, F.lit(False))
+    mature = F.coalesce(first_day_end() <= data_end, F.lit(False)).alias("mature")
+    counted = materialize(
+        first_day_engagement(posts, interactions).select("post_id", "engagement", mature)
     )
     threshold = quantile_of(counted.where("mature"), "engagement", POPULAR_QUANTILE)
     return with_label(counted, threshold=threshold).select(

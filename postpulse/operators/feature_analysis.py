@@ -11,18 +11,15 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.numeric import correlation_from, sample_variance, zero_if_negligible
 from postpulse.operators.examples import FEATURES
-from postpulse.operators.frequency import (
-    QUARTILES,
-    frequency_table,
-    per_metric,
-    quantile,
-    with_ranks,
-)
+from postpulse.operators.frequency import QUARTILES, frequency_table, per_metric, quantile, ranks_of
 from postpulse.operators.relational import union_all, with_every_key
+from postpulse.operators.skew import join_skewed
+from postpulse.storage.workspace import materialize
 
 STRICTER_QUANTILE_PERCENTS = (50, 75, 90, 95, 99)
 
 _BANDS = range(1, len(QUARTILES) + 2)
+_MAX_BROADCAST_RANKS = 1_000_000
 
 
 def threshold_sensitivity(
@@ -122,10 +119,22 @@ def feature_drift(train: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _with_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add each column's ranks: by broadcast where its values are counted as few, else by shuffle."""
+    frequencies = materialize(frequency_table(df, columns, many_values=True))
+    n_values = dict(frequencies.groupBy("metric").count().collect())
+    for name in sorted(columns, key=lambda name: -n_values.get(name, 0)):
+        ranks = ranks_of(frequencies, name)
+        if n_values.get(name, 0) <= _MAX_BROADCAST_RANKS:
+            df = df.join(F.broadcast(ranks), name)
+        else:
+            df = join_skewed(df, ranks, [name], "post_id")
+    return df
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`pearson` and `spearman` for each pair of columns, in one aggregate over complete rows."""
-    complete = df.select(*columns).dropna()
-    ranked = with_ranks(complete, frequency_table(complete, columns, many_values=True), columns)
+    """`pearson` and `spearman` for each pair of columns, in one aggregate over complete posts."""
+    ranked = _with_ranks(df.select("post_id", *columns).dropna(), columns)
     pairs = list(combinations(sorted(columns), 2))
     suffixes = {"pearson": "", "spearman": "_rank"}
     moments = ranked.agg(

@@ -85,21 +85,14 @@ def per_metric(summary: DataFrame, columns: Sequence[str], value: Column) -> Col
     return summary.agg(F.struct(*fields)).scalar()
 
 
-def with_ranks(
-    df: DataFrame, frequencies: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """Add `<column>_rank` and `<column>_below`, the number of posts with a smaller value.
+def ranks_of(frequencies: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per value of one column: `<column>_rank`, and `<column>_below`, the posts with less.
 
     Ties share their average rank, and ranks are centred so that they add up to 0 in each group.
-    The join is left to adaptive execution, which broadcasts a column's ranks once it has measured
-    them as small, and otherwise splits the partitions of frequent values.
     """
-    for name in columns:
-        ranks = frequencies.where(F.col("metric") == name).select(
-            *by,
-            F.col("value").alias(name),
-            F.expr("n_at_most - (n_posts + n_total) / 2").alias(f"{name}_rank"),
-            F.expr("n_at_most - n_posts").alias(f"{name}_below"),
-        )
-        df = join_groups(df, ranks, [*by, name])
-    return df
+    return frequencies.where(F.col("metric") == column).select(
+        *by,
+        F.col("value").alias(column),
+        F.expr("n_at_most - (n_posts + n_total) / 2").alias(f"{column}_rank"),
+        F.expr("n_at_most - n_posts").alias(f"{column}_below"),
+    )

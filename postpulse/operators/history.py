@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.periods import hours
-from postpulse.operators.engagement import distinct_reactions
+from postpulse.operators.engagement import distinct_reactions, join_posts
 from postpulse.operators.relational import union_all
 from postpulse.operators.running import running_totals
 
@@ -24,39 +24,37 @@ RECENT_DAYS = 30
 _POST_SOURCE = 0
 
 
-def _events(df: DataFrame, at: Column, identifier: str) -> DataFrame:
+def as_events(df: DataFrame, at: Column, identifier: str) -> DataFrame:
+    """One event for each row that has a `user_id`."""
     return df.where(F.isnotnull("user_id")).select(
         "user_id", at.alias("at"), F.col(identifier).alias("id"), F.lit(1).alias("weight")
     )
 
 
 def _to_authors(posts: DataFrame, reactions: DataFrame) -> DataFrame:
-    """Reactions to known posts, with the author in place of the actor.
-
-    Both sides are shuffled afresh, so adaptive execution can split the partition of a viral post.
-    """
-    return reactions.drop("user_id").join(posts.select("post_id", "user_id"), "post_id")
+    """Reactions to known posts, with the author in place of the actor."""
+    return join_posts(reactions.drop("user_id"), posts.select("post_id", "user_id"))
 
 
 def received(posts: DataFrame, reactions: DataFrame) -> DataFrame:
     """Events: an author received a reaction on one of `posts`."""
-    return _events(_to_authors(posts, reactions), F.col("ts"), "interaction_id")
+    return as_events(_to_authors(posts, reactions), F.col("ts"), "interaction_id")
 
 
 def known_received(posts: DataFrame, reactions: DataFrame) -> DataFrame:
     """Events: a reaction on one of an author's `posts` had both happened and been collected."""
     known_at = F.greatest("ts", "collected_at")
-    return _events(_to_authors(posts, reactions), known_at, "interaction_id")
+    return as_events(_to_authors(posts, reactions), known_at, "interaction_id")
 
 
 def made(reactions: DataFrame) -> DataFrame:
     """Events: a user reacted to any post, known or not."""
-    return _events(reactions, F.col("ts"), "interaction_id")
+    return as_events(reactions, F.col("ts"), "interaction_id")
 
 
 def published(posts: DataFrame) -> DataFrame:
     """Events: a user published a post."""
-    return _events(posts, F.col("created_at"), "post_id")
+    return as_events(posts, F.col("created_at"), "post_id")
 
 
 def totalled(events: DataFrame, *by: str) -> DataFrame:

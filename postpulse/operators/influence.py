@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.engagement import distinct_reactions
+from postpulse.operators.engagement import distinct_reactions, join_posts
 from postpulse.operators.relational import union_all
-from postpulse.session import cached
+from postpulse.operators.skew import hot_key_rows
+from postpulse.session import cached, shuffle_partitions
 from postpulse.storage.workspace import materialize, temporary_folder
 
 DAMPING = 0.85
@@ -16,11 +17,8 @@ DAMPING = 0.85
 # Iteration ends when no user's score moves by more than this share of itself in one step.
 TOLERANCE = 1e-8
 
-# An actor's links are dealt into shards of about this size, so that none fills a task alone.
-SHARD_LINKS = 50_000
-
 _STEPS_PER_CHECKPOINT = 5
-_MIN_LINKS_PER_TASK = 200_000
+_LINKS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -51,7 +49,6 @@ def influence_rank(
     interactions: DataFrame,
     damping: float = DAMPING,
     tolerance: float = TOLERANCE,
-    shard_links: int = SHARD_LINKS,
 ) -> DataFrame:
     """Per linked user: `n_received`, `n_made` and `influence`, which adds up to 1.
 
@@ -62,7 +59,7 @@ def influence_rank(
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     links = materialize(_links(posts, interactions))
-    users = materialize(_users(links, shard_links))
+    users = materialize(_users(links))
     edges = links.join(users, "user_id").select(
         "user_id",
         F.pmod(F.xxhash64("author_id"), "n_shards").alias("shard"),
@@ -72,8 +69,7 @@ def influence_rank(
     n_links, most_shards = users.agg(F.sum("n_made"), F.max("n_shards")).fillna(1).collect()[0]
     # Where no actor needs shards, leaving them out saves one of the two shuffles in each step.
     keys = ["user_id", "shard"] if most_shards > 1 else ["user_id"]
-    shuffle_partitions = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(shuffle_partitions, math.ceil(n_links / _MIN_LINKS_PER_TASK))
+    partitions = min(shuffle_partitions(posts.sparkSession), math.ceil(n_links / _LINKS_PER_TASK))
     # Kept in the join's own layout, the links are shuffled and sorted once for all steps.
     with cached(edges.repartition(partitions, *keys).sortWithinPartitions(*keys)) as laid_out:
         scores, total = _converge(_Graph(users, laid_out, keys), damping, tolerance)
@@ -82,16 +78,17 @@ def influence_rank(
 
 
 def _links(posts: DataFrame, interactions: DataFrame) -> DataFrame:
+    reactions = distinct_reactions(interactions, "post_id", "user_id")
     return (
-        distinct_reactions(interactions, "post_id", "user_id")
-        .join(posts.select("post_id", F.col("user_id").alias("author_id")), "post_id")
+        join_posts(reactions, posts.select("post_id", F.col("user_id").alias("author_id")))
         .where(F.col("user_id") != F.col("author_id"))
         .groupBy("user_id", "author_id")
         .agg(F.count("*").alias("n_links"))
     )
 
 
-def _users(links: DataFrame, shard_links: int) -> DataFrame:
+def _users(links: DataFrame) -> DataFrame:
+    """Link counts per user, and into how many shards a very active user's links are dealt."""
     ends = [
         links.selectExpr("user_id", "0L AS n_received", "n_links AS n_made"),
         links.selectExpr("author_id AS user_id", "n_links AS n_received", "0L AS n_made"),
@@ -100,7 +97,7 @@ def _users(links: DataFrame, shard_links: int) -> DataFrame:
         union_all(ends)
         .groupBy("user_id")
         .agg(F.sum("n_received").alias("n_received"), F.sum("n_made").alias("n_made"))
-        .withColumn("n_shards", F.expr(f"n_made div {shard_links:d} + 1"))
+        .withColumn("n_shards", F.expr(f"n_made div {hot_key_rows(links)} + 1"))
     )
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from postpulse.functions.numeric import correlation_from, zero_if_negligible
 from postpulse.functions.probability import normal_two_sided
 from postpulse.operators.descriptive import joint_counts
-from postpulse.operators.frequency import frequency_table, metric_values, with_ranks
-from postpulse.operators.relational import union_all
+from postpulse.operators.frequency import frequency_table, metric_values, ranks_of
+from postpulse.operators.relational import join_groups, union_all
 from postpulse.storage.workspace import materialize
 
 # Gives a permutation p-value a standard error of at most 0.005.
@@ -29,7 +29,9 @@ def rank_correlation(
     pairs = df.select(*by, F.col(x).alias("x"), F.col(y).alias("y"))
     cells = materialize(joint_counts(pairs, "x", "y", by))
     frequencies = frequency_table(cells, ["x", "y"], by, weight="n_posts")
-    ranked = with_ranks(cells, frequencies, ["x", "y"], by)
+    ranked = cells
+    for column in ("x", "y"):
+        ranked = join_groups(ranked, ranks_of(frequencies, column, by), [*by, column])
 
     def total(per_post: str) -> Column:
         return F.sum(F.expr(f"double(n_posts) * {per_post}"))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from postpulse.functions.numeric import pearson, sample_variance
 from postpulse.operators.engagement import METRICS
 from postpulse.operators.frequency import frequency_table, metric_values, per_metric, quantile
-from postpulse.operators.relational import join_groups, with_every_key
+from postpulse.operators.relational import with_every_key
+from postpulse.operators.skew import join_skewed
 from postpulse.session import small_table
 from postpulse.storage.workspace import materialize
 
@@ -60,7 +61,7 @@ def iqr_outliers(
     """One row per post and `metric` whose `value` lies outside the fences of its group.
 
     Groups may be as many as authors, so their fences are not broadcast. Posts are joined to the
-    outlying values of their group instead, which also spreads a large group over many keys.
+    outlying values of their group instead.
     """
     frequencies = frequency_table(df, columns, by)
     if not by:
@@ -68,7 +69,8 @@ def iqr_outliers(
     keys = [*by, "metric", "value"]
     outlying = with_fences(frequencies, by, factor).where(outside_fences())
     values = metric_values(df, columns, ["post_id", *by])
-    return join_groups(values, outlying.select(*keys, "lower_fence", "upper_fence"), keys)
+    limits = outlying.select(*keys, "lower_fence", "upper_fence")
+    return join_skewed(values, limits, keys, "post_id", match_nulls=True)
 
 
 def threshold_outliers(
@@ -88,7 +90,8 @@ def outlier_extremity(
         F.expr("n_at_most / n_total AS cum_share"),
         F.expr("n_total - n_at_most AS n_posts_above"),
     )
-    return join_groups(threshold_outliers(df, column, at_least, by), tail, [*by, "value"])
+    outliers = threshold_outliers(df, column, at_least, by)
+    return join_skewed(outliers, tail, [*by, "value"], "post_id", match_nulls=True)
 
 
 def outlier_influence(df: DataFrame) -> DataFrame:

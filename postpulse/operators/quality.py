@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postpulse.errors import InvalidKeyError
 from postpulse.functions.numeric import zero_if_null
 from postpulse.functions.posts import is_late, is_reaction
-from postpulse.operators.engagement import distinct_reactions
+from postpulse.operators.engagement import distinct_reactions, join_posts
 from postpulse.operators.relational import named_rows, union_all
 
 
@@ -26,7 +26,7 @@ def _with_posts(posts: DataFrame, interactions: DataFrame) -> DataFrame:
     """One row per interaction with `n_copies`, `unknown_post` and its post's `created_at`."""
     distinct = interactions.groupBy(*interactions.columns).agg(F.count("*").alias("n_copies"))
     known = posts.select("post_id", "created_at", F.lit(False).alias("unknown_post"))
-    return distinct.join(known, "post_id", "left").fillna(True, ["unknown_post"])
+    return join_posts(distinct, known, "left").fillna(True, ["unknown_post"])
 
 
 def _is_other_kind() -> Column:

@@ -13,15 +13,11 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.numeric import zero_if_null
 from postpulse.operators.relational import join_groups
+from postpulse.operators.skew import SAMPLES_WHEN_HOT, is_small, sample_for_hot_keys
 
-SLICE_ROWS = 32_768
-
-# Bounds both broadcasts. With more rows than MAX_CUTS * SLICE_ROWS, the slices grow instead.
+# Bounds both broadcasts. Where more cuts would be due, the slices grow instead.
 MAX_CUTS = 65_536
 
-# Cutting at every eighth sampled row, rather than at each, evens out the slices.
-_SAMPLES_PER_SLICE = 8
-
 
 def running_totals(
     rows: DataFrame,
@@ -29,7 +25,6 @@ def running_totals(
     order: Sequence[str],
     sums: Mapping[str, Column],
     maxima: Mapping[str, Column] | None = None,
-    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Add running `sums` and `maxima` within each `by` group, the current row included.
 
@@ -37,7 +32,7 @@ def running_totals(
     are skipped; a sum over nothing is 0. Choosing the cuts runs one small Spark job at once.
     """
     maxima = maxima or {}
-    cuts, most_cuts = _choose_cuts(rows, by, order, slice_rows)
+    cuts, most_cuts = (None, 0) if is_small(rows) else _choose_cuts(rows, by, order)
     if not most_cuts:
         return _accumulate(rows, by, order, sums, maxima)
 
@@ -67,24 +62,20 @@ def _accumulate(
     )
 
 
-def _choose_cuts(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], slice_rows: int
-) -> tuple[DataFrame, int]:
+def _choose_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int]:
     """The sorted cut points of each large group, and the most that any one group has."""
-    # Drawing on a single column lets Spark push the sample beneath joins, down to the scans.
-    share = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
-    sample = rows.where(F.xxhash64(order[-1]) / 2.0**64 + 0.5 <= share).select(
+    sample = sample_for_hot_keys(rows, order[-1]).select(
         F.struct(F.xxhash64(*by).alias("_group"), F.struct(*order).alias("point")).alias("drawn")
     )
     # One survivor from each of a fixed number of lots bounds the sample without counting it.
     ticket = F.xxhash64("drawn")
     survivors = (
-        sample.groupBy(F.pmod(ticket, F.lit(MAX_CUTS * _SAMPLES_PER_SLICE)))
+        sample.groupBy(F.pmod(ticket, F.lit(MAX_CUTS * SAMPLES_WHEN_HOT)))
         .agg(F.min_by("drawn", ticket).alias("drawn"))
         .select("drawn.*")
     )
     points = F.sort_array(F.collect_list("point"))
-    spaced = F.filter(points, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
+    spaced = F.filter(points, lambda _, index: (index + 1) % SAMPLES_WHEN_HOT == 0)
     cuts = survivors.groupBy("_group").agg(spaced.alias("_cuts")).where(F.size("_cuts") > 0)
     fixed = cuts.toArrow()
     most_cuts = pc.max(pc.list_value_length(fixed["_cuts"])).as_py() or 0

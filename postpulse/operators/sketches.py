@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.periods import day_of
 from postpulse.functions.posts import is_reaction
-from postpulse.operators.engagement import distinct_reactions
+from postpulse.operators.engagement import distinct_reactions, join_posts
 from postpulse.operators.relational import union_all
 from postpulse.operators.trends import with_following_days
 
@@ -45,11 +45,8 @@ def approximate_quantiles(
 def author_audience(posts: DataFrame, interactions: DataFrame) -> DataFrame:
     """Per author: the exact `n_interactions` received and an estimate of the distinct actors."""
     authored = posts.where(F.isnotnull("user_id")).select("post_id", "user_id")
-    received = (
-        distinct_reactions(interactions, "post_id", "user_id")
-        .withColumnRenamed("user_id", "actor_id")
-        .join(authored, "post_id")
-    )
+    reactions = distinct_reactions(interactions, "post_id", "user_id")
+    received = join_posts(reactions.withColumnRenamed("user_id", "actor_id"), authored)
     return (
         union_all([received, authored])
         .groupBy("user_id")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.periods import day_of, week_start
-from postpulse.operators.engagement import like_and_comment_counts, reactions_on_posts
+from postpulse.operators.engagement import distinct_reactions, join_posts, like_and_comment_counts
 from postpulse.operators.relational import union_all
 from postpulse.storage.workspace import materialize
 
@@ -28,8 +28,9 @@ def daily_trend(posts: DataFrame, interactions: DataFrame) -> DataFrame:
     Quiet dates have zeros. `engagement_7d_mean` averages likes plus comments over the date and the
     six before it, or over fewer at the start.
     """
+    reactions = distinct_reactions(interactions, "post_id", "user_id", "is_like", "ts")
     by_actor = (
-        reactions_on_posts(posts, interactions)
+        join_posts(reactions, posts.select("post_id"))
         .groupBy(day_of("ts").alias("activity_date"), "user_id")
         .agg(*like_and_comment_counts())
         .withColumn("n_actors", F.isnotnull("user_id").cast("int"))
@@ -61,9 +62,11 @@ def age_curve(posts: DataFrame, interactions: DataFrame) -> DataFrame:
 
     A reaction stamped before its post counts as age 0. The window holds one row per hour.
     """
+    reactions = distinct_reactions(interactions, "post_id", "is_like", "ts")
+    age_hours = F.expr("greatest(0, (ts - created_at) div INTERVAL 1 HOUR)")
     by_age = (
-        reactions_on_posts(posts, interactions)
-        .groupBy("is_like", F.expr("greatest(0, (ts - created_at) div INTERVAL 1 HOUR) AS age_hours"))
+        join_posts(reactions, posts.select("post_id", "created_at"))
+        .groupBy("is_like", age_hours.alias("age_hours"))
         .agg(F.count("*").alias("n_interactions"), F.count_distinct("post_id").alias("n_posts"))
     )
     kind, reactions = Window.partitionBy("is_like"), F.sum("n_interactions")

@@ -18,6 +18,8 @@ MAX_CONCURRENT_ACTIONS = 8
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Without this, a shuffle of over 2,000 partitions reports average sizes and hides its skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # The iterative jobs repeat a few plans many times; keep their generated code compiled.
@@ -35,6 +37,17 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The size of the largest source that a frame reads; huge if Spark knows none for it."""
+    sources = df._jdf.queryExecution().withCachedData().collectLeaves()
+    return max(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a `with` block only."""

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.numeric import zero_if_null
 from postpulse.functions.posts import in_first_day
-from postpulse.operators.engagement import METRICS, distinct_reactions, like_and_comment_counts
+from postpulse.operators.engagement import (
+    METRICS,
+    distinct_reactions,
+    join_posts,
+    like_and_comment_counts,
+)
 from postpulse.operators.relational import union_all
 from postpulse.session import cached
 from postpulse.storage.batches import BatchStore, MergeTable
@@ -19,14 +24,14 @@ _COUNTS = (
 
 _SEEN = {
     "posts": "post_id bigint, created_at timestamp_ntz",
-    "early_reactions": "post_id bigint, is_like boolean, ts timestamp_ntz",
+    "early_reactions": "interaction_id bigint, post_id bigint, is_like boolean, ts timestamp_ntz",
 }
 
 
 def posts_and_reactions(posts: DataFrame, interactions: DataFrame) -> DataFrame:
     """The stream that `FirstDayCounts` takes. Only the rows of posts have a `created_at`."""
     reactions = distinct_reactions(interactions, "post_id", "is_like", "ts")
-    return union_all([posts.select("post_id", "created_at"), reactions.drop("interaction_id")])
+    return union_all([posts.select("post_id", "created_at"), reactions])
 
 
 def _add_up(increments: DataFrame) -> DataFrame:
@@ -55,8 +60,8 @@ class FirstDayCounts(StreamJob):
         new_posts = batch.where(F.isnotnull("created_at")).select("post_id", "created_at")
         all_posts = new_posts.unionByName(self._seen.read("posts", earlier))
         reactions = batch.where(F.isnull("created_at")).drop("created_at")
-        released = self._seen.read("early_reactions", earlier).join(new_posts, "post_id")
-        with cached(reactions.join(all_posts, "post_id", "left")) as matched:
+        released = join_posts(self._seen.read("early_reactions", earlier), new_posts)
+        with cached(join_posts(reactions, all_posts, "left")) as matched:
             increments = (
                 matched.unionByName(released)
                 .where(in_first_day())

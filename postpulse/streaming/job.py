@@ -17,7 +17,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Spark turns this off for a stateful stream, but the joins on each batch need it against skew.
+# Spark turns this off for a stateful stream, but the plain queries on each batch gain from it.
 _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
 

@@ -13,9 +13,10 @@ from postpulse.functions.posts import first_day_end, in_first_day, is_reaction
 from postpulse.models import logistic
 from postpulse.models.evaluation import OUTCOMES, outcome_counts, with_metrics
 from postpulse.models.logistic import PopularityModel
+from postpulse.operators.engagement import join_posts
 from postpulse.operators.examples import POPULAR_QUANTILE, with_label, without_text
 from postpulse.operators.frequency import frequency_table, quantile
-from postpulse.operators.history import totalled, with_earlier_events
+from postpulse.operators.history import as_events, totalled, with_earlier_events
 from postpulse.operators.relational import union_all
 from postpulse.session import cached
 from postpulse.storage.batches import BatchStore
@@ -88,13 +89,11 @@ class ModelUpdater(StreamJob):
 
         new_posts = batch.where(F.isnull("interaction_id")).drop("interaction_id", "ts", "arrived_at")
         all_posts = new_posts.drop("content_length").unionByName(self._store.read("posts"))
-        reactions = (
-            batch.where(F.isnotnull("interaction_id"))
-            .selectExpr("post_id", "ts", "arrived_at AS at", "interaction_id AS id", "1L AS weight")
-            .join(all_posts, "post_id")
+        arrived = batch.where(F.isnotnull("interaction_id")).selectExpr(
+            "interaction_id", "post_id", "ts", "arrived_at AS at"
         )
-        with cached(reactions):
-            received = reactions.select("user_id", "at", "id", "weight").dropna()
+        with cached(join_posts(arrived, all_posts)) as reactions:
+            received = as_events(reactions, F.col("at"), "interaction_id")
             scored = self._score(new_posts, received, state.get("threshold"))
             with cached(self._track(scored, reactions, now)) as tracked:
                 matured = tracked.where("mature")
