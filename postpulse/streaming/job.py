@@ -1,5 +1,6 @@
 """What all streaming jobs share: checkpointing, exactly-once batches, and running to completion."""
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,9 @@ _STATE_ON_DISK = {
 # Spark turns this off for a stateful stream, but the plain queries on each batch gain from it.
 _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
+# A query copies the session's settings as it starts, so jobs must not start at the same moment.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream that ends in stored tables, all kept in one `folder` beside its checkpoint.
@@ -54,7 +58,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
         )
-        with overridden(stream.sparkSession, _STATE_ON_DISK):
+        with _STARTING, overridden(stream.sparkSession, _STATE_ON_DISK):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
