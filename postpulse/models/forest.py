@@ -23,7 +23,7 @@ FEATURES = {
     "hour_of_day": "hour(created_at)",
     "day_of_week": "weekday(date(created_at))",
     "engagement_per_post": "coalesce(try_divide(prior_engagement, prior_posts), -1)",
-    "hours_since_last_post": "coalesce((created_at - prior_posts_last_at) div INTERVAL 1 HOUR, -1)",
+    "hours_since_last_post": "coalesce((created_at - previous_post_at) div INTERVAL 1 HOUR, -1)",
 }
 
 _ROWS_PER_TASK = 500_000
@@ -35,7 +35,8 @@ _PROBABILITY_MARGIN = 1e-15
 
 def with_features(examples: DataFrame) -> DataFrame:
     """Add the forest's `FEATURES` to the examples of all posts."""
-    extended = history.with_earlier_events(examples, {"prior_posts": history.published(examples)})
+    events = {"prior_posts": history.published(examples)}
+    extended = history.with_earlier_events(examples, events, {"previous_post_at": "prior_posts"})
     return extended.withColumns({name: F.expr(formula) for name, formula in FEATURES.items()})
 
 

@@ -64,11 +64,14 @@ def totalled(events: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def with_earlier_events(posts: DataFrame, events: Mapping[str, DataFrame]) -> DataFrame:
+def with_earlier_events(
+    posts: DataFrame, events: Mapping[str, DataFrame], latest: Mapping[str, str] | None = None
+) -> DataFrame:
     """Add, for each named event frame, the author's events strictly before `created_at`.
 
-    Column `<name>` holds their total weight and `<name>_last_at` the time of the latest. A post
-    without an author has no events. Other columns of `posts` travel along, so keep them few.
+    The column of that name holds their total weight. `latest` maps further columns to the event
+    frame whose latest earlier time they get. A post without an author has no events. Other columns
+    of `posts` travel along, so keep them few.
     """
     sources = {name: number for number, name in enumerate(events, _POST_SOURCE + 1)}
     renamed = {"created_at": "at", "post_id": "id"}
@@ -87,13 +90,10 @@ def with_earlier_events(posts: DataFrame, events: Mapping[str, DataFrame]) -> Da
         by=["user_id"],
         order=["at", "source", "id"],
         sums={name: of(name, "weight") for name in events},
-        maxima={f"{name}_last_at": of(name, "at") for name in events},
-    )
-    return (
-        totals.where(F.col("source") == _POST_SOURCE)
-        .drop("source", "weight")
-        .withColumnsRenamed({new: old for old, new in renamed.items()})
+        maxima={column: of(name, "at") for column, name in (latest or {}).items()},
+        keep=F.col("source") == _POST_SOURCE,
     )
+    return totals.drop("source", "weight").withColumnsRenamed({"at": "created_at", "id": "post_id"})
 
 
 def _count_earlier(posts: DataFrame, name: str, events: DataFrame) -> DataFrame:
@@ -140,10 +140,10 @@ def recent_history(posts: DataFrame, interactions: DataFrame, days: int = RECENT
         F.when(sign > 0, created_at).otherwise(created_at - hours(24 * days)).alias("created_at"),
     )
     return (
-        with_earlier_events(span_ends, events)
+        with_earlier_events(span_ends, events, latest={"previous_post_at": "recent_posts"})
         .groupBy("post_id")
         .agg(
             *[F.sum(sign * F.col(name)).alias(name) for name in events],
-            F.max("recent_posts_last_at").alias("previous_post_at"),
+            F.max("previous_post_at").alias("previous_post_at"),
         )
     )

@@ -8,12 +8,13 @@ came to. The sample only decides where the cuts fall, so the totals are exact.
 from collections.abc import Mapping, Sequence
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from postpulse.functions.numeric import zero_if_null
 from postpulse.operators.relational import join_groups
 from postpulse.operators.skew import SAMPLES_WHEN_HOT, is_small, sample_for_hot_keys
+from postpulse.storage.workspace import materialize
 
 # Bounds both broadcasts. Where more cuts would be due, the slices grow instead.
 MAX_CUTS = 65_536
@@ -25,43 +26,50 @@ def running_totals(
     order: Sequence[str],
     sums: Mapping[str, Column],
     maxima: Mapping[str, Column] | None = None,
+    keep: Column | None = None,
 ) -> DataFrame:
     """Add running `sums` and `maxima` within each `by` group, the current row included.
 
     `order` is ascending, and its last column should tell the rows of a group apart. Null values
-    are skipped; a sum over nothing is 0. Choosing the cuts runs one small Spark job at once.
+    are skipped; a sum over nothing is 0. With `keep`, all rows count but only the matching ones
+    are returned. Unless the input is small, the work starts at once.
     """
     maxima = maxima or {}
+    keep = F.lit(True) if keep is None else keep
+
+    def totals(window: WindowSpec) -> list[Column]:
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return [
+            *[zero_if_null(F.sum(value).over(so_far)).alias(name) for name, value in sums.items()],
+            *[F.max(value).over(so_far).alias(name) for name, value in maxima.items()],
+        ]
+
     cuts, most_cuts = (None, 0) if is_small(rows) else _choose_cuts(rows, by, order)
     if not most_cuts:
-        return _accumulate(rows, by, order, sums, maxima)
-
-    sliced = _assign_slices(rows, by, order, cuts, most_cuts)
-    carried = _earlier_slices(sliced.where("_is_cut"), by, sums, maxima)
-    keys = ["_slice", *by]
-    within = _accumulate(sliced.drop("_is_cut"), keys, order, sums, maxima)
-    return join_groups(within, F.broadcast(carried), keys, "left").select(
+        return rows.select("*", *totals(Window.partitionBy(*by).orderBy(*order))).where(keep)
+
+    own_slice = Window.partitionBy("_slice", *by).orderBy(*order)
+    closes_slice = F.col("_is_cut") & F.lead("_slice").over(own_slice).isNull()
+    within = materialize(
+        _assign_slices(rows, by, order, cuts, most_cuts)
+        .select("*", *totals(own_slice), closes_slice.alias("_closes"))
+        .where(keep | F.col("_closes"))
+    )
+    # At most two rows for each cut.
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = within.where("_closes").select(
+        "_slice",
+        *by,
+        *[F.sum(name).over(earlier).alias(f"_earlier_{name}") for name in sums],
+        *[F.max(name).over(earlier).alias(f"_earlier_{name}") for name in maxima],
+    )
+    return join_groups(within.where(keep), F.broadcast(carried), ["_slice", *by], "left").select(
         *rows.columns,
         *[(F.col(name) + zero_if_null(f"_earlier_{name}")).alias(name) for name in sums],
         *[F.greatest(name, f"_earlier_{name}").alias(name) for name in maxima],
     )
 
 
-def _accumulate(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    sums: Mapping[str, Column],
-    maxima: Mapping[str, Column],
-) -> DataFrame:
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.select(
-        "*",
-        *[zero_if_null(F.sum(value).over(so_far)).alias(name) for name, value in sums.items()],
-        *[F.max(value).over(so_far).alias(name) for name, value in maxima.items()],
-    )
-
-
 def _choose_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int]:
     """The sorted cut points of each large group, and the most that any one group has."""
     sample = sample_for_hot_keys(rows, order[-1]).select(
@@ -102,20 +110,3 @@ def _assign_slices(
         (F.shiftright("_group", 1) + passed).alias("_slice"),
         F.isnotnull("_cuts").alias("_is_cut"),
     )
-
-
-def _earlier_slices(
-    sliced: DataFrame, by: Sequence[str], sums: Mapping[str, Column], maxima: Mapping[str, Column]
-) -> DataFrame:
-    """Per slice, the totals of the slices before it: at most two rows for each cut."""
-    per_slice = sliced.groupBy("_slice", *by).agg(
-        *[F.sum(value).alias(name) for name, value in sums.items()],
-        *[F.max(value).alias(name) for name, value in maxima.items()],
-    )
-    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    return per_slice.select(
-        "_slice",
-        *by,
-        *[F.sum(name).over(earlier).alias(f"_earlier_{name}") for name in sums],
-        *[F.max(name).over(earlier).alias(f"_earlier_{name}") for name in maxima],
-    )

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,8 @@ from postpulse.storage.location import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanups: ContextVar[ExitStack | None] = ContextVar("cleanups", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -42,4 +46,15 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     A table in the shared folder outlives any executor and holds no memory. Unlike an RDD
     checkpoint, it also gives its readers column pruning and the planner a true size.
     """
-    return (temporary_folder(df.sparkSession) / "rows").write_table(df, partition_by)
+    folder = temporary_folder(df.sparkSession)
+    if cleanups := _cleanups.get():
+        cleanups.callback(folder.discard)
+    return (folder / "rows").write_table(df, partition_by)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what is materialised inside a `with` block at its end, not at the application's."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
+        yield

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.session import cached, overridden
 from postpulse.storage.location import Location
+from postpulse.storage.workspace import scratch_scope
 
 # No row is ever too late, so state has no watermark and must be able to outgrow memory.
 _STATE_ON_DISK = {
@@ -74,5 +75,5 @@ class StreamJob(ABC):
         with cached(batch):
             # This commits the state once, whether `store` reads the batch many times or never.
             batch.count()
-            with overridden(batch.sparkSession, _ADAPTIVE):
+            with overridden(batch.sparkSession, _ADAPTIVE), scratch_scope():
                 self.store(batch, batch_id)

@@ -7,7 +7,12 @@ import pytest
 from postpulse.errors import ConfigurationError
 from postpulse.storage.batches import BatchStore, MergeTable, last_write_wins
 from postpulse.storage.location import TemporaryFolder
-from postpulse.storage.workspace import CHECKPOINT_SETTING, materialize, shared_folder
+from postpulse.storage.workspace import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_scope,
+    shared_folder,
+)
 from tests.support.compare import assert_rows
 from tests.support.faults import Stopped, stop_before_publishing
 
@@ -20,6 +25,15 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
 
 
+def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
+    lasting = materialize(spark.range(3))
+    before = set(shared_folder(spark).names())
+    with scratch_scope():
+        assert materialize(spark.range(5)).count() == 5
+    assert set(shared_folder(spark).names()) == before
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match=CHECKPOINT_SETTING):
