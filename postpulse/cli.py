@@ -20,18 +20,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job named on the command line and return the exit status."""
     options = vars(_parser().parse_args(arguments))
     job = JOBS[options.pop("job")]
-    master, rows_shown, output_dir = options.pop("master"), options.pop("show"), options["output_dir"]
+    master, rows_shown = options.pop("master"), options.pop("show")
     stores_itself = "output_dir" in inspect.signature(job).parameters
-    if not stores_itself:
-        del options["output_dir"]
+    result_dir = None if stores_itself else options.pop("output_dir")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("postpulse").setLevel(logging.INFO)
     spark = build_session(master)
     try:
         result = job(spark, **options)
-        if output_dir and not stores_itself:
-            result = (Location(spark, output_dir) / RESULT_TABLE).write_table(result)
+        if result_dir:
+            result = (Location(spark, result_dir) / RESULT_TABLE).write_table(result)
         result.show(rows_shown, truncate=60)
     except PostpulseError as error:
         print(f"error: {error}", file=sys.stderr)
@@ -75,5 +74,5 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             parsing = {"type": typing.get_args(kind)[0], "nargs": "+"}
         else:
             parsing = {"type": kind}
-        flag = f"--{name.replace('_', '-')}"
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
+        flag, default = f"--{name.replace('_', '-')}", parameter.default
+        command.add_argument(flag, default=default, help=f"default: {default}", **parsing)

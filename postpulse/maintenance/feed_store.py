@@ -25,6 +25,16 @@ _TABLES = {
 }
 
 
+def _entries(lines: DataFrame) -> DataFrame:
+    """One row per `digest`, taken over a record's values or over a rejected line as a whole."""
+    rejected = F.col("status") != ACCEPTED
+    entries = lines.select(
+        "outcome", *RECORD_COLUMNS, *[F.when(rejected, F.col(c)).alias(c) for c in _LINE_COLUMNS]
+    )
+    values = F.to_json(F.array(*[F.col(name).cast("string") for name in entries.columns]))
+    return entries.withColumn("digest", F.unhex(F.sha2(values, 256))).dropDuplicates(["digest"])
+
+
 class FeedStore:
     """Accepted `posts` and `interactions`, and a `quarantine` of the rejected lines.
 
@@ -38,22 +48,13 @@ class FeedStore:
 
     def add(self, decoded: DataFrame, batch_id: int | None = None) -> None:
         """Store what is new among decoded lines, as the next batch or the given one."""
-        accepted = F.col("status") == ACCEPTED
         lines = decoded.withColumn("outcome", F.coalesce("record_type", "status"))
         tally = lines.groupBy("outcome").agg(F.count("*"), F.min("ts"), F.max("ts")).collect()
-        times = [time for _, _, *span in tally for time in span if time]
-
-        # A record is identified by its decoded values, a rejected line by the line itself.
-        entries = lines.select(
-            "outcome", *RECORD_COLUMNS, *[F.when(~accepted, F.col(c)).alias(c) for c in _LINE_COLUMNS]
-        ).distinct()
-        values = F.to_json(F.array(*[F.col(name).cast("string") for name in entries.columns]))
         nearby = F.isnull("ts")
-        if times:
+        if times := [time for _, _, *span in tally for time in span if time]:
             nearby |= F.col("ts").between(instant(min(times)), instant(max(times)))
-        unseen = entries.withColumn("digest", F.unhex(F.sha2(values, 256))).join(
-            self._store.read("digests").where(nearby), "digest", "left_anti"
-        )
+        seen = self._store.read("digests").where(nearby)
+        unseen = _entries(lines).join(seen, "digest", "left_anti")
 
         with cached(unseen):
             records = unseen.withColumns({"created_at": F.col("ts"), "kind": F.col("record_type")})

@@ -26,8 +26,6 @@ RATIOS = {
     "recall": ("tp", "tp + fn"),
 }
 
-_CALIBRATION_BANDS = 10
-
 
 def has_outcome(name: str) -> Column:
     """Whether a post's `label` and `prediction` are those of the named outcome."""
@@ -92,9 +90,9 @@ def threshold_sweep(scored: DataFrame, percents: Sequence[int] = CUTOFF_PERCENTS
     return with_metrics(confusion).withColumn("f1", F.expr("try_divide(2 * tp, 2 * tp + fp + fn)"))
 
 
-def calibration(scored: DataFrame) -> DataFrame:
-    """For each tenth of predicted probability, the mean prediction and the true popular share."""
-    band = F.least(F.floor(F.col("probability") * _CALIBRATION_BANDS), F.lit(_CALIBRATION_BANDS - 1))
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """For equal bands of predicted probability, the mean prediction and the true popular share."""
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1))
     return scored.groupBy(band.cast("int").alias("band")).agg(
         F.count("*").alias("n_posts"),
         F.sum("label").alias("n_popular"),

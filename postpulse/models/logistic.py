@@ -31,7 +31,6 @@ TERM_COLUMNS = {
 Z_CRITICAL = 1.959964
 
 _MAX_REFINEMENTS = 6
-_CELLS_PER_TASK = 200_000
 _SINGULAR_CONDITION = 1e13
 
 
@@ -102,16 +101,13 @@ def fit(
     )
     with cached(cells):
         profile = _validated_profile(cells, features)
-        class_sizes = (profile.n - profile.n_popular, profile.n_popular)
-        weighted = cells.coalesce(math.ceil(profile.n_cells / _CELLS_PER_TASK))
-        if balanced:
-            class_size = F.lit(list(class_sizes))[F.col("label").cast("int")]
-            weighted = weighted.withColumn("weight", F.col("weight") / class_size * profile.n / 2)
+        weighted = _balance(cells, profile) if balanced else cells
         scales = {name: scale for name, scale in zip(features, profile.stddevs) if scale > 0}
         if scales:
             model = _refine(_fit_with_mllib(weighted, scales, penalty), weighted, scales, profile.n)
         else:
-            model = PopularityModel(0.0 if balanced else math.log(class_sizes[1] / class_sizes[0]), {})
+            odds = 1 if balanced else profile.n_popular / (profile.n - profile.n_popular)
+            model = PopularityModel(math.log(odds), {})
     coefficients = {name: model.coefficients.get(name, 0.0) for name in features}
     return PopularityModel(model.intercept, coefficients, penalty)
 
@@ -145,6 +141,12 @@ def _weighted_stddev(name: str) -> Column:
     return F.when(F.min(value) < F.max(value), F.sqrt(scatter / (F.sum(n) - 1))).otherwise(0.0)
 
 
+def _balance(cells: DataFrame, profile: Row) -> DataFrame:
+    popular, unpopular = profile.n_popular, profile.n - profile.n_popular
+    class_size = F.when(F.col("label") == 1, popular).otherwise(unpopular)
+    return cells.withColumn("weight", F.col("weight") / class_size * (profile.n / 2))
+
+
 def _fit_with_mllib(cells: DataFrame, scales: dict[str, float], penalty: float) -> PopularityModel:
     # MLlib would not read the weights as repeats when it standardises, so that is done here.
     scaled = cells.withColumns({name: F.col(name) / scale for name, scale in scales.items()})

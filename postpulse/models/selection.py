@@ -164,7 +164,9 @@ def tune_penalty(
     return table.withColumn("chosen", F.col("penalty") == best), models[best]
 
 
-def compare_class_weights(examples: DataFrame, popular_quantile: float = RARE_QUANTILE) -> DataFrame:
+def compare_class_weights(
+    examples: DataFrame, popular_quantile: float = RARE_QUANTILE
+) -> DataFrame:
     """Test results for a rare popular class, with 'plain' and with 'balanced' weights."""
     frequencies = frequency_table(examples, ["engagement"])
     (threshold,) = frequencies.agg(quantile(popular_quantile)).collect()[0]

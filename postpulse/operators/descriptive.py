@@ -135,15 +135,16 @@ def concentration(
         "*",
         "n_at_most - n_posts AS n_below",
         "n_total - n_at_most AS n_above",
-        "least(n_posts, greatest(0, (n_total + 99) div 100 - n_total + n_at_most)) AS n_in_top",
+        "least(n_posts, greatest(0, (n_total + 99) div 100 - n_above)) AS n_in_top",
         "value * n_posts AS held",
+        "double(held) * (n_below - n_above) AS differences",
     )
     return prepared.groupBy(*by, "metric").agg(
         F.expr("sum(n_posts) AS n_units"),
         F.expr("sum(held) AS total"),
         F.expr("sum(if(value = 0, n_posts, 0)) / sum(n_posts) AS zero_share"),
         F.expr("try_divide(sum(value * n_in_top), sum(held)) AS top_percent_share"),
-        F.expr("try_divide(sum(double(held) * (n_below - n_above)) / sum(n_posts), sum(held)) AS gini"),
+        F.expr("try_divide(sum(differences) / sum(n_posts), sum(held)) AS gini"),
     )
 
 

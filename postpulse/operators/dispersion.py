@@ -69,7 +69,8 @@ def _most_likely_dispersion() -> Column:
         )
         return point + F.signum(slope) * (high - low) / F.pow(2, step + 1)
 
-    return F.exp(F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), F.lit((low + high) / 2), halve))
+    steps = F.sequence(F.lit(1), F.lit(_HALVINGS))
+    return F.exp(F.aggregate(steps, F.lit((low + high) / 2), halve))
 
 
 def _log_odds_against_zero() -> Column:

@@ -6,7 +6,7 @@ These operators read their input more than once, so hand them materialised examp
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.numeric import correlation_from, sample_variance, zero_if_negligible
@@ -27,7 +27,9 @@ def threshold_sensitivity(
 ) -> DataFrame:
     """Size, engagement and mean features of the popular class, for each percentile as threshold."""
     by_level = examples.groupBy("engagement").agg(
-        F.count("*").alias("n"), *[F.sum(F.col(f).cast("double")).alias(f) for f in FEATURES]
+        F.count("*").alias("n"),
+        F.sum("engagement").alias("held"),
+        *[F.sum(F.col(f).cast("double")).alias(f) for f in FEATURES],
     )
     thresholds = frequency_table(examples, ["engagement"]).agg(
         F.array(
@@ -38,18 +40,18 @@ def threshold_sensitivity(
         )
     )
 
-    def popular(amount: str) -> str:
-        return f"sum(if(engagement > threshold, {amount}, 0))"
+    def popular(amount: str) -> Column:
+        return F.expr(f"sum(if(engagement > threshold, {amount}, 0))")
 
     summary = (
         by_level.withColumn("thresholds", thresholds.scalar())
         .select(*by_level.columns, F.inline("thresholds"))
         .groupBy("quantile_pct", "threshold")
         .agg(
-            F.expr(f"{popular('n')} AS n_popular"),
-            F.expr(f"{popular('n')} / sum(n) AS popular_share"),
-            F.expr(f"try_divide({popular('n * engagement')}, sum(n * engagement)) AS engagement_share"),
-            *[F.expr(f"try_divide({popular(f)}, {popular('n')}) AS mean_{f}") for f in FEATURES],
+            popular("n").alias("n_popular"),
+            (popular("n") / F.sum("n")).alias("popular_share"),
+            F.try_divide(popular("held"), F.sum("held")).alias("engagement_share"),
+            *[F.try_divide(popular(f), popular("n")).alias(f"mean_{f}") for f in FEATURES],
         )
     )
     return with_every_key(summary, {"quantile_pct": percents}, zero=["n_popular"])
@@ -85,11 +87,10 @@ def popularity_by_bands(examples: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(n_posts) AS n_posts"),
             F.expr("sum(if(value > threshold, n_posts, 0)) AS n_popular"),
+            F.expr("sum(if(value > threshold, n_posts, 0)) / sum(n_posts) AS popular_share"),
             quantile(0.5).alias("median_engagement"),
         )
-        .selectExpr(
-            *keys, "n_posts", "n_popular", "n_popular / n_posts AS popular_share", "median_engagement"
-        )
+        .drop("threshold")
     )
 
 
@@ -120,7 +121,7 @@ def feature_drift(train: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _with_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add each column's ranks: by broadcast where its values are counted as few, else by shuffle."""
+    """Add each column's ranks: by broadcast if a count shows few values, else by shuffle."""
     frequencies = materialize(frequency_table(df, columns, many_values=True))
     n_values = dict(frequencies.groupBy("metric").count().collect())
     for name in sorted(columns, key=lambda name: -n_values.get(name, 0)):

@@ -1,6 +1,10 @@
-"""PageRank over the graph of who reacts to whom."""
+"""PageRank over the graph of who reacts to whom.
+
+Every user has the same *base* score, plus what their incoming links bring. Any base leads to the
+same proportions, so scores are normalised only at the end. Most users receive nothing and simply
+keep the base. Their links are therefore added up once, and only the authors are iterated.
+"""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators.engagement import distinct_reactions, join_posts
 from postpulse.operators.relational import union_all
-from postpulse.operators.skew import hot_key_rows
+from postpulse.operators.skew import hot_key_rows, join_skewed
 from postpulse.session import cached, shuffle_partitions
 from postpulse.storage.workspace import materialize, temporary_folder
 
@@ -21,29 +25,6 @@ _STEPS_PER_CHECKPOINT = 5
 _LINKS_PER_TASK = 200_000
 
 
-@dataclass(frozen=True)
-class _Graph:
-    """Users, and the `edges` that pass a `share` of an actor's score on, joined by `keys`."""
-
-    users: DataFrame
-    edges: DataFrame
-    keys: list[str]
-
-    def step(self, scores: DataFrame, receivers: DataFrame, base: float) -> DataFrame:
-        """The `receivers`, each with a new `score`: the base plus what their links bring in."""
-        shards = ["explode(sequence(0, n_shards - 1)) AS shard"] if "shard" in self.keys else []
-        senders = scores.selectExpr("user_id", "score", *shards)
-        carried = self.edges.join(senders, self.keys).selectExpr(
-            "author_id AS user_id", "share * score AS score"
-        )
-        attributes = [F.max(name).alias(name) for name in receivers.columns if name != "user_id"]
-        return (
-            union_all([receivers.withColumn("score", F.lit(base)), carried])
-            .groupBy("user_id")
-            .agg(*attributes, F.sum("score").alias("score"))
-        )
-
-
 def influence_rank(
     posts: DataFrame,
     interactions: DataFrame,
@@ -60,21 +41,33 @@ def influence_rank(
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     links = materialize(_links(posts, interactions))
     users = materialize(_users(links))
-    edges = links.join(users, "user_id").select(
-        "user_id",
-        F.pmod(F.xxhash64("author_id"), "n_shards").alias("shard"),
-        "author_id",
-        (damping * F.col("n_links") / F.col("n_made")).alias("share"),
+    sizes = users.selectExpr(
+        "count(*) AS n_users",
+        "sum(n_made) FILTER (WHERE n_received > 0) AS n_links",
+        "max(n_shards) FILTER (WHERE n_received > 0) AS most_shards",
+    ).collect()[0]
+    counts = users.select("user_id", "n_received", "n_made")
+    if not sizes.n_users:
+        return counts.withColumn("influence", F.lit(1.0))
+
+    edges = join_skewed(links, users, ["user_id"], "author_id").withColumns(
+        {
+            "share": damping * F.col("n_links") / F.col("n_made"),
+            "shard": F.pmod(F.xxhash64("author_id"), "n_shards"),
+        }
     )
-    n_links, most_shards = users.agg(F.sum("n_made"), F.max("n_shards")).fillna(1).collect()[0]
-    # Where no actor needs shards, leaving them out saves one of the two shuffles in each step.
-    keys = ["user_id", "shard"] if most_shards > 1 else ["user_id"]
-    partitions = min(shuffle_partitions(posts.sparkSession), math.ceil(n_links / _LINKS_PER_TASK))
+    authors = materialize(_authors(users, edges.where("n_received = 0"), damping))
+    # Where no author needs shards, leaving them out saves one of the two shuffles in each step.
+    keys = ["user_id", "shard"] if sizes.most_shards > 1 else ["user_id"]
+    tasks = min(shuffle_partitions(posts.sparkSession), sizes.n_links // _LINKS_PER_TASK + 1)
+    among_authors = edges.where("n_received > 0").select(*keys, "author_id", "share")
     # Kept in the join's own layout, the links are shuffled and sorted once for all steps.
-    with cached(edges.repartition(partitions, *keys).sortWithinPartitions(*keys)) as laid_out:
-        scores, total = _converge(_Graph(users, laid_out, keys), damping, tolerance)
-    influence = F.col("score") / F.lit(total).cast("double")
-    return scores.select("user_id", "n_received", "n_made", influence.alias("influence"))
+    with cached(among_authors.repartition(tasks, *keys).sortWithinPartitions(*keys)) as laid_out:
+        graph = _Graph(authors, laid_out, keys, sizes.n_users, damping)
+        scores, base, total = graph.converge(tolerance)
+    return counts.join(scores.select("user_id", "score"), "user_id", "left").select(
+        *counts.columns, (F.coalesce("score", F.lit(base)) / total).alias("influence")
+    )
 
 
 def _links(posts: DataFrame, interactions: DataFrame) -> DataFrame:
@@ -96,33 +89,72 @@ def _users(links: DataFrame) -> DataFrame:
     return (
         union_all(ends)
         .groupBy("user_id")
-        .agg(F.sum("n_received").alias("n_received"), F.sum("n_made").alias("n_made"))
-        .withColumn("n_shards", F.expr(f"n_made div {hot_key_rows(links)} + 1"))
+        .agg(
+            F.expr("sum(n_received) AS n_received"),
+            F.expr("sum(n_made) AS n_made"),
+            F.expr(f"count_if(n_made > 0) div {hot_key_rows(links)} + 1 AS n_shards"),
+        )
     )
 
 
-def _converge(graph: _Graph, damping: float, tolerance: float) -> tuple[DataFrame, float | None]:
-    """Unnormalised scores and their total.
-
-    Every user gets the same base score on top of what links bring in. Any base leads to the same
-    proportions, so it can stay fixed for a few steps, which then run as one query. It is reset at
-    each checkpoint to the score that links do not pass on, because that converges fastest.
-    """
-    scores, base, superseded = graph.users.withColumn("score", F.lit(1.0)), 1 - damping, None
-    while True:
-        for _ in range(_STEPS_PER_CHECKPOINT - 1):
-            scores = graph.step(scores, graph.users, base)
-        folder = temporary_folder(scores.sparkSession)
-        scores = (folder / "scores").write_table(
-            graph.step(scores, scores.withColumnRenamed("score", "previous"), base)
+def _authors(users: DataFrame, from_others: DataFrame, damping: float) -> DataFrame:
+    """Per author: the `bases` they get outright, and the `unspent` part of their own score."""
+    receiver = F.col("author_id").alias("user_id")
+    gifts = from_others.groupBy(receiver).agg(F.sum("share").alias("gift"))
+    return (
+        users.where("n_received > 0")
+        .join(gifts, "user_id", "left")
+        .select(
+            "user_id",
+            "n_shards",
+            F.expr("1 + coalesce(gift, 0) AS bases"),
+            (1 - damping * F.signum("n_made")).alias("unspent"),
         )
-        if superseded:
-            superseded.discard()
-        total, base, change = scores.selectExpr(
-            "sum(score)",
-            f"avg(score * (1 - {damping}D * sign(n_made)))",
-            "coalesce(max(abs(1 - previous / score)), 0)",
-        ).collect()[0]
-        if change <= tolerance:
-            return scores, total
-        superseded = folder
+    )
+
+
+@dataclass(frozen=True)
+class _Graph:
+    """The authors among `n_users`, and the `edges` between them, which join on `keys`."""
+
+    authors: DataFrame
+    edges: DataFrame
+    keys: list[str]
+    n_users: int
+    damping: float
+
+    def converge(self, tolerance: float) -> tuple[DataFrame, float, float]:
+        """The authors' scores, the base score of everyone else, and the total over all users.
+
+        The base stays fixed for a few steps, which then run as one query. At each checkpoint it is
+        reset to the mean score that links do not pass on, because that converges fastest.
+        """
+        scores, base = self.authors.withColumn("score", F.col("bases") / (1 - self.damping)), 1.0
+        superseded = None
+        while True:
+            for _ in range(_STEPS_PER_CHECKPOINT - 1):
+                scores = self._step(scores, self.authors, base)
+            folder = temporary_folder(scores.sparkSession)
+            scores = (folder / "scores").write_table(
+                self._step(scores, scores.withColumnRenamed("score", "previous"), base)
+            )
+            if superseded:
+                superseded.discard()
+            n_authors, total, unspent, change = scores.selectExpr(
+                "count(*)", "sum(score)", "sum(score * unspent)", "max(abs(1 - previous / score))"
+            ).collect()[0]
+            others = base * (self.n_users - n_authors)
+            if change <= tolerance:
+                return scores, base, total + others
+            base, superseded = (unspent + others * (1 - self.damping)) / self.n_users, folder
+
+    def _step(self, scores: DataFrame, receivers: DataFrame, base: float) -> DataFrame:
+        """The `receivers`, each with the `score` that follows from the given scores."""
+        shards = ["explode(sequence(0, n_shards - 1)) AS shard"] if "shard" in self.keys else []
+        carried = self.edges.join(scores.selectExpr("user_id", "score", *shards), self.keys)
+        incomes = [
+            receivers.withColumn("score", base * F.col("bases")),
+            carried.selectExpr("author_id AS user_id", "share * score AS score"),
+        ]
+        attributes = [F.max(name).alias(name) for name in receivers.columns if name != "user_id"]
+        return union_all(incomes).groupBy("user_id").agg(*attributes, F.sum("score").alias("score"))

@@ -165,7 +165,9 @@ class _Kept:
         return max(lowest, self.smallest), min(highest, self.largest)
 
 
-def trim_outliers(df: DataFrame, columns: Sequence[str] = METRICS, deviations: int = 3) -> DataFrame:
+def trim_outliers(
+    df: DataFrame, columns: Sequence[str] = METRICS, deviations: int = 3
+) -> DataFrame:
     """Remove whole-number values too many deviations from the mean, again and again until stable.
 
     One row per `metric`: how often something was removed, how many posts were removed and kept,

@@ -10,18 +10,25 @@ from postpulse.functions.posts import is_reaction
 from postpulse.operators.engagement import distinct_reactions, join_posts
 from postpulse.operators.relational import union_all
 from postpulse.operators.trends import with_following_days
+from postpulse.session import shuffle_partitions
 
 QUANTILE_PERCENTS = (25, 50, 75, 90, 99)
 ACTIVE_SPAN_DAYS = (1, 7, 30)
 HEAVY_SHARE = 0.001
 
 # The rank of an estimated quantile is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2_000
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%. Small sets take less room.
 _REGISTER_BITS = 14
 
 
+def _in_long_tasks(scan: DataFrame) -> DataFrame:
+    """Make the number of sketches to merge follow the size of the cluster, not of the table."""
+    spark = scan.sparkSession
+    return scan.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+
+
 def approximate_quantiles(
     df: DataFrame,
     columns: Sequence[str],
@@ -66,7 +73,7 @@ def rolling_active_users(
     copies need no removing because a sketch ignores them.
     """
     daily = (
-        interactions.where(is_reaction() & F.isnotnull("user_id"))
+        _in_long_tasks(interactions.where(is_reaction() & F.isnotnull("user_id")))
         .groupBy(day_of("ts").alias("activity_date"))
         .agg(F.hll_sketch_agg("user_id", _REGISTER_BITS).alias("users"))
     )
@@ -91,7 +98,7 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float = HEAVY_SHARE) ->
     value. A second scan counts only those candidates, so `estimated_rows` is in fact exact.
     """
     ids = df.select(F.col(column).alias("entity_id")).where(F.isnotnull("entity_id"))
-    summary = ids.freqItems(["entity_id"], min_share / 2)
+    summary = _in_long_tasks(ids).freqItems(["entity_id"], min_share / 2)
     candidates = summary.select(F.explode("entity_id_freqItems").alias("candidate"))
     # All other rows gather under a null candidate, which gives the total in the same scan.
     counts = (

@@ -36,6 +36,6 @@ def approx_heavy_hitters(
     """
     delivered = Dataset(spark, data_dir).interactions.where(is_reaction())
     return union_all(
-        sketches.heavy_hitters(delivered, column, min_share).select(F.lit(name).alias("entity"), "*")
-        for name, column in (("post", "post_id"), ("actor", "user_id"))
+        sketches.heavy_hitters(delivered, key, min_share).select(F.lit(name).alias("entity"), "*")
+        for name, key in (("post", "post_id"), ("actor", "user_id"))
     )

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.periods import month_name
-from postpulse.functions.posts import content_length, is_reaction
+from postpulse.functions.posts import content_length
 from postpulse.maintenance.feed_store import FeedStore
 from postpulse.operators import quality
+from postpulse.operators.engagement import distinct_reactions
 from postpulse.sources.feed import RECORD_COLUMNS, decode_lines
 from postpulse.sources.tables import Dataset
 from postpulse.storage.workspace import materialize, output_folder
@@ -21,7 +22,8 @@ def scan_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the collected likes and comments, each once, checked against their schema."""
-    return Dataset(spark, data_dir).interactions.where(is_reaction()).drop("collected_at").distinct()
+    interactions = Dataset(spark, data_dir).interactions
+    return distinct_reactions(interactions, "post_id", "user_id", "kind", "ts")
 
 
 def load_posts(

@@ -6,7 +6,8 @@ WITH parsed AS MATERIALIZED (
            CASE WHEN type IS NULL OR type = 'NULL' THEN true
                 WHEN name = 'content' THEN type = 'VARCHAR'
                 WHEN name = 'ts' THEN try_cast(text AS TIMESTAMP) >= TIMESTAMP '0001-01-01'
-                    AND regexp_full_match(text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?')
+                    AND regexp_full_match(
+                        text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?')
                 ELSE type IN ('BIGINT', 'UBIGINT') AND try_cast(text AS BIGINT) IS NOT NULL
            END IS TRUE AS valid
     FROM parsed, unnest(['interaction_id', 'post_id', 'user_id', 'ts', 'content']) AS names(name)

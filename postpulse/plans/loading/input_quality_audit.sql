@@ -8,7 +8,8 @@ WITH once AS (
     UNION ALL
     SELECT 'repeated_row', count(*), count(*) - count(DISTINCT interaction_id) FROM interactions
     UNION ALL
-    SELECT 'other_kind', count(*), count(*) - count(*) FILTER (kind IN ('like', 'comment')) FROM once
+    SELECT 'other_kind', count(*), count(*) - count(*) FILTER (kind IN ('like', 'comment'))
+    FROM once
     UNION ALL
     SELECT 'unknown_post', count(*), count(*) FILTER (created_at IS NULL) FROM once
     UNION ALL
@@ -18,7 +19,8 @@ WITH once AS (
     UNION ALL
     SELECT 'collected_early', count(*), count(*) FILTER (collected_at < ts) FROM once
     UNION ALL
-    SELECT 'collected_late', count(*), count(*) FILTER (collected_at > ts + INTERVAL 1 DAY) FROM once
+    SELECT 'collected_late', count(*), count(*) FILTER (collected_at > ts + INTERVAL 1 DAY)
+    FROM once
     UNION ALL
     SELECT 'repeated_like', count(*), count(*) - count(DISTINCT (post_id, user_id))
     FROM once WHERE kind = 'like' AND user_id IS NOT NULL

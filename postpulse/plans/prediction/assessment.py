@@ -39,7 +39,7 @@ def decision_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the scores apart from any cut-off, on both splits, against guessing the larger class."""
+    """Rate the scores of both splits apart from any cut-off, against guessing the larger class."""
     trained = Trained.on(spark, data_dir)
     return evaluation.ranking_quality(trained.model.score(trained.examples), ["split"])
 

@@ -7,7 +7,8 @@ WITH information AS (
 ), terms AS (
     SELECT unnest(['intercept', 'content_length', 'prior_engagement']) AS term,
            unnest(coefficients) AS coefficient,
-           unnest([h11 * h22 - h12 * h12, h00 * h22 - h02 * h02, h00 * h11 - h01 * h01]) AS cofactor,
+           unnest([h11 * h22 - h12 * h12, h00 * h22 - h02 * h02, h00 * h11 - h01 * h01])
+               AS cofactor,
            h00 * (h11 * h22 - h12 * h12) - h01 * (h01 * h22 - h12 * h02)
                + h02 * (h01 * h12 - h11 * h02) AS determinant
     FROM information

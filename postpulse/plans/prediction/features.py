@@ -59,7 +59,8 @@ def train_test_split(
     spark: SparkSession, data_dir: str, train_percent: int = TRAIN_PERCENT, salt: str = SPLIT_SALT
 ) -> DataFrame:
     """Assign every post to 'train' or 'test', the same way in every run."""
-    return examples.with_split(Dataset(spark, data_dir).posts.select("post_id"), train_percent, salt)
+    ids = Dataset(spark, data_dir).posts.select("post_id")
+    return examples.with_split(ids, train_percent, salt)
 
 
 def training_examples(

@@ -21,11 +21,13 @@ def write_statistics(counts: DataFrame, folder: Location) -> DataFrame:
     frequencies = (folder / "frequencies").write_table(
         descriptive.with_shares(frequency_table(stored, METRICS))
     )
-    summary = descriptive.summarise_both_metrics(frequencies)
+    summary = descriptive.summarise_both_metrics(frequencies).select(
+        "metric", *CENTRE_AND_SPREAD, "value_range", *_SHAPE_AND_OUTLIERS
+    )
     tables = {
         "fence_outliers": outliers.beyond(stored, outliers.fences(frequencies)),
         "cutoff_outliers": outliers.threshold_outliers(stored),
-        "summary": summary.select("metric", *CENTRE_AND_SPREAD, "value_range", *_SHAPE_AND_OUTLIERS),
+        "summary": summary,
     }
     return folder.write_tables(tables)["summary"]
 

@@ -96,7 +96,7 @@ def engagement_summary_by_author(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def engagement_summary_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the centre and spread of likes and comments for the posts of each day, week and month."""
+    """Give the centre and spread of likes and comments by day, week and month of publication."""
     keys = ["grain", "period_start"]
     counts = read_counts(spark, data_dir).select(*METRICS, day_week_and_month("created_at"))
     return descriptive.describe(counts, by=keys).select(*keys, "metric", *CENTRE_AND_SPREAD)
@@ -116,7 +116,7 @@ def engagement_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*[F.sum(metric).alias(metric) for metric in METRICS])
     )
     units = {"post": posts, "author": authors}
-    stacked = union_all(df.select(F.lit(unit).alias("unit"), *METRICS) for unit, df in units.items())
+    stacked = union_all(rows.withColumn("unit", F.lit(unit)) for unit, rows in units.items())
     return with_every_key(
         descriptive.concentration(stacked, by=["unit"]),
         {"unit": list(units), "metric": METRICS},

@@ -29,7 +29,9 @@ def author_relative_outliers(
     )
 
 
-def threshold_outliers(spark: SparkSession, data_dir: str, at_least: int = LIKE_CUTOFF) -> DataFrame:
+def threshold_outliers(
+    spark: SparkSession, data_dir: str, at_least: int = LIKE_CUTOFF
+) -> DataFrame:
     """List the posts at or above a fixed number of likes."""
     return outliers.threshold_outliers(read_counts(spark, data_dir), at_least=at_least)
 

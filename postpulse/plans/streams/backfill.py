@@ -13,18 +13,23 @@ from postpulse.streaming.alerts import LikeAlerts
 from postpulse.streaming.counts import HourlyCounts, LatestCounters, PostCounts
 from postpulse.streaming.feed import FeedIngest
 from postpulse.streaming.first_day import FirstDayCounts, posts_and_reactions
+from postpulse.streaming.job import StreamJob
 from postpulse.streaming.learning import ModelUpdater, arrivals
 from postpulse.streaming.scoring import PostScorer
-from postpulse.streaming.sources import replay, replay_in_order
+from postpulse.streaming.sources import replay, replay_in_order, replay_partitions
 from postpulse.streaming.statistics import LiveStatistics
 
 
+def _backfill(job: StreamJob, data: Dataset, table: str) -> DataFrame:
+    return job.catch_up(replay(data, table, job.folder), replay_partitions(data.read(table)))
+
+
 def stream_feed_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn arriving collector lines into stored posts and interactions, quarantining bad lines."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    return FeedIngest(folder).catch_up(replay(data, "feed_lines", folder))
+    return _backfill(FeedIngest(folder), data, "feed_lines")
 
 
 def stream_post_engagement(
@@ -32,7 +37,7 @@ def stream_post_engagement(
 ) -> DataFrame:
     """Keep like and comment counts per post as interactions arrive, late or repeated."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    return PostCounts(folder, data.posts).catch_up(replay(data, "interactions", folder))
+    return _backfill(PostCounts(folder, data.posts), data, "interactions")
 
 
 def stream_engagement_statistics(
@@ -40,7 +45,7 @@ def stream_engagement_statistics(
 ) -> DataFrame:
     """Keep means, deviations, correlation and outlier count current while the counts change."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    return LiveStatistics(folder, data.posts).catch_up(replay(data, "interactions", folder))
+    return _backfill(LiveStatistics(folder, data.posts), data, "interactions")
 
 
 def stream_hourly_interactions(
@@ -48,7 +53,7 @@ def stream_hourly_interactions(
 ) -> DataFrame:
     """Count likes and comments per hour of occurrence, and those that came over a day late."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    return HourlyCounts(folder).catch_up(replay(data, "interactions", folder))
+    return _backfill(HourlyCounts(folder), data, "interactions")
 
 
 def stream_like_outlier_alerts(
@@ -56,7 +61,7 @@ def stream_like_outlier_alerts(
 ) -> DataFrame:
     """Raise one alert per post as soon as it reaches 4 likes."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    return LikeAlerts(folder, data.posts).catch_up(replay(data, "interactions", folder))
+    return _backfill(LikeAlerts(folder, data.posts), data, "interactions")
 
 
 def stream_first_day_engagement(
@@ -64,8 +69,10 @@ def stream_first_day_engagement(
 ) -> DataFrame:
     """Match streams of posts and interactions to count each post's first 24 hours."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    streams = [replay(data, table, folder) for table in ("posts", "interactions")]
-    return FirstDayCounts(folder).catch_up(posts_and_reactions(*streams))
+    stream = posts_and_reactions(
+        replay(data, "posts", folder), replay(data, "interactions", folder)
+    )
+    return FirstDayCounts(folder).catch_up(stream, replay_partitions(data.interactions))
 
 
 def stream_latest_counters(
@@ -73,7 +80,7 @@ def stream_latest_counters(
 ) -> DataFrame:
     """Keep each polled post's latest counters from readings that arrive out of order."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    return LatestCounters(folder).catch_up(replay(data, "counter_readings", folder))
+    return _backfill(LatestCounters(folder), data, "counter_readings")
 
 
 def stream_score_new_posts(
@@ -87,7 +94,7 @@ def stream_score_new_posts(
     if model_file is None and (folder / MODEL_FILE).exists():
         model_file = (folder / MODEL_FILE).path
     scorer = PostScorer(folder, load_model(data, folder, model_file), data.posts, data.interactions)
-    return scorer.catch_up(replay(data, "new_posts", folder))
+    return _backfill(scorer, data, "new_posts")
 
 
 def stream_model_update(
@@ -100,5 +107,5 @@ def stream_model_update(
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
     updater, rows = ModelUpdater(folder), arrivals(data.posts, data.interactions)
     for stream in replay_in_order(rows, "arrived_at", folder, updates):
-        updater.catch_up(stream)
+        updater.catch_up(stream, replay_partitions(rows))
     return updater.result()

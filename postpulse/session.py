@@ -1,5 +1,6 @@
 """Creating a Spark session, and small conveniences for working with one."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -28,6 +29,14 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Held during a brief change to a session that other threads may be changing too.
+SESSION_LOCK = threading.Lock()
+
+_caches_in_use: list[int] = []
+
+# Without this, a cached frame keeps every shuffle partition, however few rows it has.
+_SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -66,12 +75,21 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame inside a `with` block. Its lineage stays, so lost blocks are recomputed."""
-    df.persist()
+    """Cache a frame inside a `with` block. Its lineage stays, so lost blocks are recomputed.
+
+    Spark shares one cache between equal frames, so it is released when the last block ends.
+    """
+    key = df.semanticHash()
+    with SESSION_LOCK, overridden(df.sparkSession, _SIZE_CACHED_PARTITIONS):
+        df.persist()
+        _caches_in_use.append(key)
     try:
         yield df
     finally:
-        df.unpersist()
+        with SESSION_LOCK:
+            _caches_in_use.remove(key)
+            if key not in _caches_in_use:
+                df.unpersist()
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -19,7 +19,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     field has an invalid value), else 'ok'. The record columns are null unless it is 'ok'.
     """
     fields = F.col("_fields")
-    decoded = lines.withColumn("_fields", _parse_object(F.col("payload"))).withColumns(
+    decoded = _with_fields(lines).withColumns(
         {
             "record_type": _strictly(fields["type"], "STRING"),
             "interaction_id": _strictly(fields["interaction_id"], "BIGINT"),
@@ -55,19 +55,21 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _parse_object(payload: Column) -> Column:
-    """The known fields as variants, or null unless the payload is exactly one JSON object.
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add `_fields`: the known fields as variants, or null unless the payload is one JSON object.
 
     `from_json` ignores whatever follows the first value. So the payload is parsed as the first
     element of an array whose second element is a seal made of its hash. The seal is found in
     second place only if the payload was one complete value.
     """
-    seal = F.xxhash64(payload)
-    wrapped = F.concat(F.lit("["), payload, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
+    seal = F.xxhash64("payload")
+    wrapped = F.concat(F.lit("["), "payload", F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
     fields = ", ".join(f"{name}: variant" for name in (*_FIELDS, "seal"))
     values = F.from_json(wrapped, f"array<struct<{fields}>>", _STRICT_JSON)
-    sealed = F.try_variant_get(F.get(values, 1)["seal"], "$", "bigint") == seal
-    return F.when(sealed, F.get(values, 0))
+    sealed = F.try_variant_get(F.get("_values", 1)["seal"], "$", "bigint") == seal
+    return lines.withColumn("_values", values).withColumn(
+        "_fields", F.when(sealed, F.get("_values", 0))
+    )
 
 
 def _strictly(variant: Column, type_name: str) -> Column:

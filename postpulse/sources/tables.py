@@ -1,7 +1,5 @@
 """Reading the input tables with fixed schemas."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, IntegralType, LongType, StructType
 
@@ -50,44 +48,47 @@ class Dataset:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self._folder = Location(spark, data_dir)
+        self._opened: dict[str, DataFrame] = {}
 
     def location(self, table: str) -> Location:
         """Where a table lies."""
         return self._folder / f"{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        """Open and validate a table by name."""
-        location = self.location(table)
-        if not location.exists():
-            raise SchemaError(f"table {table} is missing: {location.path} does not exist")
-        return read_table(self.spark, location.path, schemas.BY_TABLE[table])
-
-    @cached_property
+        """A validated table by name."""
+        if table not in self._opened:
+            location = self.location(table)
+            if not location.exists():
+                raise SchemaError(f"table {table} is missing: {location.path} does not exist")
+            self._opened[table] = read_table(self.spark, location.path, schemas.BY_TABLE[table])
+        return self._opened[table]
+
+    @property
     def posts(self) -> DataFrame:
         """One row per collected post."""
         return self.read("posts")
 
-    @cached_property
+    @property
     def new_posts(self) -> DataFrame:
         """Posts whose popularity is not known yet."""
         return self.read("new_posts")
 
-    @cached_property
+    @property
     def interactions(self) -> DataFrame:
         """One row per delivery of an interaction; rows that share an id are copies."""
         return self.read("interactions")
 
-    @cached_property
+    @property
     def counter_readings(self) -> DataFrame:
         """Polled totals of likes and comments; rows that share an id are copies."""
         return self.read("counter_readings")
 
-    @cached_property
+    @property
     def post_revisions(self) -> DataFrame:
         """Edits, deletions and late finds of posts; rows that share an id are copies."""
         return self.read("post_revisions")
 
-    @cached_property
+    @property
     def feed_lines(self) -> DataFrame:
         """Unparsed lines of the collector's files."""
         return self.read("feed_lines")

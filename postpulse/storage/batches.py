@@ -80,7 +80,7 @@ class BatchStore:
         return self.folder.spark.read.schema(self._schemas[name]).parquet(*paths)
 
     def _path(self, name: str, batch_id: int) -> str:
-        return (self.folder / name / f"batch-{batch_id:06d}").path
+        return (self.folder / name / f"batch={batch_id:06d}").path
 
     def _empty(self, name: str) -> DataFrame:
         return small_table(self.folder.spark, [], self._schemas[name])

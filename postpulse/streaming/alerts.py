@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.functions.periods import hours
 from postpulse.operators.outliers import LIKE_CUTOFF
 from postpulse.session import cached
 from postpulse.storage.batches import MergeTable, last_write_wins
@@ -26,8 +25,9 @@ class LikeAlerts(StreamJob):
         super().__init__(folder)
         self._posts = posts.select("post_id", "user_id", "created_at")
         self._cutoff = cutoff
-        self._earliest = MergeTable(folder / "earliest_likes", _EARLIEST, last_write_wins("post_id"))
-        self._alerts = MergeTable(folder / "alerts", _ALERTS, last_write_wins("post_id"))
+        upsert = last_write_wins("post_id")
+        self._earliest = MergeTable(folder / "earliest_likes", _EARLIEST, upsert)
+        self._alerts = MergeTable(folder / "alerts", _ALERTS, upsert)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("kind") == "like").select("post_id", "ts", "interaction_id")
@@ -50,12 +50,13 @@ class LikeAlerts(StreamJob):
             .where(~F.col("likes").eqNullSafe(F.col("known")))
             .select("post_id", "likes")
         )
+        quickly = F.expr("reached_at < created_at + INTERVAL 1 HOUR")
         with cached(changed):
             alerts = (
                 changed.where(F.size("likes") == self._cutoff)
                 .join(self._posts, "post_id")
                 .withColumn("reached_at", F.array_max("likes")["ts"])
-                .withColumn("within_first_hour", F.col("reached_at") < F.col("created_at") + hours(1))
+                .withColumn("within_first_hour", quickly)
             )
             self._earliest.merge(batch_id, changed)
             self._alerts.merge(batch_id, alerts)

@@ -1,12 +1,11 @@
 """What all streaming jobs share: checkpointing, exactly-once batches, and running to completion."""
 
-import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from postpulse.session import cached, overridden
+from postpulse.session import SESSION_LOCK, cached, overridden, shuffle_partitions
 from postpulse.storage.location import Location
 from postpulse.storage.workspace import scratch_scope
 
@@ -22,9 +21,6 @@ _STATE_ON_DISK = {
 # Spark turns this off for a stateful stream, but the plain queries on each batch gain from it.
 _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
-# A query copies the session's settings as it starts, so jobs must not start at the same moment.
-_STARTING = threading.Lock()
-
 
 class StreamJob(ABC):
     """A stream that ends in stored tables, all kept in one `folder` beside its checkpoint.
@@ -49,8 +45,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last applied batch."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process a batch every `interval`, such as '1 minute'; without one, stop when caught up."""
+    def start(
+        self, stream: DataFrame, interval: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Process a batch every `interval`, such as '1 minute'; without one, stop when caught up.
+
+        `partitions` replaces the session's number of shuffle partitions. The first start of a job
+        fixes that number for its state.
+        """
+        spark = stream.sparkSession
+        sizing = {"spark.sql.shuffle.partitions": str(partitions or shuffle_partitions(spark))}
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.prepare(stream)
@@ -59,12 +63,12 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
         )
-        with _STARTING, overridden(stream.sparkSession, _STATE_ON_DISK):
+        with SESSION_LOCK, overridden(spark, _STATE_ON_DISK | sizing):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process all that has arrived so far, and return the result."""
-        query = self.start(stream)
+        query = self.start(stream, partitions=partitions)
         try:
             query.awaitTermination()
         finally:

@@ -43,7 +43,7 @@ _TABLES = {
 
 
 def arrivals(posts: DataFrame, interactions: DataFrame) -> DataFrame:
-    """The rows that `ModelUpdater` takes, from tables or streams; posts have no `interaction_id`."""
+    """The rows that `ModelUpdater` takes, from tables or streams. Posts lack `interaction_id`."""
     reactions = interactions.where(is_reaction()).select(
         "interaction_id", "post_id", "ts", F.greatest("ts", "collected_at").alias("arrived_at")
     )
@@ -87,7 +87,9 @@ class ModelUpdater(StreamJob):
         state = self._store.ledger.last_note()
         now = max(newest, datetime.fromisoformat(state["now"])) if state else newest
 
-        new_posts = batch.where(F.isnull("interaction_id")).drop("interaction_id", "ts", "arrived_at")
+        new_posts = batch.where(F.isnull("interaction_id")).select(
+            "post_id", "user_id", "created_at", "content_length"
+        )
         all_posts = new_posts.drop("content_length").unionByName(self._store.read("posts"))
         arrived = batch.where(F.isnotnull("interaction_id")).selectExpr(
             "interaction_id", "post_id", "ts", "arrived_at AS at"

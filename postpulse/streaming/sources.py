@@ -6,12 +6,14 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.maintenance.windows import BATCHES, time_windows
+from postpulse.session import input_bytes, shuffle_partitions
 from postpulse.sources import schemas
 from postpulse.sources.tables import Dataset
 from postpulse.storage.batches import BatchStore, Ledger
 from postpulse.storage.location import Location
 
-_MAX_ROWS_PER_FILE = 1_000_000
+_MAX_ROWS_PER_FILE = 250_000
+_MIN_BYTES_PER_PARTITION = 1024**2
 
 
 def read_stream(
@@ -24,6 +26,12 @@ def read_stream(
     return reader.parquet(path)
 
 
+def replay_partitions(table: DataFrame) -> int:
+    """The partitions worth giving a replay of this table. Spark never merges a stream's own."""
+    needed = input_bytes(table) // _MIN_BYTES_PER_PARTITION + 1
+    return min(needed, shuffle_partitions(table.sparkSession))
+
+
 def replay(data: Dataset, table: str, job_folder: Location, batches: int = BATCHES) -> DataFrame:
     """A stored table as a stream of about `batches` batches.
 

@@ -19,7 +19,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     for table in BY_TABLE:
         path = Path(data_dir, f"{table}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(table)
     return connection
 
 

@@ -15,8 +15,10 @@ from tests.support.datasets import COMMENTS, LIKES
 def test_centre_spread_and_shape(counts):
     described = descriptive.describe(counts(LIKES, COMMENTS).repartition(5))
     centre = described.select("metric", "mean", "median", "mode", "q1", "q3", "value_range")
-    expected = [("likes", 32 / 14, 2.0, 2, 2.0, 2.75, 5), ("comments", 33 / 14, 2.5, 3, 2.0, 3.0, 3)]
-    assert_rows(centre, expected)
+    assert_rows(
+        centre,
+        [("likes", 32 / 14, 2.0, 2, 2.0, 2.75, 5), ("comments", 33 / 14, 2.5, 3, 2.0, 3.0, 3)],
+    )
     assert_rows(
         described.select("metric", "stddev", "population_stddev", "skewness"),
         [("likes", 1.325987, 1.277753, 0.482152), ("comments", 0.928783, 0.894997, -0.164701)],

@@ -40,7 +40,12 @@ def test_examples_of_a_small_history(tables):
     columns = ["likes", "comments", "content_length", "prior_engagement", "prior_activity", "label"]
     assert_rows(
         built.select("post_id", *columns),
-        [(1, 2, 1, 5, 0, 0, 1), (2, 1, 0, 4, 1, 1, 1), (3, 0, 0, 0, 3, 1, 0), (4, 0, 0, 0, 0, 3, 0)],
+        [
+            (1, 2, 1, 5, 0, 0, 1),
+            (2, 1, 0, 4, 1, 1, 1),
+            (3, 0, 0, 0, 3, 1, 0),
+            (4, 0, 0, 0, 0, 3, 0),
+        ],
     )
 
 

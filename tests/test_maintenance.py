@@ -66,7 +66,7 @@ def test_a_second_repair_finds_nothing_to_rewrite(spark, awkward_dir, folder):
     for _ in range(2):
         corrections = repair_prior_engagement(spark, awkward_dir, folder.path)
     assert_matches_definition(corrections, "repair_prior_engagement", awkward_dir)
-    for batch in ("batch-000002", "batch-000003"):
+    for batch in ("batch=000002", "batch=000003"):
         assert (folder / "author_history" / "changes" / batch).read_table().isEmpty()
 
 

@@ -46,7 +46,8 @@ def test_fit_equals_the_closed_form_and_survives_saving(table, folder):
     loaded = PopularityModel.load(folder / "model.json")
     assert loaded == model
     new = table("content_length bigint, prior_engagement bigint", [(220, 10), (20, 0), (120, 10)])
-    assert_rows(loaded.score(new).drop("logit"), [(220, 10, 0.9, 1), (20, 0, 0.25, 0), (120, 10, 0.75, 1)])
+    scores = loaded.score(new).drop("logit")
+    assert_rows(scores, [(220, 10, 0.9, 1), (20, 0, 0.25, 0), (120, 10, 0.75, 1)])
 
 
 def test_an_enormous_feature_value_does_not_spoil_the_fit(table):
@@ -122,9 +123,10 @@ def test_bootstrap_of_an_undefined_metric_is_null(scored):
 
 
 def test_new_posts_are_scored_by_the_given_model_once(spark, awkward_dir, folder):
-    PopularityModel(math.log(3), {"content_length": 0.0}).save(folder / "given.json")
+    model_file = folder / "given.json"
+    PopularityModel(math.log(3), {"content_length": 0.0}).save(model_file)
     for _ in range(2):
-        stored = training.score_new_posts(spark, awkward_dir, folder.path, (folder / "given.json").path)
+        stored = training.score_new_posts(spark, awkward_dir, folder.path, model_file.path)
     ids = Dataset(spark, awkward_dir).new_posts.select("post_id", F.lit(0.75))
     assert_rows(stored.select("post_id", "probability"), ids)
 
@@ -138,7 +140,8 @@ def test_the_prediction_run_stores_each_step(spark, awkward_dir, folder):
 
 
 def test_tuning_saves_the_chosen_model_with_its_penalty(spark, awkward_dir, folder):
-    (chosen,) = experiments.tune_regularisation(spark, awkward_dir, folder.path).where("chosen").collect()
+    results = experiments.tune_regularisation(spark, awkward_dir, folder.path)
+    (chosen,) = results.where("chosen").collect()
     model = PopularityModel.load(folder / training.MODEL_FILE)
     assert (model.penalty, model.intercept) == (float(chosen.penalty), chosen.intercept)
 

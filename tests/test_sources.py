@@ -132,7 +132,8 @@ PAYLOADS = {
 
 @pytest.mark.parametrize("status", PAYLOADS)
 def test_line_status(table, status):
-    decoded = decode_lines(table("payload string", [(text,) for text in PAYLOADS[status]])).collect()
+    lines = table("payload string", [(text,) for text in PAYLOADS[status]])
+    decoded = decode_lines(lines).collect()
     assert {row.payload: row.status for row in decoded} == dict.fromkeys(PAYLOADS[status], status)
     if status != "ok":
         assert {row[name] for row in decoded for name in RECORD_COLUMNS} == {None}

@@ -72,4 +72,4 @@ def test_compaction_shortens_reads_and_changes_no_result(folder, table):
     assert_rows(merged.read(before=1), [(-1, "v0"), (0, "once")])
     assert_rows(merged.read(keys=table("key bigint", [(2,), (9,)])), [(2, "once")])
     folders = {tuple(file.split("/")[-3:-1]) for file in merged.read().inputFiles()}
-    assert folders == {("snapshots", "batch-000002"), ("changes", "batch-000003")}
+    assert folders == {("snapshots", "batch=000002"), ("changes", "batch=000003")}
