@@ -20,18 +20,17 @@ def without_text(posts: DataFrame) -> DataFrame:
     return posts.withColumn("content_length", content_length()).drop("content")
 
 
-def with_features(
-    posts: DataFrame, received: DataFrame, made: DataFrame | None = None
-) -> DataFrame:
-    """Turn posts into rows of `FEATURES`, given the events in which authors `received` reactions.
-
-    With the events in which users `made` reactions, `prior_activity` is added too.
-    """
+def with_history(posts: DataFrame, received: DataFrame, made: DataFrame | None = None) -> DataFrame:
+    """Add `prior_engagement` from `received` events, and `prior_activity` from any `made` ones."""
     events = {"prior_engagement": received}
     if made is not None:
         events["prior_activity"] = made
-    measured = without_text(posts)
-    return history.with_earlier_events(measured, events).select(*measured.columns, *events)
+    return history.with_earlier_events(posts, events)
+
+
+def with_features(posts: DataFrame, received: DataFrame) -> DataFrame:
+    """Turn posts into rows of `FEATURES`, given the events of authors receiving reactions."""
+    return with_history(without_text(posts), received)
 
 
 def with_label(
@@ -100,6 +99,5 @@ def build_examples(
     actor = ["user_id"] if include_activity else []
     reactions = distinct_reactions(interactions, "post_id", "ts", "is_like", *actor)
     made = history.made(reactions) if include_activity else None
-    features = with_features(posts, history.received(posts, reactions), made)
-    threshold = quantile_of(with_counts(posts, reactions), "engagement", POPULAR_QUANTILE)
-    return with_split(with_label(with_counts(features, reactions), threshold=threshold))
+    labelled = with_label(with_counts(without_text(posts), reactions))
+    return with_split(with_history(labelled, history.received(posts, reactions), made))

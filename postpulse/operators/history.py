@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.periods import hours
+from postpulse.functions.periods import hours, instant
 from postpulse.operators.engagement import distinct_reactions, join_posts
 from postpulse.operators.relational import union_all
 from postpulse.operators.running import running_totals
@@ -41,6 +41,23 @@ def received(posts: DataFrame, reactions: DataFrame) -> DataFrame:
     return as_events(_to_authors(posts, reactions), F.col("ts"), "interaction_id")
 
 
+def received_for(new_posts: DataFrame, posts: DataFrame, reactions: DataFrame) -> DataFrame:
+    """`received`, in only as much detail as `new_posts` need.
+
+    Reactions older than all of them, usually nearly all, are counted into one event per post.
+    """
+    (oldest,) = new_posts.agg(F.min("created_at")).collect()[0]
+    settled = F.col("ts") < instant(oldest) if oldest else F.lit(True)
+    per_post = (
+        reactions.where(settled)
+        .groupBy("post_id")
+        .agg(F.max("ts").alias("at"), F.count("*").alias("weight"))
+        .join(posts.where(F.isnotnull("user_id")), "post_id")
+        .select("user_id", "at", F.col("post_id").alias("id"), "weight")
+    )
+    return per_post.unionByName(received(posts, reactions.where(~settled)))
+
+
 def known_received(posts: DataFrame, reactions: DataFrame) -> DataFrame:
     """Events: a reaction on one of an author's `posts` had both happened and been collected."""
     known_at = F.greatest("ts", "collected_at")
@@ -70,16 +87,20 @@ def with_earlier_events(
     """Add, for each named event frame, the author's events strictly before `created_at`.
 
     The column of that name holds their total weight. `latest` maps further columns to the event
-    frame whose latest earlier time they get. A post without an author has no events. Other columns
-    of `posts` travel along, so keep them few.
+    frame whose latest earlier time they get. A post without an author has no events.
     """
+    latest = latest or {}
     sources = {name: number for number, name in enumerate(events, _POST_SOURCE + 1)}
-    renamed = {"created_at": "at", "post_id": "id"}
+    keys = {"user_id": "user_id", "created_at": "at", "post_id": "id"}
+    others = [name for name in posts.columns if name not in keys]
+    # Packed into one field, a post's other columns cost each event only a single null.
+    places = posts.select(
+        *[F.col(name).alias(alias) for name, alias in keys.items()],
+        F.lit(_POST_SOURCE).alias("source"),
+        *([F.struct(*others).alias("post")] if others else []),
+    )
     timeline = union_all(
-        [
-            posts.withColumnsRenamed(renamed).withColumn("source", F.lit(_POST_SOURCE)),
-            *[events[name].withColumn("source", F.lit(number)) for name, number in sources.items()],
-        ]
+        [places, *[events[name].withColumn("source", F.lit(n)) for name, n in sources.items()]]
     )
 
     def of(name: str, column: str) -> Column:
@@ -90,10 +111,11 @@ def with_earlier_events(
         by=["user_id"],
         order=["at", "source", "id"],
         sums={name: of(name, "weight") for name in events},
-        maxima={column: of(name, "at") for column, name in (latest or {}).items()},
+        maxima={column: of(name, "at") for column, name in latest.items()},
         keep=F.col("source") == _POST_SOURCE,
     )
-    return totals.drop("source", "weight").withColumnsRenamed({"at": "created_at", "id": "post_id"})
+    restored = [F.col(keys.get(name, f"post.{name}")).alias(name) for name in posts.columns]
+    return totals.select(*restored, *events, *latest)
 
 
 def _count_earlier(posts: DataFrame, name: str, events: DataFrame) -> DataFrame:

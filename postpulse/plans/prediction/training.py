@@ -101,7 +101,8 @@ def score_new_posts(
     data = Dataset(spark, data_dir)
     new_posts, folder = data.new_posts, output_folder(spark, output_dir)
     model = load_model(data, folder, model_file)
-    received = history.received(data.posts, distinct_reactions(data.interactions, "post_id", "ts"))
+    reactions = distinct_reactions(data.interactions, "post_id", "ts")
+    received = history.received_for(new_posts, data.posts, reactions)
     scored = model.score(with_features(new_posts, received))
     return (folder / "predictions").write_table(
         scored.select("post_id", *FEATURES, "probability", "prediction")
