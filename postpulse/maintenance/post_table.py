@@ -34,7 +34,10 @@ class PostTable:
 
     def merge(self, revisions: DataFrame) -> None:
         """Merge one batch of revisions."""
-        self._store(max(self._table.ledger.next_number(), _STARTING_BATCH + 1), _winners(revisions))
+        batch_id = self._table.ledger.next_number()
+        if batch_id == _STARTING_BATCH:
+            raise ValueError("start the table from the collected posts before merging revisions")
+        self._store(batch_id, _winners(revisions))
 
     def read(self) -> DataFrame:
         """The posts that exist now, with `revised_at` (null if never) and `content_length`."""

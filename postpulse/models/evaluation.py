@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.periods import month_name
-from postpulse.functions.probability import log_loss
-from postpulse.operators.frequency import quantile_of
+from postpulse.functions.probability import log_loss, sigmoid
+from postpulse.operators.frequency import frequency_table, quantile_of
 from postpulse.operators.relational import named_rows, with_every_key
 from postpulse.operators.running import running_totals
 from postpulse.session import small_table
@@ -17,6 +17,7 @@ from postpulse.session import small_table
 OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 
 CUTOFF_PERCENTS = tuple(range(5, 100, 5))
+RECALL_TARGET_PERCENTS = (70, 80, 90, 95)
 RESAMPLES = 10_000
 
 # Numerator and divisor of each metric, over the confusion counts.
@@ -90,6 +91,30 @@ def threshold_sweep(scored: DataFrame, percents: Sequence[int] = CUTOFF_PERCENTS
     return with_metrics(confusion).withColumn("f1", F.expr("try_divide(2 * tp, 2 * tp + fp + fn)"))
 
 
+def cutoffs_for_recall(
+    train: DataFrame, test: DataFrame, percents: Sequence[int] = RECALL_TARGET_PERCENTS
+) -> DataFrame:
+    """Per `target_recall_pct`, the `cutoff` that reaches it on `train`, and its metrics on `test`.
+
+    The cut-off is the highest probability at or above which that share of popular posts lies.
+    """
+    scores = frequency_table(train.where("label = 1"), ["logit"], many_values=True)
+    n_found = F.expr("n_total - n_at_most + n_posts")
+    targets = [
+        F.struct(
+            F.lit(percent).alias("target_recall_pct"),
+            F.max(F.when(100 * n_found >= percent * F.col("n_total"), F.col("value"))).alias("bar"),
+        )
+        for percent in percents
+    ]
+    judged = (
+        test.withColumn("targets", scores.agg(F.array(*targets)).scalar())
+        .select("label", "logit", F.inline("targets"))
+        .withColumns({"cutoff": sigmoid(F.col("bar")), "prediction": F.expr("int(logit >= bar)")})
+    )
+    return classification_metrics(judged, ["target_recall_pct", "cutoff"])
+
+
 def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
     """For equal bands of predicted probability, the mean prediction and the true popular share."""
     band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1))
@@ -115,7 +140,7 @@ def errors_by_segment(scored: DataFrame, train: DataFrame) -> DataFrame:
     return classification_metrics(segmented, ["dimension", "segment"])
 
 
-def ranking_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def ranking_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group: `n_posts`, `majority_accuracy`, `roc_auc`, `average_precision` and `log_loss`.
 
     The areas are exact, over every distinct score, with ties counting half in `roc_auc`. They come

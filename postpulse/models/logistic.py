@@ -225,6 +225,26 @@ def feature_effects(model: PopularityModel, train: DataFrame) -> DataFrame:
     )
 
 
+def explain(model: PopularityModel, df: DataFrame, train: DataFrame) -> DataFrame:
+    """Score posts, and split each logit into the average training post's and a part per feature.
+
+    Adds `baseline_logit`, `<feature>_effect` and `main_reason`, the feature whose effect is largest
+    in size; of equal ones the last by name.
+    """
+    features = list(model.coefficients)
+    means = train.agg(*[F.avg(name).alias(name) for name in features]).collect()[0]
+    baseline = model.intercept + sum(model.coefficients[name] * means[name] for name in features)
+    effects = {name: model.coefficients[name] * (F.col(name) - means[name]) for name in features}
+    sizes = [F.struct(F.abs(e).alias("size"), F.lit(n).alias("name")) for n, e in effects.items()]
+    return model.score(df).withColumns(
+        {
+            "baseline_logit": F.lit(baseline),
+            **{f"{name}_effect": effect for name, effect in effects.items()},
+            "main_reason": F.array_max(F.array(*sizes))["name"],
+        }
+    )
+
+
 def coefficient_significance(model: PopularityModel, train: DataFrame) -> DataFrame:
     """Wald tests per `term`: `std_error`, `z_stat` and `significant` at the 5% level.
 

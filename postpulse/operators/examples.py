@@ -33,6 +33,12 @@ def with_features(posts: DataFrame, received: DataFrame) -> DataFrame:
     return with_history(without_text(posts), received)
 
 
+def new_post_features(new_posts: DataFrame, posts: DataFrame, interactions: DataFrame) -> DataFrame:
+    """The `FEATURES` of posts to be scored. They draw on the collected history and add none."""
+    reactions = distinct_reactions(interactions, "post_id", "ts")
+    return with_features(new_posts, history.received_for(new_posts, posts, reactions))
+
+
 def with_label(
     df: DataFrame, quantile: float = POPULAR_QUANTILE, threshold: float | Column | None = None
 ) -> DataFrame:

@@ -70,10 +70,15 @@ def running_totals(
     )
 
 
+def _group_hash(by: Sequence[str]) -> Column:
+    """Groups that collide merely share their cuts. The constant allows for an empty `by`."""
+    return F.xxhash64(F.lit(0), *by)
+
+
 def _choose_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int]:
     """The sorted cut points of each large group, and the most that any one group has."""
     sample = sample_for_hot_keys(rows, order[-1]).select(
-        F.struct(F.xxhash64(*by).alias("_group"), F.struct(*order).alias("point")).alias("drawn")
+        F.struct(_group_hash(by).alias("_group"), F.struct(*order).alias("point")).alias("drawn")
     )
     # One survivor from each of a fixed number of lots bounds the sample without counting it.
     ticket = F.xxhash64("drawn")
@@ -95,7 +100,7 @@ def _assign_slices(
 ) -> DataFrame:
     """Add `_slice`, which rises along each group's order, by binary search in the group's cuts."""
     located = (
-        rows.withColumn("_group", F.xxhash64(*by))
+        rows.withColumn("_group", _group_hash(by))
         .join(F.broadcast(cuts), "_group", "left")
         .withColumn("_passed", F.lit(0))
     )

@@ -15,7 +15,7 @@ DEFAULT_HOT_KEY_ROWS = 32_768
 # A sample holds about this many of the rows of a key that is just hot.
 SAMPLES_WHEN_HOT = 8
 
-# Bounds the broadcast of hot keys. Any key beyond the largest so many holds a negligible share.
+# A hot key must also hold more than one part in this many of the rows, which bounds their number.
 MAX_HOT_KEYS = 16_384
 
 # Input of at most this many bytes per hot-key row, 8 MiB by default, suits one task as a whole.
@@ -75,14 +75,9 @@ def join_skewed(
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], identifier: str) -> list[tuple[int, int]]:
     """The hash of each hot key, and the number of shards that it needs."""
-    largest = (
-        sample_for_hot_keys(rows, identifier)
-        .groupBy(F.xxhash64(*keys))
-        .count()
-        .where(F.col("count") > SAMPLES_WHEN_HOT)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-    )
+    counts = sample_for_hot_keys(rows, identifier).groupBy(F.xxhash64(*keys)).count()
+    least_share = counts.agg(F.sum("count") / MAX_HOT_KEYS).scalar()
+    hot = counts.where(F.col("count") > F.greatest(least_share, F.lit(SAMPLES_WHEN_HOT)))
     # Several shards per partition even out the luck of hashing; more would bring nothing.
     most_shards = 8 * shuffle_partitions(rows.sparkSession)
-    return [(key, min(n // SAMPLES_WHEN_HOT + 1, most_shards)) for key, n in largest.collect()]
+    return [(key, min(n // SAMPLES_WHEN_HOT + 1, most_shards)) for key, n in hot.collect()]

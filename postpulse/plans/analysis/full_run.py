@@ -50,7 +50,7 @@ def _run_unfinished(
     note = progress.last_note()
     if note.get("input") != fingerprints:
         note = {"input": fingerprints, "finished": []}
-        progress.record(progress.next_number(), note)
+        progress.record(note)
     for name, stage in stages.items():
         if name in note["finished"]:
             _log.info("stage %s is finished already", name)
@@ -58,7 +58,7 @@ def _run_unfinished(
         _log.info("running stage %s", name)
         stage(folder / name)
         note["finished"].append(name)
-        progress.record(progress.next_number(), note)
+        progress.record(note)
 
 
 def _findings(folder: Location) -> DataFrame:

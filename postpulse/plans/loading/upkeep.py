@@ -7,7 +7,7 @@ from postpulse.maintenance.history_table import HistoryTable
 from postpulse.maintenance.post_table import PostTable
 from postpulse.maintenance.windows import BATCHES, time_windows
 from postpulse.sources.tables import Dataset
-from postpulse.storage.workspace import output_folder
+from postpulse.storage.workspace import output_folder, scratch_scope
 
 
 def merge_post_revisions(
@@ -39,6 +39,7 @@ def refresh_engagement_table(
     return table.read()
 
 
+@scratch_scope()
 def repair_prior_engagement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

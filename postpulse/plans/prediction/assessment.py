@@ -1,5 +1,7 @@
 """How good the popularity model is on the posts held out from its training."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.models import evaluation
@@ -38,6 +40,15 @@ def decision_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_sweep(Trained.on(spark, data_dir).scored_test)
 
 
+def recall_target_cutoffs(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = evaluation.RECALL_TARGET_PERCENTS
+) -> DataFrame:
+    """Choose on the train posts the cut-off for a wanted recall, and check it on held-out ones."""
+    trained = Trained.on(spark, data_dir)
+    scored_train = trained.model.score(trained.train)
+    return evaluation.cutoffs_for_recall(scored_train, trained.scored_test, percents)
+
+
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate the scores of both splits apart from any cut-off, against guessing the larger class."""
     trained = Trained.on(spark, data_dir)

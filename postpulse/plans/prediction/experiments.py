@@ -9,7 +9,7 @@ from postpulse.operators.relational import union_all
 from postpulse.plans.inputs import read_examples
 from postpulse.plans.prediction.training import MODEL_FILE, Trained
 from postpulse.sources.tables import Dataset
-from postpulse.storage.workspace import materialize, output_folder
+from postpulse.storage.workspace import materialize, output_folder, scratch_scope
 
 
 def cross_validate_popularity_model(
@@ -52,6 +52,7 @@ def engagement_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.engagement_regression(read_examples(spark, data_dir))
 
 
+@scratch_scope()
 def challenger_popularity_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from postpulse.operators.examples import FEATURES, POPULAR_QUANTILE, SPLIT_SALT,
 from postpulse.operators.relational import union_all
 from postpulse.plans.inputs import read_counts, read_examples
 from postpulse.sources.tables import Dataset
-from postpulse.storage.workspace import materialize, output_folder
+from postpulse.storage.workspace import materialize, output_folder, scratch_scope
 
 
 def content_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +63,7 @@ def train_test_split(
     return examples.with_split(ids, train_percent, salt)
 
 
+@scratch_scope()
 def training_examples(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

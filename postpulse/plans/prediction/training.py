@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from postpulse.models import evaluation, logistic
 from postpulse.models.logistic import PopularityModel
-from postpulse.operators import history
-from postpulse.operators.engagement import distinct_reactions
-from postpulse.operators.examples import FEATURES, build_examples, is_test, is_train, with_features
+from postpulse.operators.examples import (
+    FEATURES,
+    build_examples,
+    is_test,
+    is_train,
+    new_post_features,
+)
 from postpulse.plans.inputs import read_examples
 from postpulse.sources.tables import Dataset
 from postpulse.storage.location import Location
-from postpulse.storage.workspace import output_folder
+from postpulse.storage.workspace import output_folder, scratch_scope
 
 MODEL_FILE = "model.json"
 
@@ -42,6 +46,7 @@ class Trained:
         return self.model.score(self.examples.where(is_test()))
 
 
+@scratch_scope()
 def fit_and_save(data: Dataset, folder: Location) -> Location:
     """Fit the model on the train posts, save it in `folder` and return its file."""
     file = folder / MODEL_FILE
@@ -55,6 +60,7 @@ def load_model(data: Dataset, folder: Location, model_file: str | None) -> Popul
     return PopularityModel.load(file)
 
 
+@scratch_scope()
 def write_prediction_run(data: Dataset, folder: Location) -> DataFrame:
     """Store the examples, the model, the scored test posts and the metrics; return the last."""
     examples = (folder / "examples").write_table(
@@ -89,6 +95,7 @@ def popularity_prediction_run(
     return write_prediction_run(Dataset(spark, data_dir), output_folder(spark, output_dir))
 
 
+@scratch_scope()
 def score_new_posts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_file: str | None = None
 ) -> DataFrame:
@@ -101,14 +108,19 @@ def score_new_posts(
     data = Dataset(spark, data_dir)
     new_posts, folder = data.new_posts, output_folder(spark, output_dir)
     model = load_model(data, folder, model_file)
-    reactions = distinct_reactions(data.interactions, "post_id", "ts")
-    received = history.received_for(new_posts, data.posts, reactions)
-    scored = model.score(with_features(new_posts, received))
+    scored = model.score(new_post_features(new_posts, data.posts, data.interactions))
     return (folder / "predictions").write_table(
         scored.select("post_id", *FEATURES, "probability", "prediction")
     )
 
 
+def explain_new_post_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each new post how much its length and its author's history add to its potential."""
+    data, trained = Dataset(spark, data_dir), Trained.on(spark, data_dir)
+    features = new_post_features(data.new_posts, data.posts, data.interactions)
+    return logistic.explain(trained.model, features.select("post_id", *FEATURES), trained.train)
+
+
 def predict_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every held-out post and show whether the prediction was right."""
     scored = Trained.on(spark, data_dir).scored_test.withColumn("outcome", evaluation.outcome())

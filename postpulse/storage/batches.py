@@ -19,31 +19,34 @@ COMPACT_AFTER_BATCHES = 16
 
 
 class Ledger:
-    """An append-only record of finished work: ascending numbers, each with a small note."""
+    """An append-only record of finished work: entries numbered from 0, each with a small note."""
 
     def __init__(self, folder: Location):
         self._folder = folder
 
-    def numbers(self, before: int | None = None) -> list[int]:
-        """The recorded numbers in order, optionally only those below `before`."""
-        numbers = sorted(int(name) for name in self._folder.names() if name.isdigit())
-        return [number for number in numbers if before is None or number < before]
-
     def __contains__(self, number: int) -> bool:
         return (self._folder / str(number)).exists()
 
     def next_number(self) -> int:
-        """The number that follows the last recorded one."""
-        return max(self.numbers(), default=-1) + 1
+        """The number that the next entry gets."""
+        return self._folder.count_entries("[0-9]*")
+
+    def numbers(self, before: int | None = None) -> range:
+        """The recorded numbers, optionally only those below `before`."""
+        return range(self.next_number())[:before]
+
+    def note(self, number: int) -> dict:
+        """The note of an entry."""
+        return (self._folder / str(number)).read_json()
 
     def last_note(self) -> dict:
         """The note of the last entry; empty if nothing is recorded."""
         numbers = self.numbers()
-        return (self._folder / str(numbers[-1])).read_json() if numbers else {}
+        return self.note(numbers[-1]) if numbers else {}
 
-    def record(self, number: int, note: Mapping | None = None) -> None:
-        """Add an entry."""
-        self._folder.publish_json(str(number), note or {})
+    def record(self, note: Mapping | None = None) -> None:
+        """Add the next entry."""
+        self._folder.publish_json(str(self.next_number()), note or {})
 
 
 class BatchStore:
@@ -58,17 +61,18 @@ class BatchStore:
         self, batch_id: int, tables: Mapping[str, DataFrame], note: Mapping | None = None
     ) -> None:
         """Add one batch of rows to every table, unless that batch is applied already."""
-        if batch_id in self.ledger:
+        due = self.ledger.next_number()
+        if batch_id < due:
             return
-        if batch_id < self.ledger.next_number():
-            raise ValueError(f"batch {batch_id} is older than the last one in {self.folder.path}")
+        if batch_id > due:
+            raise ValueError(f"{self.folder.path} lacks batch {due}, so {batch_id} cannot follow")
 
         def write(name: str) -> None:
             rows = tables[name].to(self._empty(name).schema)
             rows.write.mode("overwrite").parquet(self._path(name, batch_id))
 
         map_concurrently(self.folder.spark, write, self._schemas)
-        self.ledger.record(batch_id, note)
+        self.ledger.record(note)
 
     def read(self, name: str, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows that the given batches, by default all applied ones, added to a table."""
@@ -113,26 +117,31 @@ class MergeTable:
         """Merge a batch of rows, unless that batch is applied already."""
         stamp = F.lit(batch_id)
         self._changes.append(batch_id, {"changes": rows.withColumn(BATCH_ID, stamp)}, note)
-        _, unfolded = self._parts(before=batch_id + 1)
-        if len(unfolded) >= self._compact_after:
-            folded = self.read(before=batch_id + 1).withColumn(BATCH_ID, stamp)
-            self._snapshots.append(batch_id, {"snapshots": folded})
+        n_merged = batch_id + 1
+        if n_merged - self._latest_snapshot()[1] >= self._compact_after:
+            folded = {"snapshots": self.read(before=n_merged).withColumn(BATCH_ID, stamp)}
+            number = self._snapshots.ledger.next_number()
+            self._snapshots.append(number, folded, {"batches_covered": n_merged})
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before a given batch; with `keys`, only the matching ones."""
-        snapshot, unfolded = self._parts(before)
-        rows = self._changes.read("changes", unfolded)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read("snapshots", snapshot))
+        batch_ids = self.ledger.numbers(before)
+        snapshot, covered = self._latest_snapshot()
+        if 0 < covered <= len(batch_ids):
+            rows = self._changes.read("changes", batch_ids[covered:]).unionByName(
+                self._snapshots.read("snapshots", [snapshot])
+            )
+        else:
+            rows = self._changes.read("changes", batch_ids)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi")
         return self._resolve(rows).drop(BATCH_ID)
 
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if any, and the batches that came after it."""
-        snapshot = self._snapshots.ledger.numbers(before)[-1:]
-        folded_through = max(snapshot, default=-1)
-        return snapshot, [n for n in self.ledger.numbers(before) if n > folded_through]
+    def _latest_snapshot(self) -> tuple[int | None, int]:
+        """Its number, if there is one, and how many of the first batches it stands for."""
+        ledger = self._snapshots.ledger
+        numbers = ledger.numbers()
+        return (numbers[-1], ledger.note(numbers[-1])["batches_covered"]) if numbers else (None, 0)
 
 
 def last_write_wins(key: str) -> Callable[[DataFrame], DataFrame]:

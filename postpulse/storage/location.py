@@ -38,12 +38,9 @@ class Location:
         """Whether anything lies at this path."""
         return self._file_system.exists(self._hadoop_path)
 
-    def names(self) -> list[str]:
-        """The entries of this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        return [entry.getPath().getName() for entry in entries]
+    def count_entries(self, pattern: str) -> int:
+        """How many entries of this folder match a glob pattern; none if it does not exist."""
+        return len(self._file_system.globStatus((self / pattern)._hadoop_path) or ())
 
     def fingerprint(self) -> str:
         """A digest of path, size, file count and modification time. It reads no data."""

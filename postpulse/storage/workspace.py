@@ -54,7 +54,10 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove what is materialised inside a `with` block at its end, not at the application's."""
+    """Remove what is materialised in a `with` block or decorated function as soon as it ends.
+
+    It suits work whose results are stored elsewhere by then.
+    """
     with ExitStack() as cleanups:
         cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
         yield

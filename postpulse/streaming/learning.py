@@ -1,6 +1,6 @@
 """Keeping the popularity model current while posts and their engagement arrive."""
 
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -14,26 +14,24 @@ from postpulse.models import logistic
 from postpulse.models.evaluation import OUTCOMES, outcome_counts, with_metrics
 from postpulse.models.logistic import PopularityModel
 from postpulse.operators.engagement import join_posts
-from postpulse.operators.examples import POPULAR_QUANTILE, with_label, without_text
+from postpulse.operators.examples import POPULAR_QUANTILE, with_history, with_label, without_text
 from postpulse.operators.frequency import frequency_table, quantile
-from postpulse.operators.history import as_events, totalled, with_earlier_events
+from postpulse.operators.history import as_events, totalled
 from postpulse.operators.relational import union_all
-from postpulse.session import cached
 from postpulse.storage.batches import BatchStore
 from postpulse.storage.location import Location
+from postpulse.storage.workspace import materialize
 from postpulse.streaming.job import StreamJob
 
 TRAINING_DAYS = 90
 
-_TRACKED = (
-    "post_id bigint, created_at timestamp_ntz, content_length bigint, prior_engagement bigint, "
-    "engagement bigint, prediction int, threshold double"
-)
-
 _TABLES = {
     "posts": "post_id bigint, user_id bigint, created_at timestamp_ntz",
     "received": "user_id bigint, at timestamp_ntz, id bigint, weight bigint",
-    "tracked": f"{_TRACKED}, mature boolean",
+    "tracked": (
+        "post_id bigint, created_at timestamp_ntz, content_length bigint, prior_engagement bigint, "
+        "engagement bigint, prediction int, threshold double, mature boolean"
+    ),
     "updates": (
         "as_of timestamp_ntz, n_matured bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
         "n_train bigint, threshold double, intercept double, length_coefficient double, "
@@ -42,6 +40,21 @@ _TABLES = {
 }
 
 
+@dataclass(frozen=True)
+class _Learnt:
+    """A model, the engagement above which it calls a post popular, and its number of examples."""
+
+    model: PopularityModel | None = None
+    threshold: float | None = None
+    n_train: int = 0
+
+    @classmethod
+    def from_note(cls, note: dict) -> "_Learnt":
+        if not note.get("model"):
+            return cls()
+        return cls(PopularityModel(**note["model"]), note["threshold"], note["n_train"])
+
+
 def arrivals(posts: DataFrame, interactions: DataFrame) -> DataFrame:
     """The rows that `ModelUpdater` takes, from tables or streams. Posts lack `interaction_id`."""
     reactions = interactions.where(is_reaction()).select(
@@ -59,7 +72,7 @@ class ModelUpdater(StreamJob):
     2. Reactions are added to the posts that are still in their first day.
     3. Posts whose first day is over mature. They are popular if the engagement seen in that day
        exceeds the threshold of the model that scored them, which settles its predictions.
-    4. The model is fitted anew on the posts that matured in the last `training_days`.
+    4. The model is fitted anew on the mature posts of the last `training_days`.
 
     So no prediction is judged on a post that its model has seen. Reactions to posts that have not
     arrived are ignored. The result has one row per batch: the metrics of the predictions it
@@ -74,69 +87,72 @@ class ModelUpdater(StreamJob):
     @property
     def model(self) -> PopularityModel | None:
         """The current model; None until posts of both classes have matured."""
-        saved = self._store.ledger.last_note().get("model")
-        return PopularityModel(**saved) if saved else None
+        return _Learnt.from_note(self._store.ledger.last_note()).model
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropDuplicates(["post_id", "interaction_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        note = self._store.ledger.last_note()
         (newest,) = batch.agg(F.max("arrived_at")).collect()[0]
-        if newest is None or batch_id in self._store.ledger:
+        if newest is None or batch_id <= note.get("batch_id", -1):
             return
-        state = self._store.ledger.last_note()
-        now = max(newest, datetime.fromisoformat(state["now"])) if state else newest
-
-        new_posts = batch.where(F.isnull("interaction_id")).select(
-            "post_id", "user_id", "created_at", "content_length"
+        now = max(newest, datetime.fromisoformat(note["now"])) if note else newest
+        current = _Learnt.from_note(note)
+
+        new_posts, reactions = self._separate(batch)
+        received = as_events(reactions, F.col("arrived_at"), "interaction_id")
+        scored = self._score(new_posts, received, current)
+        tracked = materialize(self._track(scored, reactions, now))
+        matured = tracked.where("mature")
+        learnt = self._refit(matured, now) or current
+        self._store.append(
+            self._store.ledger.next_number(),
+            {
+                "posts": new_posts,
+                "received": totalled(received),
+                "tracked": tracked,
+                "updates": _report(matured, now, learnt),
+            },
+            note={"batch_id": batch_id, "now": now.isoformat(), **asdict(learnt)},
         )
-        all_posts = new_posts.drop("content_length").unionByName(self._store.read("posts"))
-        arrived = batch.where(F.isnotnull("interaction_id")).selectExpr(
-            "interaction_id", "post_id", "ts", "arrived_at AS at"
-        )
-        with cached(join_posts(arrived, all_posts)) as reactions:
-            received = as_events(reactions, F.col("at"), "interaction_id")
-            scored = self._score(new_posts, received, state.get("threshold"))
-            with cached(self._track(scored, reactions, now)) as tracked:
-                matured = tracked.where("mature")
-                state = {**state, **self._refit(matured, now), "now": now.isoformat()}
-                tables = {
-                    "posts": new_posts,
-                    "received": totalled(received),
-                    "tracked": tracked,
-                    "updates": _report(matured, state),
-                }
-                self._store.append(batch_id, tables, state)
 
     def result(self) -> DataFrame:
         updates = self._store.read("updates")
         return with_metrics(updates.withColumn("n_judged", F.expr(" + ".join(OUTCOMES))))
 
-    def _score(self, posts: DataFrame, received: DataFrame, threshold: float | None) -> DataFrame:
-        events = received.unionByName(self._store.read("received"))
-        features = with_earlier_events(posts, {"prior_engagement": events})
-        model = self.model
-        scored = model.score(features) if model else features.withColumn("prediction", F.lit(None))
-        return scored.withColumns({"engagement": F.lit(0), "threshold": F.lit(threshold)})
+    def _separate(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The batch's posts, and its reactions with their post's author and time."""
+        is_post = F.isnull("interaction_id")
+        posts = batch.where(is_post).select("post_id", "user_id", "created_at", "content_length")
+        reactions = batch.where(~is_post).select("interaction_id", "post_id", "ts", "arrived_at")
+        known = posts.drop("content_length").unionByName(self._store.read("posts"))
+        return posts, materialize(join_posts(reactions, known))
+
+    def _score(self, posts: DataFrame, received: DataFrame, current: _Learnt) -> DataFrame:
+        features = with_history(posts, received.unionByName(self._store.read("received")))
+        if current.model is None:
+            return features
+        return current.model.score(features).withColumn("threshold", F.lit(current.threshold))
 
     def _track(self, scored: DataFrame, reactions: DataFrame, now: datetime) -> DataFrame:
         """The new posts and those still in their first day, with this batch's reactions added."""
         young = self._store.read("tracked", self._store.ledger.numbers()[-1:]).where("NOT mature")
         gains = (
-            reactions.where(in_first_day() & (F.col("at") < first_day_end()))
+            reactions.where(in_first_day() & (F.col("arrived_at") < first_day_end()))
             .groupBy("post_id")
             .agg(F.count("*").alias("gain"))
         )
         return (
             union_all([young, scored])
             .join(gains, "post_id", "left")
-            .withColumn("engagement", F.col("engagement") + zero_if_null("gain"))
+            .withColumn("engagement", zero_if_null("engagement") + zero_if_null("gain"))
             .withColumn("mature", first_day_end() <= instant(now))
             .select(*young.columns)
         )
 
-    def _refit(self, matured: DataFrame, now: datetime) -> dict:
-        """The new model with its threshold, or nothing if the current one has to stay."""
+    def _refit(self, matured: DataFrame, now: datetime) -> _Learnt | None:
+        """A new model, or None if the recent posts do not have both classes."""
         recent = (
             self._store.read("tracked")
             .where("mature")
@@ -145,21 +161,20 @@ class ModelUpdater(StreamJob):
         )
         frequencies = frequency_table(recent, ["engagement"])
         n_train, threshold = frequencies.agg(F.sum("n_posts"), quantile(POPULAR_QUANTILE)).first()
-        if not n_train:
-            return {}
         try:
             model = logistic.fit(with_label(recent, threshold=threshold))
         except NothingToLearnError:
-            return {}
-        return {"model": asdict(model), "threshold": threshold, "n_train": n_train}
+            return None
+        return _Learnt(model, threshold, n_train)
 
 
-def _report(matured: DataFrame, state: dict) -> DataFrame:
-    terms = PopularityModel(**state["model"]).terms if "model" in state else {}
+def _report(matured: DataFrame, now: datetime, learnt: _Learnt) -> DataFrame:
+    terms = learnt.model.terms if learnt.model else {}
     return with_label(matured, threshold=F.col("threshold")).agg(
-        instant(datetime.fromisoformat(state["now"])).alias("as_of"),
+        instant(now).alias("as_of"),
         F.count("*").alias("n_matured"),
         *outcome_counts(),
-        *[F.lit(state.get(name)).alias(name) for name in ("n_train", "threshold")],
+        F.lit(learnt.n_train).alias("n_train"),
+        F.lit(learnt.threshold).alias("threshold"),
         *[F.lit(terms.get(term)).alias(name) for term, name in logistic.TERM_COLUMNS.items()],
     )

@@ -46,7 +46,7 @@ def replay(data: Dataset, table: str, job_folder: Location, batches: int = BATCH
         if 0 not in staged:
             per_file = min(_MAX_ROWS_PER_FILE, math.ceil(rows.count() / batches))
             rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(source.path)
-            staged.record(0)
+            staged.record()
         rows = data.spark.read.schema(rows.schema).parquet(source.path)
     files_per_batch = max(1, round(len(rows.inputFiles()) / batches))
     return read_stream(data.spark, source.path, schemas.BY_TABLE[table], files_per_batch)

@@ -1,5 +1,6 @@
 """The whole analysis: validation, stopping and resuming, and the command line."""
 
+import os
 import shutil
 
 import pytest
@@ -28,11 +29,11 @@ def test_a_run_resumes_on_the_same_input_and_restarts_on_another(
         full_analysis_run(spark, data_dir, folder.path)
     assert not (folder / "findings").exists()
     summary = folder / "statistics" / "summary"
-    files = summary.names()
+    files = os.listdir(summary.path)
 
     findings = full_analysis_run(spark, data_dir, folder.path)
     assert_matches_definition(findings, "full_analysis_run", awkward_dir)
-    assert summary.names() == files
+    assert os.listdir(summary.path) == files
 
     for table in ("posts", "interactions"):
         shutil.copyfile(f"{sample_dir}/{table}.parquet", f"{data_dir}/{table}.parquet")

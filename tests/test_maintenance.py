@@ -50,7 +50,7 @@ def test_a_refresh_resumes_with_other_boundaries_and_then_rests(spark, awkward_d
     for _ in range(2):
         stored = refresh_engagement_table(spark, awkward_dir, folder.path, batches=3)
         assert_matches_definition(stored, "refresh_engagement_table", awkward_dir)
-        assert EngagementTable(folder / "engagement").ledger.numbers() == [0, 1, 2, 3, 4]
+        assert EngagementTable(folder / "engagement").ledger.numbers() == range(5)
 
 
 def test_a_post_found_later_gets_its_earlier_reactions(folder, table):

@@ -1,6 +1,7 @@
 """Schema checks, loading, and the decoding of collector lines."""
 
 import json
+import os
 from datetime import datetime
 
 import pytest
@@ -49,11 +50,11 @@ def test_reloading_a_month_leaves_the_others_untouched(spark, tmp_path, folder):
 
     load_posts(spark, write_dataset(tmp_path / "old", posts=posts("old")), folder.path)
     january = folder / "posts" / "created_month=2024-01"
-    files = january.names()
+    files = os.listdir(january.path)
     newer = write_dataset(tmp_path / "new", posts=posts("newer"))
     stored = load_posts(spark, newer, folder.path, months=["2024-02"])
     assert_rows(stored.select("post_id", "content"), [(1, "old"), (2, "newer")])
-    assert january.names() == files
+    assert os.listdir(january.path) == files
 
 
 def test_loading_interactions_again_replaces_both_areas(spark, tmp_path, folder):

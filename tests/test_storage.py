@@ -1,5 +1,6 @@
 """Working folders and tables that grow in batches."""
 
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -27,10 +28,10 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
 
 def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     lasting = materialize(spark.range(3))
-    before = set(shared_folder(spark).names())
+    before = set(os.listdir(shared_folder(spark).path))
     with scratch_scope():
         assert materialize(spark.range(5)).count() == 5
-    assert set(shared_folder(spark).names()) == before
+    assert set(os.listdir(shared_folder(spark).path)) == before
     assert lasting.count() == 3
 
 
@@ -57,11 +58,11 @@ def test_a_batch_shows_in_all_tables_or_in_none(folder, table):
     assert_rows(store.read("a").union(store.read("b")), [(1, "kept")] * 2)
 
 
-def test_batches_must_come_in_order(folder, table):
+def test_no_batch_may_be_left_out(folder, table):
     store = BatchStore(folder, {"a": SCHEMA})
-    store.append(5, {"a": table(SCHEMA, [])})
-    with pytest.raises(ValueError, match="older"):
-        store.append(4, {"a": table(SCHEMA, [])})
+    store.append(0, {"a": table(SCHEMA, [])})
+    with pytest.raises(ValueError, match="lacks batch 1"):
+        store.append(2, {"a": table(SCHEMA, [])})
 
 
 def test_compaction_shortens_reads_and_changes_no_result(folder, table):
@@ -72,4 +73,4 @@ def test_compaction_shortens_reads_and_changes_no_result(folder, table):
     assert_rows(merged.read(before=1), [(-1, "v0"), (0, "once")])
     assert_rows(merged.read(keys=table("key bigint", [(2,), (9,)])), [(2, "once")])
     folders = {tuple(file.split("/")[-3:-1]) for file in merged.read().inputFiles()}
-    assert folders == {("snapshots", "batch=000002"), ("changes", "batch=000003")}
+    assert folders == {("snapshots", "batch=000000"), ("changes", "batch=000003")}

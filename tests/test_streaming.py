@@ -64,7 +64,7 @@ def test_a_stopped_stream_resumes_to_the_same_result(spark, awkward_dir, folder,
     with pytest.raises(StreamingQueryException, match="Stopped"), stop:
         JOBS[name](spark, awkward_dir, folder.path)
     assert_matches_definition(JOBS[name](spark, awkward_dir, folder.path), name, awkward_dir)
-    assert "2" in (folder / "checkpoint" / "commits").names()
+    assert (folder / "checkpoint" / "commits" / "2").exists()
 
 
 def test_a_batch_stored_just_before_a_stop_is_not_counted_twice(folder, interactions):
