@@ -18,8 +18,8 @@ from postpulse.storage.workspace import materialize, temporary_folder
 
 DAMPING = 0.85
 
-# Iteration ends when no user's score moves by more than this share of itself in one step.
-TOLERANCE = 1e-8
+# Iteration ends when no score has moved by more than this share since the last checkpoint.
+TOLERANCE = 5e-8
 
 _STEPS_PER_CHECKPOINT = 5
 _LINKS_PER_TASK = 200_000
@@ -132,12 +132,11 @@ class _Graph:
         scores, base = self.authors.withColumn("score", F.col("bases") / (1 - self.damping)), 1.0
         superseded = None
         while True:
+            checkpoint = scores.select(*self.authors.columns, F.col("score").alias("previous"))
             for _ in range(_STEPS_PER_CHECKPOINT - 1):
                 scores = self._step(scores, self.authors, base)
             folder = temporary_folder(scores.sparkSession)
-            scores = (folder / "scores").write_table(
-                self._step(scores, scores.withColumnRenamed("score", "previous"), base)
-            )
+            scores = (folder / "scores").write_table(self._step(scores, checkpoint, base))
             if superseded:
                 superseded.discard()
             n_authors, total, unspent, change = scores.selectExpr(
