@@ -22,4 +22,4 @@ class NothingToLearnError(TrainingDataError):
 
 
 class ConfigurationError(PostpulseError):
-    """The Spark session lacks a setting that the jobs need."""
+    """A session setting is missing, or an output folder belongs to other input."""

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from postpulse.functions.numeric import zero_if_null
 from postpulse.maintenance.windows import BATCHES, TimeWindow, time_windows
 from postpulse.operators.engagement import METRICS, distinct_reactions, like_and_comment_counts
-from postpulse.operators.relational import union_all
 from postpulse.storage.batches import MergeTable
 from postpulse.storage.location import Location
 
@@ -18,6 +17,19 @@ _SCHEMA = (
 )
 
 
+def _increments(interactions: DataFrame) -> DataFrame:
+    return (
+        distinct_reactions(interactions, "post_id", "is_like", "ts", "collected_at")
+        .groupBy("post_id")
+        .agg(
+            *like_and_comment_counts(),
+            F.count("*").alias("engagement"),
+            F.max("ts").alias("last_ts"),
+            F.max("collected_at").alias("last_collected_at"),
+        )
+    )
+
+
 def _add_up(increments: DataFrame) -> DataFrame:
     return increments.groupBy("post_id").agg(
         *[zero_if_null(F.sum(name)).alias(name) for name in (*METRICS, "engagement")],
@@ -37,12 +49,6 @@ class EngagementTable:
         self._table = MergeTable(folder, _SCHEMA, _add_up)
         self.ledger = self._table.ledger
 
-    @property
-    def collected_through(self) -> datetime | None:
-        """The end of the last applied batch."""
-        mark = self.ledger.last_note().get("collected_through")
-        return datetime.fromisoformat(mark) if mark else None
-
     def refresh(
         self,
         posts: DataFrame,
@@ -54,32 +60,17 @@ class EngagementTable:
 
         If the collector is still writing, give the time `through` which its output is complete.
         """
-        pending = TimeWindow(self.collected_through, through)
-        arrivals = [
-            posts.select("post_id", F.lit(True).alias("is_known")).join(
-                self.read(), "post_id", "left_anti"
-            )
-        ]
+        pending = TimeWindow.after(self.ledger.last_note(), through)
+        unlisted = posts.select("post_id").join(self.read(), "post_id", "left_anti")
+        if not unlisted.isEmpty():
+            no_time = TimeWindow(pending.start, pending.start)
+            self._merge(unlisted.withColumn("is_known", F.lit(True)), no_time)
         for window in time_windows(interactions, "collected_at", batches, pending):
-            self._apply(interactions.where(window.holds("collected_at")), arrivals, window.end)
-            arrivals = []
-        if arrivals and not arrivals[0].isEmpty():
-            self._apply(interactions.where(F.lit(False)), arrivals, pending.start)
+            self._merge(_increments(interactions.where(window.holds("collected_at"))), window)
 
     def read(self) -> DataFrame:
         """One row per known post, with the latest `ts` and `collected_at` among its reactions."""
         return self._table.read().where("is_known").drop("is_known")
 
-    def _apply(self, batch: DataFrame, arrivals: list[DataFrame], end: datetime | None) -> None:
-        increments = (
-            distinct_reactions(batch, "post_id", "is_like", "ts", "collected_at")
-            .groupBy("post_id")
-            .agg(
-                *like_and_comment_counts(),
-                F.count("*").alias("engagement"),
-                F.max("ts").alias("last_ts"),
-                F.max("collected_at").alias("last_collected_at"),
-            )
-        )
-        note = {"collected_through": end.isoformat() if end else None}
-        self._table.merge(self.ledger.next_number(), union_all([increments, *arrivals]), note)
+    def _merge(self, rows: DataFrame, covered: TimeWindow) -> None:
+        self._table.merge(self.ledger.next_number(), rows, covered.as_note())

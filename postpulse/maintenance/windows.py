@@ -1,5 +1,6 @@
 """Cutting a table into successive batches by a time column."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -18,6 +19,16 @@ class TimeWindow:
     start: datetime | None = None
     end: datetime | None = None
 
+    @classmethod
+    def after(cls, note: Mapping, end: datetime | None = None) -> "TimeWindow":
+        """The window that follows the one a ledger note records; from the start for no note."""
+        mark = note.get("through")
+        return cls(datetime.fromisoformat(mark) if mark else None, end)
+
+    def as_note(self) -> dict:
+        """A ledger note that records this window as done."""
+        return {"through": self.end.isoformat() if self.end else None}
+
     def holds(self, column: str) -> Column:
         """Whether the column's time lies in the window. The filter reaches the scan."""
         after_start = F.col(column) > instant(self.start) if self.start else F.lit(True)

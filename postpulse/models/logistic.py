@@ -1,5 +1,6 @@
 """The logistic regression that predicts which posts become popular."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -11,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.errors import NothingToLearnError, TrainingDataError
-from postpulse.functions.numeric import sample_variance
-from postpulse.functions.probability import sigmoid
+from postpulse.functions.numeric import NEGLIGIBLE, sample_variance
+from postpulse.functions.probability import log_loss, sigmoid
 from postpulse.operators.examples import FEATURES
 from postpulse.operators.relational import named_rows
 from postpulse.session import cached, small_table
@@ -30,9 +31,15 @@ TERM_COLUMNS = {
 # The 97.5th percentile of the standard normal distribution.
 Z_CRITICAL = 1.959964
 
-_MAX_REFINEMENTS = 6
+# A Newton step of this relative size leaves an error of about its square.
+_LAST_STEP = 1e-4
+_MAX_REFINEMENTS = 40
+
+# A matrix with a larger condition number is taken to have no inverse.
 _SINGULAR_CONDITION = 1e13
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class PopularityModel:
@@ -115,14 +122,13 @@ def fit(
 def _validated_profile(cells: DataFrame, features: Sequence[str]) -> Row:
     usable = [F.coalesce(F.abs(name) < math.inf, F.lit(False)) for name in features]
     profile = cells.agg(
-        F.expr("count(*) AS n_cells"),
         F.expr("sum(weight) AS n"),
         F.expr("sum(if(label = 1, weight, 0)) AS n_popular"),
         F.expr("bool_and(label <=> 0 OR label <=> 1) AS labelled"),
         F.array(*[F.bool_and(condition) for condition in usable]).alias("usable"),
         F.array(*[_weighted_stddev(name) for name in features]).alias("stddevs"),
     ).collect()[0]
-    if not profile.n_cells:
+    if not profile.n:
         raise NothingToLearnError("there are no training rows")
     broken = [name for name, sound in zip(features, profile.usable) if not sound]
     if broken:
@@ -166,37 +172,44 @@ def _refine(
     """Finish MLlib's fit with Newton steps, usually one.
 
     MLlib stops once the gradient is small. With heavy-tailed features the likelihood is so flat
-    that the last digits are then still open, and would vary with the partitioning.
+    that the coefficients are then still open, and would vary with the partitioning. If the classes
+    are separable there is no optimum, and the best model found is returned with a warning.
     """
     ridge = n_posts * model.penalty * np.array([0.0, *scales.values()]) ** 2
+    best, best_loss = model, math.inf
     for _ in range(_MAX_REFINEMENTS):
         terms = np.array(list(model.terms.values()))
-        gradient, information = _derivatives(model, cells, F.col("weight"))
-        covariance = _inverse(information + np.diag(ridge))
+        loss, gradient, information = _likelihood(model, cells, F.col("weight"))
+        loss += ridge @ terms**2 / 2
+        if loss > best_loss * (1 + NEGLIGIBLE):
+            break
+        best, best_loss, covariance = model, loss, _inverse(information + np.diag(ridge))
         if covariance is None:
             break
-        step = covariance @ (gradient - ridge * terms)
-        intercept, *slopes = (terms + step).tolist()
+        refined = terms + covariance @ (gradient - ridge * terms)
+        intercept, *slopes = refined.tolist()
         model = PopularityModel(intercept, dict(zip(scales, slopes)), model.penalty)
-        if np.allclose(terms + step, terms, rtol=1e-4, atol=1e-14):
-            break
-    return model
+        if np.allclose(refined, terms, rtol=_LAST_STEP, atol=1e-14):
+            return model
+    _log.warning("the fit on %s has no unique finite optimum; consider a penalty", list(scales))
+    return best
 
 
-def _derivatives(
+def _likelihood(
     model: PopularityModel, rows: DataFrame, weight: Column
-) -> tuple[np.ndarray, np.ndarray]:
-    """The gradient of the log-likelihood and the information matrix, in one aggregate."""
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The total log loss, the log-likelihood's gradient and the information matrix, in one pass."""
     values = [F.lit(1.0), *map(F.col, model.coefficients)]
     size, probability = len(values), F.col("probability")
     residual = weight * (F.col("label") - probability)
     variance = weight * probability * (1 - probability)
     sums = model.score(rows).agg(
+        F.sum(weight * log_loss(F.col("logit"), F.col("label"))),
         *[F.sum(residual * x) for x in values],
         *[F.sum(variance * (x * y)) for x in values for y in values],
     )
-    totals = np.array([total or 0.0 for total in sums.collect()[0]])
-    return totals[:size], totals[size:].reshape(size, size)
+    loss, *totals = [total or 0.0 for total in sums.collect()[0]]
+    return loss, np.array(totals[:size]), np.reshape(totals[size:], (size, size))
 
 
 def _inverse(information: np.ndarray) -> np.ndarray | None:
@@ -250,7 +263,7 @@ def coefficient_significance(model: PopularityModel, train: DataFrame) -> DataFr
 
     They are null if the information matrix has no inverse, as with a constant feature.
     """
-    _, information = _derivatives(model, train, F.lit(1.0))
+    _, _, information = _likelihood(model, train, F.lit(1.0))
     covariance = _inverse(information)
     rows = [
         (*term, None if covariance is None else math.sqrt(covariance[index, index]))

@@ -11,7 +11,7 @@ from postpulse.functions.numeric import pearson, sample_variance
 from postpulse.operators.engagement import METRICS
 from postpulse.operators.frequency import frequency_table, metric_values, per_metric, quantile
 from postpulse.operators.relational import with_every_key
-from postpulse.operators.skew import join_skewed
+from postpulse.operators.skew import computed_once, join_skewed
 from postpulse.session import small_table
 from postpulse.storage.workspace import materialize
 
@@ -63,12 +63,12 @@ def iqr_outliers(
     Groups may be as many as authors, so their fences are not broadcast. Posts are joined to the
     outlying values of their group instead.
     """
-    frequencies = frequency_table(df, columns, by)
     if not by:
-        return beyond(df, fences(frequencies, factor), columns)
+        return beyond(df, fences(frequency_table(df, columns), factor), columns)
+    posts = computed_once(df.select("post_id", *by, *columns))
     keys = [*by, "metric", "value"]
-    outlying = with_fences(frequencies, by, factor).where(outside_fences())
-    values = metric_values(df, columns, ["post_id", *by])
+    outlying = with_fences(frequency_table(posts, columns, by), by, factor).where(outside_fences())
+    values = metric_values(posts, columns, ["post_id", *by])
     limits = outlying.select(*keys, "lower_fence", "upper_fence")
     return join_skewed(values, limits, keys, "post_id", match_nulls=True)
 
@@ -84,13 +84,14 @@ def outlier_extremity(
     df: DataFrame, column: str = "likes", at_least: float = LIKE_CUTOFF, by: Sequence[str] = ()
 ) -> DataFrame:
     """`threshold_outliers`, with the `cum_share` at or below each and the `n_posts_above` it."""
-    tail = frequency_table(df, [column], by).select(
+    posts = computed_once(df.select("post_id", *by, column))
+    tail = frequency_table(posts, [column], by).select(
         *by,
         "value",
         F.expr("n_at_most / n_total AS cum_share"),
         F.expr("n_total - n_at_most AS n_posts_above"),
     )
-    outliers = threshold_outliers(df, column, at_least, by)
+    outliers = threshold_outliers(posts, column, at_least, by)
     return join_skewed(outliers, tail, [*by, "value"], "post_id", match_nulls=True)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators.relational import join_groups
 from postpulse.session import input_bytes, shuffle_partitions, small_table
+from postpulse.storage.workspace import materialize
 
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.postpulse.hotKeyRows"
@@ -32,6 +33,11 @@ def is_small(df: DataFrame) -> bool:
     return input_bytes(df) <= hot_key_rows(df) * _SMALL_INPUT_FACTOR
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """Materialise a costly frame if it is large enough to be sampled as well as used."""
+    return df if is_small(df) else materialize(df)
+
+
 def sample_for_hot_keys(df: DataFrame, identifier: str) -> DataFrame:
     """A repeatable sample that shows the hot keys. It guides partitioning and never a result.
 

@@ -24,9 +24,6 @@ class Ledger:
     def __init__(self, folder: Location):
         self._folder = folder
 
-    def __contains__(self, number: int) -> bool:
-        return (self._folder / str(number)).exists()
-
     def next_number(self) -> int:
         """The number that the next entry gets."""
         return self._folder.count_entries("[0-9]*")
@@ -60,7 +57,10 @@ class BatchStore:
     def append(
         self, batch_id: int, tables: Mapping[str, DataFrame], note: Mapping | None = None
     ) -> None:
-        """Add one batch of rows to every table, unless that batch is applied already."""
+        """Add one batch of rows to every table, unless that batch is applied already.
+
+        Columns are matched to the table's by name; others are dropped and absent ones are null.
+        """
         due = self.ledger.next_number()
         if batch_id < due:
             return

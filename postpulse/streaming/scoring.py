@@ -8,6 +8,7 @@ from postpulse.models.logistic import PopularityModel
 from postpulse.operators import history
 from postpulse.operators.engagement import distinct_reactions
 from postpulse.operators.examples import with_features
+from postpulse.operators.skew import join_skewed
 from postpulse.storage.batches import BatchStore
 from postpulse.storage.location import Location
 from postpulse.storage.workspace import materialize
@@ -39,12 +40,9 @@ class PostScorer(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         (oldest,) = batch.agg(F.min(month_start("created_at"))).collect()[0]
         settled = F.col("month") < F.lit(oldest)
-        received = (
-            self._monthly.where(settled)
-            .unionByName(self._single.where(~settled))
-            .drop("month")
-            .join(batch.select("user_id").distinct(), "user_id", "left_semi")
-        )
+        events = self._monthly.where(settled).unionByName(self._single.where(~settled))
+        authors = batch.select("user_id").distinct()
+        received = join_skewed(events.drop("month"), authors, ["user_id"], "id")
         scored = self._model.score(with_features(batch, received))
         self._store.append(batch_id, {"predictions": scored})
 

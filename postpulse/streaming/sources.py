@@ -5,7 +5,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.maintenance.windows import BATCHES, time_windows
+from postpulse.errors import ConfigurationError
+from postpulse.maintenance.windows import BATCHES, TimeWindow, time_windows
 from postpulse.session import input_bytes, shuffle_partitions
 from postpulse.sources import schemas
 from postpulse.sources.tables import Dataset
@@ -40,26 +41,42 @@ def replay(data: Dataset, table: str, job_folder: Location, batches: int = BATCH
     """
     rows, source = data.read(table), data.location(table)
     staging = job_folder / "replay" / table
-    staged = Ledger(staging / "_staged")
-    if 0 in staged or len(rows.inputFiles()) < batches:
-        source = staging / "files"
-        if 0 not in staged:
-            per_file = min(_MAX_ROWS_PER_FILE, math.ceil(rows.count() / batches))
-            rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(source.path)
-            staged.record()
+    if staging.exists() or len(rows.inputFiles()) < batches:
+        source = _cut_into_files(rows, source, staging, batches)
         rows = data.spark.read.schema(rows.schema).parquet(source.path)
     files_per_batch = max(1, round(len(rows.inputFiles()) / batches))
     return read_stream(data.spark, source.path, schemas.BY_TABLE[table], files_per_batch)
 
 
+def _cut_into_files(rows: DataFrame, source: Location, staging: Location, count: int) -> Location:
+    files, ledger = staging / "files", Ledger(staging / "_staged")
+    origin = {"source": source.fingerprint()}
+    if not ledger.numbers():
+        per_file = min(_MAX_ROWS_PER_FILE, math.ceil(rows.count() / count))
+        rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(files.path)
+        ledger.record(origin)
+    elif ledger.last_note() != origin:
+        raise ConfigurationError(
+            f"{source.path} is not the table that {staging.path} replays; use a new output folder"
+        )
+    return files
+
+
 def replay_in_order(
     rows: DataFrame, arrival: str, job_folder: Location, batches: int = BATCHES
 ) -> Iterator[DataFrame]:
-    """Deliver rows in successive spans of their `arrival` time, yielding the stream after each."""
+    """Deliver rows in successive spans of their `arrival` time, yielding the stream after each.
+
+    A later call on the same folder goes on after the last span that was delivered.
+    """
     schema = rows.schema.toNullable().toDDL()
     inbox = BatchStore(job_folder / "replay", {"arrivals": schema})
-    windows = list(enumerate(time_windows(rows, arrival, batches)))
-    # A restart goes on with the first undelivered span, or reads the last one to its end.
-    for number, window in windows[min(inbox.ledger.next_number(), batches - 1) :]:
-        inbox.append(number, {"arrivals": rows.where(window.holds(arrival))})
-        yield read_stream(rows.sparkSession, (inbox.folder / "arrivals" / "*").path, schema)
+    files = (inbox.folder / "arrivals" / "*").path
+    n_delivered = inbox.ledger.next_number()
+    pending = TimeWindow.after(inbox.ledger.last_note())
+    windows = time_windows(rows, arrival, max(1, batches - n_delivered), pending)
+    for number, window in enumerate(windows, n_delivered):
+        inbox.append(number, {"arrivals": rows.where(window.holds(arrival))}, window.as_note())
+        yield read_stream(rows.sparkSession, files, schema)
+    if n_delivered and not windows:
+        yield read_stream(rows.sparkSession, files, schema)

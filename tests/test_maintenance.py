@@ -45,6 +45,7 @@ def test_a_stopped_merge_leaves_the_previous_state(stored_post, revision):
 
 
 def test_a_refresh_resumes_with_other_boundaries_and_then_rests(spark, awkward_dir, folder):
+    # Batch 0 lists the posts, so the stop comes after one of the four batches of interactions.
     with pytest.raises(Stopped), stop_before_publishing("/2"):
         refresh_engagement_table(spark, awkward_dir, folder.path, batches=4)
     for _ in range(2):

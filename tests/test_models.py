@@ -50,8 +50,9 @@ def test_fit_equals_the_closed_form_and_survives_saving(table, folder):
     assert_rows(scores, [(220, 10, 0.9, 1), (20, 0, 0.25, 0), (120, 10, 0.75, 1)])
 
 
-def test_an_enormous_feature_value_does_not_spoil_the_fit(table):
-    model = logistic.fit(table(EXAMPLES, [*TRIPLING, (20, 1e7, 1)]))
+@pytest.mark.parametrize("history", [1e7, 1e12])
+def test_an_enormous_feature_value_does_not_spoil_the_fit(table, history):
+    model = logistic.fit(table(EXAMPLES, [*TRIPLING, (20, history, 1)]))
     expected = np.array([-1.2, 0.01, 0.1]) * math.log(3)
     assert list(model.terms.values()) == pytest.approx(expected, rel=1e-7)
 

@@ -6,14 +6,16 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from postpulse.errors import ConfigurationError
 from postpulse.plans.catalog import JOBS
-from postpulse.plans.streams.backfill import stream_model_update
+from postpulse.plans.streams.backfill import stream_latest_counters, stream_model_update
 from postpulse.sources import schemas
 from postpulse.streaming.alerts import LikeAlerts
 from postpulse.streaming.counts import HourlyCounts
 from postpulse.streaming.first_day import FirstDayCounts, posts_and_reactions
 from postpulse.streaming.learning import ModelUpdater, arrivals
 from postpulse.streaming.sources import read_stream
+from postpulse.streaming.statistics import LiveStatistics
 from tests.support.compare import assert_matches_definition, assert_rows
 from tests.support.datasets import at, write_file
 from tests.support.faults import stop_before_publishing
@@ -40,7 +42,9 @@ class Inbox:
         self.stream = read_stream(spark, str(path), schemas.BY_TABLE[table])
 
     def deliver(self, rows):
-        write_file(self._path / f"{next(self._numbers)}.parquet", self._table, rows)
+        hidden = self._path / "_incoming"
+        write_file(hidden, self._table, rows)
+        hidden.rename(self._path / f"{next(self._numbers)}.parquet")
         return self.stream
 
 
@@ -67,6 +71,38 @@ def test_a_stopped_stream_resumes_to_the_same_result(spark, awkward_dir, folder,
     assert (folder / "checkpoint" / "commits" / "2").exists()
 
 
+def test_a_table_of_many_files_is_streamed_in_place_and_may_grow(spark, tmp_path, folder):
+    def add_file(number):
+        reading = (number, 1, number, 0, at("10:00"))
+        path = tmp_path / "counter_readings.parquet" / f"{number}.parquet"
+        write_file(path, "counter_readings", [reading])
+
+    for numbers in ([2, 0, 1], [3]):
+        for number in numbers:
+            add_file(number)
+        latest = stream_latest_counters(spark, str(tmp_path), folder.path)
+        assert_rows(latest.select("likes"), [(max(numbers),)])
+    assert not (folder / "replay").exists()
+
+
+def test_a_backfill_refuses_to_resume_on_other_input(spark, awkward_dir, sample_dir, folder):
+    stream_latest_counters(spark, awkward_dir, folder.path)
+    with pytest.raises(ConfigurationError, match="new output folder"):
+        stream_latest_counters(spark, sample_dir, folder.path)
+
+
+def test_a_running_job_publishes_after_each_batch(folder, table, interactions):
+    job = LiveStatistics(folder, table(schemas.POSTS, [(i, 7, "", at("09:00")) for i in (1, 2)]))
+    query = job.start(interactions.stream, interval="100 milliseconds")
+    try:
+        for number, mean in enumerate([0.5, 1.0]):
+            interactions.deliver([like(number, at("10:00"))])
+            query.processAllAvailable()
+            assert_rows(job.result().select("n_posts", "mean_likes"), [(2, mean)] * 2)
+    finally:
+        query.stop()
+
+
 def test_a_batch_stored_just_before_a_stop_is_not_counted_twice(folder, interactions):
     class StopsAfterStoring(HourlyCounts):
         def store(self, batch, batch_id):
