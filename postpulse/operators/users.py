@@ -38,12 +38,16 @@ def interaction_levels(posts: DataFrame, interactions: DataFrame) -> DataFrame:
             "active_at",
         )
     )
+    # Closed accounts are dropped by an aggregate. A filter on the key would be pushed down into one
+    # branch, and the two could then no longer share the shuffle that removes copies.
     return (
         union_all([as_author, as_actor])
-        .where(F.isnotnull("user_id"))
         .groupBy("user_id")
         .agg(
             *[zero_if_null(F.sum(level)).alias(level) for level in _LEVELS],
             F.max("active_at").alias("last_active_at"),
+            F.bool_or(F.isnotnull("user_id")).alias("has_account"),
         )
+        .where("has_account")
+        .drop("has_account")
     )

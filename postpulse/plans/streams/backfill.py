@@ -102,10 +102,13 @@ def stream_model_update(
 ) -> DataFrame:
     """Retrain the model as engagement arrives, and track it on the posts that follow.
 
-    History is replayed in order of arrival, cut into as many `updates`. Each gives one row.
+    History is replayed in order of arrival, cut into as many `updates`. Each gives one row. The
+    last model is also written to `model.json`, where the scoring jobs can load it.
     """
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
     updater, rows = ModelUpdater(folder), arrivals(data.posts, data.interactions)
     for stream in replay_in_order(rows, "arrived_at", folder, updates):
         updater.catch_up(stream, replay_partitions(rows))
+    if model := updater.model:
+        model.save(folder / MODEL_FILE)
     return updater.result()

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Without this, a shuffle of over 2,000 partitions reports average sizes and hides its skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Skips the sort of a join whose partitions are measured to fit in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # The iterative jobs repeat a few plans many times; keep their generated code compiled.

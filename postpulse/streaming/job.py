@@ -5,11 +5,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from postpulse.session import SESSION_LOCK, cached, overridden, shuffle_partitions
+from postpulse.session import SESSION_LOCK, cached, overridden
 from postpulse.storage.location import Location
 from postpulse.storage.workspace import scratch_scope
 
 # No row is ever too late, so state has no watermark and must be able to outgrow memory.
+# A session that sets these itself has the last word.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -54,7 +55,9 @@ class StreamJob(ABC):
         fixes that number for its state.
         """
         spark = stream.sparkSession
-        sizing = {"spark.sql.shuffle.partitions": str(partitions or shuffle_partitions(spark))}
+        settings = {key: spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.prepare(stream)
@@ -63,7 +66,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
         )
-        with SESSION_LOCK, overridden(spark, _STATE_ON_DISK | sizing):
+        with SESSION_LOCK, overridden(spark, settings):
             return writer.start()
 
     def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -25,7 +25,10 @@ def test_counts_read_no_text_and_filter_in_the_scan(final_plan):
     assert "PushedFilters: [In(kind, [comment,like])" in plan
 
 
-@pytest.mark.parametrize("name", ["iqr_outliers", "top_posts_by_week", "engagement_concentration"])
+@pytest.mark.parametrize(
+    "name",
+    ["iqr_outliers", "top_posts_by_week", "engagement_concentration", "user_interaction_levels"],
+)
 def test_jobs_that_use_the_counts_twice_scan_interactions_once(final_plan, name):
     assert len(re.findall(r"FileScan parquet \[interaction_id", final_plan(name))) == 1
 

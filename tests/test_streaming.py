@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from postpulse.errors import ConfigurationError
+from postpulse.models.logistic import PopularityModel
 from postpulse.plans.catalog import JOBS
 from postpulse.plans.streams.backfill import stream_latest_counters, stream_model_update
 from postpulse.sources import schemas
@@ -168,5 +169,6 @@ def test_the_updated_model_resumes_and_beats_guessing(spark, sample_dir, folder)
         stream_model_update(spark, sample_dir, folder.path, updates=3)
     first, *later = sorted(stream_model_update(spark, sample_dir, folder.path, updates=3).collect())
     assert (first.n_judged, len(later)) == (0, 2)
+    assert PopularityModel.load(folder / "model.json").intercept == later[-1].intercept
     for row in later:
         assert row.tp + row.tn > max(row.tp + row.fn, row.tn + row.fp)
