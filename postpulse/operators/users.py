@@ -18,8 +18,14 @@ _LEVELS = (
 
 
 def interaction_levels(posts: DataFrame, interactions: DataFrame) -> DataFrame:
-    """Per user who posted or reacted: what they published, received and gave, and when last."""
-    reactions = distinct_reactions(interactions, "post_id", "user_id", "is_like", "ts")
+    """Per user who posted or reacted: what they published, received and gave, and when last.
+
+    Authors and actors share the shuffle that removes copies, which needs equal filters beneath it.
+    So the filter that the join implies is stated for both, and closed accounts are dropped by an
+    aggregate, which Spark cannot push down into one of them.
+    """
+    on_posts = interactions.where(F.isnotnull("post_id"))
+    reactions = distinct_reactions(on_posts, "post_id", "user_id", "is_like", "ts")
     as_author = with_counts(posts, reactions).selectExpr(
         "user_id",
         "1 AS n_posts",
@@ -38,8 +44,6 @@ def interaction_levels(posts: DataFrame, interactions: DataFrame) -> DataFrame:
             "active_at",
         )
     )
-    # Closed accounts are dropped by an aggregate. A filter on the key would be pushed down into one
-    # branch, and the two could then no longer share the shuffle that removes copies.
     return (
         union_all([as_author, as_actor])
         .groupBy("user_id")
