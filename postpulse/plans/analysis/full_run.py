@@ -62,23 +62,25 @@ def _run_unfinished(
 
 
 def _findings(folder: Location) -> DataFrame:
+    """One row of headline figures, from the seven rows that the stages end in."""
     summary = (folder / "statistics" / "summary").read_table()
-    tests = (folder / "relationship" / "tests").read_table()
-    metrics = (folder / "prediction" / "metrics").read_table()
+    by_metric = {row.metric: row for row in summary.collect()}
+    by_test = {row.test: row for row in (folder / "relationship" / "tests").read_table().collect()}
+    (model,) = (folder / "prediction" / "metrics").read_table().collect()
 
-    def figure(table: DataFrame, row: str, column: str) -> Column:
-        return table.where(row).agg(F.max(column)).scalar()
+    def figure(name: str, value: float | None, kind: str = "double") -> Column:
+        return F.lit(value).cast(kind).alias(name)
 
     return compare_summaries(summary).select(
         "n_posts",
-        figure(summary, "metric = 'likes'", "stddev").alias("stddev_likes"),
-        figure(summary, "metric = 'comments'", "stddev").alias("stddev_comments"),
-        figure(summary, "metric = 'likes'", "n_cutoff_outliers").alias("n_like_outliers"),
+        figure("stddev_likes", by_metric["likes"].stddev),
+        figure("stddev_comments", by_metric["comments"].stddev),
+        figure("n_like_outliers", by_metric["likes"].n_cutoff_outliers, "bigint"),
         "wider",
         "more_concentrated",
         "more_symmetric",
-        figure(tests, "test = 'correlation'", "estimate").alias("r"),
-        figure(tests, "test = 'paired'", "p_value").alias("paired_p_value"),
-        figure(tests, "test = 'student'", "p_value").alias("student_p_value"),
-        *[figure(metrics, "true", name).alias(name) for name in RATIOS],
+        figure("r", by_test["correlation"].estimate),
+        figure("paired_p_value", by_test["paired"].p_value),
+        figure("student_p_value", by_test["student"].p_value),
+        *[figure(name, model[name]) for name in RATIOS],
     )
