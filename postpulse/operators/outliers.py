@@ -11,7 +11,7 @@ from postpulse.functions.numeric import pearson, sample_variance
 from postpulse.operators.engagement import METRICS
 from postpulse.operators.frequency import frequency_table, metric_values, per_metric, quantile
 from postpulse.operators.relational import with_every_key
-from postpulse.operators.skew import computed_once, join_skewed
+from postpulse.operators.skew import join_skewed
 from postpulse.session import small_table
 from postpulse.storage.workspace import materialize
 
@@ -65,7 +65,7 @@ def iqr_outliers(
     """
     if not by:
         return beyond(df, fences(frequency_table(df, columns), factor), columns)
-    posts = computed_once(df.select("post_id", *by, *columns))
+    posts = materialize(df.select("post_id", *by, *columns))
     keys = [*by, "metric", "value"]
     outlying = with_fences(frequency_table(posts, columns, by), by, factor).where(outside_fences())
     values = metric_values(posts, columns, ["post_id", *by])
@@ -84,7 +84,7 @@ def outlier_extremity(
     df: DataFrame, column: str = "likes", at_least: float = LIKE_CUTOFF, by: Sequence[str] = ()
 ) -> DataFrame:
     """`threshold_outliers`, with the `cum_share` at or below each and the `n_posts_above` it."""
-    posts = computed_once(df.select("post_id", *by, column))
+    posts = materialize(df.select("post_id", *by, column))
     tail = frequency_table(posts, [column], by).select(
         *by,
         "value",

@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.numeric import zero_if_null
 from postpulse.operators.relational import join_groups
-from postpulse.operators.skew import SAMPLES_WHEN_HOT, is_small, sample_for_hot_keys
+from postpulse.operators.skew import SAMPLES_WHEN_HOT, hot_key_rows, sample_for_hot_keys
+from postpulse.session import shuffle_partitions
 from postpulse.storage.workspace import materialize
 
 # Bounds both broadcasts. Where more cuts would be due, the slices grow instead.
 MAX_CUTS = 65_536
 
+# Several slices per partition even out the luck of hashing.
+_SLICES_PER_PARTITION = 4
+_LEAST_SLICE_ROWS = 64
+
 
 def running_totals(
     rows: DataFrame,
@@ -27,12 +32,14 @@ def running_totals(
     sums: Mapping[str, Column],
     maxima: Mapping[str, Column] | None = None,
     keep: Column | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add running `sums` and `maxima` within each `by` group, the current row included.
 
     `order` is ascending, and its last column should tell the rows of a group apart. Null values
     are skipped; a sum over nothing is 0. With `keep`, all rows count but only the matching ones
-    are returned. Unless the input is small, the work starts at once.
+    are returned. Only hot groups are sliced, unless `n_rows` says how many rows there are to spread
+    over all partitions. The rows are read twice, the first time at once.
     """
     maxima = maxima or {}
     keep = F.lit(True) if keep is None else keep
@@ -44,7 +51,11 @@ def running_totals(
             *[F.max(value).over(so_far).alias(name) for name, value in maxima.items()],
         ]
 
-    cuts, most_cuts = (None, 0) if is_small(rows) else _choose_cuts(rows, by, order)
+    slice_rows = hot_key_rows(rows)
+    if n_rows is not None:
+        even_share = n_rows // (_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+        slice_rows = min(slice_rows, max(even_share, _LEAST_SLICE_ROWS))
+    cuts, most_cuts = _choose_cuts(sample_for_hot_keys(rows, order[-1], slice_rows), by, order)
     if not most_cuts:
         return rows.select("*", *totals(Window.partitionBy(*by).orderBy(*order))).where(keep)
 
@@ -75,9 +86,11 @@ def _group_hash(by: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *by)
 
 
-def _choose_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int]:
+def _choose_cuts(
+    sample: DataFrame, by: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, int]:
     """The sorted cut points of each large group, and the most that any one group has."""
-    sample = sample_for_hot_keys(rows, order[-1]).select(
+    sample = sample.select(
         F.struct(_group_hash(by).alias("_group"), F.struct(*order).alias("point")).alias("drawn")
     )
     # One survivor from each of a fixed number of lots bounds the sample without counting it.
@@ -92,7 +105,7 @@ def _choose_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> tu
     cuts = survivors.groupBy("_group").agg(spaced.alias("_cuts")).where(F.size("_cuts") > 0)
     fixed = cuts.toArrow()
     most_cuts = pc.max(pc.list_value_length(fixed["_cuts"])).as_py() or 0
-    return rows.sparkSession.createDataFrame(fixed, cuts.schema), most_cuts
+    return sample.sparkSession.createDataFrame(fixed, cuts.schema), most_cuts
 
 
 def _assign_slices(

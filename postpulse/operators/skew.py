@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.relational import join_groups
-from postpulse.session import input_bytes, shuffle_partitions, small_table
-from postpulse.storage.workspace import materialize
+from postpulse.session import shuffle_partitions, small_table
 
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.postpulse.hotKeyRows"
@@ -19,31 +18,18 @@ SAMPLES_WHEN_HOT = 8
 # A hot key must also hold more than one part in this many of the rows, which bounds their number.
 MAX_HOT_KEYS = 16_384
 
-# Input of at most this many bytes per hot-key row, 8 MiB by default, suits one task as a whole.
-_SMALL_INPUT_FACTOR = 256
-
 
 def hot_key_rows(df: DataFrame) -> int:
     """How many rows make a key hot in the frame's session."""
     return int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether a frame comes from so little input that looking for hot keys would not pay."""
-    return input_bytes(df) <= hot_key_rows(df) * _SMALL_INPUT_FACTOR
-
-
-def computed_once(df: DataFrame) -> DataFrame:
-    """Materialise a costly frame if it is large enough to be sampled as well as used."""
-    return df if is_small(df) else materialize(df)
-
-
-def sample_for_hot_keys(df: DataFrame, identifier: str) -> DataFrame:
+def sample_for_hot_keys(df: DataFrame, identifier: str, hot_rows: int) -> DataFrame:
     """A repeatable sample that shows the hot keys. It guides partitioning and never a result.
 
     Drawing on a single column lets Spark push the sample beneath joins, down to the scans.
     """
-    share = SAMPLES_WHEN_HOT / hot_key_rows(df)
+    share = SAMPLES_WHEN_HOT / hot_rows
     return df.where(F.xxhash64(identifier) / 2.0**64 + 0.5 <= share)
 
 
@@ -64,7 +50,7 @@ def join_skewed(
     def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
         return join_groups(left, right, on, how) if match_nulls else left.join(right, on, how)
 
-    hot = [] if is_small(rows) else _hot_keys(rows, keys, identifier)
+    hot = _hot_keys(rows, keys, identifier)
     if not hot:
         return join(rows, lookup, list(keys))
 
@@ -81,7 +67,8 @@ def join_skewed(
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], identifier: str) -> list[tuple[int, int]]:
     """The hash of each hot key, and the number of shards that it needs."""
-    counts = sample_for_hot_keys(rows, identifier).groupBy(F.xxhash64(*keys)).count()
+    sample = sample_for_hot_keys(rows, identifier, hot_key_rows(rows))
+    counts = sample.groupBy(F.xxhash64(*keys)).count()
     least_share = counts.agg(F.sum("count") / MAX_HOT_KEYS).scalar()
     hot = counts.where(F.col("count") > F.greatest(least_share, F.lit(SAMPLES_WHEN_HOT)))
     # Several shards per partition even out the luck of hashing; more would bring nothing.

@@ -78,14 +78,18 @@ class Location:
     def _read_like(self, df: DataFrame) -> DataFrame:
         return self.spark.read.schema(df.schema).parquet(self.path).select(*df.columns)
 
-    def write_json(self, value: Any) -> None:
-        """Store a small JSON document here."""
+    def write_bytes(self, content: bytes) -> None:
+        """Store a small file here."""
         stream = self._file_system.create(self._hadoop_path, True)
         try:
-            stream.write(json.dumps(value, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, value: Any) -> None:
+        """Store a small JSON document here."""
+        self.write_bytes(json.dumps(value, indent=2).encode())
+
     def read_json(self) -> Any:
         """The JSON document stored here."""
         stream = self._file_system.open(self._hadoop_path)
