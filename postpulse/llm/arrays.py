@@ -97,12 +97,18 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 def run_offsets(*columns: np.ndarray) -> np.ndarray:
     """Where each run of equal rows begins, followed by the number of rows."""
     changes = np.zeros(len(columns[0]) + 1, bool)
-    changes[[0, -1]] = True
+    changes[0] = changes[-1] = True
     for column in columns:
         changes[1:-1] |= column[1:] != column[:-1]
     return np.flatnonzero(changes)
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in rising order. For integers this is much faster than `np.unique`."""
+    values = np.sort(values)
+    return values[run_offsets(values)[:-1]]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scatter integers over all 64 bits, one to one (the SplitMix64 finaliser)."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

@@ -15,6 +15,7 @@ import os
 import re
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -218,8 +219,9 @@ def _character_class(character: str) -> int:
 def _word_bounds(texts: Ragged, special_tokens: list[bytes]) -> np.ndarray:
     """Where each word begins, followed by the number of bytes. No merge crosses these bounds."""
     data = texts.values
-    longest_first = b"|".join(map(re.escape, sorted(special_tokens, key=len, reverse=True)))
-    specials = [m.span() for m in re.finditer(longest_first, data.data)] if special_tokens else []
+    special = re.compile(b"|".join(map(re.escape, sorted(special_tokens, key=len, reverse=True))))
+    extents = pairwise(texts.offsets.tolist()) if special_tokens else ()
+    specials = [m.span() for extent in extents for m in special.finditer(data.data, *extent)]
     fixed = np.zeros(len(data) + 1, bool)
     fixed[texts.offsets] = fixed[np.array(specials, np.int64)] = True
 

@@ -1,14 +1,31 @@
 """Ready-made corpus jobs. Each takes a session and an input folder, and returns a frame."""
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import bpe, packing, quality, sharding, top_k
+from postpulse.llm import (
+    bpe,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    repeats,
+    sharding,
+    top_k,
+    toxicity,
+)
+from postpulse.llm.pii_patterns import KINDS
 from postpulse.llm.tables import read_corpus_table
 from postpulse.llm.training import is_held_out
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
+TOXIC_FROM = 0.5
+
+# What `nearest_vectors` computes, in plain DuckDB SQL with no regard for scale.
+NEAREST_VECTORS_SQL = files(__package__).joinpath("nearest_vectors.sql").read_text("utf-8")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
@@ -75,6 +92,48 @@ def quality_scores(spark: SparkSession, data_dir: str, cutoff: float = 0.3) -> D
     return model.score(docs).select(*_verdict(cutoff))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str, cutoff: float = TOXIC_FROM) -> DataFrame:
+    """Learn toxicity from the labels that are not held out, and score and mark every document."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity_model(docs, training_labels(spark, data_dir, "toxic"))
+    spans = _listed("toxic_spans", "start", "end").alias("toxic_spans")
+    return model.score(docs).select(*_verdict(cutoff), spans)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's personal data, and count what the patterns alone find."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    kinds, parts = F.col("pattern_spans.kind"), ("kind", "start", "end")
+    counts = {kind: F.size(kinds) - F.size(F.array_remove(kinds, kind)) for kind in KINDS}
+    return pii.find_personal_data(docs, pii.fit_tagger(docs)).select(
+        "doc_id",
+        *[count.cast("bigint").alias(f"n_{kind}") for kind, count in counts.items()],
+        F.sha2(_listed("pattern_spans", *parts), 256).alias("base_sha256"),
+        _listed("spans", *parts).alias("spans"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Give every document the least id among its exact and near copies."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicates.near_duplicate_classes(docs, near_duplicates.OrderMinHash(threshold))
+
+
+def repeated_passages(
+    spark: SparkSession, data_dir: str, min_length: int = repeats.MIN_LENGTH
+) -> DataFrame:
+    """Show how much each document loses when the passages of earlier ones are cut from it."""
+    return repeats.remove_repeats(
+        read_corpus_table(spark, data_dir, "documents"), min_length
+    ).select(
+        "doc_id",
+        (F.length("kept") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`doc_id` and, as `label`, the named column of the labels that are not held out."""
     labels = read_corpus_table(spark, data_dir, "labels")
@@ -84,3 +143,9 @@ def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def _verdict(cutoff: float) -> list[Column | str]:
     predicted = (F.col("score") >= cutoff).cast("int").alias("predicted")
     return ["doc_id", is_held_out().alias("held_out"), "score", predicted]
+
+
+def _listed(spans: str, *fields: str) -> Column:
+    """Spans as one text: commas between them, and colons between their fields."""
+    spelled = F.transform(spans, lambda span: F.concat_ws(":", *[span[name] for name in fields]))
+    return F.array_join(spelled, ",")

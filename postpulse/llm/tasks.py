@@ -5,6 +5,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from pathlib import Path
 
 import numpy as np
@@ -15,8 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import postpulse
-from postpulse.llm.arrays import Ragged
-from postpulse.session import SESSION_LOCK
+from postpulse.llm.arrays import Ragged, run_offsets
+from postpulse.session import SESSION_LOCK, overridden, shuffle_partitions
 from postpulse.storage.workspace import temporary_folder
 
 Columns = Sequence[np.ndarray | pa.Array | list]
@@ -80,6 +81,43 @@ def map_batches(
     )
 
 
+def map_groups(
+    df: DataFrame,
+    key: str,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str,
+    batch_bytes: int = CHUNK_BYTES,
+    whole: bool = True,
+) -> DataFrame:
+    """`map_batches` over rows sorted by an integer `key`, with many small groups to a batch.
+
+    The last column is a text or binary, of which a batch holds about `batch_bytes`. With `whole` a
+    batch never splits a group, so the caller must have bounded their size.
+    """
+    grouped = df.repartition(shuffle_partitions(df.sparkSession), key).sortWithinPartitions(key)
+
+    def regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            for rows, _ in text_chunks(batch.columns[-1], batch_bytes):
+                chunk = batch[rows]
+                cut = run_offsets(np.asarray(chunk[key]))[-2] if whole else len(chunk)
+                if cut or held and held[-1][key][0] != chunk[key][0]:
+                    yield pa.concat_batches([*held, chunk[:cut]])
+                    held = []
+                if cut < len(chunk):
+                    held.append(chunk[cut:])
+        if held:
+            yield pa.concat_batches(held)
+
+    return map_batches(grouped, lambda batches: work(regrouped(batches)), schema)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Inside a `with` block, have Spark free each query's shuffle files as soon as it ends."""
+    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names."""
     holder = f"_{uuid.uuid4().hex}"
