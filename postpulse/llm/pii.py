@@ -4,6 +4,7 @@ Patterns find the standard spellings. A character-level BiLSTM-CRF reads every t
 the others, such as national phone numbers, IPv6 and addresses written to evade harvesters.
 """
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterable
 from itertools import accumulate
@@ -30,10 +31,10 @@ _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 # The tagger sees shapes and cannot do arithmetic, so its spans must also pass these checks.
 _IS_PLAUSIBLE = {
-    "email": lambda item: len(item) >= 6 and any(at in item[1:-3] for at in ("@", "[at]", "(at)")),
+    "email": re.compile(r"\w ?(@|[\[(]at[\])]) ?[\w-]++(\.| ?[\[(]dot[\])] ?)\w").search,
     "ip": lambda item: item.count(":") >= 4 or item.count(".") == 3 and is_ipv4(item),
     "card": is_card_number,
-    "phone": lambda item: 9 <= len(digits(item)) <= 15 and not any(map(str.isalpha, item)),
+    "phone": lambda item: 9 <= len(digits(item)) <= 15 and not item.strip("0123456789+()-./ "),
 }
 
 
@@ -42,7 +43,7 @@ def fit_tagger(
     labelled: Iterable[Example] = (),
     max_documents: int = 1_000,
     max_bytes: int = 2 << 20,
-    steps: int = 300,
+    steps: int = 600,
 ) -> Tagger:
     """Train on at most `max_documents` texts of `max_bytes` in all, and on any `labelled` by hand.
 

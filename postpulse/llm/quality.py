@@ -87,7 +87,7 @@ def train_network(sample: LabelledTexts, steps: int) -> QualityModel:
         "bias": np.zeros(1, np.float32),
     }
     if len(sample.texts):
-        chunks, optimiser = _chunks(sample.texts), Adam(weights, 0.01, steps)
+        chunks, optimiser = _chunks(sample.texts), Adam(weights, 0.06, steps)
         chances = sample.weights / sample.weights.sum()
         for _ in range(steps):
             texts = random.choice(len(chunks), _BATCH_DOCUMENTS, p=chances)
