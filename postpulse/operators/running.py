@@ -112,11 +112,11 @@ def _assign_slices(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
 ) -> DataFrame:
     """Add `_slice`, which rises along each group's order, by binary search in the group's cuts."""
-    located = (
-        rows.withColumn("_group", _group_hash(by))
-        .join(F.broadcast(cuts), "_group", "left")
-        .withColumn("_passed", F.lit(0))
-    )
+    located = rows.withColumns({"_group": _group_hash(by), "_passed": F.lit(0)})
+    if by:
+        located = located.join(F.broadcast(cuts), "_group", "left")
+    else:
+        located = located.withColumn("_cuts", cuts.select("_cuts").scalar())
     point, passed = F.struct(*order), F.col("_passed")
     for power in reversed(range(most_cuts.bit_length())):
         stride = 2**power
