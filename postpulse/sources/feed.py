@@ -2,13 +2,24 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ACCEPTED = "ok"
 RECORD_COLUMNS = ("record_type", "interaction_id", "post_id", "user_id", "ts", "content")
 
-_FIELDS = ("type", "interaction_id", "post_id", "user_id", "ts", "content")
+_FIELDS = ("interaction_id", "post_id", "user_id", "ts", "content")
 _TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Set wherever the parser passed over a fault, which would otherwise only leave a field null.
+_FAULT = "\0fault"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _FAULT,
+}
+
+# A JSON string, or the first hundred digits of a longer run outside one.
+_STRING_OR_LONG_NUMBER = r'("(?:[^"\\]++|\\.)*+"?)|(\d{100})\d++'
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
@@ -21,7 +32,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     fields = F.col("_fields")
     decoded = _with_fields(lines).withColumns(
         {
-            "record_type": _strictly(fields["type"], "STRING"),
+            "record_type": F.col("_type"),
             "interaction_id": _strictly(fields["interaction_id"], "BIGINT"),
             "post_id": _strictly(fields["post_id"], "BIGINT"),
             "user_id": _strictly(fields["user_id"], "BIGINT"),
@@ -34,7 +45,8 @@ def decode_lines(lines: DataFrame) -> DataFrame:
         return fields[name].isNotNull() & ~F.is_variant_null(fields[name])
 
     bad_field = (
-        F.isnull("post_id")
+        fields[_FAULT].isNotNull()
+        | F.isnull("post_id")
         | F.isnull("ts")
         | (F.isnull("interaction_id") & (given("interaction_id") | F.expr("record_type != 'post'")))
         | (F.isnull("user_id") & given("user_id"))
@@ -42,7 +54,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     )
     known_type = F.col("record_type").isin("post", "like", "comment")
     status = (
-        F.when(fields.isNull(), "malformed")
+        F.when(~F.col("_is_object"), "malformed")
         .when(known_type & bad_field, "bad_field")
         .when(known_type, ACCEPTED)
         .otherwise("unknown_type")
@@ -56,20 +68,33 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add `_fields`: the known fields as variants, or null unless the payload is one JSON object.
+    """Add `_is_object` and `_type` from a check of the syntax, and the `_fields` as variants.
 
-    `from_json` ignores whatever follows the first value. So the payload is parsed as the first
-    element of an array whose second element is a seal made of its hash. The seal is found in
-    second place only if the payload was one complete value.
+    The check is a parse of its own, because a variant also fails on some valid JSON, such as
+    repeated keys. `from_json` ignores whatever follows the first value. So the payload is checked
+    as the first element of an array whose second element is a seal made of its hash. The seal is
+    found in second place only if the payload was one complete value.
     """
-    seal = F.xxhash64("payload")
-    wrapped = F.concat(F.lit("["), "payload", F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
-    fields = ", ".join(f"{name}: variant" for name in (*_FIELDS, "seal"))
-    values = F.from_json(wrapped, f"array<struct<{fields}>>", _STRICT_JSON)
-    sealed = F.try_variant_get(F.get("_values", 1)["seal"], "$", "bigint") == seal
-    return lines.withColumn("_values", values).withColumn(
-        "_fields", F.when(sealed, F.get("_values", 0))
+    # The parser refuses numbers of over a thousand digits. Shortened, they are still no ids.
+    shortened = F.regexp_replace("payload", _STRING_OR_LONG_NUMBER, "$1$2")
+    payload = F.when(F.octet_length("payload") > 1000, shortened).otherwise(F.col("payload"))
+    seal = F.xxhash64("_json").cast("string")
+    wrapped = F.concat(F.lit('{"all":['), "_json", F.lit(',{"type":"'), seal, F.lit('"}]}'))
+    variants = ", ".join(f"{name} variant" for name in _FIELDS)
+    parsed = lines.withColumn("_json", payload).withColumns(
+        {
+            "_syntax": _parse(wrapped, "`all` array<struct<type: string>>"),
+            "_fields": _parse(F.col("_json"), variants),
+        }
     )
+    syntax = F.col("_syntax")
+    first, second = F.get(syntax["all"], 0), F.get(syntax["all"], 1)
+    is_object = syntax[_FAULT].isNull() & first.isNotNull() & second["type"].eqNullSafe(seal)
+    return parsed.withColumns({"_is_object": is_object, "_type": first["type"]})
+
+
+def _parse(json: Column, schema: str) -> Column:
+    return F.from_json(json, StructType.fromDDL(schema).add(_FAULT, "string"), _STRICT_JSON)
 
 
 def _strictly(variant: Column, type_name: str) -> Column:
