@@ -49,11 +49,7 @@ def digamma_rise(x: Column, step: Column) -> Column:
         square = F.pow(z, -2)
         return -0.5 / z - square * (1 / 12 - square * (1 / 120 - square * (1 / 252 - square / 240)))
 
-    lift = F.aggregate(
-        F.sequence(F.lit(0), F.lit(_DIGAMMA_SERIES_START - 1)),
-        F.lit(0.0),
-        lambda total, offset: total + step / ((x + offset) * (x + offset + step)),
-    )
+    lift = sum(step / ((x + n) * (x + n + step)) for n in range(_DIGAMMA_SERIES_START))
     lifted = x + _DIGAMMA_SERIES_START
     series = series_without_log(lifted + step) - series_without_log(lifted)
     return lift + F.log1p(step / lifted) + series

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from postpulse.functions.probability import digamma_rise, log_gamma
 from postpulse.operators.engagement import METRICS
 from postpulse.operators.frequency import frequency_table
+from postpulse.operators.relational import join_groups
+from postpulse.session import shuffle_partitions
+from postpulse.storage.workspace import materialize
 
-# Bisection covers these dispersions on a logarithmic scale, to a relative error of about 1e-11.
+# The search covers these dispersions on a logarithmic scale. Each pass narrows them to one of so
+# many intervals, and interpolating within the last leaves a relative error of about 1e-9.
 _DISPERSION_RANGE = (1e-9, 1e16)
-_HALVINGS = 42
+_INTERVALS = 32
+_PASSES = 4
 
 
 def negative_binomial_fit(
@@ -22,26 +27,23 @@ def negative_binomial_fit(
 
     Counts that vary no more than their mean get dispersion 0, the Poisson distribution. Also gives
     `n_posts`, `mean`, `log_likelihood`, and the fitted and observed shares of zeros. The posts are
-    reduced to a frequency table in parallel, and each group is then fitted on its few values.
+    reduced to a frequency table, which stays spread over tasks while the fit passes over it.
     """
     keys = [*by, "metric"]
     n = F.sum("n_posts")
     total = F.expr("sum(cast(value AS decimal(38)) * n_posts)")
     squares = F.expr("sum(cast(value AS decimal(38)) * value * n_posts)")
-    histograms = (
-        frequency_table(df, columns, by)
-        .groupBy(*keys)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("value", "n_posts"))).alias("histogram"),
-            (total.cast("double") / n).alias("mean"),
-            (n * (squares - total) > total * total).alias("overdispersed"),
-        )
+    bars = materialize(frequency_table(df, columns, by).select(*keys, "value", "n_posts"))
+    groups = bars.groupBy(*keys).agg(
+        (total.cast("double") / n).alias("mean"),
+        (n * (squares - total) > total * total).alias("overdispersed"),
     )
-    dispersion = F.when(F.col("overdispersed"), _most_likely_dispersion()).otherwise(0.0)
+    dispersion = F.expr("if(overdispersed, exp(estimate), 0D)")
     log_zero = F.expr("if(dispersion > 0, -log1p(dispersion * mean) / dispersion, -mean)")
     return (
-        histograms.withColumn("dispersion", dispersion)
-        .select(*keys, "mean", "dispersion", log_zero.alias("log_zero"), F.inline("histogram"))
+        _spread(bars, _with_most_likely_dispersion(groups, bars, keys), keys)
+        .withColumn("dispersion", dispersion)
+        .withColumn("log_zero", log_zero)
         .withColumn("log_probability", F.col("log_zero") + _log_odds_against_zero())
         .groupBy(*keys)
         .agg(
@@ -55,22 +57,37 @@ def negative_binomial_fit(
     )
 
 
-def _most_likely_dispersion() -> Column:
-    """The only dispersion at which the likelihood of `histogram` stops rising."""
-    low, high = map(math.log, _DISPERSION_RANGE)
+def _spread(bars: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each bar with the columns of its group. The fixed count keeps these few bytes in many tasks."""
+    tasks = shuffle_partitions(bars.sparkSession)
+    return join_groups(bars, groups, keys).repartition(tasks, *keys, "value")
 
-    def halve(point: Column, step: Column) -> Column:
-        shape = F.exp(-point)
-        pull = F.log1p(F.col("mean") / shape)
-        slope = F.aggregate(
-            "histogram",
-            F.lit(0.0),
-            lambda total, bar: total + bar["n_posts"] * (pull - digamma_rise(shape, bar["value"])),
-        )
-        return point + F.signum(slope) * (high - low) / F.pow(2, step + 1)
 
-    steps = F.sequence(F.lit(1), F.lit(_HALVINGS))
-    return F.exp(F.aggregate(steps, F.lit((low + high) / 2), halve))
+def _with_most_likely_dispersion(
+    groups: DataFrame, bars: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Add `estimate`, the logarithm of the only dispersion at which the likelihood stops rising."""
+    low, high = map(math.log, _DISPERSION_RANGE)
+    search, width, shape = groups.withColumn("low", F.lit(low)), high - low, F.col("shape")
+    slope = F.col("n_posts") * (F.log1p(F.col("mean") / shape) - digamma_rise(shape, F.col("value")))
+    rises = F.expr(f"point = 0 OR slope > 0 AND point < {_INTERVALS}")
+    for _ in range(_PASSES):
+        width /= _INTERVALS
+        slopes = (
+            _spread(bars, search, keys)
+            .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(_INTERVALS))))
+            .withColumn("shape", F.exp(-F.col("low") - F.col("point") * width))
+            .groupBy(*groups.columns, "low", "point")
+            .agg(F.sum(slope).alias("slope"))
+        )
+        left = F.max(F.when(rises, F.struct("point", "slope")))
+        right = F.min(F.when(~rises, F.struct("point", "slope")))
+        start = F.max("low") + left["point"] * width
+        share = F.try_divide(F.abs(left["slope"]), F.abs(left["slope"]) + F.abs(right["slope"]))
+        search = slopes.groupBy(*groups.columns).agg(
+            start.alias("low"), (start + F.coalesce(share, F.lit(0.5)) * width).alias("estimate")
+        )
+    return search
 
 
 def _log_odds_against_zero() -> Column:

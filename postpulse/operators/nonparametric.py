@@ -19,7 +19,8 @@ from postpulse.storage.workspace import materialize
 # Gives a permutation p-value a standard error of at most 0.005.
 PERMUTATIONS = 10_000
 
-_RANDOM_BITS = 64
+# Coin tosses fall further than this from their mean with a chance below 1e-21.
+_DEVIATIONS = 10
 
 
 def rank_correlation(
@@ -160,12 +161,12 @@ def paired_permutation_test(
     """
     # The fixed partition count stops Spark from merging these few rows before they multiply.
     tasks = df.sparkSession.sparkContext.defaultParallelism
+    ticket = F.pmod(F.xxhash64(F.lit(seed), *by, "size", "permutation"), F.lit(permutations))
+    tosses = _differences(df, x, y, by).repartition(tasks, *by, "size")
     draws = (
-        _differences(df, x, y, by)
-        .repartition(tasks, *by, "size")
+        _with_binomial_quantiles(tosses, [*by, "size"], permutations, seed)
         .withColumn("permutation", F.explode(F.sequence(F.lit(1), F.lit(permutations))))
-        .withColumn("bits", F.xxhash64(F.lit(seed), *by, "size", "permutation"))
-        .withColumn("n_drawn", _heads(F.col("n_posts"), F.col("bits")))
+        .withColumn("n_drawn", F.get("quantiles", ticket.cast("int")))
     )
     sums = draws.groupBy(*by, "permutation").agg(
         F.expr("sum(n_posts) AS n_posts"),
@@ -179,17 +180,26 @@ def paired_permutation_test(
     )
 
 
-def _heads(tosses: Column, bits: Column) -> Column:
-    """The heads among fair coin tosses, from 64 random bits.
+def _with_binomial_quantiles(
+    tosses: DataFrame, keys: Sequence[str], count: int, seed: int
+) -> DataFrame:
+    """Add `quantiles`: `count` evenly spaced ones of the heads among `n_posts` fair coin tosses.
 
-    Up to 64 tosses use a bit each. More are drawn from the nearest normal distribution, whose
-    cumulative probabilities are then within 0.0005 of the binomial ones.
+    They start at a random offset, so one of them picked at random is exactly binomial.
     """
-
-    def uniform(random_bits: Column) -> Column:
-        return (F.shiftrightunsigned(random_bits, 11) + 1) / 2.0**53
-
-    tossed = F.call_function("shiftrightunsigned", bits, (_RANDOM_BITS - tosses).cast("int"))
-    normal = F.sqrt(-2 * F.log(uniform(bits))) * F.cos(2 * F.pi() * uniform(F.xxhash64(bits)))
-    approximate = F.floor((tosses + F.sqrt(tosses) * normal + 1) / 2)
-    return F.when(tosses <= _RANDOM_BITS, F.bit_count(tossed)).otherwise(approximate)
+    n, heads = F.col("n_posts"), F.col("heads")
+    fewest = F.greatest(F.floor((n - _DEVIATIONS * F.sqrt(n)) / 2), F.lit(0))
+    rising = Window.partitionBy(*keys).orderBy("heads")
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    log_step = F.when(heads > fewest, F.log((n - heads + 1) / heads)).otherwise(0.0)
+    at_most = F.sum("mass").over(rising) / F.sum("mass").over(whole)
+    offset = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 34) / 2.0**30
+    copies = (F.col("passed") - F.lag("passed", default=0).over(rising)).cast("int")
+    return (
+        tosses.withColumn("heads", F.explode(F.sequence(fewest, n - fewest)))
+        .withColumn("mass", F.exp(F.sum(log_step).over(rising)))
+        .withColumn("passed", F.floor(at_most * count + offset))
+        .withColumn("copies", F.when(copies > 0, F.array_repeat(heads, copies)))
+        .groupBy(*tosses.columns)
+        .agg(F.flatten(F.sort_array(F.collect_list("copies"))).alias("quantiles"))
+    )

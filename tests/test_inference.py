@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postpulse.functions.probability import student_two_sided
-from postpulse.operators import inference, nonparametric
+from postpulse.operators import dispersion, inference, nonparametric
 from tests.support.compare import assert_rows
 from tests.support.datasets import COMMENTS, LIKES
 
@@ -103,7 +103,7 @@ def exact_permutation_p(differences):
 @pytest.mark.parametrize(
     "differences",
     [[1, 1, 2], [1] * 38 + [-1] * 26, [1] * 110 + [-1] * 90, [900, 3, 2] + [1] * 80 + [-2] * 37],
-    ids=["few posts", "one bit each", "many posts", "viral post"],
+    ids=["few posts", "64 posts", "200 posts", "viral post"],
 )
 def test_permutation_p_value_is_close_to_exact_and_repeatable(counts, differences):
     posts = counts([5 + difference for difference in differences], [5] * len(differences))
@@ -111,3 +111,20 @@ def test_permutation_p_value_is_close_to_exact_and_repeatable(counts, difference
     assert result.mean_diff == pytest.approx(np.mean(differences))
     assert result.p_value == pytest.approx(exact_permutation_p(differences), abs=0.02)
     assert nonparametric.paired_permutation_test(posts.repartition(3)).first() == result
+
+
+@pytest.mark.parametrize("n", [3, 64, 65, 1000])
+def test_coin_tosses_are_binomial_at_every_size(table, n):
+    tosses = table("size bigint, n_posts bigint", [(1, n)])
+    drawn = nonparametric._with_binomial_quantiles(tosses, ["size"], 10_000, 0).first().quantiles
+    exact = np.cumsum([math.comb(n, heads) / 2**n for heads in range(n + 1)])
+    assert np.allclose(np.bincount(drawn, minlength=n + 1).cumsum() / 10_000, exact, atol=1e-4)
+
+
+def test_a_distribution_of_many_values_is_fitted_without_gathering_them(spark):
+    posts = spark.range(32_000).selectExpr("id AS likes")
+    fitted = dispersion.negative_binomial_fit(posts, ["likes"])
+    assert "collect_list" not in fitted._jdf.queryExecution().optimizedPlan().toString()
+    shape, values = 1 / fitted.collect()[0].dispersion, np.arange(32_000)
+    digamma_rise = np.mean(values[::-1] / (shape + values))
+    assert digamma_rise == pytest.approx(math.log1p(values.mean() / shape), rel=1e-8)
