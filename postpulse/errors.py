@@ -21,5 +21,13 @@ class NothingToLearnError(TrainingDataError):
     """The training rows are sound, but there are none or they all have the same label."""
 
 
+class ConvergenceError(PostpulseError):
+    """A fit was still improving when its steps ran out."""
+
+
+class ModelMismatchError(PostpulseError):
+    """A saved model needs other features, or predicts another label, than the examples have."""
+
+
 class ConfigurationError(PostpulseError):
     """A session setting is missing, or an output folder belongs to other input."""

@@ -11,7 +11,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.errors import NothingToLearnError, TrainingDataError
+from postpulse.errors import (
+    ConvergenceError,
+    ModelMismatchError,
+    NothingToLearnError,
+    TrainingDataError,
+)
 from postpulse.functions.numeric import NEGLIGIBLE, sample_variance
 from postpulse.functions.probability import log_loss, sigmoid
 from postpulse.operators.examples import FEATURES
@@ -32,8 +37,11 @@ TERM_COLUMNS = {
 Z_CRITICAL = 1.959964
 
 # A Newton step of this relative size leaves an error of about its square.
-_LAST_STEP = 1e-4
-_MAX_REFINEMENTS = 40
+_LAST_STEP = 1e-6
+_MAX_REFINEMENTS = 150
+
+# A post on the wrong side costs more than this, so a total loss below it proves classes separable.
+_SEPARABLE_LOSS = 0.25
 
 # A matrix with a larger condition number is taken to have no inverse.
 _SINGULAR_CONDITION = 1e13
@@ -45,12 +53,15 @@ _log = logging.getLogger(__name__)
 class PopularityModel:
     """A fitted model: `coefficients` by feature name, in the features' own units.
 
-    Scoring is a plain column expression, so it needs no vectors and works on streams as well.
+    It predicts whether `label_metric` lies strictly above `label_threshold`. Scoring is a plain
+    column expression, so it needs no vectors and works on streams as well.
     """
 
     intercept: float
     coefficients: dict[str, float]
     penalty: float = 0.0
+    label_metric: str = "engagement"
+    label_threshold: float | None = None
 
     @property
     def terms(self) -> dict[str, float]:
@@ -66,6 +77,17 @@ class PopularityModel:
         """Add `logit`, `probability` and `prediction` to rows of features, labelled or not."""
         return with_predictions(df.withColumn("logit", self.logit()), threshold)
 
+    def require_match(self, examples: DataFrame) -> None:
+        """Raise `ModelMismatchError` unless the examples have the model's features and label."""
+        needed = (*self.coefficients, self.label_metric, "threshold", "label")
+        if missing := [name for name in needed if name not in examples.columns]:
+            raise ModelMismatchError(f"the examples lack the model's {', '.join(missing)}")
+        if not examples.where(F.col("threshold") != self.label_threshold).isEmpty():
+            raise ModelMismatchError(
+                f"the model predicts {self.label_metric} above {self.label_threshold}, "
+                "but the examples are labelled by another threshold"
+            )
+
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """One row per `term` with its `coefficient`."""
         return small_table(spark, self.terms.items(), "term string, coefficient double")
@@ -96,15 +118,17 @@ def fit(
     """Fit `label` on `features` by maximum likelihood, with an intercept.
 
     `penalty` is the strength of a ridge penalty on the standardised coefficients. `balanced` gives
-    both classes the same total weight. A constant feature gets the coefficient 0.
+    both classes the same total weight. A constant feature gets the coefficient 0. If the rows have
+    the `threshold` of their label, the model records it.
 
     Posts with equal features are first merged into one weighted cell. The likelihood stays the
     same, but the solver's passes read far fewer rows.
 
     Raises `TrainingDataError` if there are no rows, a single class, or null or infinite values.
     """
+    threshold = F.col("threshold") if "threshold" in train.columns else F.lit(None).cast("double")
     cells = train.groupBy(*[F.col(name).cast("double") for name in (*features, "label")]).agg(
-        F.count("*").alias("weight")
+        F.count("*").alias("weight"), F.max(threshold).alias("threshold")
     )
     with cached(cells):
         profile = _validated_profile(cells, features)
@@ -116,13 +140,16 @@ def fit(
             odds = 1 if balanced else profile.n_popular / (profile.n - profile.n_popular)
             model = PopularityModel(math.log(odds), {})
     coefficients = {name: model.coefficients.get(name, 0.0) for name in features}
-    return PopularityModel(model.intercept, coefficients, penalty)
+    return PopularityModel(
+        model.intercept, coefficients, penalty, label_threshold=profile.threshold
+    )
 
 
 def _validated_profile(cells: DataFrame, features: Sequence[str]) -> Row:
     usable = [F.coalesce(F.abs(name) < math.inf, F.lit(False)) for name in features]
     profile = cells.agg(
         F.expr("sum(weight) AS n"),
+        F.expr("max(threshold) AS threshold"),
         F.expr("sum(if(label = 1, weight, 0)) AS n_popular"),
         F.expr("bool_and(label <=> 0 OR label <=> 1) AS labelled"),
         F.array(*[F.bool_and(condition) for condition in usable]).alias("usable"),
@@ -169,30 +196,39 @@ def _fit_with_mllib(cells: DataFrame, scales: dict[str, float], penalty: float)
 def _refine(
     model: PopularityModel, cells: DataFrame, scales: dict[str, float], n_posts: int
 ) -> PopularityModel:
-    """Finish MLlib's fit with Newton steps, usually one.
+    """Finish MLlib's fit with Newton steps, usually two. A step that overshoots is halved.
 
     MLlib stops once the gradient is small. With heavy-tailed features the likelihood is so flat
     that the coefficients are then still open, and would vary with the partitioning. If the classes
     are separable there is no optimum, and the best model found is returned with a warning.
     """
+
+    def with_terms(terms: np.ndarray) -> PopularityModel:
+        intercept, *slopes = terms.tolist()
+        return PopularityModel(intercept, dict(zip(scales, slopes)), model.penalty)
+
     ridge = n_posts * model.penalty * np.array([0.0, *scales.values()]) ** 2
-    best, best_loss = model, math.inf
+    best, best_loss, gain = np.array(list(model.terms.values())), math.inf, math.inf
+    step, units = np.zeros_like(best), np.array([1.0, *scales.values()])
     for _ in range(_MAX_REFINEMENTS):
-        terms = np.array(list(model.terms.values()))
-        loss, gradient, information = _likelihood(model, cells, F.col("weight"))
-        loss += ridge @ terms**2 / 2
+        trial = best + step
+        loss, gradient, information = _likelihood(with_terms(trial), cells, F.col("weight"))
+        loss += ridge @ trial**2 / 2
         if loss > best_loss * (1 + NEGLIGIBLE):
+            step /= 2
+            continue
+        best, best_loss, gain = trial, loss, best_loss - loss
+        covariance = _inverse(information + np.diag(ridge))
+        if covariance is None or loss < _SEPARABLE_LOSS and not model.penalty:
             break
-        best, best_loss, covariance = model, loss, _inverse(information + np.diag(ridge))
-        if covariance is None:
-            break
-        refined = terms + covariance @ (gradient - ridge * terms)
-        intercept, *slopes = refined.tolist()
-        model = PopularityModel(intercept, dict(zip(scales, slopes)), model.penalty)
-        if np.allclose(refined, terms, rtol=_LAST_STEP, atol=1e-14):
-            return model
+        step = covariance @ (gradient - ridge * best)
+        if np.allclose(best + step, best, rtol=_LAST_STEP, atol=1e-14 / units):
+            return with_terms(best + step)
+    else:
+        if gain > best_loss * NEGLIGIBLE:
+            raise ConvergenceError(f"the fit on {list(scales)} did not converge")
     _log.warning("the fit on %s has no unique finite optimum; consider a penalty", list(scales))
-    return best
+    return with_terms(best)
 
 
 def _likelihood(

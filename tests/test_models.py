@@ -57,6 +57,23 @@ def test_an_enormous_feature_value_does_not_spoil_the_fit(table, history):
     assert list(model.terms.values()) == pytest.approx(expected, rel=1e-7)
 
 
+def test_a_step_that_overshoots_is_shortened(table, caplog):
+    model = logistic.fit(table(EXAMPLES, [*TRIPLING, (5e4, 1e9, 1), (3e4, 5, 1), (20, 300, 0)]))
+    assert model.coefficients["prior_engagement"] == pytest.approx(-5.848e-7, rel=1e-3)
+    assert "optimum" not in caplog.text
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_the_gradient_vanishes_on_heavy_tailed_features(table, seed):
+    chance = np.random.default_rng(seed)
+    design = np.column_stack([np.ones(60), np.floor(chance.pareto(0.25, (60, 2)))])
+    labels = (chance.random(60) < 0.3 + 0.6 * (design[:, 1] > 20)).astype(int)
+    model = logistic.fit(table(EXAMPLES, zip(*design.T[1:].tolist(), labels.tolist())))
+    fitted = np.exp(-np.logaddexp(0, -design @ list(model.terms.values())))
+    standard_errors = np.sqrt(fitted * (1 - fitted) @ design**2)
+    assert np.allclose((labels - fitted) @ design / standard_errors, 0, atol=1e-6)
+
+
 def test_an_even_chance_is_not_popular_and_huge_logits_keep_their_order(table):
     posts = table("post_id bigint, x double", [(1, 0.0), (2, 900.0), (3, 1000.0), (4, -1000.0)])
     best = evaluation.top_posts(PopularityModel(0.0, {"x": 1.0}).score(posts), k=4)
