@@ -1,6 +1,7 @@
 """Calendar periods of zone-less timestamps. None of them depends on the session's time zone."""
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ def instant(value: datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def microseconds(timestamp: Column | str) -> Column:
+    """The time since 1970. Spark can skip Parquet pages by an integer, but not by a zone-less time."""
+    return F.timestamp_diff("MICROSECOND", instant(datetime(1970, 1, 1)), timestamp)
+
+
 def hours(count: int) -> Column:
     """An interval of `count` hours."""
     return F.expr(f"INTERVAL {count:d} HOURS")
@@ -44,6 +50,16 @@ def month_name(timestamp: str) -> Column:
     return F.date_format(day_of(timestamp), "yyyy-MM")
 
 
+def in_months(timestamp: str, months: Iterable[str]) -> Column:
+    """Whether the timestamp lies in one of the months ('YYYY-MM'). The filter reaches the scan."""
+    time, inside = F.col(timestamp), F.lit(False)
+    for month in months:
+        start = datetime.strptime(month, "%Y-%m")
+        end = (start + timedelta(days=31)).replace(day=1)
+        inside |= (time >= instant(start)) & (time < instant(end))
+    return inside
+
+
 def whole_and_month(timestamp: str) -> Column:
     """Generator that puts a row into two periods: 'all' and its own month."""
     return F.explode(F.array(F.lit(WHOLE_PERIOD), month_name(timestamp)))

@@ -1,13 +1,13 @@
 """Stored counts per post, updated from newly collected interactions without recounting history."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.numeric import zero_if_null
-from postpulse.maintenance.windows import BATCHES, TimeWindow, time_windows
+from postpulse.functions.periods import instant, microseconds
+from postpulse.maintenance.windows import BATCHES, time_windows
 from postpulse.operators.engagement import METRICS, distinct_reactions, like_and_comment_counts
+from postpulse.session import cached
 from postpulse.storage.batches import MergeTable
 from postpulse.storage.location import Location
 
@@ -16,17 +16,15 @@ _SCHEMA = (
     "last_collected_at timestamp_ntz, is_known boolean"
 )
 
+_COUNTED = {"counted": "interaction_id bigint, collected bigint"}
+
 
-def _increments(interactions: DataFrame) -> DataFrame:
-    return (
-        distinct_reactions(interactions, "post_id", "is_like", "ts", "collected_at")
-        .groupBy("post_id")
-        .agg(
-            *like_and_comment_counts(),
-            F.count("*").alias("engagement"),
-            F.max("ts").alias("last_ts"),
-            F.max("collected_at").alias("last_collected_at"),
-        )
+def _increments(reactions: DataFrame) -> DataFrame:
+    return reactions.groupBy("post_id").agg(
+        *like_and_comment_counts(),
+        F.count("*").alias("engagement"),
+        F.max("ts").alias("last_ts"),
+        F.max("collected_at").alias("last_collected_at"),
     )
 
 
@@ -38,39 +36,38 @@ def _add_up(increments: DataFrame) -> DataFrame:
 
 
 class EngagementTable:
-    """Likes and comments per post, complete up to a recorded collection time.
+    """Likes and comments per post, to which interactions may be added in any order and repeatedly.
 
-    A batch holds what was collected after that mark, however long ago it happened. Copies of an
-    interaction share their `collected_at`, so they fall into the same batch and no list of seen
-    ids is needed. Counts for unknown posts are kept out of sight, and show if the post turns up.
+    Copies of an interaction share their `collected_at`. So a batch is checked only against the ids
+    counted in its own span of collection time, which for newly collected rows is nearly empty.
+    Counts for unknown posts are kept out of sight, and show if the post turns up.
     """
 
     def __init__(self, folder: Location):
-        self._table = MergeTable(folder, _SCHEMA, _add_up)
+        self._table = MergeTable(folder, _SCHEMA, _add_up, _COUNTED)
         self.ledger = self._table.ledger
 
-    def refresh(
-        self,
-        posts: DataFrame,
-        interactions: DataFrame,
-        batches: int = BATCHES,
-        through: datetime | None = None,
-    ) -> None:
-        """Add new posts, and apply in `batches` all that was collected since the last batch.
-
-        If the collector is still writing, give the time `through` which its output is complete.
-        """
-        pending = TimeWindow.after(self.ledger.last_note(), through)
-        unlisted = posts.select("post_id").join(self.read(), "post_id", "left_anti")
+    def refresh(self, posts: DataFrame, interactions: DataFrame, batches: int = BATCHES) -> None:
+        """List the posts, and count the reactions not counted yet, in `batches` spans of time."""
+        unlisted = posts.select("post_id").join(self.read(posts), "post_id", "left_anti")
         if not unlisted.isEmpty():
-            no_time = TimeWindow(pending.start, pending.start)
-            self._merge(unlisted.withColumn("is_known", F.lit(True)), no_time)
-        for window in time_windows(interactions, "collected_at", batches, pending):
-            self._merge(_increments(interactions.where(window.holds("collected_at"))), window)
-
-    def read(self) -> DataFrame:
-        """One row per known post, with the latest `ts` and `collected_at` among its reactions."""
-        return self._table.read().where("is_known").drop("is_known")
+            self._merge(unlisted.withColumn("is_known", F.lit(True)), interactions.limit(0))
+        for window in time_windows(interactions, "collected_at", batches):
+            delivered = interactions.where(window.holds("collected_at"))
+            reactions = distinct_reactions(delivered, "post_id", "is_like", "ts", "collected_at")
+            span = (microseconds(instant(edge)) for edge in (window.start, window.end))
+            counted = self._table.read_companion("counted").where(F.col("collected").between(*span))
+            with cached(reactions.join(counted, "interaction_id", "left_anti")) as uncounted:
+                if uncounted.count():
+                    self._merge(_increments(uncounted), uncounted)
+
+    def read(self, posts: DataFrame | None = None) -> DataFrame:
+        """One row per known post, or only for those among `posts`.
+
+        `last_ts` and `last_collected_at` are the latest times among its reactions.
+        """
+        return self._table.read(keys=posts).where("is_known").drop("is_known")
 
-    def _merge(self, rows: DataFrame, covered: TimeWindow) -> None:
-        self._table.merge(self.ledger.next_number(), rows, covered.as_note())
+    def _merge(self, rows: DataFrame, counted: DataFrame) -> None:
+        ids = counted.withColumn("collected", microseconds("collected_at"))
+        self._table.merge(self.ledger.next_number(), rows, {"counted": ids})

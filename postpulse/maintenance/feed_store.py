@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.periods import instant
+from postpulse.functions.periods import microseconds
 from postpulse.operators.relational import union_all
 from postpulse.session import cached, small_table
 from postpulse.sources.feed import ACCEPTED, RECORD_COLUMNS
 from postpulse.sources.schemas import FEED_LINES, POSTS
-from postpulse.storage.batches import BatchStore
+from postpulse.storage.batches import MergeTable
+from postpulse.storage.clustering import near_keys
 from postpulse.storage.location import Location
 
 _LINE_COLUMNS = ("line_id", "file_name", "payload")
@@ -20,7 +21,6 @@ _TABLES = {
         "content string"
     ),
     "quarantine": f"{FEED_LINES}, status string",
-    "digests": "digest binary, ts timestamp_ntz",
     "lines_read": "outcome string, n_lines bigint, first_ts timestamp_ntz, last_ts timestamp_ntz",
 }
 
@@ -29,7 +29,10 @@ def _entries(lines: DataFrame) -> DataFrame:
     """One row per `digest`, taken over a record's values or over a rejected line as a whole."""
     rejected = F.col("status") != ACCEPTED
     entries = lines.select(
-        "outcome", *RECORD_COLUMNS, *[F.when(rejected, F.col(c)).alias(c) for c in _LINE_COLUMNS]
+        "outcome",
+        "place",
+        *RECORD_COLUMNS,
+        *[F.when(rejected, F.col(name)).alias(name) for name in _LINE_COLUMNS],
     )
     values = F.to_json(F.array(*[F.col(name).cast("string") for name in entries.columns]))
     return entries.withColumn("digest", F.unhex(F.sha2(values, 256))).dropDuplicates(["digest"])
@@ -39,21 +42,21 @@ class FeedStore:
     """Accepted `posts` and `interactions`, and a `quarantine` of the rejected lines.
 
     Equal records are stored once, however far apart they arrive, and so is a rejected line that
-    is loaded twice. To tell, a batch is compared with the `digests` of what is stored. Equal
-    records have equal times, so only the digests within the batch's span of time are read.
+    is loaded twice. To tell, a batch is compared with the digests of what is stored. These are
+    sorted by a record's time or a rejected line's id, so only those near the batch's own are read.
     """
 
     def __init__(self, folder: Location):
-        self._store = BatchStore(folder, _TABLES)
+        self._digests = MergeTable(folder, "place bigint, digest binary", companions=_TABLES)
 
     def add(self, decoded: DataFrame, batch_id: int | None = None) -> None:
         """Store what is new among decoded lines, as the next batch or the given one."""
-        lines = decoded.withColumn("outcome", F.coalesce("record_type", "status"))
+        place = F.coalesce(microseconds("ts"), "line_id")
+        lines = decoded.withColumns({"outcome": F.coalesce("record_type", "status"), "place": place})
         tally = lines.groupBy("outcome").agg(F.count("*"), F.min("ts"), F.max("ts")).collect()
-        nearby = F.isnull("ts")
-        if times := [time for _, _, *span in tally for time in span if time]:
-            nearby |= F.col("ts").between(instant(min(times)), instant(max(times)))
-        seen = self._store.read("digests").where(nearby)
+        accepted, rejected = lines.where("ts IS NOT NULL"), lines.where("ts IS NULL")
+        nearby = near_keys(accepted, "place") | near_keys(rejected, "place")
+        seen = self._digests.read().where(nearby)
         unseen = _entries(lines).join(seen, "digest", "left_anti")
 
         with cached(unseen):
@@ -62,15 +65,14 @@ class FeedStore:
                 "posts": records.where("kind = 'post'"),
                 "interactions": records.where("kind != 'post'"),
                 "quarantine": records.where("kind IS NULL").withColumnRenamed("outcome", "status"),
-                "digests": records,
                 "lines_read": small_table(decoded.sparkSession, tally, _TABLES["lines_read"]),
             }
-            number = self._store.ledger.next_number() if batch_id is None else batch_id
-            self._store.append(number, tables)
+            number = self._digests.ledger.next_number() if batch_id is None else batch_id
+            self._digests.merge(number, unseen, tables)
 
     def read(self, table: str) -> DataFrame:
         """The table 'posts', 'interactions' or 'quarantine'."""
-        return self._store.read(table)
+        return self._digests.read_companion(table)
 
     def summary(self) -> DataFrame:
         """Per `outcome`, a record type or a reason to reject: lines read and rows stored."""
@@ -82,7 +84,7 @@ class FeedStore:
             ]
         )
         return (
-            union_all([stored, self._store.read("lines_read")])
+            union_all([stored, self.read("lines_read")])
             .groupBy("outcome")
             .agg(
                 F.sum("n_lines").alias("n_lines"),

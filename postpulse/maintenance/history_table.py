@@ -4,29 +4,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators import history
+from postpulse.operators.skew import join_skewed
 from postpulse.storage.batches import MergeTable, last_write_wins
 from postpulse.storage.location import Location
+from postpulse.storage.workspace import materialize
 
 _SCHEMA = "post_id bigint, user_id bigint, known_at_creation bigint, prior_engagement bigint"
 
 
+def posts_by_authors_of(some: DataFrame, posts: DataFrame) -> DataFrame:
+    """All `posts`, without their text, whose author also wrote one of `some`. Nulls match."""
+    authors = some.select("user_id").distinct()
+    theirs = join_skewed(posts.drop("content"), authors, ["user_id"], "post_id", match_nulls=True)
+    return materialize(theirs)
+
+
+def posts_to_revisit(posts: DataFrame, new_posts: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The posts of all who published `new_posts` or received the interactions `new_rows`."""
+    touched = new_posts.select("post_id").union(new_rows.select("post_id")).distinct()
+    return posts_by_authors_of(posts.join(touched, "post_id"), posts)
+
+
 class HistoryTable:
     """Per post, `prior_engagement` as it stands now and as it was `known_at_creation`."""
 
     def __init__(self, folder: Location):
         self._table = MergeTable(folder, _SCHEMA, last_write_wins("post_id"))
+        self.ledger = self._table.ledger
 
-    def record(self, posts: DataFrame, interactions: DataFrame) -> None:
-        """Store the feature of every post not stored yet, as it was known at publication."""
-        known = history.engagement_known_at_creation(posts, interactions)
-        unrecorded = known.join(self.read(), "post_id", "left_anti")
-        self._merge(unrecorded.withColumn("prior_engagement", F.col("known_at_creation")))
+    def update(self, posts: DataFrame, interactions: DataFrame) -> None:
+        """Store new posts as they were known at publication, then rewrite only the rows that differ.
 
-    def repair(self, posts: DataFrame, interactions: DataFrame) -> None:
-        """Rewrite the posts whose stored feature differs from what is known now, and no others."""
-        stored = self.read().withColumnRenamed("prior_engagement", "stored").drop("user_id")
-        current = history.prior_engagement(posts, interactions).join(stored, "post_id")
-        self._merge(current.where(F.col("prior_engagement") != F.col("stored")))
+        `posts` must hold every post of each of its authors.
+        """
+        current = materialize(history.known_and_actual_engagement(posts, interactions))
+        unrecorded = current.join(self.read(), "post_id", "left_anti")
+        self._merge(unrecorded.withColumn("prior_engagement", F.col("known_at_creation")))
+        figures = ["post_id", "known_at_creation", "prior_engagement"]
+        self._merge(current.join(self.read(), figures, "left_anti"))
 
     def read(self) -> DataFrame:
         """One row per recorded post."""
@@ -38,4 +53,4 @@ class HistoryTable:
         return self.read().withColumn("correction", correction).where(F.col("correction") != 0)
 
     def _merge(self, rows: DataFrame) -> None:
-        self._table.merge(self._table.ledger.next_number(), rows)
+        self._table.merge(self.ledger.next_number(), rows)

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.posts import content_length
-from postpulse.operators.relational import latest_per_key
-from postpulse.sources.schemas import POST_REVISIONS
-from postpulse.storage.batches import MergeTable
+from postpulse.operators.relational import latest_per_key, union_all
+from postpulse.sources.schemas import POSTS
+from postpulse.storage.batches import BatchStore, MergeTable
 from postpulse.storage.location import Location
 
-_STARTING_BATCH = 0
+_REVISED = (
+    "post_id bigint, revision_id bigint, user_id bigint, content string, content_length bigint, "
+    "created_at timestamp_ntz, deleted boolean, revised_at timestamp_ntz"
+)
+_COLUMNS = ("post_id", "user_id", "content", "created_at", "revised_at", "content_length")
 
 
 def _winners(versions: DataFrame) -> DataFrame:
@@ -22,30 +26,26 @@ class PostTable:
     The revision with the greatest `revised_at`, then `revision_id`, wins, and any revision beats
     the collected post. Deletions stay stored, so that an older edit arriving late cannot bring a
     post back. The table is therefore the same however revisions are ordered, repeated or batched.
+    Collected posts are stored apart from the revisions, and are never sorted or rewritten by them.
     """
 
     def __init__(self, folder: Location):
-        self._table = MergeTable(folder, f"{POST_REVISIONS}, content_length bigint", _winners)
+        self._collected = BatchStore(folder, {"collected": f"{POSTS}, content_length bigint"})
+        self._revised = MergeTable(folder / "revised", _REVISED, _winners)
 
     def start_from(self, posts: DataFrame) -> None:
-        """Store the collected posts, unless the table has been started already."""
-        unrevised = {"revision_id": F.lit(None), "revised_at": F.lit(None), "deleted": F.lit(False)}
-        self._store(_STARTING_BATCH, posts.withColumns(unrevised))
+        """Store the collected posts in place of any earlier ones. Merged revisions still apply."""
+        rows = posts.withColumn("content_length", content_length())
+        self._collected.append(self._collected.ledger.next_number(), {"collected": rows})
 
     def merge(self, revisions: DataFrame) -> None:
         """Merge one batch of revisions."""
-        batch_id = self._table.ledger.next_number()
-        if batch_id == _STARTING_BATCH:
-            raise ValueError("start the table from the collected posts before merging revisions")
-        self._store(batch_id, _winners(revisions))
+        winners = _winners(revisions).withColumn("content_length", content_length())
+        self._revised.merge(self._revised.ledger.next_number(), winners)
 
     def read(self) -> DataFrame:
         """The posts that exist now, with `revised_at` (null if never) and `content_length`."""
-        return (
-            self._table.read()
-            .where(~F.col("deleted"))
-            .select("post_id", "user_id", "content", "created_at", "revised_at", "content_length")
-        )
-
-    def _store(self, batch_id: int, versions: DataFrame) -> None:
-        self._table.merge(batch_id, versions.withColumn("content_length", content_length()))
+        collected = self._collected.read("collected", self._collected.ledger.numbers()[-1:])
+        revised = self._revised.read()
+        untouched = collected.join(revised, "post_id", "left_anti")
+        return union_all([untouched, revised.where(~F.col("deleted"))]).select(*_COLUMNS)

@@ -45,4 +45,5 @@ def time_windows(
     if first is None:
         return []
     ends = [first + (last - first) * step // count for step in range(1, count + 1)]
-    return [TimeWindow(start, end) for start, end in zip([within.start, *ends], ends)]
+    starts = [first - datetime.resolution, *ends]
+    return [TimeWindow(start, end) for start, end in zip(starts, ends)]

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.posts import in_first_day, is_reaction
 from postpulse.operators.skew import join_skewed
+from postpulse.storage.workspace import materialize
 
 METRICS = ("likes", "comments")
+REACTION_COLUMNS = ("post_id", "ts", "is_like")
 
 
 def distinct_reactions(interactions: DataFrame, *columns: str) -> DataFrame:
@@ -24,6 +26,15 @@ def distinct_reactions(interactions: DataFrame, *columns: str) -> DataFrame:
     return rows.dropDuplicates(["interaction_id"]) if rows.isStreaming else rows.distinct()
 
 
+def stored_reactions(interactions: DataFrame, *more_columns: str) -> DataFrame:
+    """The reactions with `post_id`, `ts` and `is_like`, materialised.
+
+    Counts, histories and the samples that find their hot keys can then all start from this narrow
+    table, and the raw one is read and rid of its copies only once.
+    """
+    return materialize(distinct_reactions(interactions, *REACTION_COLUMNS, *more_columns))
+
+
 def join_posts(reactions: DataFrame, posts: DataFrame, how: str = "inner") -> DataFrame:
     """Add the columns of `posts` to their reactions, spreading those of a viral post over tasks."""
     return join_skewed(reactions, posts, ["post_id"], "interaction_id", how)
@@ -55,6 +66,5 @@ def post_engagement(posts: DataFrame, interactions: DataFrame) -> DataFrame:
 
 def first_day_engagement(posts: DataFrame, interactions: DataFrame) -> DataFrame:
     """Every post with the `likes`, `comments` and `engagement` of its first 24 hours."""
-    reactions = distinct_reactions(interactions, "post_id", "is_like", "ts")
-    dated = join_posts(reactions, posts.select("post_id", "created_at"))
+    dated = join_posts(stored_reactions(interactions), posts.select("post_id", "created_at"))
     return with_counts(posts, dated.where(in_first_day()))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.posts import content_length, first_day_end, split_bucket
 from postpulse.operators import history
-from postpulse.operators.engagement import distinct_reactions, first_day_engagement, with_counts
+from postpulse.operators.engagement import first_day_engagement, stored_reactions, with_counts
 from postpulse.operators.frequency import quantile_of
 from postpulse.storage.workspace import materialize
 
@@ -33,9 +33,8 @@ def with_features(posts: DataFrame, received: DataFrame) -> DataFrame:
     return with_history(without_text(posts), received)
 
 
-def new_post_features(new_posts: DataFrame, posts: DataFrame, interactions: DataFrame) -> DataFrame:
+def new_post_features(new_posts: DataFrame, posts: DataFrame, reactions: DataFrame) -> DataFrame:
     """The `FEATURES` of posts to be scored. They draw on the collected history and add none."""
-    reactions = distinct_reactions(interactions, "post_id", "ts")
     return with_features(new_posts, history.received_for(new_posts, posts, reactions))
 
 
@@ -98,12 +97,18 @@ def is_test() -> Column:
 def build_examples(
     posts: DataFrame, interactions: DataFrame, include_activity: bool = False
 ) -> DataFrame:
-    """Every post with its features, its own counts, its popularity label and its split.
+    """Every post with its features, its own counts, its popularity label and its split."""
+    reactions = stored_reactions(interactions, *(["user_id"] if include_activity else []))
+    return examples_from(posts, reactions, include_activity)
 
-    Counts and history start from the same distinct reactions, so Spark drops the copies once.
-    """
-    actor = ["user_id"] if include_activity else []
-    reactions = distinct_reactions(interactions, "post_id", "ts", "is_like", *actor)
+
+def examples_from(
+    posts: DataFrame,
+    reactions: DataFrame,
+    include_activity: bool = False,
+    threshold: float | None = None,
+) -> DataFrame:
+    """`build_examples` from `stored_reactions`, optionally labelled by a given `threshold`."""
     made = history.made(reactions) if include_activity else None
-    labelled = with_label(with_counts(without_text(posts), reactions))
+    labelled = with_label(with_counts(without_text(posts), reactions), threshold=threshold)
     return with_split(with_history(labelled, history.received(posts, reactions), made))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.periods import hours, instant
-from postpulse.operators.engagement import distinct_reactions, join_posts
+from postpulse.operators.engagement import join_posts, stored_reactions
 from postpulse.operators.relational import union_all
 from postpulse.operators.running import running_totals
 
@@ -58,12 +58,6 @@ def received_for(new_posts: DataFrame, posts: DataFrame, reactions: DataFrame) -
     return per_post.unionByName(received(posts, reactions.where(~settled)))
 
 
-def known_received(posts: DataFrame, reactions: DataFrame) -> DataFrame:
-    """Events: a reaction on one of an author's `posts` had both happened and been collected."""
-    known_at = F.greatest("ts", "collected_at")
-    return as_events(_to_authors(posts, reactions), known_at, "interaction_id")
-
-
 def made(reactions: DataFrame) -> DataFrame:
     """Events: a user reacted to any post, known or not."""
     return as_events(reactions, F.col("ts"), "interaction_id")
@@ -125,19 +119,22 @@ def _count_earlier(posts: DataFrame, name: str, events: DataFrame) -> DataFrame:
 
 def prior_engagement(posts: DataFrame, interactions: DataFrame) -> DataFrame:
     """Per post, `prior_engagement`: the reactions its author had received before it."""
-    reactions = distinct_reactions(interactions, "post_id", "ts")
+    reactions = stored_reactions(interactions)
     return _count_earlier(posts, "prior_engagement", received(posts, reactions))
 
 
-def engagement_known_at_creation(posts: DataFrame, interactions: DataFrame) -> DataFrame:
-    """Per post, `known_at_creation`: the part of `prior_engagement` collected by then."""
-    reactions = distinct_reactions(interactions, "post_id", "ts", "collected_at")
-    return _count_earlier(posts, "known_at_creation", known_received(posts, reactions))
+def known_and_actual_engagement(posts: DataFrame, interactions: DataFrame) -> DataFrame:
+    """Per post, `prior_engagement`, and `known_at_creation`: the part of it collected by then."""
+    reactions = _to_authors(posts, stored_reactions(interactions, "collected_at"))
+    times = {"known_at_creation": F.greatest("ts", "collected_at"), "prior_engagement": F.col("ts")}
+    events = {name: as_events(reactions, at, "interaction_id") for name, at in times.items()}
+    counted = with_earlier_events(posts.select("post_id", "user_id", "created_at"), events)
+    return counted.drop("created_at")
 
 
 def prior_activity(posts: DataFrame, interactions: DataFrame) -> DataFrame:
     """Per post, `prior_activity`: the reactions its author had made before it."""
-    reactions = distinct_reactions(interactions, "user_id", "ts")
+    reactions = stored_reactions(interactions, "user_id")
     return _count_earlier(posts, "prior_activity", made(reactions))
 
 
@@ -148,7 +145,7 @@ def recent_history(posts: DataFrame, interactions: DataFrame, days: int = RECENT
     total at the end of the span minus that at its start. `previous_post_at` is the author's latest
     earlier post, at any distance.
     """
-    reactions = distinct_reactions(interactions, "post_id", "user_id", "ts")
+    reactions = stored_reactions(interactions, "user_id")
     events = {
         "recent_posts": published(posts),
         "recent_received": received(posts, reactions),

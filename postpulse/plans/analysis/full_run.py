@@ -1,14 +1,14 @@
 """Statistics, relationship tests and popularity prediction in one resumable run."""
 
+import hashlib
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.models.evaluation import RATIOS
 from postpulse.operators.descriptive import compare_summaries
-from postpulse.operators.engagement import post_engagement
+from postpulse.operators.engagement import REACTION_COLUMNS, distinct_reactions, with_counts
 from postpulse.plans.prediction.training import write_prediction_run
 from postpulse.plans.statistics.reports import write_statistics, write_tests
 from postpulse.sources.tables import Dataset
@@ -24,41 +24,56 @@ def full_analysis_run(
 ) -> DataFrame:
     """Run the statistics, the tests and the prediction, and publish the headline findings.
 
-    Writes the folders `statistics`, `relationship` and `prediction`, and last of all `findings`,
-    one row, which it returns. Finished stages are recorded, so a run that was stopped goes on
-    with the first unfinished one. If the input has changed since, all stages run again.
+    Each state of the input gets a folder of its own under `runs`, with `statistics`,
+    `relationship`, `prediction` and `findings`, one row, which is returned. A run that was stopped
+    goes on with its first unfinished stage. Only a finished run is named in `_published`, so
+    readers never see the results of two inputs side by side.
     """
-    data = Dataset(spark, data_dir)
-    counts = post_engagement(data.posts.drop("content"), data.interactions)
-    folder = output_folder(spark, output_dir)
-    stored_counts = folder / "statistics" / "post_counts"
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    name = run_name(data, "posts", "interactions")
+    findings = analyse(data.posts, data.interactions, folder / name)
+    publish(folder, name)
+    return findings
+
+
+def run_name(data: Dataset, *tables: str) -> str:
+    """The folder for a run on these tables as they are now. They are validated first."""
+    for table in tables:
+        data.read(table)
+    state = " ".join(data.location(table).fingerprint() for table in tables)
+    return f"runs/{hashlib.sha256(state.encode()).hexdigest()[:16]}"
+
+
+def publish(folder: Location, name: str) -> None:
+    """Make a finished run the one that `published_run` gives."""
+    ledger = Ledger(folder / "_published")
+    if ledger.last_note() != {"run": name}:
+        ledger.record({"run": name})
+
+
+def published_run(folder: Location) -> Location | None:
+    """The folder of the run that finished last, if any has."""
+    note = Ledger(folder / "_published").last_note()
+    return folder / note["run"] if note else None
+
+
+def analyse(posts: DataFrame, interactions: DataFrame, run: Location) -> DataFrame:
+    """Run the stages that `run` does not record as finished, and return the findings."""
+    bare_posts, reactions = posts.drop("content"), (run / "reactions").read_table
+    counts = (run / "statistics" / "post_counts").read_table
     stages = {
-        "statistics": lambda target: write_statistics(counts, target),
-        "relationship": lambda target: write_tests(stored_counts.read_table(), target),
-        "prediction": lambda target: write_prediction_run(data, target),
-        "findings": lambda target: target.write_table(_findings(folder)),
+        "reactions": lambda to: to.write_table(distinct_reactions(interactions, *REACTION_COLUMNS)),
+        "statistics": lambda to: write_statistics(with_counts(bare_posts, reactions()), to),
+        "relationship": lambda to: write_tests(counts(), to),
+        "prediction": lambda to: write_prediction_run(posts, reactions(), to),
+        "findings": lambda to: to.write_table(_findings(run)),
     }
-    fingerprints = [data.location(table).fingerprint() for table in ("posts", "interactions")]
-    _run_unfinished(stages, folder, fingerprints)
-    return (folder / "findings").read_table()
-
-
-def _run_unfinished(
-    stages: dict[str, Callable[[Location], DataFrame]], folder: Location, fingerprints: list[str]
-) -> None:
-    progress = Ledger(folder / "_progress")
-    note = progress.last_note()
-    if note.get("input") != fingerprints:
-        note = {"input": fingerprints, "finished": []}
-        progress.record(note)
-    for name, stage in stages.items():
-        if name in note["finished"]:
-            _log.info("stage %s is finished already", name)
-            continue
+    progress = Ledger(run / "_progress")
+    for name in list(stages)[progress.next_number() :]:
         _log.info("running stage %s", name)
-        stage(folder / name)
-        note["finished"].append(name)
-        progress.record(note)
+        stages[name](run / name)
+        progress.record({"finished": name})
+    return (run / "findings").read_table()
 
 
 def _findings(folder: Location) -> DataFrame:

@@ -1,6 +1,7 @@
 """The derived tables that many jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.functions.periods import whole_and_month
 from postpulse.operators.engagement import post_engagement
@@ -9,10 +10,14 @@ from postpulse.sources.tables import Dataset
 from postpulse.storage.workspace import materialize
 
 
-def read_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every post's id, author, time, `likes`, `comments` and `engagement`."""
+def read_counts(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:
+    """Every post's id, author, time, `likes`, `comments` and `engagement`.
+
+    With `kind`, interactions of other kinds are not even read.
+    """
     data = Dataset(spark, data_dir)
-    return post_engagement(data.posts.drop("content"), data.interactions)
+    interactions = data.interactions.where(F.col("kind") == kind) if kind else data.interactions
+    return post_engagement(data.posts.drop("content"), interactions)
 
 
 def read_counts_by_period(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions.periods import month_name
+from postpulse.functions.periods import in_months, month_name
 from postpulse.functions.posts import content_length
 from postpulse.maintenance.feed_store import FeedStore
 from postpulse.operators import quality
@@ -35,17 +35,22 @@ def load_posts(
     """Store the posts with their content length, in one partition per month.
 
     Only the months that are loaded get replaced: those in the input, or just the given `months`
-    ('YYYY-MM'). Nothing is written unless `post_id` is filled and unique. Writes `posts` and
-    returns all of it.
+    ('YYYY-MM'). Nothing is written unless `post_id` is filled and unique, among the loaded posts
+    and those of the months that stay. Writes `posts` and returns all of it.
     """
     posts = Dataset(spark, data_dir).posts
-    quality.require_key(posts, "post_id")
+    if months is not None:
+        posts = posts.where(in_months("created_at", months))
     rows = posts.withColumns(
         {"created_month": month_name("created_at"), "content_length": content_length()}
     )
-    if months is not None:
-        rows = rows.where(F.col("created_month").isin(*months))
-    return (output_folder(spark, output_dir) / "posts").replace_partitions(rows, ["created_month"])
+    table, ids = output_folder(spark, output_dir) / "posts", rows.select("post_id")
+    if table.exists():
+        replaced = [month for (month,) in rows.select("created_month").distinct().collect()]
+        stored = spark.read.schema(rows.schema).parquet(table.path)
+        ids = ids.union(stored.where(~F.col("created_month").isin(replaced)).select("post_id"))
+    quality.require_key(ids, "post_id")
+    return table.replace_partitions(rows.hint("rebalance", "created_month"), ["created_month"])
 
 
 def load_interactions(

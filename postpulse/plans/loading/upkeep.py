@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.maintenance.engagement_table import EngagementTable
-from postpulse.maintenance.history_table import HistoryTable
+from postpulse.maintenance.history_table import HistoryTable, posts_to_revisit
 from postpulse.maintenance.post_table import PostTable
 from postpulse.maintenance.windows import BATCHES, time_windows
+from postpulse.sources.deliveries import FileLog
 from postpulse.sources.tables import Dataset
 from postpulse.storage.workspace import output_folder, scratch_scope
 
@@ -17,12 +18,13 @@ def merge_post_revisions(
 
     Maintains `current_posts`. Each batch of revisions shows whole or not at all.
     """
-    data = Dataset(spark, data_dir)
-    posts, revisions = data.posts, data.post_revisions
-    table = PostTable(output_folder(spark, output_dir) / "current_posts")
-    table.start_from(posts)
-    for window in time_windows(revisions, "revised_at", batches):
-        table.merge(revisions.where(window.holds("revised_at")))
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir) / "current_posts"
+    table, log = PostTable(folder), FileLog(folder)
+    for _ in log.new_rows(data, "posts"):
+        table.start_from(data.posts)
+    for (revisions,) in log.new_rows(data, "post_revisions"):
+        for window in time_windows(revisions, "revised_at", batches):
+            table.merge(revisions.where(window.holds("revised_at")))
     return table.read()
 
 
@@ -31,11 +33,13 @@ def refresh_engagement_table(
 ) -> DataFrame:
     """Add newly collected interactions to the stored counts per post, late ones included.
 
-    Maintains `engagement`, which records up to which collection time it is complete.
+    Maintains `engagement`, which records the input files that it has taken in. A later run reads
+    only the others, whatever times they hold.
     """
-    data = Dataset(spark, data_dir)
-    table = EngagementTable(output_folder(spark, output_dir) / "engagement")
-    table.refresh(data.posts, data.interactions, batches)
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir) / "engagement"
+    table = EngagementTable(folder)
+    for posts, interactions in FileLog(folder).new_rows(data, "posts", "interactions"):
+        table.refresh(posts, interactions, batches)
     return table.read()
 
 
@@ -46,10 +50,12 @@ def repair_prior_engagement(
     """Correct author histories that were too low at publication, and list the corrections.
 
     Maintains `author_history`: first each post's value as known when it appeared, then the
-    corrections for interactions that had happened by then but were collected later.
+    corrections for interactions that had happened by then but were collected later. A later run
+    revisits only the authors whom new input files concern.
     """
-    data = Dataset(spark, data_dir)
-    table = HistoryTable(output_folder(spark, output_dir) / "author_history")
-    table.record(data.posts, data.interactions)
-    table.repair(data.posts, data.interactions)
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir) / "author_history"
+    table, log = HistoryTable(folder), FileLog(folder)
+    for new in log.new_rows(data, "posts", "interactions"):
+        posts = data.posts if log.is_empty() else posts_to_revisit(data.posts, *new)
+        table.update(posts, data.interactions)
     return table.corrections()

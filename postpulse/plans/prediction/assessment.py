@@ -1,4 +1,7 @@
-"""How good the popularity model is on the posts held out from its training."""
+"""How good the popularity model is on the posts held out from its training.
+
+With `model_dir`, a job judges the model saved there instead of fitting one; see `Trained.on`.
+"""
 
 from collections.abc import Sequence
 
@@ -9,63 +12,76 @@ from postpulse.operators.examples import FEATURES
 from postpulse.plans.prediction.training import Trained
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_matrix(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Count the held-out posts by label and prediction."""
-    return evaluation.confusion_matrix(Trained.on(spark, data_dir).scored_test)
+    return evaluation.confusion_matrix(Trained.on(spark, data_dir, model_dir).scored_test)
 
 
-def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_accuracy(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give the share of held-out posts that the model classifies correctly."""
-    return evaluation.with_metrics(confusion_matrix(spark, data_dir)).select("accuracy")
+    return evaluation.with_metrics(confusion_matrix(spark, data_dir, model_dir)).select("accuracy")
 
 
-def model_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_precision(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give the share of posts predicted to be popular that are."""
-    return evaluation.with_metrics(confusion_matrix(spark, data_dir)).select("precision")
+    return evaluation.with_metrics(confusion_matrix(spark, data_dir, model_dir)).select("precision")
 
 
-def model_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_recall(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give the share of popular posts that the model finds."""
-    return evaluation.with_metrics(confusion_matrix(spark, data_dir)).select("recall")
+    return evaluation.with_metrics(confusion_matrix(spark, data_dir, model_dir)).select("recall")
 
 
-def missed_popular_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_popular_posts(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """List the popular posts that the model overlooks."""
-    missed = evaluation.missed_posts(Trained.on(spark, data_dir).scored_test)
+    missed = evaluation.missed_posts(Trained.on(spark, data_dir, model_dir).scored_test)
     return missed.select("post_id", "user_id", *FEATURES, "engagement", "probability")
 
 
-def decision_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_threshold_sweep(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Show what precision it costs to overlook fewer popular posts by moving the cut-off."""
-    return evaluation.threshold_sweep(Trained.on(spark, data_dir).scored_test)
+    return evaluation.threshold_sweep(Trained.on(spark, data_dir, model_dir).scored_test)
 
 
 def recall_target_cutoffs(
-    spark: SparkSession, data_dir: str, percents: Sequence[int] = evaluation.RECALL_TARGET_PERCENTS
+    spark: SparkSession,
+    data_dir: str,
+    percents: Sequence[int] = evaluation.RECALL_TARGET_PERCENTS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Choose on the train posts the cut-off for a wanted recall, and check it on held-out ones."""
-    trained = Trained.on(spark, data_dir)
+    trained = Trained.on(spark, data_dir, model_dir)
     scored_train = trained.model.score(trained.train)
     return evaluation.cutoffs_for_recall(scored_train, trained.scored_test, percents)
 
 
-def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_quality(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Rate the scores of both splits apart from any cut-off, against guessing the larger class."""
-    trained = Trained.on(spark, data_dir)
+    trained = Trained.on(spark, data_dir, model_dir)
     return evaluation.ranking_quality(trained.model.score(trained.examples), ["split"])
 
 
-def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def probability_calibration(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Check whether posts given a certain chance of popularity become popular that often."""
-    return evaluation.calibration(Trained.on(spark, data_dir).scored_test)
+    return evaluation.calibration(Trained.on(spark, data_dir, model_dir).scored_test)
 
 
-def model_errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_errors_by_segment(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Find where the model goes wrong: by month, by length and for authors without history."""
-    trained = Trained.on(spark, data_dir)
+    trained = Trained.on(spark, data_dir, model_dir)
     return evaluation.errors_by_segment(trained.scored_test, trained.train)
 
 
-def bootstrap_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def bootstrap_metric_intervals(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Put 95% intervals around accuracy, precision and recall by resampling held-out posts."""
-    return evaluation.bootstrap_intervals(Trained.on(spark, data_dir).scored_test)
+    return evaluation.bootstrap_intervals(Trained.on(spark, data_dir, model_dir).scored_test)

@@ -54,14 +54,14 @@ def engagement_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @scratch_scope()
 def challenger_popularity_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Challenge the logistic regression with a random forest on what is known at publication.
 
     Writes `forest` (an MLlib pipeline that names its features), `test_predictions`, and `metrics`
     with a row for each of the two models. Returns the forest's predictions.
     """
-    baseline = Trained.on(spark, data_dir)
+    baseline = Trained.on(spark, data_dir, model_dir)
     examples = materialize(forest.with_features(baseline.examples))
     folder = output_folder(spark, output_dir)
     model = forest.save(forest.fit(examples.where(is_train())), folder / "forest")

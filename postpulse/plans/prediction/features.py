@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.periods import whole_and_month
 from postpulse.operators import examples, feature_analysis, history, sketches
-from postpulse.operators.engagement import METRICS, distinct_reactions
+from postpulse.operators.engagement import METRICS, stored_reactions
 from postpulse.operators.examples import FEATURES, POPULAR_QUANTILE, SPLIT_SALT, TRAIN_PERCENT
 from postpulse.operators.relational import union_all
 from postpulse.plans.inputs import read_counts, read_examples
@@ -102,7 +102,7 @@ def new_post_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     both = union_all(
         [train.withColumn("is_new", F.lit(False)), data.new_posts.withColumn("is_new", F.lit(True))]
     )
-    received = history.received(data.posts, distinct_reactions(data.interactions, "post_id", "ts"))
+    received = history.received(data.posts, stored_reactions(data.interactions))
     rows = materialize(examples.with_features(both, received).select("is_new", *FEATURES))
     return feature_analysis.feature_drift(rows.where("NOT is_new"), rows.where("is_new"))
 

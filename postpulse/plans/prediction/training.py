@@ -1,4 +1,7 @@
-"""Fitting the popularity model and applying it."""
+"""Fitting the popularity model and applying it.
+
+Jobs with a `model_dir` take the model from there instead of fitting one; see `Trained.on`.
+"""
 
 from dataclasses import dataclass
 
@@ -7,17 +10,17 @@ from pyspark.sql import functions as F
 
 from postpulse.models import evaluation, logistic
 from postpulse.models.logistic import PopularityModel
+from postpulse.operators.engagement import stored_reactions
 from postpulse.operators.examples import (
     FEATURES,
-    build_examples,
+    examples_from,
     is_test,
     is_train,
     new_post_features,
 )
-from postpulse.plans.inputs import read_examples
 from postpulse.sources.tables import Dataset
 from postpulse.storage.location import Location
-from postpulse.storage.workspace import output_folder, scratch_scope
+from postpulse.storage.workspace import materialize, output_folder, scratch_scope
 
 MODEL_FILE = "model.json"
 
@@ -30,10 +33,24 @@ class Trained:
     examples: DataFrame
 
     @classmethod
-    def on(cls, spark: SparkSession, data_dir: str) -> "Trained":
-        """Build the examples of an input folder and fit the model."""
-        examples = read_examples(spark, data_dir)
-        return cls(logistic.fit(examples.where(is_train())), examples)
+    def on(cls, spark: SparkSession, data_dir: str, model_dir: str | None = None) -> "Trained":
+        """Build the examples of an input folder and fit the model, or load what is saved.
+
+        `model_dir` holds `model.json`, and may hold its `examples`, as the output folder of
+        `popularity_prediction_run` does. With both, nothing is fitted and the input is not read.
+        """
+        data = Dataset(spark, data_dir)
+        saved = Location(spark, model_dir) if model_dir else None
+        model = PopularityModel.load(saved / MODEL_FILE) if saved else None
+        if saved and (saved / "examples").exists():
+            examples = (saved / "examples").read_table()
+        else:
+            reactions = stored_reactions(data.interactions)
+            threshold = model.label_threshold if model else None
+            examples = materialize(examples_from(data.posts, reactions, threshold=threshold))
+        if model:
+            model.require_match(examples)
+        return cls(model or logistic.fit(examples.where(is_train())), examples)
 
     @property
     def train(self) -> DataFrame:
@@ -47,25 +64,26 @@ class Trained:
 
 
 @scratch_scope()
-def fit_and_save(data: Dataset, folder: Location) -> Location:
+def fit_and_save(posts: DataFrame, reactions: DataFrame, folder: Location) -> Location:
     """Fit the model on the train posts, save it in `folder` and return its file."""
     file = folder / MODEL_FILE
-    logistic.fit(build_examples(data.posts, data.interactions).where(is_train())).save(file)
+    logistic.fit(examples_from(posts, reactions).where(is_train())).save(file)
     return file
 
 
-def load_model(data: Dataset, folder: Location, model_file: str | None) -> PopularityModel:
+def load_model(
+    posts: DataFrame, reactions: DataFrame, folder: Location, model_file: str | None
+) -> PopularityModel:
     """Load the model in `model_file`. Without one, a model is first fitted and saved."""
-    file = Location(data.spark, model_file) if model_file else fit_and_save(data, folder)
-    return PopularityModel.load(file)
+    if model_file:
+        return PopularityModel.load(Location(folder.spark, model_file))
+    return PopularityModel.load(fit_and_save(posts, reactions, folder))
 
 
 @scratch_scope()
-def write_prediction_run(data: Dataset, folder: Location) -> DataFrame:
+def write_prediction_run(posts: DataFrame, reactions: DataFrame, folder: Location) -> DataFrame:
     """Store the examples, the model, the scored test posts and the metrics; return the last."""
-    examples = (folder / "examples").write_table(
-        build_examples(data.posts, data.interactions), ["split"]
-    )
+    examples = (folder / "examples").write_table(examples_from(posts, reactions), ["split"])
     trained = Trained(logistic.fit(examples.where(is_train())), examples)
     trained.model.save(folder / MODEL_FILE)
     scored = (folder / "test_predictions").write_table(trained.scored_test)
@@ -74,6 +92,7 @@ def write_prediction_run(data: Dataset, folder: Location) -> DataFrame:
     return (folder / "metrics").write_table(evaluation.with_metrics(counts.select(n_train, "*")))
 
 
+@scratch_scope()
 def fit_popularity_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -81,10 +100,12 @@ def fit_popularity_model(
 
     Writes `model.json` and returns the coefficients as read back from it.
     """
-    file = fit_and_save(Dataset(spark, data_dir), output_folder(spark, output_dir))
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    file = fit_and_save(data.posts, stored_reactions(data.interactions), folder)
     return PopularityModel.load(file).coefficient_table(spark)
 
 
+@scratch_scope()
 def popularity_prediction_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -92,7 +113,8 @@ def popularity_prediction_run(
 
     Writes `examples`, `model.json`, `test_predictions` and `metrics`, and returns the last.
     """
-    return write_prediction_run(Dataset(spark, data_dir), output_folder(spark, output_dir))
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    return write_prediction_run(data.posts, stored_reactions(data.interactions), folder)
 
 
 @scratch_scope()
@@ -107,39 +129,48 @@ def score_new_posts(
     """
     data = Dataset(spark, data_dir)
     new_posts, folder = data.new_posts, output_folder(spark, output_dir)
-    model = load_model(data, folder, model_file)
-    scored = model.score(new_post_features(new_posts, data.posts, data.interactions))
+    reactions = stored_reactions(data.interactions)
+    model = load_model(data.posts, reactions, folder, model_file)
+    scored = model.score(new_post_features(new_posts, data.posts, reactions))
     return (folder / "predictions").write_table(
         scored.select("post_id", *FEATURES, "probability", "prediction")
     )
 
 
-def explain_new_post_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_new_post_predictions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Show for each new post how much its length and its author's history add to its potential."""
-    data, trained = Dataset(spark, data_dir), Trained.on(spark, data_dir)
-    features = new_post_features(data.new_posts, data.posts, data.interactions)
+    data, trained = Dataset(spark, data_dir), Trained.on(spark, data_dir, model_dir)
+    features = new_post_features(data.new_posts, data.posts, stored_reactions(data.interactions))
     return logistic.explain(trained.model, features.select("post_id", *FEATURES), trained.train)
 
 
-def predict_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_popularity(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Score every held-out post and show whether the prediction was right."""
-    scored = Trained.on(spark, data_dir).scored_test.withColumn("outcome", evaluation.outcome())
+    scored = Trained.on(spark, data_dir, model_dir).scored_test.withColumn("outcome", evaluation.outcome())
     return scored.select("post_id", *FEATURES, "label", "probability", "prediction", "outcome")
 
 
-def top_popular_posts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_popular_posts(
+    spark: SparkSession, data_dir: str, k: int = 10, model_dir: str | None = None
+) -> DataFrame:
     """List the held-out posts with the highest predicted potential."""
-    best = evaluation.top_posts(Trained.on(spark, data_dir).scored_test, k)
+    best = evaluation.top_posts(Trained.on(spark, data_dir, model_dir).scored_test, k)
     return best.select("post_id", "place", *FEATURES, "logit", "probability")
 
 
-def feature_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_effects(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show how strongly predicted popularity depends on each feature."""
-    trained = Trained.on(spark, data_dir)
+    trained = Trained.on(spark, data_dir, model_dir)
     return logistic.feature_effects(trained.model, trained.train)
 
 
-def coefficient_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+def coefficient_significance(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Tell whether each feature's tie to popularity is more than chance."""
-    trained = Trained.on(spark, data_dir)
+    trained = Trained.on(spark, data_dir, model_dir)
     return logistic.coefficient_significance(trained.model, trained.train)

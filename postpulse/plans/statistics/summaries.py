@@ -30,12 +30,12 @@ def post_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def likes_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the likes of every post."""
-    return read_counts(spark, data_dir).select("post_id", "likes")
+    return read_counts(spark, data_dir, "like").select("post_id", "likes")
 
 
 def comments_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the comments of every post."""
-    return read_counts(spark, data_dir).select("post_id", "comments")
+    return read_counts(spark, data_dir, "comment").select("post_id", "comments")
 
 
 def engagement_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

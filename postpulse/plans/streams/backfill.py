@@ -6,6 +6,7 @@ hand the same job a stream from `postpulse.streaming.sources.read_stream`.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postpulse.operators.engagement import stored_reactions
 from postpulse.plans.prediction.training import MODEL_FILE, load_model
 from postpulse.sources.tables import Dataset
 from postpulse.storage.workspace import output_folder
@@ -14,7 +15,7 @@ from postpulse.streaming.counts import HourlyCounts, LatestCounters, PostCounts
 from postpulse.streaming.feed import FeedIngest
 from postpulse.streaming.first_day import FirstDayCounts, posts_and_reactions
 from postpulse.streaming.job import StreamJob
-from postpulse.streaming.learning import ModelUpdater, arrivals
+from postpulse.streaming.learning import TRAINING_DAYS, ModelUpdater, arrivals
 from postpulse.streaming.scoring import PostScorer
 from postpulse.streaming.sources import replay, replay_in_order, replay_partitions
 from postpulse.streaming.statistics import LiveStatistics
@@ -93,20 +94,26 @@ def stream_score_new_posts(
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
     if model_file is None and (folder / MODEL_FILE).exists():
         model_file = (folder / MODEL_FILE).path
-    scorer = PostScorer(folder, load_model(data, folder, model_file), data.posts, data.interactions)
-    return _backfill(scorer, data, "new_posts")
+    reactions = stored_reactions(data.interactions)
+    model = load_model(data.posts, reactions, folder, model_file)
+    return _backfill(PostScorer(folder, model, data.posts, reactions), data, "new_posts")
 
 
 def stream_model_update(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, updates: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    updates: int = 4,
+    training_days: int = TRAINING_DAYS,
 ) -> DataFrame:
     """Retrain the model as engagement arrives, and track it on the posts that follow.
 
-    History is replayed in order of arrival, cut into as many `updates`. Each gives one row. The
-    last model is also written to `model.json`, where the scoring jobs can load it.
+    History is replayed in order of arrival, cut into as many `updates`. Each gives one row, and
+    refits on the posts of the last `training_days`. The last model is also written to `model.json`.
+    It predicts popularity within a post's first day, and the file says so.
     """
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    updater, rows = ModelUpdater(folder), arrivals(data.posts, data.interactions)
+    updater, rows = ModelUpdater(folder, training_days), arrivals(data.posts, data.interactions)
     for stream in replay_in_order(rows, "arrived_at", folder, updates):
         updater.catch_up(stream, replay_partitions(rows))
     if model := updater.model:

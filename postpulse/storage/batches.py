@@ -9,9 +9,11 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postpulse.operators.relational import latest_per_key
 from postpulse.session import map_concurrently, small_table
+from postpulse.storage.clustering import SMALL_PAGES, clustered, near_keys
 from postpulse.storage.location import Location
 
 BATCH_ID = "batch_id"
@@ -55,11 +57,16 @@ class BatchStore:
         self._schemas = schemas
 
     def append(
-        self, batch_id: int, tables: Mapping[str, DataFrame], note: Mapping | None = None
+        self,
+        batch_id: int,
+        tables: Mapping[str, DataFrame],
+        note: Mapping | None = None,
+        options: Mapping | None = None,
     ) -> None:
         """Add one batch of rows to every table, unless that batch is applied already.
 
         Columns are matched to the table's by name; others are dropped and absent ones are null.
+        `options` go to the Parquet writer.
         """
         due = self.ledger.next_number()
         if batch_id < due:
@@ -68,8 +75,8 @@ class BatchStore:
             raise ValueError(f"{self.folder.path} lacks batch {due}, so {batch_id} cannot follow")
 
         def write(name: str) -> None:
-            rows = tables[name].to(self._empty(name).schema)
-            rows.write.mode("overwrite").parquet(self._path(name, batch_id))
+            writer = tables[name].to(StructType.fromDDL(self._schemas[name])).write
+            writer.mode("overwrite").options(**options or {}).parquet(self._path(name, batch_id))
 
         map_concurrently(self.folder.spark, write, self._schemas)
         self.ledger.record(note)
@@ -91,57 +98,75 @@ class BatchStore:
 
 
 class MergeTable:
-    """A table with one row per key, in which a merge costs only as much as the batch.
+    """A keyed table in which a merge or a lookup costs about as much as its batch.
+
+    The first column of `schema` is the key, and every file is sorted by it. A merge stores just the
+    changed rows; `resolve` folds the rows of each key when the table is read. It receives them with
+    their `batch_id`, and must give the same result if some of them have been folded before. Every
+    few batches, all but the newest are folded into a snapshot, which keeps reads short. The folders
+    that it covers are then no longer read, even by a replay, and can be expired.
 
-    A merge stores just the changed rows; `resolve` folds the rows of each key into one when the
-    table is read. It receives them with their `batch_id`, and must give the same result if some of
-    them have been folded before. Every few batches the folded table is stored as a snapshot, which
-    keeps reads short. Older folders are then no longer read and can be expired.
+    `companions` are append-only tables whose batches are applied together with the merges.
     """
 
     def __init__(
         self,
         folder: Location,
         schema: str,
-        resolve: Callable[[DataFrame], DataFrame],
-        compact_after: int = COMPACT_AFTER_BATCHES,
+        resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        companions: Mapping[str, str] | None = None,
+        compact_after: int | None = None,
     ):
         stored_schema = f"{schema}, {BATCH_ID} bigint"
-        self._changes = BatchStore(folder, {"changes": stored_schema})
+        self._batches = BatchStore(folder, {"changes": stored_schema, **(companions or {})})
         self._snapshots = BatchStore(folder, {"snapshots": stored_schema}, ledger="_compacted")
+        self._key = schema.split()[0]
         self._resolve = resolve
-        self._compact_after = compact_after
-        self.ledger = self._changes.ledger
+        self._compact_after = compact_after or COMPACT_AFTER_BATCHES
+        self.ledger = self._batches.ledger
 
-    def merge(self, batch_id: int, rows: DataFrame, note: Mapping | None = None) -> None:
+    def merge(
+        self, batch_id: int, rows: DataFrame, companions: Mapping[str, DataFrame] | None = None
+    ) -> None:
         """Merge a batch of rows, unless that batch is applied already."""
-        stamp = F.lit(batch_id)
-        self._changes.append(batch_id, {"changes": rows.withColumn(BATCH_ID, stamp)}, note)
-        n_merged = batch_id + 1
-        if n_merged - self._latest_snapshot()[1] >= self._compact_after:
-            folded = {"snapshots": self.read(before=n_merged).withColumn(BATCH_ID, stamp)}
-            number = self._snapshots.ledger.next_number()
-            self._snapshots.append(number, folded, {"batches_covered": n_merged})
+        changes = rows.withColumn(BATCH_ID, F.lit(batch_id)).sortWithinPartitions(self._key)
+        tables = {"changes": changes, **(companions or {})}
+        self._batches.append(batch_id, tables, options=SMALL_PAGES)
+        if batch_id - self._newest_snapshot(self.ledger.next_number())[1] >= self._compact_after:
+            folded = self.read(before=batch_id).withColumn(BATCH_ID, F.lit(batch_id - 1))
+            self._snapshots.append(
+                self._snapshots.ledger.next_number(),
+                {"snapshots": clustered(folded)},
+                {"batches_covered": batch_id},
+                SMALL_PAGES,
+            )
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before a given batch; with `keys`, only the matching ones."""
+        """The current rows, or those before a given batch.
+
+        With `keys`, a frame that has the table's integer key, only the matching rows are read.
+        """
         batch_ids = self.ledger.numbers(before)
-        snapshot, covered = self._latest_snapshot()
-        if 0 < covered <= len(batch_ids):
-            rows = self._changes.read("changes", batch_ids[covered:]).unionByName(
-                self._snapshots.read("snapshots", [snapshot])
-            )
-        else:
-            rows = self._changes.read("changes", batch_ids)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+        snapshots, covered = self._newest_snapshot(len(batch_ids))
+        rows = self._batches.read("changes", batch_ids[covered:])
+        if snapshots:
+            rows = rows.unionByName(self._snapshots.read("snapshots", snapshots))
+        if keys is not None and batch_ids:
+            wanted = keys.select(self._key).distinct()
+            rows = rows.where(near_keys(keys, self._key)).join(wanted, self._key, "left_semi")
         return self._resolve(rows).drop(BATCH_ID)
 
-    def _latest_snapshot(self) -> tuple[int | None, int]:
-        """Its number, if there is one, and how many of the first batches it stands for."""
+    def read_companion(self, name: str) -> DataFrame:
+        """All rows of one of the append-only tables."""
+        return self._batches.read(name)
+
+    def _newest_snapshot(self, n_batches: int) -> tuple[list[int], int]:
+        """The last snapshot, if any, within the first `n_batches`, and how many it stands for."""
         ledger = self._snapshots.ledger
-        numbers = ledger.numbers()
-        return (numbers[-1], ledger.note(numbers[-1])["batches_covered"]) if numbers else (None, 0)
+        for number in reversed(ledger.numbers()):
+            if (covered := ledger.note(number)["batches_covered"]) <= n_batches:
+                return [number], covered
+        return [], 0
 
 
 def last_write_wins(key: str) -> Callable[[DataFrame], DataFrame]:

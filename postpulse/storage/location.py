@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.session import map_concurrently
 
+FILES = "path string, size bigint, modified bigint"
+
 
 class Location:
     """A file or folder on any file system that Spark can reach."""
@@ -38,24 +40,32 @@ class Location:
         """Whether anything lies at this path."""
         return self._file_system.exists(self._hadoop_path)
 
+    def is_folder(self) -> bool:
+        """Whether a folder, rather than a file or nothing, lies at this path."""
+        return self._file_system.isDirectory(self._hadoop_path)
+
     def count_entries(self, pattern: str) -> int:
         """How many entries of this folder match a glob pattern; none if it does not exist."""
         return len(self._file_system.globStatus((self / pattern)._hadoop_path) or ())
 
+    def files(self) -> DataFrame:
+        """The data files that lie here now, with the columns of `FILES`. None of them is read."""
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        return listed.load(self.path).selectExpr(
+            "path", "length AS size", "unix_micros(modificationTime) AS modified"
+        )
+
     def fingerprint(self) -> str:
-        """A digest of path, size, file count and modification time. It reads no data."""
-        status = self._file_system.getFileStatus(self._hadoop_path)
-        content = self._file_system.getContentSummary(self._hadoop_path)
-        # Object stores keep no modification time for folders, so ask a file.
-        files = self._file_system.listFiles(self._hadoop_path, True)
-        modified = files.next().getModificationTime() if files.hasNext() else None
-        facts = (status.getPath().toString(), content.getLength(), content.getFileCount(), modified)
-        return hashlib.sha256(repr(facts).encode()).hexdigest()
-
-    def write_table(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """A digest of the path, size and modification time of every data file."""
+        total = "sum(cast(xxhash64(path, size, modified) AS decimal(28)))"
+        return hashlib.sha256(str(self.files().selectExpr(total).first()[0]).encode()).hexdigest()
+
+    def write_table(
+        self, df: DataFrame, partition_by: Sequence[str] = (), options: Mapping | None = None
+    ) -> DataFrame:
         """Store `df` here in place of any earlier version, and return the stored table."""
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.path)
+        writer.options(**options or {}).partitionBy(*partition_by).parquet(self.path)
         return self._read_like(df)
 
     def write_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

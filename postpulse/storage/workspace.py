@@ -1,8 +1,10 @@
 """Working space in the cluster's shared checkpoint folder."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -25,7 +27,9 @@ def shared_folder(spark: SparkSession) -> Location:
             raise ConfigurationError(
                 f"set {CHECKPOINT_SETTING} to a folder that all executors can reach"
             )
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="postpulse-"))
+        own = tempfile.mkdtemp(prefix="postpulse-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
         path = context.getCheckpointDir()
     return Location(spark, path)
 
@@ -40,7 +44,9 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     return temporary_folder(spark) if output_dir is None else Location(spark, output_dir)
 
 
-def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    df: DataFrame, partition_by: Sequence[str] = (), options: Mapping | None = None
+) -> DataFrame:
     """Compute a frame once and cut its lineage, for use by several later steps.
 
     A table in the shared folder outlives any executor and holds no memory. Unlike an RDD
@@ -49,7 +55,7 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     folder = temporary_folder(df.sparkSession)
     if cleanups := _cleanups.get():
         cleanups.callback(folder.discard)
-    return (folder / "rows").write_table(df, partition_by)
+    return (folder / "rows").write_table(df, partition_by, options)
 
 
 @contextmanager

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postpulse.operators.outliers import LIKE_CUTOFF
 from postpulse.session import cached
 from postpulse.storage.batches import MergeTable, last_write_wins
+from postpulse.storage.clustering import lookup_table, near_keys
 from postpulse.storage.location import Location
 from postpulse.streaming.job import StreamJob
 
@@ -23,7 +24,7 @@ class LikeAlerts(StreamJob):
 
     def __init__(self, folder: Location, posts: DataFrame, cutoff: int = LIKE_CUTOFF):
         super().__init__(folder)
-        self._posts = posts.select("post_id", "user_id", "created_at")
+        self._posts = lookup_table(posts.select("post_id", "user_id", "created_at"))
         self._cutoff = cutoff
         upsert = last_write_wins("post_id")
         self._earliest = MergeTable(folder / "earliest_likes", _EARLIEST, upsert)
@@ -42,7 +43,7 @@ class LikeAlerts(StreamJob):
             .groupBy("post_id")
             .agg(F.collect_list(F.struct("ts", "interaction_id")).alias("arrived"))
         )
-        known = self._earliest.read(before=batch_id, keys=batch.select("post_id").distinct())
+        known = self._earliest.read(before=batch_id, keys=batch)
         merged = F.sort_array(F.coalesce(F.array_union("known", "arrived"), "arrived"))
         changed = (
             arrived.join(known.withColumnRenamed("likes", "known"), "post_id", "left")
@@ -52,9 +53,9 @@ class LikeAlerts(StreamJob):
         )
         quickly = F.expr("reached_at < created_at + INTERVAL 1 HOUR")
         with cached(changed):
+            reached = changed.where(F.size("likes") == self._cutoff)
             alerts = (
-                changed.where(F.size("likes") == self._cutoff)
-                .join(self._posts, "post_id")
+                reached.join(self._posts.where(near_keys(reached, "post_id")), "post_id")
                 .withColumn("reached_at", F.array_max("likes")["ts"])
                 .withColumn("within_first_hour", quickly)
             )

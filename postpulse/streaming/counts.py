@@ -9,6 +9,7 @@ from postpulse.operators.counters import latest_counters
 from postpulse.operators.engagement import distinct_reactions, like_and_comment_counts
 from postpulse.operators.outliers import LIKE_CUTOFF
 from postpulse.storage.batches import MergeTable, last_write_wins
+from postpulse.storage.clustering import lookup_table, near_keys
 from postpulse.storage.location import Location
 from postpulse.streaming.job import StreamJob
 
@@ -23,7 +24,7 @@ class PostCounts(StreamJob):
 
     def __init__(self, folder: Location, posts: DataFrame):
         super().__init__(folder)
-        self._authors = posts.select("post_id", "user_id")
+        self._authors = lookup_table(posts.select("post_id", "user_id"))
         self._table = MergeTable(folder / "post_counts", self._SCHEMA, last_write_wins("post_id"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -39,7 +40,8 @@ class PostCounts(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(batch_id, batch.join(self._authors, "post_id"))
+        authors = self._authors.where(near_keys(batch, "post_id"))
+        self._table.merge(batch_id, batch.join(authors, "post_id"))
 
     def result(self) -> DataFrame:
         return self._table.read()

@@ -5,28 +5,20 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.numeric import zero_if_null
 from postpulse.functions.posts import in_first_day
-from postpulse.operators.engagement import (
-    METRICS,
-    distinct_reactions,
-    join_posts,
-    like_and_comment_counts,
-)
+from postpulse.operators.engagement import METRICS, distinct_reactions, like_and_comment_counts
 from postpulse.operators.relational import union_all
-from postpulse.session import cached
-from postpulse.storage.batches import BatchStore, MergeTable
+from postpulse.storage.batches import MergeTable
 from postpulse.storage.location import Location
 from postpulse.streaming.job import StreamJob
+from postpulse.streaming.matching import ReactionMatcher
 
+_POSTS = "post_id bigint, created_at timestamp_ntz"
+_REACTIONS = "post_id bigint, interaction_id bigint, is_like boolean, ts timestamp_ntz"
 _COUNTS = (
     "post_id bigint, created_at timestamp_ntz, likes bigint, comments bigint, "
     "first_reaction_at timestamp_ntz"
 )
 
-_SEEN = {
-    "posts": "post_id bigint, created_at timestamp_ntz",
-    "early_reactions": "interaction_id bigint, post_id bigint, is_like boolean, ts timestamp_ntz",
-}
-
 
 def posts_and_reactions(posts: DataFrame, interactions: DataFrame) -> DataFrame:
     """The stream that `FirstDayCounts` takes. Only the rows of posts have a `created_at`."""
@@ -45,32 +37,24 @@ def _add_up(increments: DataFrame) -> DataFrame:
 class FirstDayCounts(StreamJob):
     """From `posts_and_reactions`, each post's likes and comments in its first 24 hours.
 
-    Spark's own stream-stream join would keep every reaction for ever, and those of a viral post in
-    one partition. Here a reaction whose post is known is counted and forgotten. Only one that
-    arrives before its post is set aside, to be counted in the batch that brings the post.
+    A reaction that arrives before its post is counted in the batch that brings the post.
     """
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        self._seen = BatchStore(folder / "seen", _SEEN)
+        self._matcher = ReactionMatcher(folder / "seen", _POSTS, _REACTIONS)
         self._counts = MergeTable(folder / "first_day_counts", _COUNTS, _add_up)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._seen.ledger.numbers(before=batch_id)
-        new_posts = batch.where(F.isnotnull("created_at")).select("post_id", "created_at")
-        all_posts = new_posts.unionByName(self._seen.read("posts", earlier))
+        posts = batch.where(F.isnotnull("created_at")).select("post_id", "created_at")
         reactions = batch.where(F.isnull("created_at")).drop("created_at")
-        released = join_posts(self._seen.read("early_reactions", earlier), new_posts)
-        with cached(join_posts(reactions, all_posts, "left")) as matched:
-            increments = (
-                matched.unionByName(released)
-                .where(in_first_day())
-                .groupBy("post_id")
-                .agg(*like_and_comment_counts(), F.min("ts").alias("first_reaction_at"))
-            )
-            self._counts.merge(batch_id, union_all([new_posts, increments]))
-            early = matched.where(F.isnull("created_at"))
-            self._seen.append(batch_id, {"posts": new_posts, "early_reactions": early})
+        increments = (
+            self._matcher.match(posts, reactions, batch_id)
+            .where(in_first_day())
+            .groupBy("post_id")
+            .agg(*like_and_comment_counts(), F.min("ts").alias("first_reaction_at"))
+        )
+        self._counts.merge(batch_id, union_all([posts, increments]))
 
     def result(self) -> DataFrame:
         return self._counts.read()

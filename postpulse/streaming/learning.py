@@ -1,43 +1,44 @@
 """Keeping the popularity model current while posts and their engagement arrive."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.errors import NothingToLearnError
 from postpulse.functions.numeric import zero_if_null
-from postpulse.functions.periods import instant
-from postpulse.functions.posts import first_day_end, in_first_day, is_reaction
+from postpulse.functions.periods import instant, microseconds
+from postpulse.functions.posts import FIRST_DAY_HOURS, first_day_end, in_first_day, is_reaction
 from postpulse.models import logistic
 from postpulse.models.evaluation import OUTCOMES, outcome_counts, with_metrics
 from postpulse.models.logistic import PopularityModel
-from postpulse.operators.engagement import join_posts
 from postpulse.operators.examples import POPULAR_QUANTILE, with_history, with_label, without_text
 from postpulse.operators.frequency import frequency_table, quantile
-from postpulse.operators.history import as_events, totalled
+from postpulse.operators.history import as_events
 from postpulse.operators.relational import union_all
-from postpulse.storage.batches import BatchStore
+from postpulse.storage.batches import BatchStore, MergeTable
 from postpulse.storage.location import Location
 from postpulse.storage.workspace import materialize
 from postpulse.streaming.job import StreamJob
+from postpulse.streaming.matching import ReactionMatcher
 
 TRAINING_DAYS = 90
 
-_TABLES = {
-    "posts": "post_id bigint, user_id bigint, created_at timestamp_ntz",
-    "received": "user_id bigint, at timestamp_ntz, id bigint, weight bigint",
-    "tracked": (
-        "post_id bigint, created_at timestamp_ntz, content_length bigint, prior_engagement bigint, "
-        "engagement bigint, prediction int, threshold double, mature boolean"
-    ),
-    "updates": (
-        "as_of timestamp_ntz, n_matured bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
-        "n_train bigint, threshold double, intercept double, length_coefficient double, "
-        "history_coefficient double"
-    ),
-}
+_LABEL_METRIC = "first_day_engagement"
+_DAY = timedelta(hours=FIRST_DAY_HOURS)
+
+_POSTS = "post_id bigint, user_id bigint, created_at timestamp_ntz"
+_REACTIONS = "post_id bigint, interaction_id bigint, ts timestamp_ntz, arrived_at timestamp_ntz"
+_TRACKED = (
+    "matures bigint, post_id bigint, content_length bigint, prior_engagement bigint, "
+    "prediction int, threshold double, scored_in bigint, engagement bigint"
+)
+_UPDATES = (
+    "as_of timestamp_ntz, n_matured bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
+    "n_train bigint, threshold double, intercept double, length_coefficient double, "
+    "history_coefficient double"
+)
 
 
 @dataclass(frozen=True)
@@ -63,26 +64,43 @@ def arrivals(posts: DataFrame, interactions: DataFrame) -> DataFrame:
     return union_all([without_text(posts).withColumn("arrived_at", F.col("created_at")), reactions])
 
 
+def _add_up_posts(increments: DataFrame) -> DataFrame:
+    fixed = ("content_length", "prior_engagement", "prediction", "threshold", "scored_in")
+    return increments.groupBy("matures", "post_id").agg(
+        *[F.max(name).alias(name) for name in fixed],
+        zero_if_null(F.sum("engagement")).alias("engagement"),
+    )
+
+
+def _add_up_authors(events: DataFrame) -> DataFrame:
+    return events.groupBy("user_id").agg(F.sum("weight").alias("weight"))
+
+
 class ModelUpdater(StreamJob):
-    """From `arrivals` in time order, a model that is first tested on posts and then learns them.
+    """From a stream of `arrivals`, a model that is first tested on posts and then learns them.
 
     In each batch:
 
     1. New posts are scored by the current model, from what was known of their authors by then.
-    2. Reactions are added to the posts that are still in their first day.
-    3. Posts whose first day is over mature. They are popular if the engagement seen in that day
-       exceeds the threshold of the model that scored them, which settles its predictions.
-    4. The model is fitted anew on the mature posts of the last `training_days`.
-
-    So no prediction is judged on a post that its model has seen. Reactions to posts that have not
-    arrived are ignored. The result has one row per batch: the metrics of the predictions it
-    settled, and the model it left behind.
+    2. Reactions that happened in a post's first day are added to it, however late they arrive.
+       One that arrives before its post waits for it.
+    3. Posts whose first day is over mature. They are popular if their engagement so far exceeds
+       the threshold of the model that scored them, which settles its predictions.
+    4. The mature posts of the last `training_days` are labelled anew, and the model is refitted.
+
+    So no prediction is judged on a post that its model has seen. The result has one row per batch:
+    the metrics of the predictions it settled, and the model it left behind.
     """
 
     def __init__(self, folder: Location, training_days: int = TRAINING_DAYS):
         super().__init__(folder)
         self._training_span = timedelta(days=training_days)
-        self._store = BatchStore(folder / "learning", _TABLES)
+        self._matcher = ReactionMatcher(folder / "seen", _POSTS, _REACTIONS)
+        self._tracked = MergeTable(folder / "tracked", _TRACKED, _add_up_posts)
+        self._received = MergeTable(
+            folder / "received", "user_id bigint, weight bigint", _add_up_authors
+        )
+        self._store = BatchStore(folder / "learning", {"updates": _UPDATES})
 
     @property
     def model(self) -> PopularityModel | None:
@@ -94,26 +112,24 @@ class ModelUpdater(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         note = self._store.ledger.last_note()
-        (newest,) = batch.agg(F.max("arrived_at")).collect()[0]
+        oldest, newest = batch.agg(F.min("arrived_at"), F.max("arrived_at")).first()
         if newest is None or batch_id <= note.get("batch_id", -1):
             return
-        now = max(newest, datetime.fromisoformat(note["now"])) if note else newest
+        before = datetime.fromisoformat(note["now"]) if note else oldest
+        now, number = max(newest, before), self._store.ledger.next_number()
         current = _Learnt.from_note(note)
+        self._track(batch, current, number)
+
+        def matured_since(time: datetime) -> DataFrame:
+            return self._tracked.read().where(F.col("matures").between(_at(time), _at(now)))
 
-        new_posts, reactions = self._separate(batch)
-        received = as_events(reactions, F.col("arrived_at"), "interaction_id")
-        scored = self._score(new_posts, received, current)
-        tracked = materialize(self._track(scored, reactions, now))
-        matured = tracked.where("mature")
-        learnt = self._refit(matured, now) or current
+        is_new = (F.col("matures") > _at(before)) | (F.col("scored_in") == number)
+        matured = matured_since(min(before, oldest)).where(is_new)
+        recent = matured_since(now - self._training_span + _DAY)
+        learnt = _refit(materialize(recent)) or current
         self._store.append(
-            self._store.ledger.next_number(),
-            {
-                "posts": new_posts,
-                "received": totalled(received),
-                "tracked": tracked,
-                "updates": _report(matured, now, learnt),
-            },
+            number,
+            {"updates": _report(matured, now, learnt)},
             note={"batch_id": batch_id, "now": now.isoformat(), **asdict(learnt)},
         )
 
@@ -121,51 +137,44 @@ class ModelUpdater(StreamJob):
         updates = self._store.read("updates")
         return with_metrics(updates.withColumn("n_judged", F.expr(" + ".join(OUTCOMES))))
 
-    def _separate(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The batch's posts, and its reactions with their post's author and time."""
+    def _track(self, batch: DataFrame, current: _Learnt, number: int) -> None:
+        """Score the batch's posts, and add its reactions to their posts and authors."""
         is_post = F.isnull("interaction_id")
         posts = batch.where(is_post).select("post_id", "user_id", "created_at", "content_length")
-        reactions = batch.where(~is_post).select("interaction_id", "post_id", "ts", "arrived_at")
-        known = posts.drop("content_length").unionByName(self._store.read("posts"))
-        return posts, materialize(join_posts(reactions, known))
-
-    def _score(self, posts: DataFrame, received: DataFrame, current: _Learnt) -> DataFrame:
-        features = with_history(posts, received.unionByName(self._store.read("received")))
-        if current.model is None:
-            return features
-        return current.model.score(features).withColumn("threshold", F.lit(current.threshold))
-
-    def _track(self, scored: DataFrame, reactions: DataFrame, now: datetime) -> DataFrame:
-        """The new posts and those still in their first day, with this batch's reactions added."""
-        young = self._store.read("tracked", self._store.ledger.numbers()[-1:]).where("NOT mature")
-        gains = (
-            reactions.where(in_first_day() & (F.col("arrived_at") < first_day_end()))
-            .groupBy("post_id")
-            .agg(F.count("*").alias("gain"))
-        )
-        return (
-            union_all([young, scored])
-            .join(gains, "post_id", "left")
-            .withColumn("engagement", zero_if_null("engagement") + zero_if_null("gain"))
-            .withColumn("mature", first_day_end() <= instant(now))
-            .select(*young.columns)
-        )
-
-    def _refit(self, matured: DataFrame, now: datetime) -> _Learnt | None:
-        """A new model, or None if the recent posts do not have both classes."""
-        recent = (
-            self._store.read("tracked")
-            .where("mature")
-            .unionByName(matured)
-            .where(F.col("created_at") >= instant(now - self._training_span))
-        )
-        frequencies = frequency_table(recent, ["engagement"])
-        n_train, threshold = frequencies.agg(F.sum("n_posts"), quantile(POPULAR_QUANTILE)).first()
-        try:
-            model = logistic.fit(with_label(recent, threshold=threshold))
-        except NothingToLearnError:
-            return None
-        return _Learnt(model, threshold, n_train)
+        offered = batch.where(~is_post).select("post_id", "interaction_id", "ts", "arrived_at")
+        reactions = self._matcher.match(posts.drop("content_length"), offered, number)
+
+        # A reaction is known to be an author's once both it and its post have arrived. The totals
+        # of earlier batches have no time, which puts them before all posts of this one.
+        received = as_events(reactions, F.greatest("arrived_at", "created_at"), "interaction_id")
+        earlier = self._received.read(before=number, keys=posts)
+        events = union_all([received, earlier.withColumn("id", F.col("user_id"))])
+        scored = with_history(posts, events)
+        if current.model:
+            scored = current.model.score(scored).withColumn("threshold", F.lit(current.threshold))
+
+        first_day = reactions.where(in_first_day()).groupBy("created_at", "post_id")
+        gains = first_day.agg(F.count("*").alias("engagement"))
+        changes = union_all([scored.withColumn("scored_in", F.lit(number)), gains])
+        self._tracked.merge(number, changes.withColumn("matures", microseconds(first_day_end())))
+        self._received.merge(number, _add_up_authors(received))
+
+
+def _at(time: datetime) -> Column:
+    return microseconds(instant(time))
+
+
+def _refit(recent: DataFrame) -> _Learnt | None:
+    """A new model, or None if the recent posts do not have both classes."""
+    frequencies = frequency_table(recent, ["engagement"])
+    n_train, threshold = frequencies.agg(F.sum("n_posts"), quantile(POPULAR_QUANTILE)).first()
+    if not n_train:
+        return None
+    try:
+        model = logistic.fit(with_label(recent, threshold=threshold))
+    except NothingToLearnError:
+        return None
+    return _Learnt(replace(model, label_metric=_LABEL_METRIC), threshold, n_train)
 
 
 def _report(matured: DataFrame, now: datetime, learnt: _Learnt) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from postpulse.functions.periods import month_start
 from postpulse.models.logistic import PopularityModel
 from postpulse.operators import history
-from postpulse.operators.engagement import distinct_reactions
 from postpulse.operators.examples import with_features
 from postpulse.operators.skew import join_skewed
 from postpulse.storage.batches import BatchStore
@@ -28,12 +27,12 @@ class PostScorer(StreamJob):
     """
 
     def __init__(
-        self, folder: Location, model: PopularityModel, posts: DataFrame, interactions: DataFrame
+        self, folder: Location, model: PopularityModel, posts: DataFrame, reactions: DataFrame
     ):
         super().__init__(folder)
         self._model = model
         self._store = BatchStore(folder / "scores", {"predictions": _PREDICTIONS})
-        received = history.received(posts, distinct_reactions(interactions, "post_id", "ts"))
+        received = history.received(posts, reactions)
         self._single = materialize(received.withColumn("month", month_start("at")), ["month"])
         self._monthly = materialize(history.totalled(self._single, "month"))
 

@@ -9,22 +9,26 @@ from postpulse.errors import ConfigurationError
 from postpulse.maintenance.windows import BATCHES, TimeWindow, time_windows
 from postpulse.session import input_bytes, shuffle_partitions
 from postpulse.sources import schemas
+from postpulse.sources.deliveries import new_delivery
 from postpulse.sources.tables import Dataset
-from postpulse.storage.batches import BatchStore, Ledger
-from postpulse.storage.location import Location
+from postpulse.storage.batches import BatchStore
+from postpulse.storage.location import FILES, Location
 
 _MAX_ROWS_PER_FILE = 250_000
 _MIN_BYTES_PER_PARTITION = 1024**2
+_MAX_BATCH_BYTES_PER_PARTITION = 32 * 1024**2
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, batch_bytes: float = math.inf
 ) -> DataFrame:
-    """The Parquet files that arrive under `path`, with a fixed schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    """The Parquet files that arrive under `path`, with a fixed schema.
+
+    A batch takes whole files up to `batch_bytes`, and never more than suits the session's shuffle
+    partitions. A backlog is worked off in as many batches as that needs.
+    """
+    most = min(batch_bytes, _MAX_BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark))
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", most).parquet(path)
 
 
 def replay_partitions(table: DataFrame) -> int:
@@ -34,32 +38,26 @@ def replay_partitions(table: DataFrame) -> int:
 
 
 def replay(data: Dataset, table: str, job_folder: Location, batches: int = BATCHES) -> DataFrame:
-    """A stored table as a stream of about `batches` batches.
+    """A stored table as a stream. A later call on the same folder adds the files that are new.
 
-    A table of enough files is streamed where it lies. One of fewer files is first cut into smaller
-    ones inside the job's folder, once, so that a restarted job finds the files it began with.
+    A stream cannot split a file, so new files are first cut into pieces of bounded size inside the
+    job's folder. Their rows arrive in `batches` batches, or more if those would be too large.
     """
-    rows, source = data.read(table), data.location(table)
-    staging = job_folder / "replay" / table
-    if staging.exists() or len(rows.inputFiles()) < batches:
-        source = _cut_into_files(rows, source, staging, batches)
-        rows = data.spark.read.schema(rows.schema).parquet(source.path)
-    files_per_batch = max(1, round(len(rows.inputFiles()) / batches))
-    return read_stream(data.spark, source.path, schemas.BY_TABLE[table], files_per_batch)
-
-
-def _cut_into_files(rows: DataFrame, source: Location, staging: Location, count: int) -> Location:
-    files, ledger = staging / "files", Ledger(staging / "_staged")
-    origin = {"source": source.fingerprint()}
-    if not ledger.numbers():
-        per_file = min(_MAX_ROWS_PER_FILE, math.ceil(rows.count() / count))
-        rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(files.path)
-        ledger.record(origin)
-    elif ledger.last_note() != origin:
-        raise ConfigurationError(
-            f"{source.path} is not the table that {staging.path} replays; use a new output folder"
-        )
-    return files
+    schema = schemas.BY_TABLE[table]
+    staged = BatchStore(job_folder / "replay" / table, {"pieces": schema, "origins": FILES})
+    origins = staged.read("origins")
+    if delivery := new_delivery(data, table, origins):
+        source = data.location(table)
+        if staged.ledger.numbers() and not origins.subtract(source.files()).isEmpty():
+            raise ConfigurationError(
+                f"{source.path} lacks files that were replayed before; use a new output folder"
+            )
+        per_file = min(_MAX_ROWS_PER_FILE, math.ceil(delivery.rows.count() / batches))
+        tables = {"pieces": delivery.rows, "origins": delivery.files}
+        staged.append(staged.ledger.next_number(), tables, options={"maxRecordsPerFile": per_file})
+    newest = staged.read("pieces", staged.ledger.numbers()[-1:])
+    pieces = (staged.folder / "pieces" / "*").path
+    return read_stream(data.spark, pieces, schema, input_bytes(newest) // batches + 1)
 
 
 def replay_in_order(

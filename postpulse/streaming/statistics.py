@@ -10,6 +10,7 @@ from postpulse.operators.outliers import LIKE_CUTOFF
 from postpulse.operators.relational import union_all
 from postpulse.session import cached
 from postpulse.storage.batches import BatchStore, MergeTable, last_write_wins
+from postpulse.storage.clustering import lookup_table, near_keys
 from postpulse.storage.location import Location
 from postpulse.streaming.job import StreamJob
 
@@ -38,7 +39,7 @@ class LiveStatistics(StreamJob):
 
     def __init__(self, folder: Location, posts: DataFrame):
         super().__init__(folder)
-        self._posts = posts.select("post_id", "created_at")
+        self._posts = lookup_table(posts.select("post_id", "created_at"))
         self._counts = MergeTable(
             folder / "post_counts",
             "post_id bigint, likes bigint, comments bigint",
@@ -53,12 +54,12 @@ class LiveStatistics(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         old, new = {m: f"old_{m}" for m in METRICS}, {m: m for m in METRICS}
         gains = batch.groupBy("post_id").agg(*like_and_comment_counts())
-        earlier = self._counts.read(before=batch_id, keys=gains.select("post_id"))
+        earlier = self._counts.read(before=batch_id, keys=batch)
         changed = (
             gains.join(earlier.withColumnsRenamed(old), "post_id", "left")
             .fillna(0)
             .withColumns({m: F.col(m) + F.col(old[m]) for m in METRICS})
-            .join(self._posts, "post_id")
+            .join(self._posts.where(near_keys(batch, "post_id")), "post_id")
         )
         with cached(changed):
             shifts = changed.select(

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.crossJoin.enabled": "false",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.driver.memory": "6g",
             "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
@@ -33,6 +34,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample input sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

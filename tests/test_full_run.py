@@ -7,9 +7,10 @@ import pytest
 
 from postpulse import cli
 from postpulse.errors import SchemaError
-from postpulse.plans.analysis.full_run import full_analysis_run
+from postpulse.plans.analysis.full_run import full_analysis_run, published_run, run_name
+from postpulse.sources.tables import Dataset
 from tests.support.compare import assert_matches_definition
-from tests.support.datasets import write_dataset, write_file
+from tests.support.datasets import at, write_dataset, write_file
 from tests.support.faults import Stopped, stop_before_publishing
 
 
@@ -27,8 +28,9 @@ def test_a_run_resumes_on_the_same_input_and_restarts_on_another(
     data_dir = str(shutil.copytree(awkward_dir, tmp_path / "input"))
     with pytest.raises(Stopped), stop_before_publishing("_progress/2"):
         full_analysis_run(spark, data_dir, folder.path)
-    assert not (folder / "findings").exists()
-    summary = folder / "statistics" / "summary"
+    assert published_run(folder) is None
+    run = folder / run_name(Dataset(spark, data_dir), "posts", "interactions")
+    summary = run / "statistics" / "summary"
     files = os.listdir(summary.path)
 
     findings = full_analysis_run(spark, data_dir, folder.path)
@@ -37,10 +39,25 @@ def test_a_run_resumes_on_the_same_input_and_restarts_on_another(
 
     for table in ("posts", "interactions"):
         shutil.copyfile(f"{sample_dir}/{table}.parquet", f"{data_dir}/{table}.parquet")
-    findings = full_analysis_run(spark, data_dir, folder.path)
+    with pytest.raises(Stopped), stop_before_publishing("_progress/2"):
+        full_analysis_run(spark, data_dir, folder.path)
+    assert published_run(folder).path == run.path
+    assert os.listdir(summary.path) == files
+    full_analysis_run(spark, data_dir, folder.path)
+    findings = (published_run(folder) / "findings").read_table()
     assert_matches_definition(findings, "full_analysis_run", sample_dir)
 
 
+def test_rewriting_any_one_file_starts_a_new_run(spark, tmp_path):
+    names = set()
+    for user_id, rewritten in enumerate([[0, 1, 2], [0], [1], [2]]):
+        for number in rewritten:
+            post = (number, user_id, "", at("09:00"))
+            write_file(tmp_path / "posts.parquet" / f"{number}.parquet", "posts", [post])
+        names.add(run_name(Dataset(spark, str(tmp_path)), "posts"))
+    assert len(names) == 4
+
+
 def test_the_command_line_passes_options_and_stores_the_result(awkward_dir, folder, capsys):
     options = ["--input", awkward_dir, "--output", folder.path, "--at-least", "100"]
     assert cli.main(["threshold_outliers", *options]) == 0

@@ -6,10 +6,14 @@ from postpulse.maintenance.engagement_table import EngagementTable
 from postpulse.maintenance.feed_store import FeedStore
 from postpulse.maintenance.post_table import PostTable
 from postpulse.plans.loading.ingest import ingest_feed_lines
-from postpulse.plans.loading.upkeep import refresh_engagement_table, repair_prior_engagement
+from postpulse.plans.loading.upkeep import (
+    merge_post_revisions,
+    refresh_engagement_table,
+    repair_prior_engagement,
+)
 from postpulse.sources import schemas
 from tests.support.compare import assert_matches_definition, assert_rows
-from tests.support.datasets import at
+from tests.support.datasets import at, write_file
 from tests.support.faults import Stopped, stop_before_publishing
 
 
@@ -39,7 +43,7 @@ def test_only_a_newer_edit_restores_a_deleted_post(stored_post, revision):
 
 
 def test_a_stopped_merge_leaves_the_previous_state(stored_post, revision):
-    with pytest.raises(Stopped), stop_before_publishing("/1"):
+    with pytest.raises(Stopped), stop_before_publishing("revised/_applied/0"):
         stored_post.merge(revision(1, "edited", "10:00"))
     assert_rows(stored_post.read(), [(1, 7, "first", at("09:00"), None, 5)])
 
@@ -54,6 +58,39 @@ def test_a_refresh_resumes_with_other_boundaries_and_then_rests(spark, awkward_d
         assert EngagementTable(folder / "engagement").ledger.numbers() == range(5)
 
 
+def test_a_refresh_counts_new_files_whatever_their_collection_times(spark, tmp_path, folder):
+    write_file(tmp_path / "posts.parquet", "posts", [(1, 7, "", at("09:00"))])
+    files = [{1: "10:01", 2: "10:05"}, {3: "10:05", 4: "10:06"}, {2: "10:05", 5: "09:45"}]
+    for number, (collected, total) in enumerate(zip(files, (2, 4, 5))):
+        likes = [(n, 1, 2, "like", at("09:30"), at(clock)) for n, clock in collected.items()]
+        write_file(tmp_path / "interactions.parquet" / f"{number}.parquet", "interactions", likes)
+        stored = refresh_engagement_table(spark, str(tmp_path), folder.path, batches=1)
+        assert_rows(stored.select("likes"), [(total,)])
+
+
+def test_merging_again_writes_nothing_and_unrevised_posts_are_never_aggregated(
+    spark, awkward_dir, folder
+):
+    merge_post_revisions(spark, awkward_dir, folder.path)
+    before = folder.fingerprint()
+    posts = merge_post_revisions(spark, awkward_dir, folder.path)
+    assert folder.fingerprint() == before
+    plan = posts._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("/collected/") < plan.index("Aggregate")
+
+
+def test_a_repair_revisits_only_the_authors_of_new_files(spark, tmp_path, folder):
+    posts = [(10 * user + n, user, "", at(f"1{n}:00")) for user in (1, 2) for n in (0, 2)]
+    write_file(tmp_path / "posts.parquet", "posts", posts)
+    for post_id in (10, 20):
+        late = (post_id, post_id, 9, "like", at("11:00"), at("13:00"))
+        write_file(tmp_path / "interactions.parquet" / f"{post_id}.parquet", "interactions", [late])
+        corrections = repair_prior_engagement(spark, str(tmp_path), folder.path)
+    assert_rows(corrections, [(12, 1, 0, 1, 1), (22, 2, 0, 1, 1)])
+    rewritten = (folder / "author_history" / "changes" / "batch=000003").read_table()
+    assert_rows(rewritten.select("post_id"), [(22,)])
+
+
 def test_a_post_found_later_gets_its_earlier_reactions(folder, table):
     counts = EngagementTable(folder)
     likes = table(schemas.INTERACTIONS, [(1, 5, 2, "like", at("10:00"), at("10:01"))])
@@ -67,8 +104,7 @@ def test_a_second_repair_finds_nothing_to_rewrite(spark, awkward_dir, folder):
     for _ in range(2):
         corrections = repair_prior_engagement(spark, awkward_dir, folder.path)
     assert_matches_definition(corrections, "repair_prior_engagement", awkward_dir)
-    for batch in ("batch=000002", "batch=000003"):
-        assert (folder / "author_history" / "changes" / batch).read_table().isEmpty()
+    assert not (folder / "author_history" / "changes" / "batch=000002").exists()
 
 
 def test_loading_the_same_lines_again_adds_nothing(spark, awkward_dir, folder):

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from postpulse.plans.catalog import JOBS
+from postpulse.sources.tables import Dataset
+from tests.support.scans import rows_scanned
 
 
 @pytest.fixture
@@ -33,6 +35,19 @@ def test_jobs_that_use_the_counts_twice_scan_interactions_once(final_plan, name)
     assert len(re.findall(r"FileScan parquet \[interaction_id", final_plan(name))) == 1
 
 
+@pytest.mark.parametrize(
+    "name", ["training_examples", "score_new_posts", "full_analysis_run", "repair_prior_engagement"]
+)
+def test_whole_jobs_read_the_raw_interactions_once(spark, awkward_dir, hot_keys, name):
+    read = rows_scanned(spark, lambda: JOBS[name](spark, awkward_dir).collect(), "interactions.parquet")
+    assert read == Dataset(spark, awkward_dir).interactions.count()
+
+
+@pytest.mark.parametrize("kind", ["like", "comment"])
+def test_a_single_kind_is_filtered_in_the_scan(final_plan, kind):
+    assert f"EqualTo(kind,{kind})" in final_plan(f"{kind}s_per_post")
+
+
 def test_top_posts_are_limited_before_the_shuffle(final_plan):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan("top_posts_by_week"))
 

@@ -7,6 +7,9 @@ from datetime import datetime
 import pytest
 
 from postpulse.errors import InvalidKeyError, SchemaError
+from postpulse.functions.periods import in_months
+from postpulse.maintenance.feed_store import FeedStore
+from postpulse.plans.catalog import JOBS
 from postpulse.plans.loading.ingest import load_interactions, load_posts
 from postpulse.sources import schemas
 from postpulse.sources.feed import RECORD_COLUMNS, decode_lines
@@ -57,6 +60,22 @@ def test_reloading_a_month_leaves_the_others_untouched(spark, tmp_path, folder):
     assert os.listdir(january.path) == files
 
 
+def test_a_post_that_changes_month_is_never_stored_twice(spark, tmp_path, folder):
+    def dataset(month):
+        return write_dataset(tmp_path / str(month), posts=[(1, 1, "", datetime(2024, month, 1))])
+
+    load_posts(spark, dataset(1), folder.path)
+    with pytest.raises(InvalidKeyError):
+        load_posts(spark, dataset(2), folder.path)
+    assert (folder / "posts").read_table().count() == 1
+
+
+def test_a_filter_on_months_reaches_the_scan(spark, awkward_dir, capsys):
+    Dataset(spark, awkward_dir).posts.where(in_months("created_at", ["2023-12"])).explain()
+    bounds = "GreaterThanOrEqual(created_at,2023-12-01T00:00), LessThan(created_at,2024-01-01T00:00)"
+    assert bounds in capsys.readouterr().out
+
+
 def test_loading_interactions_again_replaces_both_areas(spark, tmp_path, folder):
     like, share = [(i, 1, 2, kind, at("10:00"), at("10:01")) for i, kind in ((1, "like"), (2, "x"))]
     data_dir = write_dataset(tmp_path, posts=[(1, 1, "", at("09:00"))], interactions=[like, share])
@@ -74,6 +93,10 @@ def like(**changes):
     return json.dumps({**fields, **changes})
 
 
+def like_with(field):
+    return f"{like()[:-1]},{field}}}"
+
+
 # All payloads are made up for the test, and most are corrupted on purpose.
 PAYLOADS = {
     "ok": [
@@ -85,8 +108,13 @@ PAYLOADS = {
         like(client={"type": "mobile", "post_id": "x"}, seal=3, Type="other"),
         like(type="post", interaction_id=None),
         like().replace('"type"', '"t\\u0079pe"'),
+        like_with('"other":{"a":1,"a":2}'),
+        like_with(f'"other":{"9" * 1200}'),
     ],
     "malformed": [
+        like_with(r'"content":"a\u12"'),
+        like_with('"content":[abc]'),
+        like_with('"type":[abc]'),
         None,
         "",
         " ",
@@ -106,6 +134,10 @@ PAYLOADS = {
     ],
     "unknown_type": ["{}", like(type="LIKE"), like(type=None), like(type=1), like(type="x", ts=0)],
     "bad_field": [
+        like_with('"user_id":{"a":1,"a":2}'),
+        like_with('"content":{"a":1,"a":2}'),
+        '{"content":{"b":{"a":1,"a":2},"c":3},' + like()[1:],
+        like_with(f'"user_id":{"9" * 1200}'),
         like(interaction_id=None),
         like(post_id="1"),
         like(post_id=1.0),
@@ -140,8 +172,18 @@ def test_line_status(table, status):
         assert {row[name] for row in decoded for name in RECORD_COLUMNS} == {None}
 
 
+@pytest.mark.parametrize("name", ["ingest_feed_lines", "stream_feed_ingest"])
+def test_rejected_lines_reach_the_quarantine(spark, tmp_path, folder, name):
+    judged = [(text, status) for status, texts in PAYLOADS.items() for text in texts]
+    lines = [(number, "feed.jsonl", text) for number, (text, _) in enumerate(judged)]
+    JOBS[name](spark, write_dataset(tmp_path, feed_lines=lines), folder.path)
+    quarantine = FeedStore(folder / "feed").read("quarantine").select("payload", "status")
+    assert_rows(quarantine, [row for row in judged if row[1] != "ok"])
+
+
 def test_decoding_round_trips_text_and_microseconds(table):
     text = 'two\nlines, "quotes", \\, \x00 and 🧑‍🚀 '
+    text += "7" * 1200
     payload = like(type="post", user_id=9, content=text, ts="2024-07-01T06:45:04.000001")
     decoded = decode_lines(table("payload string", [(payload,)])).select(*RECORD_COLUMNS)
     assert_rows(decoded, [("post", 5, 1, 9, datetime(2024, 7, 1, 6, 45, 4, 1), text)])

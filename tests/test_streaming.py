@@ -1,5 +1,7 @@
 """Streaming jobs across restarts, and with rows that are late, early or repeated."""
 
+import math
+import shutil
 from datetime import timedelta
 from itertools import count
 
@@ -11,6 +13,7 @@ from postpulse.models.logistic import PopularityModel
 from postpulse.plans.catalog import JOBS
 from postpulse.plans.streams.backfill import stream_latest_counters, stream_model_update
 from postpulse.sources import schemas
+from postpulse.storage import batches
 from postpulse.streaming.alerts import LikeAlerts
 from postpulse.streaming.counts import HourlyCounts
 from postpulse.streaming.first_day import FirstDayCounts, posts_and_reactions
@@ -19,7 +22,8 @@ from postpulse.streaming.sources import read_stream
 from postpulse.streaming.statistics import LiveStatistics
 from tests.support.compare import assert_matches_definition, assert_rows
 from tests.support.datasets import at, write_file
-from tests.support.faults import stop_before_publishing
+from tests.support.faults import Stopped, stop_before_publishing
+from tests.support.scans import rows_scanned
 
 # Where each job is stopped in its second batch. Jobs with two tables stop between them.
 STOPS = {
@@ -28,7 +32,7 @@ STOPS = {
     "stream_engagement_statistics": "published",
     "stream_hourly_interactions": "hours",
     "stream_like_outlier_alerts": "alerts",
-    "stream_first_day_engagement": "seen",
+    "stream_first_day_engagement": "first_day_counts",
     "stream_latest_counters": "latest_counters",
     "stream_score_new_posts": "scores",
 }
@@ -72,18 +76,53 @@ def test_a_stopped_stream_resumes_to_the_same_result(spark, awkward_dir, folder,
     assert (folder / "checkpoint" / "commits" / "2").exists()
 
 
-def test_a_table_of_many_files_is_streamed_in_place_and_may_grow(spark, tmp_path, folder):
+@pytest.mark.parametrize("n_files", [1, 2, 5])
+def test_a_table_of_any_number_of_files_may_grow(spark, tmp_path, folder, n_files):
     def add_file(number):
         reading = (number, 1, number, 0, at("10:00"))
         path = tmp_path / "counter_readings.parquet" / f"{number}.parquet"
         write_file(path, "counter_readings", [reading])
 
-    for numbers in ([2, 0, 1], [3]):
+    for numbers in (range(n_files), [n_files]):
         for number in numbers:
             add_file(number)
         latest = stream_latest_counters(spark, str(tmp_path), folder.path)
         assert_rows(latest.select("likes"), [(max(numbers),)])
-    assert not (folder / "replay").exists()
+    assert (folder / "replay" / "counter_readings" / "pieces").read_table().count() == n_files + 1
+
+
+@pytest.mark.parametrize("kind", [LiveStatistics, FirstDayCounts])
+def test_a_small_batch_reads_no_more_after_history_has_grown(spark, folder, monkeypatch, kind):
+    monkeypatch.setattr(batches, "COMPACT_AFTER_BATCHES", 2)
+    post_id, time = "xxhash64(id) AS post_id", "TIMESTAMP_NTZ '2024-01-01'"
+
+    def likes(count, first_id):
+        return spark.range(count).selectExpr(
+            f"id + {first_id} AS interaction_id", post_id, "true AS is_like", f"{time} AS ts"
+        )
+
+    def rows_for_a_small_batch(n_posts):
+        posts = spark.range(n_posts).selectExpr(post_id, f"{time} AS created_at")
+        job = kind(folder / str(n_posts), *([posts] if kind is LiveStatistics else []))
+        job.store(likes(n_posts, 0).unionByName(posts, allowMissingColumns=True), 0)
+        small = {n: likes(3, -9 * n).unionByName(posts.limit(0), True) for n in (1, 2, 3)}
+        for number in (1, 2):
+            job.store(small[number], number)
+        return rows_scanned(spark, lambda: job.store(small[3], 3))
+
+    assert 0 < rows_for_a_small_batch(150_000) <= 1.5 * rows_for_a_small_batch(15_000)
+
+
+def test_a_batch_can_be_replayed_after_those_before_it_have_expired(folder, table, monkeypatch):
+    monkeypatch.setattr(batches, "COMPACT_AFTER_BATCHES", 1)
+    job = LikeAlerts(folder, table(schemas.POSTS, [(1, 7, "", at("09:00"))]))
+    likes = job.prepare(table(schemas.INTERACTIONS, [like(n, at(f"1{n}:00")) for n in range(4)]))
+    job.store(likes.where("interaction_id < 3"), 0)
+    with pytest.raises(Stopped), stop_before_publishing("alerts/_applied/1"):
+        job.store(likes.where("interaction_id = 3"), 1)
+    shutil.rmtree((folder / "earliest_likes" / "changes" / "batch=000000").path)
+    job.store(likes.where("interaction_id = 3"), 1)
+    assert_rows(job.result(), [(1, 7, at("13:00"), False)])
 
 
 def test_a_backfill_refuses_to_resume_on_other_input(spark, awkward_dir, sample_dir, folder):
@@ -164,6 +203,21 @@ def test_the_model_is_judged_before_it_learns_and_follows_a_change(folder, posts
     )
 
 
+def test_early_and_late_reactions_reach_the_labels(folder, posts, interactions):
+    job, stream = ModelUpdater(folder), arrivals(posts.stream, interactions.stream)
+    interactions.deliver([like(1, at("10:00"), post_id=1)])
+    job.catch_up(stream)
+    posts.deliver([(post_id, None, "", at("09:00")) for post_id in range(1, 6)])
+    interactions.deliver([like(2, at("09:00", day=2), post_id=-1)])
+    job.catch_up(stream)
+    assert job.model.intercept == pytest.approx(math.log(1 / 4))
+
+    interactions.deliver([like(3, at("10:00"), post_id=2, delay=timedelta(days=7))])
+    job.catch_up(stream)
+    assert job.model.intercept == pytest.approx(math.log(2 / 3))
+    assert (job.model.label_metric, job.model.label_threshold) == ("first_day_engagement", 0)
+
+
 def test_the_updated_model_resumes_and_beats_guessing(spark, sample_dir, folder):
     with pytest.raises(StreamingQueryException), stop_before_publishing("learning/_applied/1"):
         stream_model_update(spark, sample_dir, folder.path, updates=3)
