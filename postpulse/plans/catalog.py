@@ -7,9 +7,9 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from postpulse.plans.activity import over_time, users
-from postpulse.plans.analysis import full_run
-from postpulse.plans.loading import ingest, upkeep
-from postpulse.plans.prediction import assessment, experiments, features, training
+from postpulse.plans.analysis import full_run, revised
+from postpulse.plans.loading import daily, ingest, upkeep
+from postpulse.plans.prediction import assessment, experiments, features, monitoring, training
 from postpulse.plans.statistics import relationship, reports, summaries, unusual_posts
 from postpulse.plans.streams import backfill
 
@@ -17,8 +17,10 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     full_run,
+    revised,
     ingest,
     upkeep,
+    daily,
     reports,
     summaries,
     unusual_posts,
@@ -28,6 +30,7 @@ _MODULES = (
     features,
     training,
     assessment,
+    monitoring,
     experiments,
     backfill,
 )

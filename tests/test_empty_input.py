@@ -4,11 +4,17 @@ import pytest
 
 from postpulse.errors import NothingToLearnError
 from postpulse.plans.catalog import JOBS
-from postpulse.plans.prediction import assessment, experiments, training
+from postpulse.plans.prediction import assessment, experiments, monitoring, training
 from tests.support.background import in_background
 from tests.support.datasets import write_dataset
 
-MODEL_MODULES = {module.__name__ for module in (training, assessment, experiments)}
+MODEL_MODULES = {module.__name__ for module in (training, assessment, experiments, monitoring)}
+OTHER_MODEL_JOBS = (
+    "full_analysis_run",
+    "analysis_on_revised_posts",
+    "daily_feed_run",
+    "stream_score_new_posts",
+)
 
 FIXED_ROWS = {
     "input_quality_audit": 10,
@@ -35,7 +41,7 @@ FIXED_ROWS = {
 
 def needs_model(name):
     uses_model = JOBS[name].__module__ in MODEL_MODULES and name not in FIXED_ROWS
-    return uses_model or name in ("full_analysis_run", "stream_score_new_posts")
+    return uses_model or name in OTHER_MODEL_JOBS
 
 
 @pytest.fixture(scope="module")
