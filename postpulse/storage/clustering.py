@@ -4,6 +4,9 @@ Parquet records the least and greatest value of every page. A filter on ranges o
 therefore skips nearly all of a table, however large it has grown.
 """
 
+from heapq import nlargest
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +14,13 @@ from postpulse.storage.workspace import materialize
 
 SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
 
-# Keys are first gathered into this many cells, and the cells then into at most so many ranges.
-_CELLS = 4096
+# Gaps are looked for among this many of the lowest keys; one last range holds all higher ones.
+_KEYS_INSPECTED = 4096
 _MAX_RANGES = 64
 
+# A gap is not worth another range unless it spans one part in this many of those keys.
+_NARROWEST_GAP = 256
+
 
 def clustered(df: DataFrame) -> DataFrame:
     """The rows in the order of their first column, ready to be written with `SMALL_PAGES`."""
@@ -32,14 +38,14 @@ def near_keys(rows: DataFrame, key: str) -> Column:
     The ranges leave out the widest gaps between the keys. So they skip most of a table if the keys
     are few or lie close together, and nothing if they are many and scattered.
     """
-    low, high = (rows.agg(bound(key)).scalar().cast("double") for bound in (F.min, F.max))
-    cell = F.floor(F.try_divide(F.col(key) - low, high - low) * _CELLS)
-    cells = sorted(rows.dropna(subset=key).groupBy(cell).agg(F.min(key), F.max(key)).collect())
-    if not cells:
+    lowest = rows.select(key).dropna().distinct().orderBy(key).limit(_KEYS_INSPECTED)
+    keys = lowest.toArrow()[key].to_pylist()
+    if not keys:
         return F.lit(False)
-    gaps = {n: cells[n][0] - cells[n - 1][0] - 1 for n in range(1, len(cells))}
-    splits = sorted(sorted(filter(gaps.get, gaps), key=gaps.get)[1 - _MAX_RANGES :])
-    spans = zip([0, *splits], [*splits, len(cells)])
-    return F.expr(
-        " OR ".join(f"{key} >= {cells[a][1]}L AND {key} <= {cells[b - 1][2]}L" for a, b in spans)
-    )
+    gaps = {n: keys[n] - keys[n - 1] - 1 for n in range(1, len(keys))}
+    wide = [n for n, gap in gaps.items() if gap * _NARROWEST_GAP > keys[-1] - keys[0]]
+    splits = sorted(nlargest(_MAX_RANGES - 1, wide, gaps.get))
+    if len(keys) == _KEYS_INSPECTED:
+        keys.append(2**63 - 1)
+    spans = pairwise([0, *splits, len(keys)])
+    return F.expr(" OR ".join(f"{key} >= {keys[a]}L AND {key} <= {keys[b - 1]}L" for a, b in spans))

@@ -7,6 +7,7 @@ import pytest
 
 from postpulse.errors import ConfigurationError
 from postpulse.storage.batches import BatchStore, MergeTable, last_write_wins
+from postpulse.storage.clustering import near_keys
 from postpulse.storage.location import TemporaryFolder
 from postpulse.storage.workspace import (
     CHECKPOINT_SETTING,
@@ -74,3 +75,9 @@ def test_compaction_shortens_reads_and_changes_no_result(folder, table):
     assert_rows(merged.read(keys=table("key bigint", [(2,), (9,)])), [(2, "once")])
     folders = {tuple(file.split("/")[-3:-1]) for file in merged.read().inputFiles()}
     assert folders == {("snapshots", "batch=000000"), ("changes", "batch=000003")}
+
+
+@pytest.mark.parametrize("n_keys", [0, 1, 100, 10_000])
+def test_the_ranges_near_some_keys_hold_them_all(spark, n_keys):
+    keys = spark.range(n_keys).selectExpr("xxhash64(id) AS key")
+    assert keys.where(near_keys(keys, "key")).count() == n_keys
