@@ -6,7 +6,7 @@ import logging
 import sys
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from postpulse.errors import PostpulseError
 from postpulse.plans.catalog import JOBS, Job
@@ -16,10 +16,14 @@ from postpulse.storage.location import Location
 RESULT_TABLE = "result"
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Job] = JOBS,
+    about: str = "Engagement statistics and popularity prediction on Spark.",
+) -> int:
     """Run the job named on the command line and return the exit status."""
-    options = vars(_parser().parse_args(arguments))
-    job = JOBS[options.pop("job")]
+    options = vars(_parser(jobs, about).parse_args(arguments))
+    job = jobs[options.pop("job")]
     master, rows_shown = options.pop("master"), options.pop("show")
     stores_itself = "output_dir" in inspect.signature(job).parameters
     result_dir = None if stores_itself else options.pop("output_dir")
@@ -38,12 +42,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="postpulse", description="Engagement statistics and popularity prediction on Spark."
-    )
+def _parser(jobs: Mapping[str, Job], about: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="postpulse", description=about)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,

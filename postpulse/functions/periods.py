@@ -15,7 +15,7 @@ def instant(value: datetime) -> Column:
 
 
 def microseconds(timestamp: Column | str) -> Column:
-    """The time since 1970. Spark can skip Parquet pages by an integer, but not by a zone-less time."""
+    """The time since 1970. Spark skips Parquet pages by an integer, not by a zone-less time."""
     return F.timestamp_diff("MICROSECOND", instant(datetime(1970, 1, 1)), timestamp)
 
 

@@ -51,8 +51,11 @@ class FeedStore:
 
     def add(self, decoded: DataFrame, batch_id: int | None = None) -> None:
         """Store what is new among decoded lines, as the next batch or the given one."""
-        place = F.coalesce(microseconds("ts"), "line_id")
-        lines = decoded.withColumns({"outcome": F.coalesce("record_type", "status"), "place": place})
+        lines = decoded.select(
+            "*",
+            F.coalesce("record_type", "status").alias("outcome"),
+            F.coalesce(microseconds("ts"), "line_id").alias("place"),
+        )
         tally = lines.groupBy("outcome").agg(F.count("*"), F.min("ts"), F.max("ts")).collect()
         accepted, rejected = lines.where("ts IS NOT NULL"), lines.where("ts IS NULL")
         nearby = near_keys(accepted, "place") | near_keys(rejected, "place")

@@ -33,7 +33,7 @@ class HistoryTable:
         self.ledger = self._table.ledger
 
     def update(self, posts: DataFrame, interactions: DataFrame) -> None:
-        """Store new posts as they were known at publication, then rewrite only the rows that differ.
+        """Store new posts as known at publication, then rewrite only the rows that differ.
 
         `posts` must hold every post of each of its authors.
         """

@@ -58,7 +58,7 @@ def negative_binomial_fit(
 
 
 def _spread(bars: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each bar with the columns of its group. The fixed count keeps these few bytes in many tasks."""
+    """Each bar with its group's columns. The fixed count keeps these few bytes in many tasks."""
     tasks = shuffle_partitions(bars.sparkSession)
     return join_groups(bars, groups, keys).repartition(tasks, *keys, "value")
 
@@ -69,7 +69,8 @@ def _with_most_likely_dispersion(
     """Add `estimate`, the logarithm of the only dispersion at which the likelihood stops rising."""
     low, high = map(math.log, _DISPERSION_RANGE)
     search, width, shape = groups.withColumn("low", F.lit(low)), high - low, F.col("shape")
-    slope = F.col("n_posts") * (F.log1p(F.col("mean") / shape) - digamma_rise(shape, F.col("value")))
+    pull = F.log1p(F.col("mean") / shape)
+    slope = F.col("n_posts") * (pull - digamma_rise(shape, F.col("value")))
     rises = F.expr(f"point = 0 OR slope > 0 AND point < {_INTERVALS}")
     for _ in range(_PASSES):
         width /= _INTERVALS

@@ -29,11 +29,13 @@ def analysis_on_revised_posts(
     }
     revised = merge_post_revisions(spark, data_dir, folder.path).select(*data.posts.columns)
     posts = {"collected": data.posts, "revised": revised}
-    findings = map_concurrently(
-        spark, lambda version: analyse(posts[version], data.interactions, folder / runs[version]), runs
-    )
 
-    models = [Trained.on(spark, data_dir, (folder / run / "prediction").path) for run in runs.values()]
+    def analysed(version: str) -> tuple[DataFrame, Trained]:
+        run = folder / runs[version]
+        found = analyse(posts[version], data.interactions, run)
+        return found, Trained.on(spark, data_dir, (run / "prediction").path)
+
+    findings, models = zip(*map_concurrently(spark, analysed, runs))
     changes = _changes(*models)
     rows = [
         found.select(

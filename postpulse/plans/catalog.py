@@ -45,9 +45,14 @@ def _is_job(module: ModuleType, name: str, member: object) -> bool:
     )
 
 
-JOBS: dict[str, Job] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if _is_job(module, name, member)
-}
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of the modules that take a session and an input folder, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if _is_job(module, name, member)
+    }
+
+
+JOBS = jobs_in(*_MODULES)

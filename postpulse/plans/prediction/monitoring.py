@@ -45,8 +45,9 @@ def evaluate_saved_model(
     """Judge and explain a saved model on its train and test posts, and on those fed in since.
 
     Without `examples_dir`, the three sets are labelled by the model's threshold and stored as
-    `examples`. Without `model_file`, a model is fitted on them and saved as `model.json`. With both,
-    nothing is fitted and the input is not read. Writes `overlooked` and `report`, which it returns.
+    `examples`. Without `model_file`, a model is fitted on the train set and saved as `model.json`.
+    With both, nothing is fitted and the input is not read. Writes `overlooked`, the popular posts
+    that the model misses, and `report`, which it returns.
     """
     folder = output_folder(spark, output_dir)
     given = _given_model(spark, model_file)
@@ -133,7 +134,7 @@ def _fitted(train: DataFrame, file: Location, *more_features: str) -> Popularity
 
 
 def _post_sets(data: Dataset, threshold: float | None) -> DataFrame:
-    """Labelled examples with their `post_set`: 'train', 'test', or 'feed' for the feed's new posts."""
+    """Labelled examples with their `post_set`: 'train', 'test', or 'feed' for later posts."""
     reactions = stored_reactions(data.interactions)
     collected = materialize(examples_from(data.posts, reactions, threshold=threshold))
     lines = materialize(decode_by_day(data.feed_lines).drop("payload"))

@@ -150,7 +150,8 @@ def predict_popularity(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Score every held-out post and show whether the prediction was right."""
-    scored = Trained.on(spark, data_dir, model_dir).scored_test.withColumn("outcome", evaluation.outcome())
+    trained = Trained.on(spark, data_dir, model_dir)
+    scored = trained.scored_test.withColumn("outcome", evaluation.outcome())
     return scored.select("post_id", *FEATURES, "label", "probability", "prediction", "outcome")
 
 

@@ -64,7 +64,10 @@ def test_a_feed_run_resumes_takes_new_files_and_feeds_other_jobs(
 
 def test_a_saved_model_is_evaluated_from_storage_alone(spark, awkward_dir, tmp_path, folder):
     first = monitoring.evaluate_saved_model(spark, awkward_dir, folder.path)
-    stored = {"model_file": (folder / "model.json").path, "examples_dir": (folder / "examples").path}
+    stored = {
+        "model_file": (folder / "model.json").path,
+        "examples_dir": (folder / "examples").path,
+    }
     with mock.patch.object(logistic, "fit", side_effect=AssertionError("fitted again")):
         assert_rows(monitoring.evaluate_saved_model(spark, str(tmp_path), **stored), first)
 

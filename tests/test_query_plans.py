@@ -39,7 +39,7 @@ def test_jobs_that_use_the_counts_twice_scan_interactions_once(final_plan, name)
     "name", ["training_examples", "score_new_posts", "full_analysis_run", "repair_prior_engagement"]
 )
 def test_whole_jobs_read_the_raw_interactions_once(spark, awkward_dir, hot_keys, name):
-    read = rows_scanned(spark, lambda: JOBS[name](spark, awkward_dir).collect(), "interactions.parquet")
+    read = rows_scanned(spark, lambda: JOBS[name](spark, awkward_dir), "interactions.parquet")
     assert read == Dataset(spark, awkward_dir).interactions.count()
 
 

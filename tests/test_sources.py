@@ -72,8 +72,9 @@ def test_a_post_that_changes_month_is_never_stored_twice(spark, tmp_path, folder
 
 def test_a_filter_on_months_reaches_the_scan(spark, awkward_dir, capsys):
     Dataset(spark, awkward_dir).posts.where(in_months("created_at", ["2023-12"])).explain()
-    bounds = "GreaterThanOrEqual(created_at,2023-12-01T00:00), LessThan(created_at,2024-01-01T00:00)"
-    assert bounds in capsys.readouterr().out
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(created_at,2023-12-01T00:00)" in plan
+    assert "LessThan(created_at,2024-01-01T00:00)" in plan
 
 
 def test_loading_interactions_again_replaces_both_areas(spark, tmp_path, folder):

@@ -94,7 +94,11 @@ def test_a_saved_model_is_not_fitted_again(run, name):
 
 @pytest.mark.parametrize(
     "change",
-    [{"label_threshold": 3.0}, {"label_metric": "first_day_engagement"}, {"coefficients": {"x": 1}}],
+    [
+        {"label_threshold": 3.0},
+        {"label_metric": "first_day_engagement"},
+        {"coefficients": {"hour_of_day": 1.0}},
+    ],
 )
 def test_a_model_for_other_examples_is_refused(saved, change):
     with pytest.raises(ModelMismatchError):
@@ -139,7 +143,10 @@ def test_segments_part_at_the_month_edge_and_above_the_median(run):
 def test_effects_use_the_sample_deviation_of_the_train_posts(run):
     assert_rows(
         run("feature_effects").select("feature", "odds_ratio_per_unit", "odds_ratio_per_sd"),
-        [("content_length", 3 ** (1 / 16), 3 ** sqrt(5 / 3)), ("prior_engagement", 3, 3 ** sqrt(2))],
+        [
+            ("content_length", 3 ** (1 / 16), 3 ** sqrt(5 / 3)),
+            ("prior_engagement", 3.0, 3 ** sqrt(2)),
+        ],
     )
 
 
@@ -180,8 +187,9 @@ def test_only_balanced_weights_find_a_rare_class(table):
     train = [(0, 1)] * 23 + [(0, 9)] + [(1, 1)] * 3 + [(1, 9)]
     splits = {"train": train, "test": [(1, 9), (1, 1), (0, 1)]}
     rows = [(x, 0, count, split) for split, posts in splits.items() for x, count in posts]
+    examples = table(f"{FEATURES}, engagement bigint, split string", rows)
     assert_rows(
-        selection.compare_class_weights(table(f"{FEATURES}, engagement bigint, split string", rows)),
+        selection.compare_class_weights(examples),
         [("plain", 0, 0, 1, 2, None, 0.0), ("balanced", 1, 1, 0, 1, 0.5, 1.0)],
     )
 
