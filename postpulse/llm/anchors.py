@@ -128,7 +128,8 @@ def _stretches(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[_Stre
             start = bounds[:-1] - texts.offsets[row]
             real = np.flatnonzero(start < counts[row])
             source = doc_ids[rows][row[real]], variants[rows][row[real]]
-            yield _Stretches(mix(anchors[bounds[real]]), *source, start[real], np.diff(bounds)[real])
+            extent = start[real], np.diff(bounds)[real]
+            yield _Stretches(mix(anchors[bounds[real]]), *source, *extent)
 
 
 def _anchors(texts: Ragged, window: int) -> np.ndarray:
@@ -189,7 +190,8 @@ def _place_shared(records: np.ndarray, groups: int) -> np.ndarray:
 def _join_stretches(records: np.ndarray) -> Columns:
     """Join the stretches that follow one another into the same bucket."""
     records = records.take(np.lexsort([records[name] for name in ("start", "variant", "doc_id")]))
-    records = records.take(run_offsets(records["doc_id"], records["variant"], records["start"])[:-1])
+    distinct = run_offsets(records["doc_id"], records["variant"], records["start"])[:-1]
+    records = records.take(distinct)
     start, end = records["start"], records["start"] + records["windows"]
     skipped = np.cumsum(start - np.roll(end, 1), dtype=np.int64)
     runs = run_offsets(

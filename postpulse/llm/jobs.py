@@ -16,8 +16,9 @@ from postpulse.llm import (
     top_k,
     toxicity,
 )
+from postpulse.llm.fingerprints import fingerprints
 from postpulse.llm.pii_patterns import KINDS
-from postpulse.llm.tables import read_corpus_table
+from postpulse.llm.tables import read_corpus_table, training_labels
 from postpulse.llm.training import is_held_out
 
 SEQUENCE_TOKENS = 1024
@@ -134,10 +135,9 @@ def repeated_passages(
     )
 
 
-def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`doc_id` and, as `label`, the named column of the labels that are not held out."""
-    labels = read_corpus_table(spark, data_dir, "labels")
-    return labels.where(~is_held_out()).select("doc_id", F.col(name).alias("label"))
+def document_fingerprints(spark: SparkSession, data_dir: str, samples: int = 64) -> DataFrame:
+    """Give every document a fingerprint from which its likeness to others can be estimated."""
+    return fingerprints(read_corpus_table(spark, data_dir, "documents"), samples=samples)
 
 
 def _verdict(cutoff: float) -> list[Column | str]:

@@ -194,7 +194,7 @@ def _without_near_copies(texts: Ragged) -> np.ndarray:
 
 
 def _fit_tags(words: Words, tags: Ragged, steps: int) -> ToxicityModel:
-    """Only the features of words that were tagged toxic get a weight, which keeps the model small."""
+    """Only the features of words tagged toxic get a weight, which keeps the model small."""
     tokens, random = words.tokens, np.random.default_rng(0)
     seen = sorted_distinct(_features(words)[:, tokens.values[tags.values]].ravel())
     features = pd.Index(seen[seen != _NO_FEATURE])

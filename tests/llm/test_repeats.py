@@ -49,11 +49,11 @@ def test_the_tree_has_every_maximal_repeat_with_all_occurrences(texts, min_lengt
 
     tree = maximal_repeats(Ragged.of_bytes(texts), min_length)
     occurrences = list(zip(tree.segment.tolist(), tree.offset.tolist()))
-    groups = [(length, occurrences[a:b]) for length, a, b in zip(tree.length, tree.first, tree.last)]
+    groups = [(n, occurrences[a:b]) for n, a, b in zip(tree.length, tree.first, tree.last)]
     assert len(groups) == len(expected) + 1
     assert {texts[at[0][0]][at[0][1] :][:length]: set(at) for length, at in groups[1:]} == expected
     assert tree.longest_seen_earlier(np.arange(len(texts))).tolist() == [
-        max((len(r) for r, at in expected.items() if here in at and min(at)[0] < here[0]), default=0)
+        max([0] + [len(r) for r, at in expected.items() if here in at and min(at)[0] < here[0]])
         for here in occurrences
     ]
 
@@ -93,7 +93,7 @@ def test_text_stays_valid_and_other_columns_pass_through(table):
 
 
 def test_groups_list_all_occurrences(table):
-    rows = [(1, "<the quick fox>"), (2, "[the quick fox]"), (3, "a quick fog, my quick fob"), (4, None)]
+    rows = enumerate(["<the quick fox>", "[the quick fox]", "a quick fog, my quick fob", None], 1)
     groups = defaultdict(set)
     for row in repeat_groups(table(DOCS, rows), min_length=8).collect():
         groups[row.group_id].add(row[1:])

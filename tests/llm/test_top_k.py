@@ -2,7 +2,6 @@
 
 import math
 import random
-from pathlib import Path
 
 import duckdb
 import pytest
@@ -17,7 +16,7 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 
 def brute_force(queries, candidates, k):
     for query_id, query in queries:
-        scores = [(-math.sumprod(query, v), vec_id) for vec_id, v in candidates if vec_id != query_id]
+        scores = [(-math.sumprod(query, vector), n) for n, vector in candidates if n != query_id]
         for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1):
             yield query_id, rank, vec_id, -score
 
@@ -45,7 +44,8 @@ def test_odd_rows_and_fewer_candidates_than_asked_for(table):
     ]
     embeddings = table("vec_id bigint, embedding array<float>, vector int", [(*r, 0) for r in rows])
     vectors = quantize(embeddings, 4).selectExpr("*", "1 AS floor", "2 AS score")
-    assert_rows(top_k(vectors.where("vec_id = 1"), vectors, 5), [(1, 1, 2, 8), (1, 2, 3, 0), (1, 3, 8, -4)])
+    found = top_k(vectors.where("vec_id = 1"), vectors, 5)
+    assert_rows(found, [(1, 1, 2, 8), (1, 2, 3, 0), (1, 3, 8, -4)])
 
 
 def test_empty_tables(table):
@@ -60,6 +60,6 @@ def test_overflow_is_refused(table):
 
 def test_the_job_matches_its_sql(spark, sample_dir):
     with duckdb.connect() as connection:
-        connection.read_parquet(str(Path(sample_dir, "embeddings.parquet"))).create_view("embeddings")
+        connection.read_parquet(f"{sample_dir}/embeddings.parquet").create_view("embeddings")
         expected = connection.sql(jobs.NEAREST_VECTORS_SQL).fetchall()
     assert_rows(jobs.nearest_vectors(spark, sample_dir), expected)
