@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm import jobs, near_duplicates, pii, repeats, toxicity
-from postpulse.llm.tables import table_path
+from postpulse.llm.tables import table_path, training_labels
 from postpulse.llm.tasks import releasing_shuffles
 from postpulse.storage.workspace import output_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not. Null and empty texts stay."""
-    model = toxicity.fit_toxicity_model(docs, jobs.training_labels(spark, sf_dir, "toxic"))
+    model = toxicity.fit_toxicity_model(docs, training_labels(spark, sf_dir, "toxic"))
     return model.score(_boxed(docs)).where(F.col("score") < jobs.TOXIC_FROM).select("row.*")
 
 
