@@ -84,7 +84,7 @@ def run(spark, saved, tmp_path_factory):
 @pytest.fixture
 def five_posts(table):
     rows = [(10, 0, 0, 0), (20, 0, 2, 0), (20, 0, 2, 0), (30, 1, 4, 1), (50, 9, 12, 1)]
-    return table(f"{FEATURES}, engagement bigint, label int", rows)
+    return table(f"{FEATURES}, engagement bigint, label int", rows).selectExpr("*", "2D threshold")
 
 
 @pytest.mark.parametrize("name", REUSING)
