@@ -136,9 +136,9 @@ def drop_near_duplicates(
 def _listed_rows(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """One row of `docs` for each `doc_id` and `digest`. Inside a struct, null ids match too."""
     key = F.struct("doc_id", _digest().alias("digest"))
-    found = docs.select(F.struct("*").alias("row"), key.alias("key")).join(
-        listed.select(F.struct("doc_id", "digest").alias("key")), "key", "semi"
-    )
+    # The list grows with the corpus, so it is never broadcast.
+    keys = listed.select(F.struct("doc_id", "digest").alias("key")).hint("merge")
+    found = docs.select(F.struct("*").alias("row"), key.alias("key")).join(keys, "key", "semi")
     return found.dropDuplicates(["key"]).select("row.*")
 
 
@@ -179,7 +179,7 @@ def _classify(
     firsts = rows.groupBy("root").agg(
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
     )
-    return rows, firsts.select("root", "first.doc_id", "first.digest")
+    return rows, materialize(firsts.select("root", "first.doc_id", "first.digest"))
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
