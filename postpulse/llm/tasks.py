@@ -25,11 +25,18 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 # Working memory is a small multiple of this, or of a single text that is longer.
 CHUNK_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _equipped_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, whether or not it is installed on them."""
+def prepare_executors(spark: SparkSession) -> None:
+    """Let the executors import this library, and bound the batches that they hand to Python.
+
+    A bound that the session sets itself is left alone.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
     context, root = spark.sparkContext, Path(postpulse.__file__).parent
     with SESSION_LOCK:
         # A library that runs from an archive came by --py-files, and is there already.
@@ -74,7 +81,7 @@ def map_batches(
     df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn the batches of each partition into any number of batches of `schema`."""
-    ship_library(df.sparkSession)
+    prepare_executors(df.sparkSession)
     types = arrow_schema(schema)
     return df.mapInArrow(
         lambda batches: (record_batch(columns, types) for columns in work(batches)), schema
@@ -137,7 +144,7 @@ def with_text_columns(
 
     Only that column travels to Python, where a null arrives as an empty row.
     """
-    ship_library(df.sparkSession)
+    prepare_executors(df.sparkSession)
     types = arrow_schema(schema)
 
     @F.arrow_udf(schema)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.errors import PostpulseError
-from postpulse.llm.tasks import Columns, arrow_schema, record_batch, ship_library
+from postpulse.llm.tasks import Columns, arrow_schema, prepare_executors, record_batch
 from postpulse.session import shuffle_partitions
 from postpulse.storage.workspace import materialize
 
@@ -96,7 +96,7 @@ def _score_blocks(
 ) -> DataFrame:
     """Score each block of queries against each block of candidates, and return the summaries."""
     spark, types = queries.sparkSession, arrow_schema(schema)
-    ship_library(spark)
+    prepare_executors(spark)
     tile = ["query_block", "candidate_block"]
     tasks = min(math.prod(blocks), shuffle_partitions(spark))
 
