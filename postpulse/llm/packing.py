@@ -112,9 +112,13 @@ def _sequences_needed(waiting: np.ndarray, gaps: np.ndarray) -> int:
     """How many more sequences any packing must open, so that none is opened in vain.
 
     The pieces from a given length up fit only gaps from that length up, by volume and by number.
+    Pieces of over a half, and then of over a third, get their sequences before any others do, so
+    that shorter pieces try the gaps beside them first.
     """
     capacity, sizes, needed = len(gaps) - 1, np.arange(len(gaps)), 0
-    for least in np.flatnonzero(waiting).tolist():
+    lengths = np.flatnonzero(waiting)
+    bar = next(bar for bar in (capacity / 2, capacity / 3, 0) if lengths[-1] > bar)
+    for least in lengths[lengths > bar].tolist():
         volume = int((waiting[least:] - gaps[least:]) @ sizes[least:])
         number = int(waiting[least:].sum() - gaps[least:] @ (sizes[least:] // least))
         needed = max(needed, -(-volume // capacity), -(-number // (capacity // least)))
