@@ -165,10 +165,10 @@ def _classify(
     with_sketches = with_text_columns(
         docs, lambda texts: [method.sketch(Words.of(texts).hashes())], "sketch array<bigint>"
     )
-    share = (F.octet_length("text") + _TEXT_OVERHEAD) / block_bytes
+    share = ((F.octet_length("text") + _TEXT_OVERHEAD) / block_bytes).alias("share")
     digest = _digest().alias("digest")
     with releasing_shuffles(docs.sparkSession):
-        sketched = materialize(with_sketches.select("doc_id", digest, share.alias("share"), "sketch"))
+        sketched = materialize(with_sketches.select("doc_id", digest, share, "sketch"))
         members = materialize(_group_members(sketched))
         texts = materialize(_listed_rows(docs, members).select(digest, "text"))
 
@@ -188,11 +188,14 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _group_members(sketched: DataFrame) -> DataFrame:
-    """Each text that shares a sketch, once for each `leader`, and the `blocks` its group needs."""
-    first_row = F.min("doc_id").alias("doc_id"), F.min("share").alias("share")
-    distinct = materialize(sketched.groupBy("digest").agg(*first_row, F.first("sketch").alias("all")))
-    buckets = distinct.select("digest", F.explode("all").alias("bucket"))
-    leaders = buckets.groupBy("bucket").agg(F.min("digest").alias("leader"), F.count("*").alias("n"))
+    """Each text that shares a sketch, once for each `leader`, and the `blocks` its group needs.
+
+    `share` is the part of a block that the text takes up.
+    """
+    first_row = ("min(doc_id) AS doc_id", "min(share) AS share", "first(sketch) AS sketch")
+    distinct = materialize(sketched.groupBy("digest").agg(*map(F.expr, first_row)))
+    buckets = distinct.select("digest", F.explode("sketch").alias("bucket"))
+    leaders = buckets.groupBy("bucket").agg(F.expr("min(digest) leader"), F.expr("count(*) n"))
     met = join_skewed(buckets, leaders.where("n > 1"), ["bucket"], "digest")
     groups = met.groupBy("digest").agg(F.collect_set("leader").alias("leaders"))
     members = materialize(
@@ -241,7 +244,9 @@ def _compare(tiles: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFr
     """The confirmed links between the classes that meet in each tile."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
+        for unordered in batches:
+            # Which links are emitted depends on the order, and a retried task must emit the same.
+            batch = unordered.sort_by([(key, "ascending") for key in ("tile", "digest", "probes")])
             words = list(Words.of(Ragged.of_bytes(batch["text"])).hashes())
             roots, probes = np.asarray(batch["root"]), np.asarray(batch["probes"])
             bounds = run_offsets(np.asarray(batch["tile"]))
