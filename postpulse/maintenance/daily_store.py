@@ -7,10 +7,12 @@ from postpulse.functions.numeric import pearson, sample_variance, zero_if_null
 from postpulse.functions.posts import is_reaction
 from postpulse.maintenance.history_table import posts_by_authors_of
 from postpulse.models.logistic import PopularityModel
-from postpulse.operators.engagement import METRICS, join_posts, like_and_comment_counts
-from postpulse.operators.examples import new_post_features
+from postpulse.operators import history
+from postpulse.operators.engagement import METRICS, like_and_comment_counts
+from postpulse.operators.examples import with_features
 from postpulse.operators.outliers import LIKE_CUTOFF
 from postpulse.operators.relational import union_all
+from postpulse.session import map_concurrently
 from postpulse.sources.feed import ACCEPTED, decode_lines
 from postpulse.sources.schemas import FEED_LINES, INTERACTIONS, POSTS
 from postpulse.storage.batches import MergeTable
@@ -76,10 +78,11 @@ def new_records(
             "collected_at": F.least(F.greatest("ts", day_start), day_end),
         }
     )
-    return (
-        unknown(records.where("kind = 'post'"), "post_id", posts),
-        unknown(records.where("kind != 'post'"), "interaction_id", interactions),
+    kinds = (
+        (records.where("kind = 'post'"), "post_id", posts),
+        (records.where("kind != 'post'"), "interaction_id", interactions),
     )
+    return tuple(map_concurrently(lines.sparkSession, lambda kind: unknown(*kind), kinds))
 
 
 class DailyStore:
@@ -114,9 +117,8 @@ class DailyStore:
         posts, interactions = new_records(lines, *stored)
         theirs = posts_by_authors_of(posts, stored[0].unionByName(posts))
         reactions = stored[1].unionByName(interactions).where(is_reaction())
-        on_theirs = join_posts(reactions, theirs.select("post_id"))
-        history = materialize(on_theirs.select("interaction_id", "post_id", "ts"))
-        predictions = materialize(model.score(new_post_features(posts, theirs, history)))
+        received = materialize(history.received(theirs, reactions))
+        predictions = materialize(model.score(with_features(posts, received)))
 
         batch_id, increments = self._counts.ledger.next_number(), _increments(posts, interactions)
         rejected = lines.where(F.col("status") != ACCEPTED)

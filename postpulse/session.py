@@ -4,6 +4,7 @@ import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -107,5 +108,6 @@ def map_concurrently(
 ) -> list[Result]:
     """Run independent Spark actions side by side, so that short stages share the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        target = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, target(action), item) for item in items]
         return [future.result() for future in futures]
