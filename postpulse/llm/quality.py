@@ -35,6 +35,9 @@ _ECHO_REACH = 24
 _CHUNKS_AT_ONCE = 128
 _BATCH_DOCUMENTS, _BATCH_CHUNKS = 48, 3
 
+# Very short texts are rare, so some of each batch are shown with shortened chunks.
+_SHORTENED_DOCUMENTS = 7
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -93,7 +96,10 @@ def train_network(sample: LabelledTexts, steps: int) -> QualityModel:
             texts = random.choice(len(chunks), _BATCH_DOCUMENTS, p=chances)
             bounds = chunks.offsets[texts, None], chunks.offsets[texts + 1, None]
             picked = random.integers(*bounds, (_BATCH_DOCUMENTS, _BATCH_CHUNKS))
-            optimiser.step(_gradients(weights, chunks.values[picked], sample.labels[texts]))
+            batch = chunks.values[picked]
+            for own_chunks in batch[:_SHORTENED_DOCUMENTS]:
+                own_chunks[:, random.integers(2 * _WIDTH, _STRIDE) :] = _PADDING
+            optimiser.step(_gradients(weights, batch, sample.labels[texts]))
     return QualityModel(weights)
 
 
