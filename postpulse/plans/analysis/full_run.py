@@ -1,6 +1,5 @@
 """Statistics, relationship tests and popularity prediction in one resumable run."""
 
-import hashlib
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,11 +36,8 @@ def full_analysis_run(
 
 
 def run_name(data: Dataset, *tables: str) -> str:
-    """The folder for a run on these tables as they are now. They are validated first."""
-    for table in tables:
-        data.read(table)
-    state = " ".join(data.location(table).fingerprint() for table in tables)
-    return f"runs/{hashlib.sha256(state.encode()).hexdigest()[:16]}"
+    """The folder for a run on these tables as they are now."""
+    return f"runs/{data.fingerprint(*tables)}"
 
 
 def publish(folder: Location, name: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators.engagement import stored_reactions
 from postpulse.plans.prediction.training import MODEL_FILE, load_model
+from postpulse.sources.deliveries import FileLog
 from postpulse.sources.tables import Dataset
 from postpulse.storage.workspace import output_folder
 from postpulse.streaming.alerts import LikeAlerts
@@ -113,9 +114,11 @@ def stream_model_update(
     It predicts popularity within a post's first day, and the file says so.
     """
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    updater, rows = ModelUpdater(folder, training_days), arrivals(data.posts, data.interactions)
-    for stream in replay_in_order(rows, "arrived_at", folder, updates):
-        updater.catch_up(stream, replay_partitions(rows))
+    updater, tables = ModelUpdater(folder, training_days), ("posts", "interactions")
+    for new in FileLog(folder).new_rows(data, *tables):
+        rows, identity = arrivals(*new), data.fingerprint(*tables)
+        for stream in replay_in_order(rows, identity, "arrived_at", folder, updates):
+            updater.catch_up(stream, replay_partitions(rows))
     if model := updater.model:
         model.save(folder / MODEL_FILE)
     return updater.result()

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from postpulse.session import small_table
 from postpulse.sources import schemas
 from postpulse.sources.tables import Dataset, conform
 from postpulse.storage.batches import BatchStore
@@ -23,14 +24,14 @@ def new_delivery(data: Dataset, table: str, seen: DataFrame) -> Delivery | None:
     """The files of a table that are not among those `seen`, or have been rewritten since."""
     data.read(table)
     location = data.location(table)
-    files = location.files().join(seen, seen.columns, "left_anti")
-    paths = [row.path for row in files.select("path").collect()]
-    if not paths:
+    files = location.files().join(seen, seen.columns, "left_anti").collect()
+    if not files:
         return None
     # Columns that are stored in the names of folders are found only from the table's root.
     root = {"basePath": location.path} if location.is_folder() else {}
-    rows = data.spark.read.options(**root).parquet(*paths)
-    return Delivery(files, conform(rows, schemas.BY_TABLE[table], location.path))
+    rows = data.spark.read.options(**root).parquet(*sorted(file.path for file in files))
+    checked = conform(rows, schemas.BY_TABLE[table], location.path)
+    return Delivery(small_table(data.spark, files, FILES), checked)
 
 
 class FileLog:

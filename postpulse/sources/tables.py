@@ -1,5 +1,7 @@
 """Reading the input tables with fixed schemas."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, IntegralType, LongType, StructType
 
@@ -63,6 +65,13 @@ class Dataset:
             self._opened[table] = read_table(self.spark, location.path, schemas.BY_TABLE[table])
         return self._opened[table]
 
+    def fingerprint(self, *tables: str) -> str:
+        """A short digest of the files that these tables have now. They are validated first."""
+        for table in tables:
+            self.read(table)
+        state = " ".join(self.location(table).fingerprint() for table in tables)
+        return hashlib.sha256(state.encode()).hexdigest()[:16]
+
     @property
     def posts(self) -> DataFrame:
         """One row per collected post."""

@@ -61,20 +61,23 @@ def replay(data: Dataset, table: str, job_folder: Location, batches: int = BATCH
 
 
 def replay_in_order(
-    rows: DataFrame, arrival: str, job_folder: Location, batches: int = BATCHES
+    rows: DataFrame, identity: str, arrival: str, job_folder: Location, batches: int = BATCHES
 ) -> Iterator[DataFrame]:
     """Deliver rows in successive spans of their `arrival` time, yielding the stream after each.
 
-    A later call on the same folder goes on after the last span that was delivered.
+    A later call with the same `identity` goes on after the last span that was delivered. Under
+    another, all its rows are delivered, however early they are; the job must drop repeats.
     """
     schema = rows.schema.toNullable().toDDL()
     inbox = BatchStore(job_folder / "replay", {"arrivals": schema})
-    files = (inbox.folder / "arrivals" / "*").path
-    n_delivered = inbox.ledger.next_number()
-    pending = TimeWindow.after(inbox.ledger.last_note())
-    windows = time_windows(rows, arrival, max(1, batches - n_delivered), pending)
-    for number, window in enumerate(windows, n_delivered):
-        inbox.append(number, {"arrivals": rows.where(window.holds(arrival))}, window.as_note())
+    files, note = (inbox.folder / "arrivals" / "*").path, inbox.ledger.last_note()
+    if note.get("identity") == identity:
         yield read_stream(rows.sparkSession, files, schema)
-    if n_delivered and not windows:
+    else:
+        note = {"identity": identity, "spans": 0}
+    remaining = max(1, batches - note["spans"])
+    for window in time_windows(rows, arrival, remaining, TimeWindow.after(note)):
+        note |= {**window.as_note(), "spans": note["spans"] + 1}
+        span = rows.where(window.holds(arrival))
+        inbox.append(inbox.ledger.next_number(), {"arrivals": span}, note)
         yield read_stream(rows.sparkSession, files, schema)

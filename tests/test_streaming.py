@@ -203,19 +203,19 @@ def test_the_model_is_judged_before_it_learns_and_follows_a_change(folder, posts
     )
 
 
-def test_early_and_late_reactions_reach_the_labels(folder, posts, interactions):
-    job, stream = ModelUpdater(folder), arrivals(posts.stream, interactions.stream)
-    interactions.deliver([like(1, at("10:00"), post_id=1)])
-    job.catch_up(stream)
-    posts.deliver([(post_id, None, "", at("09:00")) for post_id in range(1, 6)])
-    interactions.deliver([like(2, at("09:00", day=2), post_id=-1)])
-    job.catch_up(stream)
-    assert job.model.intercept == pytest.approx(math.log(1 / 4))
-
-    interactions.deliver([like(3, at("10:00"), post_id=2, delay=timedelta(days=7))])
-    job.catch_up(stream)
-    assert job.model.intercept == pytest.approx(math.log(2 / 3))
-    assert (job.model.label_metric, job.model.label_threshold) == ("first_day_engagement", 0)
+def test_early_and_late_reactions_reach_the_labels(spark, tmp_path, folder):
+    def model_after(name, reactions, posts=()):
+        write_file(tmp_path / "interactions.parquet" / f"{name}.parquet", "interactions", reactions)
+        write_file(tmp_path / "posts.parquet" / f"{name}.parquet", "posts", posts)
+        stream_model_update(spark, str(tmp_path), folder.path, updates=1)
+        return ModelUpdater(folder).model
+
+    model_after("early", [like(1, at("10:00")), like(2, at("09:00", day=2), post_id=-1)])
+    model = model_after("posts", [], [(post_id, None, "", at("09:00")) for post_id in range(1, 6)])
+    assert model.intercept == pytest.approx(math.log(1 / 4))
+    model = model_after("late", [like(3, at("10:00"), post_id=2, delay=timedelta(days=7))])
+    assert model.intercept == pytest.approx(math.log(2 / 3))
+    assert (model.label_metric, model.label_threshold) == ("first_day_engagement", 0)
 
 
 def test_the_updated_model_resumes_and_beats_guessing(spark, sample_dir, folder):
