@@ -90,7 +90,7 @@ def quality_scores(spark: SparkSession, data_dir: str, cutoff: float = 0.3) -> D
     """Learn quality from the labels that are not held out, and score every document."""
     docs = read_corpus_table(spark, data_dir, "documents")
     model = quality.fit_quality_model(docs, training_labels(spark, data_dir, "quality"))
-    return model.score(docs).select(*_verdict(cutoff))
+    return model.score(docs).select(*_decision(cutoff))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, cutoff: float = TOXIC_FROM) -> DataFrame:
@@ -98,7 +98,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str, cutoff: float = TOXIC_FR
     docs = read_corpus_table(spark, data_dir, "documents")
     model = toxicity.fit_toxicity_model(docs, training_labels(spark, data_dir, "toxic"))
     spans = _listed("toxic_spans", "start", "end").alias("toxic_spans")
-    return model.score(docs).select(*_verdict(cutoff), spans)
+    return model.score(docs).select(*_decision(cutoff), spans)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str, samples: int = 64)
     return fingerprints(read_corpus_table(spark, data_dir, "documents"), samples=samples)
 
 
-def _verdict(cutoff: float) -> list[Column | str]:
+def _decision(cutoff: float) -> list[Column | str]:
     predicted = (F.col("score") >= cutoff).cast("int").alias("predicted")
     return ["doc_id", is_held_out().alias("held_out"), "score", predicted]
 
