@@ -3,7 +3,15 @@
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, IntegralType, LongType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    LongType,
+    StructType,
+)
 
 from postpulse.errors import SchemaError
 from postpulse.sources import schemas
@@ -13,7 +21,7 @@ from postpulse.storage.location import Location
 def conform(df: DataFrame, schema: str, name: str) -> DataFrame:
     """Exactly the columns of `schema`, or a `SchemaError` that lists every mismatch.
 
-    Extra columns are dropped and narrower integers are widened. Nothing else is converted, since
+    Extra columns are dropped and narrower numbers are widened. Nothing else is converted, since
     a cast would hide a broken export behind nulls or shifted times.
     """
     found = {field.name: field.dataType for field in df.schema}
@@ -33,7 +41,10 @@ def conform(df: DataFrame, schema: str, name: str) -> DataFrame:
 
 
 def _fits(found: DataType, expected: DataType) -> bool:
-    return found == expected or (expected == LongType() and isinstance(found, IntegralType))
+    if isinstance(found, ArrayType) and isinstance(expected, ArrayType):
+        return _fits(found.elementType, expected.elementType)
+    narrower = {LongType(): IntegralType, DoubleType(): FloatType}
+    return found == expected or isinstance(found, narrower.get(expected, ()))
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
