@@ -9,8 +9,7 @@ from postpulse.storage.location import Location
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string",
-    "labels": "doc_id bigint, quality bigint, toxic bigint",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<double>",
 }
 
 
@@ -26,5 +25,6 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
 
 def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`doc_id` and, as `label`, the named column of the labels that are not held out."""
-    labels = read_corpus_table(spark, data_dir, "labels")
+    path = table_path(spark, data_dir, "labels")
+    labels = read_table(spark, path, f"doc_id bigint, {name} bigint")
     return labels.where(~is_held_out()).select("doc_id", F.col(name).alias("label"))

@@ -6,13 +6,13 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from postpulse.llm.tables import SCHEMAS
 from postpulse.session import small_table
 from postpulse.storage.location import Location
 from tests.llm.corpus import edited, insulting, odd_rows, prose
 
 # The last three columns are named like some that the operators add.
 DOCUMENTS = "doc_id bigint, text string, n_chars bigint, score string, row int, kept int"
+LABELS = "doc_id bigint, toxic int"
 
 _chance = random.Random(0)
 CLEAN = {n: prose(_chance, 100) for n in range(200)}
@@ -29,9 +29,9 @@ PLANTED = {
 
 def write_corpus(spark, folder, rows):
     documents = [(doc_id, text, text and len(text) or None, None, 1, 2) for doc_id, text in rows]
-    labels = [(doc_id, None, int(doc_id in TOXIC)) for doc_id, _ in rows]
+    labels = [(doc_id, int(doc_id in TOXIC)) for doc_id, _ in rows]
     (folder / "documents.parquet").write_table(small_table(spark, documents, DOCUMENTS))
-    (folder / "labels.parquet").write_table(small_table(spark, labels, SCHEMAS["labels"]))
+    (folder / "labels.parquet").write_table(small_table(spark, labels, LABELS))
     return folder.path
 
 
