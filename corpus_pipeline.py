@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder. All
-but the last return documents with the columns that they were given.
+but the last return documents with the columns that they were given, whatever those are called
+and whether or not they are null. Texts of any length are read in full. Rows with a null or repeated
+id are judged by their text, and of repeated rows the second stage keeps one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from postpulse.storage.workspace import output_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not. Null and empty texts stay."""
+    """Drop the documents that are more likely toxic than not. A null text has no toxic words."""
     model = toxicity.fit_toxicity_model(docs, training_labels(spark, sf_dir, "toxic"))
     return model.score(_boxed(docs)).where(F.col("score") < jobs.TOXIC_FROM).select("row.*")
 
