@@ -24,7 +24,7 @@ from postpulse.llm.pii_patterns import (
 )
 from postpulse.llm.pii_tagger import Tagger, train_tagger
 from postpulse.llm.tasks import with_text_columns
-from postpulse.llm.training import sample_texts
+from postpulse.llm.training import fit_in_task, sample_texts
 
 _INVENTED_EXAMPLES = 6_000
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
@@ -52,7 +52,8 @@ def fit_tagger(
     """
     texts = sample_texts(docs, max_documents, max_bytes).to_strings()
     matched = ((text, pattern_spans(text)) for text in texts)
-    return train_tagger([*labelled, *matched, *invented_examples(texts, _INVENTED_EXAMPLES)], steps)
+    examples = [*labelled, *matched, *invented_examples(texts, _INVENTED_EXAMPLES)]
+    return fit_in_task(docs.sparkSession, lambda: train_tagger(examples, steps))
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:

@@ -18,6 +18,7 @@ from postpulse.llm.training import (
     Adam,
     LabelledTexts,
     Weights,
+    fit_in_task,
     sample_labelled,
 )
 
@@ -75,7 +76,8 @@ def fit_quality_model(
     At most `max_documents` texts of `max_bytes` in all are sampled. Null ids and labels are
     ignored. Without any labelled text, the model scores everything 0.5.
     """
-    return train_network(sample_labelled(docs, labels, max_documents, max_bytes), steps)
+    sample = sample_labelled(docs, labels, max_documents, max_bytes)
+    return fit_in_task(docs.sparkSession, lambda: train_network(sample, steps))
 
 
 def train_network(sample: LabelledTexts, steps: int) -> QualityModel:

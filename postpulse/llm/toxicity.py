@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame
 
 from postpulse.llm.arrays import Ragged, mix, run_offsets, sigmoid, sorted_distinct
 from postpulse.llm.tasks import with_text_columns
-from postpulse.llm.training import MAX_BYTES, MAX_DOCUMENTS, Adam, LabelledTexts, sample_labelled
+from postpulse.llm.training import (
+    MAX_BYTES,
+    MAX_DOCUMENTS,
+    Adam,
+    LabelledTexts,
+    fit_in_task,
+    sample_labelled,
+)
 from postpulse.llm.words import Words, starts_character
 
 _PREFIX_LENGTHS = np.arange(3, 9)
@@ -89,7 +96,8 @@ def fit_toxicity_model(
     ignored. If the sample shows no cue, no word is toxic and all documents score the share of toxic
     labels; without any label, they score below 0.5.
     """
-    return train_field(sample_labelled(docs, labels, max_documents, max_bytes), steps)
+    sample = sample_labelled(docs, labels, max_documents, max_bytes)
+    return fit_in_task(docs.sparkSession, lambda: train_field(sample, steps))
 
 
 def train_field(sample: LabelledTexts, steps: int) -> ToxicityModel:

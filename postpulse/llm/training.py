@@ -1,16 +1,20 @@
 """What the learnt operators share: a bounded sample to learn from, and an optimiser.
 
-A model is fitted in one process, on at most `max_documents` whole texts of `max_bytes` in all. It
+A model is fitted by one task, on at most `max_documents` whole texts of `max_bytes` in all. It
 is then broadcast, and the cluster applies it to every document.
 """
 
+import pickle
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.arrays import Ragged
+from postpulse.llm.tasks import map_batches
 from postpulse.operators.relational import union_all
 from postpulse.session import small_table
 from postpulse.storage.workspace import materialize, scratch_scope
@@ -18,6 +22,7 @@ from postpulse.storage.workspace import materialize, scratch_scope
 MAX_DOCUMENTS = 4_000
 MAX_BYTES = 10 << 20
 
+Model = TypeVar("Model")
 Weights = dict[str, np.ndarray]
 
 
@@ -83,6 +88,16 @@ def _fetch(docs: DataFrame, ids: list[int], max_bytes: int) -> tuple[list[int],
     return table["doc_id"].to_pylist(), Ragged.of_bytes(table["text"].combine_chunks())
 
 
+def fit_in_task(spark: SparkSession, fit: Callable[[], Model]) -> Model:
+    """Run a fit on an executor, which has the working memory for it, and fetch the small model."""
+
+    def work(batches):
+        return ([[pickle.dumps(fit())]] for _ in batches)
+
+    (row,) = map_batches(spark.range(1, numPartitions=1), work, "model binary").collect()
+    return pickle.loads(row.model)
+
+
 class Adam:
     """Adam (Kingma and Ba, 2015) over named arrays, with a rate that falls to zero at the end."""
 
