@@ -1,8 +1,8 @@
 """Finding the passages that recur across documents, and removing all but their first occurrence.
 
-The segments that may recur are dealt into buckets (see `anchors`). A task builds the enhanced suffix
-array of a few buckets at a time, and reads their maximal repeats, with all occurrences, off its
-interval tree (see `suffix_array`).
+The segments that may recur are dealt into buckets (see `anchors`). A task builds the enhanced
+suffix array of a few buckets at a time, and reads their maximal repeats, with all occurrences, off
+its interval tree (see `suffix_array`).
 
 A bucket that is too large for one array, such as that of a line in a third of all documents, is cut
 into slices. A slice settles every window but its own first occurrence of each. Only those are then
@@ -41,9 +41,9 @@ def remove_repeats(
 ) -> DataFrame:
     """Remove each byte inside `min_length` bytes that also occur under a smaller `doc_id`.
 
-    Adds `kept` (the remaining bytes), `n_removed` and `n_spans` (maximal removed runs), and replaces
-    `text` by what remains, without the characters that a cut went through. Repeats are judged on
-    the input and never cross documents.
+    Adds `kept` (the remaining bytes), `n_removed` and `n_spans` (maximal removed runs). `text`
+    becomes what remains, without the characters that a cut went through. Repeats are judged on the
+    input and never cross documents.
 
     A null text keeps nothing and stays null. Rows that share an id remove nothing from each other,
     and a row without an id takes no part. Other columns pass through, except those that are
@@ -107,6 +107,8 @@ def _scan_buckets(
     length = F.col("windows") + (min_length - 1)
     segments = materialize(shared_segments(docs, min_length).withColumn("length", length))
     sizes = segments.groupBy("bucket").agg(F.ceil(F.sum("length") / slice_bytes).alias("slices"))
+    # Stored, the few oversized buckets have a known size, by which Spark may broadcast them.
+    oversized = materialize(sizes.where("slices > 1"))
     own_slice = F.pmod(F.xxhash64(*_ROW, "start"), F.col("slices"))
     segment = F.struct(
         "start",
@@ -115,7 +117,7 @@ def _scan_buckets(
         F.isnotnull("slices").alias("sliced"),
     )
     wanted = (
-        join_skewed(segments, sizes.where("slices > 1"), ["bucket"], "doc_id", "left")
+        join_skewed(segments, oversized, ["bucket"], "doc_id", "left")
         .groupBy(*_ROW)
         .agg(F.collect_list(segment).alias("segments"))
     )
