@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 import postpulse
 from postpulse.llm.arrays import Ragged, run_offsets
-from postpulse.session import SESSION_LOCK, overridden, shuffle_partitions
+from postpulse.session import SESSION_LOCK, overridden
 from postpulse.storage.workspace import temporary_folder
 
 Columns = Sequence[np.ndarray | pa.Array | list]
@@ -101,7 +101,7 @@ def map_groups(
     The last column is a text or binary, of which a batch holds about `batch_bytes`. With `whole` a
     batch never splits a group, so the caller must have bounded their size.
     """
-    grouped = df.repartition(shuffle_partitions(df.sparkSession), key).sortWithinPartitions(key)
+    grouped = df.repartition(key).sortWithinPartitions(key)
 
     def regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
