@@ -6,12 +6,11 @@ its interval tree (see `suffix_array`).
 
 A bucket that is too large for one array, such as that of a line in a third of all documents, is cut
 into slices. A slice settles every window but its own first occurrence of each. Only those are then
-compared across slices, so the removal stays exact.
+compared across slices, so the removal stays exact. `repeat_groups` lists the repeats instead.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,7 @@ SLICE_BYTES = 1 << 20
 _ARRAY_BYTES = 40 << 10
 
 # `variant` is a hash of the text, which tells apart different rows that share an id.
-_ROW = ["doc_id", "variant"]
+ROW_KEY = ["doc_id", "variant"]
 
 
 def remove_repeats(
@@ -50,23 +49,15 @@ def remove_repeats(
     replaced; an empty table stays empty.
     """
     with releasing_shuffles(docs.sparkSession):
-        found = materialize(
-            _scan_buckets(
-                docs,
-                partial(_removals, min_length=min_length),
-                "doc_id bigint, variant int, start int, end int, unsettled binary",
-                min_length,
-                slice_bytes,
-            )
-        )
+        found = materialize(_scan_buckets(searchable(docs, min_length), min_length, slice_bytes))
     seen_earlier = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("unsettled"))
     across_slices = found.dropna().withColumn("seen", seen_earlier).where("seen").drop("seen")
     removals = found.where(F.isnull("unsettled")).union(across_slices)
 
     boxed = docs.select(F.struct("*").alias("row"), "doc_id", F.hash("text").alias("variant"))
     text, parts, untouched = F.col("row.text"), F.col("parts"), F.isnull("parts")
-    cut = boxed.join(_remainders(removals), _ROW, "left").withColumn(
-        "parts", _excerpts(text, F.col("remainders"), lambda _, part: part.cast("string"))
+    cut = boxed.join(_remainders(removals), ROW_KEY, "left").withColumn(
+        "parts", excerpts(text, F.col("remainders"), lambda _, part: part.cast("string"))
     )
     mended = F.transform(parts, lambda part: F.btrim(F.make_valid_utf8(part), F.lit("�")))
     kept = F.coalesce(F.array_join(parts, ""), text, F.lit("")).cast("binary")
@@ -81,35 +72,21 @@ def remove_repeats(
     return restored(result, ["kept", "n_removed", "n_spans"])
 
 
-def repeat_groups(
-    docs: DataFrame, min_length: int = MIN_LENGTH, slice_bytes: int = SLICE_BYTES
-) -> DataFrame:
-    """The maximal repeats that span two ids: `group_id`, `length`, and a row per occurrence.
-
-    An occurrence is a `doc_id` and a `start` in bytes, and `group_id` is a hash of the repeated
-    bytes. A repeat is maximal within its bucket, so one that is thousands of bytes long, or whose
-    parts first occur in different documents, comes as a chain of overlapping groups. In a bucket
-    beyond `slice_bytes`, a group lists the occurrences of the slices in which it is maximal.
-    Null ids and texts take no part, repeated rows count once, and other columns are ignored.
-    """
-    schema = "group_id bigint, length int, doc_id bigint, start int"
-    work = partial(_occurrences, min_length=min_length)
-    return _scan_buckets(docs, work, schema, min_length, slice_bytes)
-
-
-def _scan_buckets(
-    docs: DataFrame, work: Callable, schema: str, min_length: int, slice_bytes: int
-) -> DataFrame:
-    """Hand `work` the segments of whole buckets, or of whole slices of those that are `sliced`."""
+def searchable(docs: DataFrame, min_length: int) -> DataFrame:
+    """The `ROW_KEY` and `text` of the rows that take part in a search for repeats."""
     if min_length < 1:
         raise ValueError("min_length must be at least 1")
-    docs = docs.select("doc_id", F.hash("text").alias("variant"), "text").dropna()
+    return docs.select("doc_id", F.hash("text").alias("variant"), "text").dropna()
+
+
+def _scan_buckets(docs: DataFrame, min_length: int, slice_bytes: int) -> DataFrame:
+    """The removals in whole buckets, or in whole slices of those that are `sliced`."""
     length = F.col("windows") + (min_length - 1)
     segments = materialize(shared_segments(docs, min_length).withColumn("length", length))
     sizes = segments.groupBy("bucket").agg(F.ceil(F.sum("length") / slice_bytes).alias("slices"))
     # Stored, the few oversized buckets have a known size, by which Spark may broadcast them.
     oversized = materialize(sizes.where("slices > 1"))
-    own_slice = F.pmod(F.xxhash64(*_ROW, "start"), F.col("slices"))
+    own_slice = F.pmod(F.xxhash64(*ROW_KEY, "start"), F.col("slices"))
     segment = F.struct(
         "start",
         "length",
@@ -118,15 +95,17 @@ def _scan_buckets(
     )
     wanted = (
         join_skewed(segments, oversized, ["bucket"], "doc_id", "left")
-        .groupBy(*_ROW)
+        .groupBy(*ROW_KEY)
         .agg(F.collect_list(segment).alias("segments"))
     )
-    filled = _excerpts(F.col("text"), F.col("segments"), lambda s, part: s.withField("bytes", part))
-    rows = docs.join(wanted, _ROW).select(*_ROW, F.inline_outer(filled))
+    filled = excerpts(F.col("text"), F.col("segments"), lambda s, part: s.withField("bytes", part))
+    rows = docs.join(wanted, ROW_KEY).select(*ROW_KEY, F.inline_outer(filled))
+    work = partial(_removals, min_length=min_length)
+    schema = "doc_id bigint, variant int, start int, end int, unsettled binary"
     return map_groups(rows, "bucket", work, schema, batch_bytes=_ARRAY_BYTES)
 
 
-def _excerpts(text: Column, places: Column, build: Callable[[Column, Column], Column]) -> Column:
+def excerpts(text: Column, places: Column, build: Callable[[Column, Column], Column]) -> Column:
     """`build(place, its bytes)` for each of the `places`, which have a `start` and a `length`."""
 
     def all_of(whole: Column) -> Column:
@@ -138,14 +117,14 @@ def _excerpts(text: Column, places: Column, build: Callable[[Column, Column], Co
 
 def _remainders(removals: DataFrame) -> DataFrame:
     """Per row with removals: the places before each maximal removed run, and after the last."""
-    earlier = Window.partitionBy(*_ROW).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*ROW_KEY).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     reach, start = F.col("reach"), F.coalesce("reach", F.lit(0))
     before = F.struct(start.alias("start"), (F.col("start") - start).alias("length"))
     gaps = F.collect_list(F.when(reach.isNull() | (F.col("start") > reach), before))
     rest = F.struct(F.max("end").alias("start"), (2**31 - 2 - F.max("end")).alias("length"))
     return (
         removals.withColumn("reach", F.max("end").over(earlier))
-        .groupBy(*_ROW)
+        .groupBy(*ROW_KEY)
         .agg(F.array_append(F.sort_array(gaps), rest).alias("remainders"))
     )
 
@@ -154,7 +133,7 @@ def _removals(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[Co
     """The runs that repeat a smaller id, and then the bytes of the windows that may yet do so."""
     for batch in batches:
         segments = Ragged.of_bytes(batch["bytes"])
-        doc_id, variant, origin, sliced = (np.asarray(batch[c]) for c in (*_ROW, "start", "sliced"))
+        doc_id, variant, origin, sliced = (np.asarray(batch[c]) for c in (*ROW_KEY, "start", "sliced"))
         shift = origin - segments.starts
 
         tree = maximal_repeats(segments, min_length)
@@ -178,17 +157,3 @@ def _removals(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[Co
             windows = Ragged.of_lengths(content.ravel(), np.full(len(at), min_length)).to_binary()
             at += shift[segment]
             yield doc_id[segment], variant[segment], at, at + min_length, windows
-
-
-def _occurrences(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[Columns]:
-    for batch in batches:
-        segments = Ragged.of_bytes(batch["bytes"])
-        tree = maximal_repeats(segments, min_length)
-        doc_id = np.asarray(batch["doc_id"])[tree.segment]
-        start = np.asarray(batch["start"])[tree.segment] + tree.offset
-        for length, first, last in zip(tree.length[1:], tree.first[1:], tree.last[1:]):
-            if (doc_id[first:last] != doc_id[first]).any():
-                content = segments[tree.segment[first]][tree.offset[first] :][:length]
-                group_id = int.from_bytes(blake2b(content, digest_size=8).digest(), signed=True)
-                group = (np.full(last - first, value) for value in (group_id, length))
-                yield *group, doc_id[first:last], start[first:last]

@@ -116,7 +116,7 @@ def maximal_repeats(segments: Ragged, min_length: int) -> RepeatTree:
     common = np.zeros(len(kept), np.int64)
     common[linked] = suffixes.common_prefix(starts[linked], starts[linked + 1])
 
-    innermost, (length, first, last, parent) = _scan_intervals(common.tolist())
+    innermost, (length, first, last, parent) = scan_intervals(common.tolist())
     changes = offsets_of(preceding[1:] != preceding[:-1])
     is_maximal = np.append(True, changes[last[1:] - 1] > changes[first[1:]])
     renumbered = (np.cumsum(is_maximal) - 1)[_climb(parent, ~is_maximal)]
@@ -130,7 +130,7 @@ def maximal_repeats(segments: Ragged, min_length: int) -> RepeatTree:
     )
 
 
-def _scan_intervals(common_with_next: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def scan_intervals(common_with_next: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Each suffix's innermost interval, and the intervals' lengths, bounds and parents."""
     root = [0, 0, len(common_with_next), 0]
     intervals, stack, innermost = [root], [(0, 0)], []

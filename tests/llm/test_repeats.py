@@ -11,9 +11,11 @@ from hypothesis import strategies as st
 
 from postpulse.llm.arrays import Ragged
 from postpulse.llm.records import PARCELS, RecordShuffle
-from postpulse.llm.repeats import remove_repeats, repeat_groups
+from postpulse.llm.repeat_groups import repeat_groups
+from postpulse.llm.repeats import remove_repeats
 from postpulse.llm.suffix_array import maximal_repeats
 from postpulse.llm.tasks import map_batches
+from postpulse.session import overridden
 from tests.llm.corpus import DOCS, edited, odd_rows, prose
 from tests.support.compare import assert_rows
 
@@ -103,8 +105,58 @@ def test_groups_list_all_occurrences(table):
     ]
 
 
+def brute_force_groups(rows, min_length):
+    """The sorted (length, id, start) of each maximal repeat, found by growing it byte by byte."""
+    texts = [(n, text.encode()) for n, text in set(rows) if n is not None and text]
+    windows = defaultdict(list)
+    for doc_id, text in texts:
+        for at in range(len(text) - min_length + 1):
+            windows[text[at : at + min_length]].append((doc_id, text, at))
+    growing = [(min_length, places) for places in windows.values()]
+    while growing:
+        length, places = growing.pop()
+        before = {text[at - 1 : at] if at else n for n, (_, text, at) in enumerate(places)}
+        if len(before) < 2 or len({doc_id for doc_id, _, _ in places}) < 2:
+            continue
+        after = defaultdict(list)
+        for n, (doc_id, text, at) in enumerate(places):
+            after[text[at + length : at + length + 1] or n].append((doc_id, text, at))
+        if len(after) > 1:
+            yield sorted((length, doc_id, at) for doc_id, _, at in places)
+        growing += [(length + 1, further) for further in after.values()]
+
+
+def assert_all_groups(rows, result, min_length=50):
+    groups = defaultdict(list)
+    for row in result.collect():
+        groups[row.group_id].append(row[1:])
+    assert sorted(map(sorted, groups.values())) == sorted(brute_force_groups(rows, min_length))
+
+
+@pytest.fixture(scope="module")
+def nested_repeats():
+    chance = random.Random(1)
+    line, hot, long = prose(chance, 14), prose(chance, 60), dict(odd_rows(8000))[9005]
+    texts = [f"{prose(chance, 20)} {line} {prose(chance, n % 9)}" for n in range(80)]
+    texts += [edited(chance, hot, n % 3) for n in range(20)] + [long, edited(chance, long, 3)]
+    texts += [line * 3, "a" * 90, "a" * 49, "a" * 60, "ab" * 50, "ba" * 40, "é" * 30, "é" * 26]
+    return [*enumerate(texts), *odd_rows(8000), (None, hot), (3, hot), (3, hot)]
+
+
+def test_groups_are_maximal_in_the_whole_corpus(table, nested_repeats):
+    docs = table(DOCS, nested_repeats).selectExpr("*", "1 AS suffix", "2 AS group_id")
+    assert_all_groups(nested_repeats, repeat_groups(docs))
+
+
+def test_groups_stay_whole_across_blocks_and_tasks(spark, table, nested_repeats, hot_keys):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = repeat_groups(table(DOCS, nested_repeats), block_bytes=700)
+        assert_all_groups(nested_repeats, found)
+
+
 def test_empty_table(table):
     assert remove_repeats(table(DOCS, [])).collect() == []
+    assert repeat_groups(table(DOCS, [])).collect() == []
 
 
 def test_records_reach_their_group_over_several_hops(spark):
