@@ -38,7 +38,9 @@ class FileLog:
     """The input files that a maintained table has taken in."""
 
     def __init__(self, folder: Location):
-        self._store = BatchStore(folder, {"input_files": FILES}, ledger="_taken_in")
+        self._store = BatchStore(
+            folder, {"input_files": FILES}, ledger="_taken_in", bundled=["input_files"]
+        )
 
     def is_empty(self) -> bool:
         """Whether nothing has been taken in yet."""

@@ -5,20 +5,22 @@ stops half way leaves the previous state readable, and a replayed batch is recog
 Each table has one writer at a time.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postpulse.operators.relational import latest_per_key
-from postpulse.session import map_concurrently, small_table
+from postpulse.session import input_bytes, map_concurrently, small_table
 from postpulse.storage.clustering import SMALL_PAGES, clustered, near_keys
 from postpulse.storage.location import Location
 
 BATCH_ID = "batch_id"
 COMPACT_AFTER_BATCHES = 16
 
+_BUNDLE_FILE_BYTES = 128 << 20
+
 
 class Ledger:
     """An append-only record of finished work: entries numbered from 0, each with a small note."""
@@ -49,12 +51,28 @@ class Ledger:
 
 
 class BatchStore:
-    """Append-only tables that advance together: a batch shows in all of them or in none."""
+    """Append-only tables that advance together: a batch shows in all of them or in none.
+
+    Tables that are read whole should be `bundled`. Every `bundle_size` of their batches are then
+    copied into one folder of large files, and so are every `bundle_size` such bundles. Both the
+    folders that a read opens and the copies of a row grow only with the logarithm of the batches.
+    """
 
-    def __init__(self, folder: Location, schemas: Mapping[str, str], ledger: str = "_applied"):
+    def __init__(
+        self,
+        folder: Location,
+        schemas: Mapping[str, str],
+        ledger: str = "_applied",
+        bundled: Collection[str] = (),
+        bundle_size: int = COMPACT_AFTER_BATCHES,
+    ):
+        if bundle_size < 2:
+            raise ValueError("a bundle must hold at least two batches")
         self.folder = folder
         self.ledger = Ledger(folder / ledger)
         self._schemas = schemas
+        self._bundled = bundled
+        self._bundle_size = bundle_size
 
     def append(
         self,
@@ -80,21 +98,55 @@ class BatchStore:
 
         map_concurrently(self.folder.spark, write, self._schemas)
         self.ledger.record(note)
+        if (batch_id + 1) % self._bundle_size == 0:
+            for name in self._bundled:
+                self._bundle(name, batch_id + 1, options or {})
 
     def read(self, name: str, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows that the given batches, by default all applied ones, added to a table."""
         if batch_ids is None:
-            batch_ids = self.ledger.numbers()
-        if not batch_ids:
-            return self._empty(name)
-        paths = [self._path(name, batch_id) for batch_id in batch_ids]
-        return self.folder.spark.read.schema(self._schemas[name]).parquet(*paths)
+            return self._load(name, list(self._fewest_paths(name, self.ledger.numbers())))
+        return self._load(name, [self._path(name, batch_id) for batch_id in batch_ids])
+
+    def _bundle(self, name: str, stop: int, options: Mapping) -> None:
+        """Copy the longest span that ends at `stop`. Reads ignore it until it is marked done."""
+        span = self._spans_ending_at(stop)[0]
+        rows = self._load(name, list(self._fewest_paths(name, span)))
+        # Without a shuffle, the rows of a batch stay together and filters can still skip pages.
+        merged = rows.coalesce(input_bytes(rows) // _BUNDLE_FILE_BYTES + 1)
+        target = self._bundle_folder(name, span)
+        target.write_table(merged, options=options)
+        target.publish_json("_done", {})
+
+    def _spans_ending_at(self, stop: int) -> list[range]:
+        """The batches of each bundle that could end just before `stop`, the longest first."""
+        sizes = (self._bundle_size**level for level in range(stop.bit_length(), 0, -1))
+        return [range(stop - size, stop) for size in sizes if stop % size == 0]
+
+    def _fewest_paths(self, name: str, batch_ids: range) -> Iterator[str]:
+        """Folders that together hold each of the batches once, the newest first."""
+        while batch_ids:
+            spans = self._spans_ending_at(batch_ids.stop) if name in self._bundled else []
+            for span in spans:
+                bundle = self._bundle_folder(name, span)
+                if span.start in batch_ids and (bundle / "_done").exists():
+                    yield bundle.path
+                    batch_ids = batch_ids[: -len(span)]
+                    break
+            else:
+                yield self._path(name, batch_ids[-1])
+                batch_ids = batch_ids[:-1]
+
+    def _bundle_folder(self, name: str, span: range) -> Location:
+        return self.folder / f"{name}_bundles" / f"batches={span[0]:06d}-{span[-1]:06d}"
 
     def _path(self, name: str, batch_id: int) -> str:
         return (self.folder / name / f"batch={batch_id:06d}").path
 
-    def _empty(self, name: str) -> DataFrame:
-        return small_table(self.folder.spark, [], self._schemas[name])
+    def _load(self, name: str, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return small_table(self.folder.spark, [], self._schemas[name])
+        return self.folder.spark.read.schema(self._schemas[name]).parquet(*paths)
 
 
 class MergeTable:
@@ -118,7 +170,8 @@ class MergeTable:
         compact_after: int | None = None,
     ):
         stored_schema = f"{schema}, {BATCH_ID} bigint"
-        self._batches = BatchStore(folder, {"changes": stored_schema, **(companions or {})})
+        tables = {"changes": stored_schema, **(companions or {})}
+        self._batches = BatchStore(folder, tables, bundled=companions or ())
         self._snapshots = BatchStore(folder, {"snapshots": stored_schema}, ledger="_compacted")
         self._key = schema.split()[0]
         self._resolve = resolve

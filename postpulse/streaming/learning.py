@@ -100,7 +100,7 @@ class ModelUpdater(StreamJob):
         self._received = MergeTable(
             folder / "received", "user_id bigint, weight bigint", _add_up_authors
         )
-        self._store = BatchStore(folder / "learning", {"updates": _UPDATES})
+        self._store = BatchStore(folder / "learning", {"updates": _UPDATES}, bundled=["updates"])
 
     @property
     def model(self) -> PopularityModel | None:

@@ -31,7 +31,9 @@ class PostScorer(StreamJob):
     ):
         super().__init__(folder)
         self._model = model
-        self._store = BatchStore(folder / "scores", {"predictions": _PREDICTIONS})
+        self._store = BatchStore(
+            folder / "scores", {"predictions": _PREDICTIONS}, bundled=["predictions"]
+        )
         received = history.received(posts, reactions)
         self._single = materialize(received.withColumn("month", month_start("at")), ["month"])
         self._monthly = materialize(history.totalled(self._single, "month"))

@@ -44,7 +44,9 @@ def replay(data: Dataset, table: str, job_folder: Location, batches: int = BATCH
     job's folder. Their rows arrive in `batches` batches, or more if those would be too large.
     """
     schema = schemas.BY_TABLE[table]
-    staged = BatchStore(job_folder / "replay" / table, {"pieces": schema, "origins": FILES})
+    staged = BatchStore(
+        job_folder / "replay" / table, {"pieces": schema, "origins": FILES}, bundled=["origins"]
+    )
     origins = staged.read("origins")
     if delivery := new_delivery(data, table, origins):
         source = data.location(table)

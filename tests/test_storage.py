@@ -66,6 +66,34 @@ def test_no_batch_may_be_left_out(folder, table):
         store.append(2, {"a": table(SCHEMA, [])})
 
 
+def folders_read(df):
+    return {file.split("/")[-2] for file in df.inputFiles()}
+
+
+def test_bundles_shorten_reads_and_change_no_result(folder, table):
+    store = BatchStore(folder, {"a": SCHEMA}, bundled=["a"], bundle_size=2)
+    for batch in range(7):
+        store.append(batch, {"a": table(SCHEMA, [(batch, "x")] * (batch // 2))})
+        assert_rows(store.read("a"), [(n, "x") for n in range(batch + 1) for _ in range(n // 2)])
+    expected = {"batches=000000-000003", "batches=000004-000005", "batch=000006"}
+    assert folders_read(store.read("a")) == expected
+    assert_rows(store.read("a", [2]), [(2, "x")])
+
+
+def test_an_unfinished_bundle_is_passed_over(folder, table):
+    store = BatchStore(folder, {"a": SCHEMA}, bundled=["a"], bundle_size=2)
+    batches = [{"a": table(SCHEMA, [(n, "x")])} for n in range(4)]
+    store.append(0, batches[0])
+    with pytest.raises(Stopped), stop_before_publishing("/_done"):
+        store.append(1, batches[1])
+    assert folders_read(store.read("a")) == {"batch=000000", "batch=000001"}
+
+    for number in (1, 2, 3):
+        store.append(number, batches[number])
+    assert folders_read(store.read("a")) == {"batches=000000-000003"}
+    assert_rows(store.read("a"), [(n, "x") for n in range(4)])
+
+
 def test_compaction_shortens_reads_and_changes_no_result(folder, table):
     merged = MergeTable(folder, SCHEMA, last_write_wins("key"), compact_after=3)
     for batch in range(4):
