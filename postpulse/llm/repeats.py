@@ -117,7 +117,8 @@ def excerpts(text: Column, places: Column, build: Callable[[Column, Column], Col
 
 def _remainders(removals: DataFrame) -> DataFrame:
     """Per row with removals: the places before each maximal removed run, and after the last."""
-    earlier = Window.partitionBy(*ROW_KEY).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    in_text = Window.partitionBy(*ROW_KEY).orderBy("start")
+    earlier = in_text.rowsBetween(Window.unboundedPreceding, -1)
     reach, start = F.col("reach"), F.coalesce("reach", F.lit(0))
     before = F.struct(start.alias("start"), (F.col("start") - start).alias("length"))
     gaps = F.collect_list(F.when(reach.isNull() | (F.col("start") > reach), before))
@@ -133,7 +134,8 @@ def _removals(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[Co
     """The runs that repeat a smaller id, and then the bytes of the windows that may yet do so."""
     for batch in batches:
         segments = Ragged.of_bytes(batch["bytes"])
-        doc_id, variant, origin, sliced = (np.asarray(batch[c]) for c in (*ROW_KEY, "start", "sliced"))
+        columns = batch.select([*ROW_KEY, "start", "sliced"]).columns
+        doc_id, variant, origin, sliced = map(np.asarray, columns)
         shift = origin - segments.starts
 
         tree = maximal_repeats(segments, min_length)

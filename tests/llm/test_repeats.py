@@ -14,6 +14,7 @@ from postpulse.llm.records import PARCELS, RecordShuffle
 from postpulse.llm.repeat_groups import repeat_groups
 from postpulse.llm.repeats import remove_repeats
 from postpulse.llm.suffix_array import maximal_repeats
+from postpulse.llm.tables import read_corpus_table
 from postpulse.llm.tasks import map_batches
 from postpulse.session import overridden
 from tests.llm.corpus import DOCS, edited, odd_rows, prose
@@ -171,3 +172,15 @@ def test_records_reach_their_group_over_several_hops(spark):
 
     totals = shuffle.receive(map_batches(spark.range(1000), send, PARCELS), total, "a int, b int")
     assert_rows(totals, [(group, sum(range(group, 1000, 50))) for group in range(50)])
+
+
+def test_later_occurrences_of_the_groups_are_what_is_removed(spark, sample_dir):
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    groups = repeat_groups(docs).toPandas()
+    later = groups[groups.doc_id > groups.groupby("group_id").doc_id.transform("min")]
+    covered = defaultdict(set)
+    for row in later.itertuples():
+        covered[row.doc_id].update(range(row.start, row.start + row.length))
+    removed = remove_repeats(docs).where("n_removed > 0").select("doc_id", "n_removed")
+    assert covered
+    assert_rows(removed, [(doc_id, len(places)) for doc_id, places in covered.items()])
