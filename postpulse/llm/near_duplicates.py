@@ -257,4 +257,6 @@ def _compare(tiles: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFr
             ]
             yield np.array(links, np.int64).reshape(-1, 2).T.copy()
 
-    return map_groups(tiles.join(texts, "digest"), "tile", confirm, "a bigint, b bigint")
+    # A group's leader goes to every one of its tiles, which makes it a hot key in a huge group.
+    filled = join_skewed(tiles, texts, ["digest"], "tile")
+    return map_groups(filled, "tile", confirm, "a bigint, b bigint")
