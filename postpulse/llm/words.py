@@ -35,6 +35,14 @@ def starts_character(data: np.ndarray) -> np.ndarray:
     return (data & 0xC0) != 0x80
 
 
+def runs_in(texts: Ragged, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of marked bytes start and stop. No run goes on into the next text."""
+    joined = np.zeros(len(inside) + 1, bool)
+    joined[1:-1] = inside[1:] & inside[:-1]
+    joined[texts.offsets] = False
+    return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+
+
 @cache
 def _is_word_character(character: str) -> bool:
     return unicodedata.category(character)[0] in "LMN"
@@ -57,11 +65,7 @@ class Words:
     def of(cls, texts: Ragged) -> "Words":
         """Split UTF-8 texts."""
         inside = classify_bytes(texts.values, _is_word_character).view(bool)
-        joined = np.zeros(len(inside) + 1, bool)
-        joined[1:-1] = inside[1:] & inside[:-1]
-        joined[texts.offsets] = False
-        starts = np.flatnonzero(inside & ~joined[:-1])
-        stops = np.flatnonzero(inside & ~joined[1:]) + 1
+        starts, stops = runs_in(texts, inside)
         spelled = Ragged.of_lengths(texts.values[inside], stops - starts).to_binary()
         encoded = spelled.dictionary_encode()
         vocabulary = Ragged.of_bytes(pc.utf8_lower(encoded.dictionary.view(pa.large_string())))
