@@ -1,12 +1,14 @@
 """Ready-made corpus jobs. Each takes a session and an input folder, and returns a frame."""
 
 from importlib.resources import files
+from string import Template
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm import (
     bpe,
+    divergence,
     near_duplicates,
     packing,
     pii,
@@ -16,17 +18,24 @@ from postpulse.llm import (
     top_k,
     toxicity,
 )
+from postpulse.llm.exact_duplicates import ASCII_WHITE_SPACE, Equality, exact_duplicate_groups
 from postpulse.llm.fingerprints import fingerprints
+from postpulse.llm.hard_negatives import mine_hard_negatives
 from postpulse.llm.pii_patterns import KINDS
 from postpulse.llm.tables import read_corpus_table, training_labels
 from postpulse.llm.training import is_held_out
+from postpulse.llm.vectors import quantize
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 TOXIC_FROM = 0.5
+VECTOR_SCALE = 256
 
-# What `nearest_vectors` computes, in plain DuckDB SQL with no regard for scale.
-NEAREST_VECTORS_SQL = files(__package__).joinpath("nearest_vectors.sql").read_text("utf-8")
+
+def definition(job: str, embeddings: str = "embeddings") -> str:
+    """What a job computes, in plain DuckDB SQL with no regard for scale."""
+    statement = files(__package__).joinpath(f"{job}.sql").read_text("utf-8")
+    return Template(statement).substitute(embeddings=embeddings)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
@@ -62,10 +71,35 @@ def packing_manifest(
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50) -> DataFrame:
     """Find the exact best matches of each embedding whose id is divisible by `every`."""
-    vectors = top_k.quantize(read_corpus_table(spark, data_dir, "embeddings"), scale=256)
+    vectors = quantize(read_corpus_table(spark, data_dir, "embeddings"), VECTOR_SCALE)
     return top_k.top_k(vectors.where(F.col("vec_id") % every == 0), vectors, k)
 
 
+def hard_negatives(spark: SparkSession, data_dir: str, every: int = 100) -> DataFrame:
+    """Mine positives and hard negatives for each embedding whose id is divisible by `every`."""
+    return training_triples(read_corpus_table(spark, data_dir, "embeddings", "label bigint"), every)
+
+
+def training_triples(embeddings: DataFrame, every: int = 100) -> DataFrame:
+    """Five positives per anchor, each with five negatives that score 80% to 100% as high."""
+    vectors = quantize(embeddings, VECTOR_SCALE, keep=["label"])
+    return mine_hard_negatives(vectors, embeddings.where(F.col("vec_id") % every == 0))
+
+
+def source_divergence(
+    spark: SparkSession, data_dir: str, min_documents: int = divergence.MIN_DOCUMENTS, top: int = 10
+) -> DataFrame:
+    """Show how far the sources of each language differ, and which terms each one overuses."""
+    docs = read_corpus_table(spark, data_dir, "documents", "lang string", "source string")
+    return divergence.audit_sources(docs, min_documents, top)
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the texts that differ in white space at most, and mark the longest of each to stay."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return exact_duplicate_groups(docs, Equality(ASCII_WHITE_SPACE, keep_longest=True))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Divide the documents into shards of nearly equal bytes that keep equal texts together."""
     text = F.coalesce("text", F.lit(""))

@@ -1,6 +1,6 @@
 WITH vectors AS (
     SELECT vec_id, min(list_transform(embedding, lambda x: floor(256 * x::DOUBLE))) AS vector
-    FROM embeddings
+    FROM $embeddings
     WHERE vec_id IS NOT NULL
       AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
     GROUP BY vec_id

@@ -18,9 +18,9 @@ def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     return (Location(spark, data_dir) / f"{table}.parquet").path
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The columns of a table that the operators need, checked against their types."""
-    return read_table(spark, table_path(spark, data_dir, table), SCHEMAS[table])
+def read_corpus_table(spark: SparkSession, data_dir: str, table: str, *more: str) -> DataFrame:
+    """The columns that all operators need and any `more`, such as 'lang string', type-checked."""
+    return read_table(spark, table_path(spark, data_dir, table), ", ".join([SCHEMAS[table], *more]))
 
 
 def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -16,29 +16,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.errors import PostpulseError
-from postpulse.llm.tasks import Columns, arrow_schema, prepare_executors, record_batch
-from postpulse.session import shuffle_partitions
+from postpulse.llm.tasks import Columns
+from postpulse.llm.vectors import (
+    NO_SCORE,
+    SATURATED,
+    as_matrix,
+    complete,
+    inner_products,
+    map_block_pairs,
+    require_exact,
+)
 from postpulse.storage.workspace import materialize
 
 _BIN_BITS = 9
 _QUERIES_AT_ONCE = 128
-_EXCLUDED = np.iinfo(np.int64).min
+
+# All candidates travel once per block of queries, and those are scored a few at a time anyway.
+_QUERY_BLOCK_FACTOR = 8
 
 # Receives query ids, each query's floor, candidate ids in rising order, and the matrix of scores.
 _Summary = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], Columns]
 
 
-def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
-    """`vec_id` and `vector`, in which each component x of `embedding` is floor(scale * x).
-
-    Rows whose embedding is null, or has a null or non-finite component, are left out.
-    """
-    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
-    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    return embeddings.where(finite).select("vec_id", vector.alias("vector"))
-
-
 def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 8192) -> DataFrame:
     """For each query, the `k` candidates of another id with the highest inner product.
 
@@ -46,18 +45,19 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 8
     `query_id`, `rank` (from 1), `vec_id` and `score`. Ties go to the smaller id, and a query with
     fewer than `k` candidates gets them all. Rows with a null id, vector or component take no part.
     Of rows that share an id the least vector counts, once. Short vectors are padded with zeros.
+
+    Components may be of any size. `PostpulseError` is raised only if a score that is to be returned
+    does not fit 64 bits.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, n_queries, query_norm = _prepared(queries)
     candidates, n_candidates, candidate_norm = _prepared(candidates)
-    reach = math.ceil(query_norm * candidate_norm * (1 + 1e-9)) + 1
-    if reach >= 2**62:
-        raise PostpulseError("inner products would overflow 64 bits; quantize more coarsely")
-    blocks = (n_queries // block_rows + 1, n_candidates // block_rows + 1)
-    # Doubles multiply much faster than integers, and just as exactly up to 2**53.
-    dtype = np.float64 if reach < 2**53 else np.int64
-    score = partial(_score_blocks, candidates=candidates, blocks=blocks, dtype=dtype)
+    reach = min(math.ceil(query_norm * candidate_norm * (1 + 1e-9)) + 1, SATURATED)
+    blocks = (n_queries // (_QUERY_BLOCK_FACTOR * block_rows) + 1, n_candidates // block_rows + 1)
+
+    def score(asking: DataFrame, summarize: _Summary, schema: str) -> DataFrame:
+        return map_block_pairs(asking, candidates, blocks, partial(_summaries, summarize), schema)
 
     queries = queries.withColumn("floor", F.lit(-reach).cast("bigint"))
     from_top = Window.partitionBy("vec_id").orderBy(F.desc("floor"))
@@ -74,64 +74,28 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 8
 
     best = score(queries, partial(_from_floor, k), "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    found = best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return found if reach < SATURATED else require_exact(materialize(found))
 
 
 def _prepared(vectors: DataFrame) -> tuple[DataFrame, int, float]:
     """One stored row per usable id, their number, and the greatest Euclidean length."""
-    usable = vectors.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull()))
-    stored = materialize(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")))
+    stored = materialize(complete(vectors).groupBy("vec_id").agg(F.min("vector").alias("vector")))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     count, norm = stored.agg(F.count("*"), F.sqrt(F.max(squares))).first()
     return stored, count, norm or 0.0
 
 
-def _score_blocks(
-    queries: DataFrame,
-    summarize: _Summary,
-    schema: str,
-    candidates: DataFrame,
-    blocks: tuple[int, int],
-    dtype: type,
-) -> DataFrame:
-    """Score each block of queries against each block of candidates, and return the summaries."""
-    spark, types = queries.sparkSession, arrow_schema(schema)
-    prepare_executors(spark)
-    tile = ["query_block", "candidate_block"]
-    tasks = min(math.prod(blocks), shuffle_partitions(spark))
-
-    def dealt(side: DataFrame, own: int):
-        other = 1 - own
-        return (
-            side.withColumn(tile[own], F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int"))
-            .withColumn(tile[other], F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
-            .repartition(tasks, *tile)
-            .groupBy(*tile)
-        )
-
-    def work(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        slabs = _scores(asking, offered.sort_by("vec_id"), dtype) if offered.num_rows else ()
-        return pa.Table.from_batches([record_batch(summarize(*s), types) for s in slabs], types)
-
-    return dealt(queries, 0).cogroup(dealt(candidates, 1)).applyInArrow(work, schema)
-
-
-def _scores(queries: pa.Table, candidates: pa.Table, dtype: type) -> Iterator[tuple]:
-    """The arguments of a summary, for a few queries at a time."""
-    ids, matrix = candidates["vec_id"].to_numpy(), _matrix(candidates["vector"], dtype)
+def _summaries(summarize: _Summary, queries: pa.Table, candidates: pa.Table) -> Iterator[Columns]:
+    """Score two blocks, a few queries at a time."""
+    candidates = candidates.sort_by("vec_id")
+    width = max(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (queries, candidates))
+    ids, matrix = candidates["vec_id"].to_numpy(), as_matrix(candidates["vector"], width)
     for slab in queries.to_batches(_QUERIES_AT_ONCE):
-        asking, query_ids = _matrix(slab["vector"], dtype), slab["vec_id"].to_numpy()
-        width = min(asking.shape[1], matrix.shape[1])
-        scores = (asking[:, :width] @ matrix[:, :width].T).astype(np.int64)
-        scores[query_ids[:, None] == ids] = _EXCLUDED
-        yield query_ids, slab["floor"].to_numpy(), ids, scores
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=0)), dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
+        query_ids = slab["vec_id"].to_numpy()
+        scores = inner_products(as_matrix(slab["vector"], width), matrix)
+        scores[query_ids[:, None] == ids] = NO_SCORE
+        yield summarize(query_ids, slab["floor"].to_numpy(), ids, scores)
 
 
 def _top_bins(k: int, shift: int, query_ids, floors, _, scores) -> Columns:
@@ -141,7 +105,9 @@ def _top_bins(k: int, shift: int, query_ids, floors, _, scores) -> Columns:
     """
     last = 2**_BIN_BITS
     query, candidate = np.nonzero(scores >= floors[:, None])
-    bins = np.minimum((scores[query, candidate] - floors[query]) >> shift, last)
+    # The distance between two scores may need all 64 bits.
+    heights = (scores[query, candidate] - floors[query]).view(np.uint64)
+    bins = np.minimum(heights >> shift, last).view(np.int64)
     counts = np.bincount(query * (last + 1) + bins, minlength=len(floors) * (last + 1))
     counts = counts.reshape(-1, last + 1)
     higher = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)

@@ -4,6 +4,7 @@ import hashlib
 import zlib
 from pathlib import Path
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -53,3 +54,14 @@ def test_held_out_accuracy(spark, sample_dir, texts, job, label):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     judged = [row for row in rows if row.held_out and row.doc_id in labels]
     assert np.mean([row.predicted == labels[row.doc_id] for row in judged]) >= 0.95
+
+
+@pytest.mark.parametrize("name", ["hard_negatives", "source_divergence", "exact_duplicates"])
+def test_a_job_matches_its_sql(spark, sample_dir, name):
+    found = getattr(jobs, name)(spark, sample_dir)
+    with duckdb.connect() as connection:
+        for table in ("documents", "embeddings"):
+            connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
+        expected = connection.sql(jobs.definition(name))
+        assert found.columns == expected.columns
+        assert_rows(found, expected.fetchall())

@@ -8,7 +8,8 @@ import pytest
 
 from postpulse.errors import PostpulseError
 from postpulse.llm import jobs
-from postpulse.llm.top_k import quantize, top_k
+from postpulse.llm.top_k import top_k
+from postpulse.llm.vectors import quantize
 from tests.support.compare import assert_rows
 
 VECTORS = "vec_id bigint, vector array<bigint>"
@@ -58,8 +59,16 @@ def test_overflow_is_refused(table):
         top_k(huge, huge, 1)
 
 
+def test_huge_components_are_exact_while_the_returned_scores_fit(table):
+    rows = [(0, [256 * 10**7, 0]), (1, [2**61, 2**61 + 1]), (2, [-(2**62), -(2**62)]), (3, [2, -1])]
+    rows += [(4, [-3, 3]), (5, [1, 1]), (6, [0, 0])]
+    queries, candidates = rows[:2], [*rows[2:], (0, [-(2**40), 0])]
+    found = top_k(table(VECTORS, queries), table(VECTORS, candidates), 4)
+    assert_rows(found, brute_force(queries, candidates, 4))
+
+
 def test_the_job_matches_its_sql(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_dir}/embeddings.parquet").create_view("embeddings")
-        expected = connection.sql(jobs.NEAREST_VECTORS_SQL).fetchall()
+        expected = connection.sql(jobs.definition("nearest_vectors")).fetchall()
     assert_rows(jobs.nearest_vectors(spark, sample_dir), expected)
