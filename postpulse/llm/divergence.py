@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.arrays import Ragged, run_offsets
 from postpulse.llm.quadtree import Quadtree, row_distances
-from postpulse.llm.tasks import Columns, map_batches, releasing_shuffles, text_chunks
+from postpulse.llm.tasks import Columns, map_batches, lean_execution, text_chunks
 from postpulse.llm.words import runs_in
 from postpulse.operators.skew import join_skewed
 from postpulse.session import shuffle_partitions
@@ -55,7 +55,7 @@ class TermShares:
         """
         fields = ("lang", "source", "text")
         docs = docs.select(*[F.coalesce(name, F.lit("")).alias(name) for name in fields])
-        with releasing_shuffles(docs.sparkSession):
+        with lean_execution(docs.sparkSession):
             counts = materialize(_common_terms(docs, min_documents))
 
         of_language = Window.partitionBy("lang")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.multi_index import MultiIndex, Shortlists, fit_codebooks
-from postpulse.llm.tasks import Columns, releasing_shuffles
+from postpulse.llm.tasks import Columns, lean_execution
 from postpulse.llm.vectors import (
     NO_SCORE,
     SATURATED,
@@ -107,7 +107,7 @@ def mine_hard_negatives(
     """
     if min(positives, negatives) < 1:
         raise ValueError("ask for at least one positive and one negative")
-    with releasing_shuffles(vectors.sparkSession):
+    with lean_execution(vectors.sparkSession):
         index = LabelledIndex.of(vectors, options)
         anywhere = anchors.selectExpr(
             "vec_id", f"array({-SATURATED}) AS lows", f"array({SATURATED}) AS highs"

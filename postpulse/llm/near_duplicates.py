@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from postpulse.llm.alignment import banded_edit_distance
 from postpulse.llm.arrays import Ragged, mix, offsets_of, ranges, run_offsets, sorted_distinct
 from postpulse.llm.components import connected_components
-from postpulse.llm.tasks import map_groups, releasing_shuffles, with_text_columns
+from postpulse.llm.tasks import map_groups, lean_execution, with_text_columns
 from postpulse.llm.words import Words
 from postpulse.operators.skew import join_skewed
 from postpulse.storage.workspace import materialize
@@ -167,7 +167,7 @@ def _classify(
     )
     share = ((F.octet_length("text") + _TEXT_OVERHEAD) / block_bytes).alias("share")
     digest = _digest().alias("digest")
-    with releasing_shuffles(docs.sparkSession):
+    with lean_execution(docs.sparkSession):
         sketched = materialize(with_sketches.select("doc_id", digest, share, "sketch"))
         members = materialize(_group_members(sketched))
         texts = materialize(_listed_rows(docs, members).select(digest, "text"))

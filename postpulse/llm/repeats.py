@@ -21,7 +21,7 @@ from postpulse.llm.anchors import shared_segments
 from postpulse.llm.arrays import Ragged, ranges
 from postpulse.llm.rows import restored
 from postpulse.llm.suffix_array import maximal_repeats
-from postpulse.llm.tasks import Columns, map_groups, releasing_shuffles
+from postpulse.llm.tasks import Columns, map_groups, lean_execution
 from postpulse.operators.skew import join_skewed
 from postpulse.storage.workspace import materialize
 
@@ -48,7 +48,7 @@ def remove_repeats(
     and a row without an id takes no part. Other columns pass through, except those that are
     replaced; an empty table stays empty.
     """
-    with releasing_shuffles(docs.sparkSession):
+    with lean_execution(docs.sparkSession):
         found = materialize(_scan_buckets(searchable(docs, min_length), min_length, slice_bytes))
     seen_earlier = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("unsettled"))
     across_slices = found.dropna().withColumn("seen", seen_earlier).where("seen").drop("seen")

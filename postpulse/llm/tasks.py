@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 import postpulse
 from postpulse.llm.arrays import Ragged, run_offsets
-from postpulse.session import SESSION_LOCK, overridden
+from postpulse.session import ARROW_BATCH_SETTING, SESSION_LOCK, SETTINGS, overridden
 from postpulse.storage.workspace import temporary_folder
 
 Columns = Sequence[np.ndarray | pa.Array | list]
@@ -25,18 +25,11 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 # Working memory is a small multiple of this, or of a single text that is longer.
 CHUNK_BYTES = 2 << 20
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 _equipped_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
 def prepare_executors(spark: SparkSession) -> None:
-    """Let the executors import this library, and bound the batches that they hand to Python.
-
-    A bound that the session sets itself is left alone.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
+    """Let the executors import this library."""
     context, root = spark.sparkContext, Path(postpulse.__file__).parent
     with SESSION_LOCK:
         # A library that runs from an archive came by --py-files, and is there already.
@@ -120,9 +113,16 @@ def map_groups(
     return map_batches(grouped, lambda batches: work(regrouped(batches)), schema)
 
 
-def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """Inside a `with` block, have Spark free each query's shuffle files as soon as it ends."""
-    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+def lean_execution(spark: SparkSession) -> AbstractContextManager:
+    """Inside a `with` block, free each query's shuffle files at once and keep Arrow batches small.
+
+    A bound on batches that the session sets itself is left alone.
+    """
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        ARROW_BATCH_SETTING: spark.conf.get(ARROW_BATCH_SETTING, SETTINGS[ARROW_BATCH_SETTING]),
+    }
+    return overridden(spark, settings)
 
 
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
