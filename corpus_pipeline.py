@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm import jobs, near_duplicates, pii, repeats, toxicity
 from postpulse.llm.tables import table_path, training_labels
-from postpulse.llm.tasks import releasing_shuffles
+from postpulse.llm.tasks import lean_execution
 from postpulse.storage.workspace import output_folder, scratch_scope
 
 
@@ -60,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     output = output_folder(spark, output_dir)
     docs = spark.read.parquet(table_path(spark, sf_dir, "documents"))
     for name, stage in STAGES:
-        with scratch_scope(), releasing_shuffles(spark):
+        with scratch_scope(), lean_execution(spark):
             docs = (output / name).write_table(stage(spark, docs, sf_dir))
     return docs
 
