@@ -1,4 +1,4 @@
-"""Counting the rows that Spark reads from Parquet, by its event log."""
+"""Counting the rows that Spark reads from Parquet or shuffles, by its event log."""
 
 import json
 import tempfile
@@ -10,6 +10,26 @@ from pyspark.sql import SparkSession
 
 def rows_scanned(spark: SparkSession, work: Callable[[], object], table: str = "") -> int:
     """How many rows `work` reads from the tables whose path contains `table`."""
+    events = _events(spark, work)
+    plans = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+    counters = {counter for plan in plans for counter in _row_counters(plan, table)}
+    tasks = [event["Task Info"] for event in events if event["Event"] == "SparkListenerTaskEnd"]
+    updates = [update for task in tasks for update in task["Accumulables"]]
+    return sum(int(update["Update"]) for update in updates if update["ID"] in counters)
+
+
+def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the tasks of `work` read from shuffles."""
+    return sum(shuffled_per_task(spark, work))
+
+
+def shuffled_per_task(spark: SparkSession, work: Callable[[], object]) -> list[int]:
+    """How many rows each task of `work` reads from shuffles."""
+    tasks = [event["Task Metrics"] for event in _events(spark, work) if "Task Metrics" in event]
+    return [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+
+
+def _events(spark: SparkSession, work: Callable[[], object]) -> list[dict]:
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf()
     for name in ("compress", "rolling.enabled"):
@@ -27,13 +47,7 @@ def rows_scanned(spark: SparkSession, work: Callable[[], object], table: str = "
         finally:
             context.removeSparkListener(log)
             log.stop()
-        events = [json.loads(line) for line in Path(folder, "scans").read_text().splitlines()]
-
-    plans = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
-    counters = {counter for plan in plans for counter in _row_counters(plan, table)}
-    tasks = [event["Task Info"] for event in events if event["Event"] == "SparkListenerTaskEnd"]
-    updates = [update for task in tasks for update in task["Accumulables"]]
-    return sum(int(update["Update"]) for update in updates if update["ID"] in counters)
+        return [json.loads(line) for line in Path(folder, "scans").read_bytes().splitlines()]
 
 
 def _row_counters(node: dict, table: str) -> Iterator[int]:
