@@ -1,43 +1,62 @@
-"""Banded alignment of two sequences."""
+"""Banded alignment of two sequences.
 
-import numpy as np
+The table of edit distances is worked off in strips of rows. One integer holds a whole column of a
+strip as bits (Myers, 1999), and after each strip the columns from which the end is out of reach are
+given up (Ukkonen, 1985). Time grows with the length times the distance, over some thousand.
+"""
+
+from collections.abc import Iterator
 
-_UNREACHED = -(2**40)
+import numpy as np
 
-# The most elements compared in one step, over all diagonals.
-_STEP_CELLS = 1 << 16
+STRIP_ROWS = 4096
 
 
 def banded_edit_distance(left: np.ndarray, right: np.ndarray, band: int) -> int | None:
-    """The Levenshtein distance if it is at most `band`, else None.
-
-    Only diagonals within the band are followed, each as far as the edits so far can take it
-    (Ukkonen, 1985). Similar sequences therefore cost little more than reading them.
-    """
-    goal = len(right) - len(left)
-    if abs(goal) > band:
+    """The Levenshtein distance if it is at most `band`, else None. Narrow bands are tried first."""
+    excess = abs(len(right) - len(left))
+    if excess > band:
         return None
-    reached = np.array([-1])
-    for edits in range(band + 1):
-        diagonals = np.arange(-edits, edits + 1)
-        if edits:
-            wide = np.concatenate([[_UNREACHED] * 2, reached, [_UNREACHED] * 2])
-            reached = np.maximum(np.maximum(wide[1:-1], wide[2:]), wide[:-2] - 1)
-        ends = np.minimum(len(left), len(right) - diagonals)
-        reached = np.minimum(reached + 1, ends)
-        _slide(left, right, diagonals, reached, ends)
-        if abs(goal) <= edits and reached[goal + edits] == len(left):
-            return edits
-    return None
-
-
-def _slide(left, right, diagonals: np.ndarray, reached: np.ndarray, ends: np.ndarray) -> None:
-    """Advance each diagonal, in place, over the elements that match."""
-    moving, width = np.flatnonzero(reached < ends), 2
-    while len(moving):
-        at = reached[moving, None] + np.arange(width)
-        same = left.take(at, mode="clip") == right.take(at + diagonals[moving, None], mode="clip")
-        run = np.logical_and.accumulate(same & (at < ends[moving, None]), axis=1).sum(axis=1)
-        reached[moving] += run
-        moving = moving[run == width]
-        width = min(64 * width, _STEP_CELLS // max(len(moving), 1) + 1)
+    for _ in ("front", "back"):
+        shorter = min(len(left), len(right))
+        common = np.append(left[:shorter] != right[:shorter], True).argmax()
+        left, right = left[common:][::-1], right[common:][::-1]
+    trial = min(band, excess + STRIP_ROWS)
+    while (distance := _distance_within(left, right, trial)) is None and trial < band:
+        trial = min(band, 4 * trial)
+    return distance
+
+
+def _distance_within(left: np.ndarray, right: np.ndarray, band: int) -> int | None:
+    excess = len(right) - len(left)
+    # The distances from the rows done so far to the first `columns` elements of `right`.
+    columns = distances = np.zeros(1, np.int64)
+    for top in range(0, len(left), STRIP_ROWS):
+        strip = left[top : top + STRIP_ROWS]
+        bottom = top + len(strip)
+        columns = np.arange(columns[0], min(len(right), bottom + (band + excess) // 2) + 1)
+        steps = np.ones(len(columns) - 1, np.int64)
+        steps[: len(distances) - 1] = np.diff(distances)
+        swept = _sweep(strip.tolist(), right[columns[:-1]].tolist(), steps.tolist())
+        distances = np.cumsum([distances[0] + len(strip), *swept])
+        alive = np.flatnonzero(distances + np.abs(excess + bottom - columns) <= band)
+        if not len(alive):
+            return None
+        columns, distances = (row[alive[0] : alive[-1] + 1] for row in (columns, distances))
+    return int(distances[-1] + len(right) - columns[-1])
+
+
+def _sweep(strip: list[int], across: list[int], steps: list[int]) -> Iterator[int]:
+    """From the `steps` between neighbouring cells above a strip, those along its last row."""
+    height, places = len(strip), {}
+    for place, element in enumerate(strip):
+        places[element] = places.get(element, 0) | 1 << place
+    rises_down = every_row = (1 << height) - 1
+    falls_down = 0
+    for element, step in zip(across, steps):
+        matches = places.get(element, 0) | falls_down | (step < 0)
+        level = (((matches & rises_down) + rises_down) ^ rises_down | matches) & every_row
+        rises = (falls_down | every_row ^ (level | rises_down)) << 1 | (step > 0)
+        falls = (rises_down & level) << 1 | (step < 0)
+        rises_down, falls_down = (falls | ~(level | rises)) & every_row, rises & level
+        yield (rises >> height) - (falls >> height)

@@ -49,8 +49,8 @@ class TermShares:
         """Count the terms that at least `min_documents` rows of their language hold.
 
         Terms are runs of ASCII letters, in lower case, and of any characters beyond ASCII. A null
-        `text`, `lang` or `source` counts as empty, and a group without terms is still a group. Texts
-        of any length are read in full, and repeated rows count each time. Other columns are
+        `text`, `lang` or `source` counts as empty, and a group without terms is still a group.
+        Texts of any length are read in full, and repeated rows count each time. Other columns are
         ignored, and an empty table has no groups.
         """
         fields = ("lang", "source", "text")
@@ -77,8 +77,8 @@ class TermShares:
             _share("n", "total").alias("share"),
             _share("language_n", "language_total").alias("language_share"),
         )
-        absent = _share("0", "total").alias("share")
-        return cls(groups.select("lang", "source", "n_cells", "n_terms", absent), materialize(cells))
+        headings = ("lang", "source", "n_cells", "n_terms", _share("0", "total").alias("share"))
+        return cls(groups.select(*headings), materialize(cells))
 
     def source_divergences(
         self, block_sources: int = BLOCK_SOURCES, strip_cells: int = STRIP_CELLS
@@ -192,8 +192,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
             lowered = np.frombuffer(texts.values.tobytes().lower(), np.uint8)
             inside = (lowered >= 0x80) | (lowered >= ord("a")) & (lowered <= ord("z"))
-            starts, stops = runs_in(texts, inside)
-            terms, spelling = _numbered(Ragged.of_lengths(lowered[inside], stops - starts).to_binary())
+            starts, stops = runs_in(inside, texts.offsets)
+            words = Ragged.of_lengths(lowered[inside], stops - starts)
+            terms, spelling = _numbered(words.to_binary())
             holders = Ragged(terms, np.searchsorted(starts, texts.offsets)).row_numbers()
 
             term, text = np.divmod(np.sort(terms * len(texts) + holders), len(texts))

@@ -21,7 +21,9 @@ from postpulse.llm import (
 from postpulse.llm.exact_duplicates import ASCII_WHITE_SPACE, Equality, exact_duplicate_groups
 from postpulse.llm.fingerprints import fingerprints
 from postpulse.llm.hard_negatives import mine_hard_negatives
+from postpulse.llm.order_minhash import OrderMinHash
 from postpulse.llm.pii_patterns import KINDS
+from postpulse.llm.repeat_groups import repeat_groups
 from postpulse.llm.tables import read_corpus_table, training_labels
 from postpulse.llm.training import is_held_out
 from postpulse.llm.vectors import quantize
@@ -151,7 +153,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Give every document the least id among its exact and near copies."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return near_duplicates.near_duplicate_classes(docs, near_duplicates.OrderMinHash(threshold))
+    return near_duplicates.near_duplicate_classes(docs, OrderMinHash(threshold))
 
 
 def repeated_passages(
@@ -169,6 +171,13 @@ def repeated_passages(
     )
 
 
+def maximal_repeats(
+    spark: SparkSession, data_dir: str, min_length: int = repeats.MIN_LENGTH
+) -> DataFrame:
+    """List every longest passage that documents share, with all the places where it occurs."""
+    return repeat_groups(read_corpus_table(spark, data_dir, "documents"), min_length)
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str, samples: int = 64) -> DataFrame:
     """Give every document a fingerprint from which its likeness to others can be estimated."""
     return fingerprints(read_corpus_table(spark, data_dir, "documents"), samples=samples)

@@ -1,114 +1,48 @@
-"""Near-duplicate detection by Order MinHash (Marçais, DeBlasio, Pandey and Kingsford, 2019).
+"""Near-duplicate detection: texts that share an Order MinHash sketch are linked if they align.
 
-A text is a sequence of word shingles, each labelled with how often it has occurred before. A sketch
-takes the few labelled shingles that hash lowest and keeps them in text order, so it survives small
-edits but not rearrangement. Texts that share any sketch are candidates, and a candidate pair is
-linked once a banded alignment of its words confirms it.
+Candidate pairs are never listed. Texts meet in groups, a large group in blocks of bounded size, and
+a block emits only the links that join two classes.
 
-Candidate pairs are never listed. Buckets with the same least member form a group, whose texts meet
-in blocks of bounded size, and a block emits only the links that join two classes. If a group of
-several blocks is still divided after that, the texts outside its largest class meet all its blocks.
-So every candidate pair is either compared or already in one class.
+1. Buckets of a sketch with the same least member form a group. Only short signatures meet there,
+   which rule out most texts that merely share a passage. What they cannot part forms a cluster.
+2. The texts of each cluster are aligned. No text is in two, so each travels once.
+3. A group or cluster of several blocks may still hold several classes, as do many pages around one
+   notice. Such texts are regrouped by their rarest words and pairs of words, of which near
+   duplicates must share one, and those groups are compared in full.
+
+So every candidate pair is aligned, already in one class, or proven to be too far apart.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.llm.alignment import banded_edit_distance
-from postpulse.llm.arrays import Ragged, mix, offsets_of, ranges, run_offsets, sorted_distinct
+from postpulse.llm.arrays import Ragged, run_offsets
 from postpulse.llm.components import connected_components
-from postpulse.llm.tasks import map_groups, lean_execution, with_text_columns
+from postpulse.llm.edit_bounds import grams, occurrence_labelled, signatures
+from postpulse.llm.order_minhash import Links, OrderMinHash
+from postpulse.llm.tasks import (
+    Columns,
+    lean_execution,
+    map_batches,
+    map_groups,
+    text_chunks,
+    with_text_columns,
+)
 from postpulse.llm.words import Words
 from postpulse.operators.skew import join_skewed
 from postpulse.storage.workspace import materialize
 
 BLOCK_BYTES = 4 << 20
 
-# Charged to each text on top of its bytes, which bounds the pairs in a block as well.
-_TEXT_OVERHEAD = 2 << 10
-
-_HASHES_AT_ONCE = 1 << 20
+# Charged to each member of a block on top of its bytes, which bounds the pairs in it as well.
+_OVERHEAD_BYTES = 1 << 10
 
-
-@dataclass(frozen=True)
-class OrderMinHash:
-    """What makes two texts near duplicates, and how they are found.
-
-    Their edit similarity in words and the Jaccard similarity of their shingles must both reach
-    `threshold`. Case and punctuation are ignored, and a text of fewer than `shingle_words` words is
-    one shingle. With the defaults, texts edited down to the threshold share none of their sketches
-    about once in 14,000 times.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    sketch_size: int = 5
-    sketches: int = 24
-
-    def __post_init__(self):
-        counts = self.shingle_words, self.sketch_size, self.sketches
-        if not 0 < self.threshold <= 1 or min(counts) < 1:
-            raise ValueError("the threshold must lie in (0, 1], and the counts be at least 1")
-
-    def shingles(self, words: np.ndarray) -> np.ndarray:
-        """The hashes of the overlapping shingles of a text of at least one word."""
-        count = max(len(words) - self.shingle_words + 1, 1)
-        hashes = words[:count].copy()
-        for step in range(1, len(words) - count + 1):
-            hashes *= np.uint64(0x9E3779B97F4A7C15)
-            hashes += words[step : step + count]
-        return hashes
-
-    def sketch(self, texts: Ragged) -> pa.Array:
-        """The sketches of each text given as word hashes; none for a text without words."""
-        orderings = mix(np.arange(self.sketches))[:, None] | np.uint64(1)
-        places = mix(~np.arange(self.sketch_size)) | np.uint64(1)
-        sketches = [np.zeros(0, np.uint64)]
-        for words in filter(len, texts):
-            labelled = _with_occurrence_labels(self.shingles(words))
-            size, at_once = min(self.sketch_size, len(labelled)), _HASHES_AT_ONCE // len(words) + 1
-            for first in range(0, self.sketches, at_once):
-                factors = orderings[first : first + at_once]
-                lowest = np.argpartition(labelled * factors, size - 1, axis=1)[:, :size]
-                sketches.append(labelled[np.sort(lowest, axis=1)] @ places[:size] + factors[:, 0])
-        offsets = offsets_of((texts.lengths > 0) * self.sketches)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(sketches).view(np.int64))
-
-    def aligns(self, left: np.ndarray, right: np.ndarray) -> bool:
-        """Whether the edit similarity of two texts reaches the threshold."""
-        band = int((1 - self.threshold) * max(len(left), len(right)) + 1e-9)
-        return banded_edit_distance(left, right, band) is not None
-
-    def links(
-        self, texts: list[np.ndarray], labels: np.ndarray, probes: np.ndarray
-    ) -> Iterator[tuple[int, int]]:
-        """Compare the `probes` with all texts, and give each pair of class `labels` that merges."""
-        sets = [sorted_distinct(self.shingles(words)) for words in texts]
-        sizes = np.array([len(shingles) for shingles in sets])
-        numbers, distinct = pd.factorize(np.concatenate(sets))
-        recurs = np.bincount(numbers)[numbers] > 1
-        shared = Ragged(numbers[recurs], offsets_of(recurs)[offsets_of(sizes)])
-
-        labels, pending = labels.copy(), np.ones(len(texts), bool)
-        for probe in np.flatnonzero(probes):
-            pending[probe] = False
-            if not (apart := pending & (labels != labels[probe])).any():
-                continue
-            in_probe = np.zeros(len(distinct), bool)
-            in_probe[shared[probe]] = True
-            common = np.diff(offsets_of(in_probe[shared.values])[shared.offsets])
-            similar = common / (sizes + sizes[probe] - common) >= self.threshold
-            for other in np.flatnonzero(apart & similar):
-                if labels[other] != labels[probe] and self.aligns(texts[probe], texts[other]):
-                    yield labels[probe], labels[other]
-                    least, greatest = sorted((labels[probe], labels[other]))
-                    labels[labels == greatest] = least
+_IS_DIVIDED = "min(root) != max(root)"
 
 
 def near_duplicate_classes(
@@ -117,7 +51,8 @@ def near_duplicate_classes(
     """For each row, `doc_id` and `class_id`: the least id linked to it, directly or in a chain.
 
     Equal texts are always linked, and texts without words only to their equals; null counts as
-    empty. Each row is classed by its own text, even if its id is null or repeated. Other columns
+    empty. Texts of any length are aligned in full, in time that grows with their length times their
+    distance. Each row is classed by its own text, even if its id is null or repeated. Other columns
     are ignored, and an empty table gives no rows.
     """
     rows, firsts = _classify(docs, method, block_bytes)
@@ -142,14 +77,6 @@ def _listed_rows(docs: DataFrame, listed: DataFrame) -> DataFrame:
     return found.dropDuplicates(["key"]).select("row.*")
 
 
-def _with_occurrence_labels(shingles: np.ndarray) -> np.ndarray:
-    """Hashes that tell the first, second and later occurrences of a shingle apart."""
-    runs = run_offsets(np.sort(shingles))
-    if len(runs) <= len(shingles):
-        shingles[np.argsort(shingles, kind="stable")] += ranges(0, np.diff(runs)).astype(np.uint64)
-    return mix(shingles)
-
-
 def _digest() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
@@ -157,57 +84,121 @@ def _digest() -> Column:
 def _classify(
     docs: DataFrame, method: OrderMinHash, block_bytes: int
 ) -> tuple[DataFrame, DataFrame]:
-    """`doc_id`, `digest` and `root` of every row, and of the first row of each class.
-
-    The graph has one node per distinct text, named by its digest.
-    """
-    docs = docs.select("doc_id", "text")
-    with_sketches = with_text_columns(
-        docs, lambda texts: [method.sketch(Words.of(texts).hashes())], "sketch array<bigint>"
-    )
-    share = ((F.octet_length("text") + _TEXT_OVERHEAD) / block_bytes).alias("share")
-    digest = _digest().alias("digest")
+    """`doc_id`, `digest` and `root` of every row, and of the first row of each class."""
+    docs = docs.select("doc_id", "text", _digest().alias("digest"))
     with lean_execution(docs.sparkSession):
-        sketched = materialize(with_sketches.select("doc_id", digest, share, "sketch"))
-        members = materialize(_group_members(sketched))
-        texts = materialize(_listed_rows(docs, members).select(digest, "text"))
-
-        roots = connected_components(_compare(_within_blocks(members), texts, method))
-        late = materialize(_compare(_across_blocks(members, roots), texts, method))
-        roots = connected_components(roots.union(late))
-        rows = materialize(_with_roots(sketched.select("doc_id", "digest"), roots))
+        roots = _link(docs, method, block_bytes)
+        rows = materialize(_with_roots(docs.drop("text"), roots, "doc_id"))
     firsts = rows.groupBy("root").agg(
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
     )
     return rows, materialize(firsts.select("root", "first.doc_id", "first.digest"))
 
 
-def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    found = join_skewed(rows, roots.toDF("digest", "root"), ["digest"], "doc_id", "left")
+def _link(docs: DataFrame, method: OrderMinHash, block_bytes: int) -> DataFrame:
+    """The components of the graph that has one node per distinct text, named by its digest."""
+    sketched = materialize(_sketched(docs, method))
+    signed = sketched.select("digest", "n_words", "content")
+    buckets = sketched.select("digest", F.explode("sketch").alias("bucket"))
+    groups = _in_blocks(_by_leader(buckets, "count(*) > 1"), signed, block_bytes)
+    possible = connected_components(_meet(_within_blocks(groups), signed, partial(_screen, method)))
+
+    clusters = possible.toDF("digest", "leader").union(possible.select("root", "root").distinct())
+    unsettled = clusters.select("digest").union(groups.where("blocks > 1").select("digest"))
+    wanted = _listed_rows(docs, sketched.join(unsettled, "digest", "semi"))
+    texts = materialize(wanted.selectExpr("digest", "text AS content"))
+    align = partial(_meet, contents=texts, compare=partial(_align, method))
+    clusters = _in_blocks(clusters, texts, block_bytes)
+    roots = connected_components(align(_within_blocks(clusters)))
+
+    crowded = _crowded(groups.union(clusters), roots)
+    if crowded.isEmpty():
+        return roots
+    rarest = materialize(_rarest_tokens(crowded.join(texts, "digest"), method))
+    groups = _in_blocks(_by_leader(rarest, _IS_DIVIDED), texts, block_bytes)
+    for tiles_of in (_within_blocks, _across_blocks):
+        tiles = tiles_of(materialize(_with_roots(groups, roots, "leader")))
+        roots = connected_components(roots.union(materialize(align(tiles))))
+    return roots
+
+
+def _sketched(docs: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Per distinct text: its least `doc_id`, `n_words`, `sketch`, and signature as `content`."""
+
+    def describe(texts: Ragged) -> Columns:
+        words = Words.of(texts).hashes()
+        return words.lengths, method.sketch(words), signatures(words).to_binary()
+
+    schema = "n_words int, sketch array<bigint>, content binary"
+    described = with_text_columns(docs, describe, schema)
+    same_in_all = [F.first(name).alias(name) for name in ("n_words", "sketch", "content")]
+    return described.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *same_in_all)
+
+
+def _with_roots(rows: DataFrame, roots: DataFrame, identifier: str) -> DataFrame:
+    named = roots.toDF("digest", "root")
+    found = join_skewed(rows.drop("root"), named, ["digest"], identifier, "left")
     return found.withColumn("root", F.coalesce("root", "digest"))
 
 
-def _group_members(sketched: DataFrame) -> DataFrame:
-    """Each text that shares a sketch, once for each `leader`, and the `blocks` its group needs.
+def _by_leader(buckets: DataFrame, is_open: str) -> DataFrame:
+    """Each `digest` once per `leader`: the least member of any of its buckets that `is_open`."""
+    leaders = buckets.groupBy("bucket").agg(F.expr("min(digest) leader"), F.expr(f"{is_open} open"))
+    met = join_skewed(buckets, leaders.where("open"), ["bucket"], "digest")
+    return met.select("digest", "leader").distinct()
 
-    `share` is the part of a block that the text takes up.
-    """
-    first_row = ("min(doc_id) AS doc_id", "min(share) AS share", "first(sketch) AS sketch")
-    distinct = materialize(sketched.groupBy("digest").agg(*map(F.expr, first_row)))
-    buckets = distinct.select("digest", F.explode("sketch").alias("bucket"))
-    leaders = buckets.groupBy("bucket").agg(F.expr("min(digest) leader"), F.expr("count(*) n"))
-    met = join_skewed(buckets, leaders.where("n > 1"), ["bucket"], "digest")
-    groups = met.groupBy("digest").agg(F.collect_set("leader").alias("leaders"))
-    members = materialize(
-        distinct.join(groups, "digest").selectExpr(
-            "digest", "doc_id", "share", "explode(leaders) AS leader"
-        )
-    )
-    return join_skewed(members, _blocks_needed(members, "blocks"), ["leader"], "digest")
 
+def _in_blocks(members: DataFrame, contents: DataFrame, block_bytes: int) -> DataFrame:
+    """Add how many `blocks` each group's contents fill, and make each member its own `root`."""
+    share = (F.octet_length("content") + _OVERHEAD_BYTES) / block_bytes
+    weighed = materialize(members.join(contents.select("digest", share.alias("share")), "digest"))
+    needed = weighed.groupBy("leader").agg(F.ceil(F.sum("share")).alias("blocks"))
+    sized = join_skewed(weighed, needed, ["leader"], "digest")
+    return materialize(sized.selectExpr("digest", "leader", "blocks", "digest AS root"))
 
-def _blocks_needed(members: DataFrame, name: str) -> DataFrame:
-    return members.groupBy("leader").agg(F.ceil(F.sum("share")).alias(name))
+
+def _crowded(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The `digest` and `root` of the texts in groups of several blocks and several classes."""
+    split = materialize(_with_roots(members.where("blocks > 1"), roots, "leader"))
+    divided = split.groupBy("leader").agg(F.expr(f"{_IS_DIVIDED} AS divided")).where("divided")
+    found = join_skewed(split, divided, ["leader"], "digest")
+    return materialize(found.select("digest", "root").distinct())
+
+
+def _rarest_tokens(texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """As a `bucket` each, a text's rarest words and pairs: more than its allowed edits can spoil.
+
+    All texts rank tokens alike. So of two near duplicates, the one whose list ends first has a
+    token on it that the other has too, and lists as well.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for rows, chunk in text_chunks(batch["content"]):
+                words = Words.of(chunk).hashes()
+                for size in (1, 2):
+                    tokens = [occurrence_labelled(grams(own, size)) for own in words]
+                    owner = np.repeat(np.arange(len(words)), list(map(len, tokens)))
+                    names = (batch[name][rows].take(owner) for name in ("digest", "root"))
+                    spoilable = method.most_edits(size * words.lengths)[owner]
+                    hashes = np.concatenate(tokens).view(np.int64)
+                    yield *names, np.full(len(owner), size), spoilable, hashes
+
+    schema = "digest bigint, root bigint, size int, spoilable int, bucket bigint"
+    tokens = map_batches(texts, listed, schema)
+    shared = tokens.groupBy("bucket").count().where("count > 1")
+    rarest_first = Window.partitionBy("digest").orderBy("count", "bucket")
+    before = rarest_first.rowsBetween(Window.unboundedPreceding, -1)
+    place = F.when(F.col("size") == 1, F.count_if(F.col("size") == 1).over(before)).otherwise(
+        F.count_if(F.col("size") == 2).over(before)
+    )
+    return (
+        join_skewed(tokens, shared, ["bucket"], "digest", "left")
+        .withColumn("is_last", place == F.col("spoilable"))
+        .withColumn("is_listed", F.count_if("is_last").over(before) == 0)
+        .where("is_listed AND count > 1")
+        .select("digest", "root", "bucket")
+    )
 
 
 def _within_blocks(members: DataFrame) -> DataFrame:
@@ -215,17 +206,17 @@ def _within_blocks(members: DataFrame) -> DataFrame:
     own = "array(pmod(xxhash64(digest, leader), blocks))"
     block = F.expr(f"explode(if(digest = leader, sequence(0, blocks - 1), {own}))")
     return members.withColumn("block", block).selectExpr(
-        "xxhash64(leader, block) AS tile", "digest", "digest AS root", "true AS probes"
+        "xxhash64(leader, block) AS tile", "digest", "root", "true AS probes"
     )
 
 
-def _across_blocks(members: DataFrame, roots: DataFrame) -> DataFrame:
+def _across_blocks(members: DataFrame) -> DataFrame:
     """Tiles in which the texts outside the largest class of a group meet each of its blocks."""
-    split = materialize(_with_roots(members.where("blocks > 1"), roots))
-    classes = split.groupBy("leader", "root").agg(F.sum("share").alias("share"))
+    split = members.where("blocks > 1")
+    classes = split.groupBy("leader", "blocks", "root").count()
     divided = classes.groupBy("leader").agg(
-        F.max(F.struct("share", "root"))["root"].alias("largest"),
-        F.ceil(F.sum("share") - F.max("share")).alias("outer_blocks"),
+        F.max(F.struct("count", "root"))["root"].alias("largest"),
+        F.ceil(F.max("blocks") * (1 - F.max("count") / F.sum("count"))).alias("outer_blocks"),
     )
     sides = join_skewed(split, divided.where("outer_blocks > 0"), ["leader"], "digest")
     lot = F.xxhash64("digest", "leader")
@@ -240,23 +231,35 @@ def _across_blocks(members: DataFrame, roots: DataFrame) -> DataFrame:
     return outsiders.union(side(sides, "blocks", "outer_blocks", probes=False))
 
 
-def _compare(tiles: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The confirmed links between the classes that meet in each tile."""
+def _meet(
+    tiles: DataFrame,
+    contents: DataFrame,
+    compare: Callable[[pa.RecordBatch, list[np.ndarray]], Links],
+) -> DataFrame:
+    """The links that `compare` finds, given a batch and the numbers of the rows of each tile."""
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for unordered in batches:
             # Which links are emitted depends on the order, and a retried task must emit the same.
             batch = unordered.sort_by([(key, "ascending") for key in ("tile", "digest", "probes")])
-            words = list(Words.of(Ragged.of_bytes(batch["text"])).hashes())
-            roots, probes = np.asarray(batch["root"]), np.asarray(batch["probes"])
             bounds = run_offsets(np.asarray(batch["tile"]))
-            links = [
-                link
-                for tile in map(slice, bounds, bounds[1:])
-                for link in method.links(words[tile], roots[tile], probes[tile])
-            ]
+            links = list(compare(batch, np.split(np.arange(len(batch)), bounds[1:-1])))
             yield np.array(links, np.int64).reshape(-1, 2).T.copy()
 
     # A group's leader goes to every one of its tiles, which makes it a hot key in a huge group.
-    filled = join_skewed(tiles, texts, ["digest"], "tile")
-    return map_groups(filled, "tile", confirm, "a bigint, b bigint")
+    filled = join_skewed(tiles, contents, ["digest"], "tile")
+    return map_groups(filled, "tile", work, "a bigint, b bigint")
+
+
+def _screen(method: OrderMinHash, batch: pa.RecordBatch, tiles: list[np.ndarray]) -> Links:
+    signed = Ragged.of_bytes(batch["content"]).view(np.uint64)
+    n_words, roots = np.asarray(batch["n_words"]), np.asarray(batch["root"])
+    for rows in tiles:
+        yield from method.possible_links(signed.take(rows), n_words[rows], roots[rows])
+
+
+def _align(method: OrderMinHash, batch: pa.RecordBatch, tiles: list[np.ndarray]) -> Links:
+    words = Words.of(Ragged.of_bytes(batch["content"])).hashes()
+    roots, probes = np.asarray(batch["root"]), np.asarray(batch["probes"])
+    for rows in tiles:
+        yield from method.links(words.take(rows), roots[rows], probes[rows])

@@ -17,7 +17,13 @@ from pyspark.sql.types import StructType
 
 import postpulse
 from postpulse.llm.arrays import Ragged, run_offsets
-from postpulse.session import ARROW_BATCH_SETTING, SESSION_LOCK, SETTINGS, overridden
+from postpulse.session import (
+    ARROW_BATCH_SETTING,
+    SESSION_LOCK,
+    SETTINGS,
+    overridden,
+    shuffle_partitions,
+)
 from postpulse.storage.workspace import temporary_folder
 
 Columns = Sequence[np.ndarray | pa.Array | list]
@@ -25,6 +31,8 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 # Working memory is a small multiple of this, or of a single text that is longer.
 CHUNK_BYTES = 2 << 20
 
+_TEXT_BYTES_PER_TASK = 64 << 20
+
 _equipped_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
@@ -113,13 +121,24 @@ def map_groups(
     return map_batches(grouped, lambda batches: work(regrouped(batches)), schema)
 
 
-def lean_execution(spark: SparkSession) -> AbstractContextManager:
+def total_text_bytes(docs: DataFrame) -> int:
+    """The size of all texts together. Measuring it runs a job at once."""
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def partitions_for(spark: SparkSession, text_bytes: int) -> int:
+    """The session's shuffle partitions, or more if that many would each get too much text."""
+    return max(shuffle_partitions(spark), text_bytes // _TEXT_BYTES_PER_TASK)
+
+
+def lean_execution(spark: SparkSession, partitions: int | None = None) -> AbstractContextManager:
     """Inside a `with` block, free each query's shuffle files at once and keep Arrow batches small.
 
-    A bound on batches that the session sets itself is left alone.
+    A bound on batches that the session sets itself is left alone. Shuffles start with `partitions`.
     """
     settings = {
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions or shuffle_partitions(spark)),
         ARROW_BATCH_SETTING: spark.conf.get(ARROW_BATCH_SETTING, SETTINGS[ARROW_BATCH_SETTING]),
     }
     return overridden(spark, settings)

@@ -1,5 +1,6 @@
 """Finding and hashing the words of many texts at once."""
 
+import re
 import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -10,6 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from postpulse.llm.arrays import Ragged, mix, ranges
+from postpulse.llm.scripts import UNSPACED
+
+_BETWEEN_WORDS, _IN_WORD, _WHOLE_WORD = range(3)
 
 
 def classify_bytes(data: np.ndarray, classify: Callable[[str], int]) -> np.ndarray:
@@ -35,25 +39,28 @@ def starts_character(data: np.ndarray) -> np.ndarray:
     return (data & 0xC0) != 0x80
 
 
-def runs_in(texts: Ragged, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the runs of marked bytes start and stop. No run goes on into the next text."""
+def runs_in(inside: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of marked bytes start and stop. No run goes on across one of the `cuts`."""
     joined = np.zeros(len(inside) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
-    joined[texts.offsets] = False
+    joined[cuts] = False
     return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
 
 
 @cache
-def _is_word_character(character: str) -> bool:
-    return unicodedata.category(character)[0] in "LMN"
+def _role(character: str) -> int:
+    if unicodedata.category(character)[0] not in "LMN":
+        return _BETWEEN_WORDS
+    return _WHOLE_WORD if re.match(UNSPACED, character) else _IN_WORD
 
 
 @dataclass(frozen=True)
 class Words:
     """The runs of letters, marks and digits in some texts, in lower case.
 
-    `tokens` has a row per text, whose values index `vocabulary`. `starts` and `stops` give each
-    token's bytes within all the texts. Two entries of the vocabulary may be equal.
+    In scripts without spaces, every character is a word. `tokens` has a row per text, whose values
+    index `vocabulary`. `starts` and `stops` give each token's bytes within all the texts. Two
+    entries of the vocabulary may be equal.
     """
 
     tokens: Ragged
@@ -64,8 +71,11 @@ class Words:
     @classmethod
     def of(cls, texts: Ragged) -> "Words":
         """Split UTF-8 texts."""
-        inside = classify_bytes(texts.values, _is_word_character).view(bool)
-        starts, stops = runs_in(texts, inside)
+        roles = classify_bytes(texts.values, _role)
+        inside, alone = roles != _BETWEEN_WORDS, np.flatnonzero(roles == _WHOLE_WORD)
+        edges = np.append(alone, alone + 1)
+        edges = edges[starts_character(texts.values.take(edges, mode="clip"))]
+        starts, stops = runs_in(inside, np.append(texts.offsets, edges))
         spelled = Ragged.of_lengths(texts.values[inside], stops - starts).to_binary()
         encoded = spelled.dictionary_encode()
         vocabulary = Ragged.of_bytes(pc.utf8_lower(encoded.dictionary.view(pa.large_string())))

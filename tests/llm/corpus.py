@@ -20,6 +20,11 @@ def prose(chance: random.Random, count: int) -> str:
     return " ".join(words(chance, count))
 
 
+def unspaced(chance: random.Random, count: int) -> str:
+    """A made-up text of `count` Chinese characters."""
+    return "".join(chr(0x4E00 + chance.randrange(3000)) for _ in range(count))
+
+
 def insulting(chance: random.Random, count: int) -> str:
     """A made-up text with a few invented insults in it."""
     text = words(chance, count)

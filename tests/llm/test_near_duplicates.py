@@ -4,61 +4,105 @@ import itertools
 import random
 import re
 from collections import Counter
+from unittest import mock
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from postpulse.llm import alignment, jobs, order_minhash
 from postpulse.llm.alignment import banded_edit_distance
-from postpulse.llm.arrays import Ragged
+from postpulse.llm.arrays import Ragged, mix
 from postpulse.llm.components import connected_components
-from postpulse.llm.near_duplicates import OrderMinHash, drop_near_duplicates, near_duplicate_classes
+from postpulse.llm.edit_bounds import BagBound, SignatureBound, is_displaced, signatures
+from postpulse.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from postpulse.llm.order_minhash import OrderMinHash
+from postpulse.llm.tables import read_corpus_table
 from postpulse.llm.words import Words
-from tests.llm.corpus import DOCS, edited, odd_rows, prose
+from tests.llm.corpus import DOCS, edited, odd_rows, prose, unspaced
 from tests.support.compare import assert_rows
+from tests.support.scans import rows_shuffled
 
 SEQUENCES = st.lists(st.integers(0, 2), max_size=14)
 
 
 def edit_distance(left, right):
-    row = range(len(right) + 1)
-    for i, a in enumerate(left, 1):
-        above, row = row, [i]
-        for j, b in enumerate(right):
-            row.append(min(above[j] + (a != b), above[j + 1] + 1, row[j] + 1))
+    """The whole table of distances, a row at a time."""
+    right = np.array(right)
+    row = insertions = np.arange(len(right) + 1)
+    for i, element in enumerate(left, 1):
+        row = np.append(i, np.minimum(row[:-1] + (right != element), row[1:] + 1))
+        row = np.minimum.accumulate(row - insertions) + insertions
     return row[-1]
 
 
+def hashed(texts):
+    return Words.of(Ragged.of_bytes(texts)).hashes()
+
+
 def brute_force(rows):
-    words = {doc_id: re.findall(r"\w+", text.lower()) for doc_id, text in rows}
-    sets = {doc_id: set(zip(*(text[n:] for n in range(5)))) for doc_id, text in words.items()}
+    """Classes by edit similarity alone. Each word that only one text has costs an edit."""
+    words = {doc_id: re.findall(r"[^\W_]+", text.lower()) for doc_id, text in rows}
+    sets = {doc_id: set(text) for doc_id, text in words.items()}
     classes = {doc_id: doc_id for doc_id in words}
     for a, b in itertools.combinations(words, 2):
-        if classes[a] != classes[b] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
-            if 5 * edit_distance(words[a], words[b]) <= max(len(words[a]), len(words[b])):
+        allowed = max(len(words[a]), len(words[b])) // 5
+        if classes[a] != classes[b] and abs(len(words[a]) - len(words[b])) <= allowed:
+            if len(sets[a] - sets[b]) <= allowed and edit_distance(words[a], words[b]) <= allowed:
                 low, high = sorted((classes[a], classes[b]))
                 classes = {n: low if label == high else label for n, label in classes.items()}
     return classes.items()
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(SEQUENCES, SEQUENCES, st.integers(0, 14))
-def test_banded_alignment_is_exact_within_its_band(left, right, band):
+@given(SEQUENCES, SEQUENCES, st.integers(0, 14), st.sampled_from([1, 2, 3, alignment.STRIP_ROWS]))
+def test_banded_alignment_is_exact_within_its_band(left, right, band, strip_rows):
     distance = edit_distance(left, right)
-    found = banded_edit_distance(np.array(left), np.array(right), band)
+    with mock.patch.object(alignment, "STRIP_ROWS", strip_rows):
+        found = banded_edit_distance(np.array(left), np.array(right), band)
     assert found == (distance if distance <= band else None)
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(SEQUENCES, SEQUENCES, st.sampled_from([1, 12]))
+def test_no_bound_exceeds_the_true_distance(left, right, repeats):
+    texts = [mix(np.array(text * repeats)) for text in sorted((left, right), key=len)]
+    distance, other = edit_distance(*texts), np.array([1])
+    signed = signatures(Ragged.of_lengths(np.concatenate(texts), np.array(list(map(len, texts)))))
+    assert SignatureBound(signed).least_edits(0, other) <= distance
+    assert BagBound(texts).least_edits(0, other) <= distance
+    assert not is_displaced(*texts, distance)
+
+
+@pytest.mark.parametrize("percent", [3, 5, 10, 15])
+def test_texts_with_scattered_edits_share_a_sketch_and_align(percent):
+    chance, method = random.Random(percent), OrderMinHash()
+    originals = [prose(chance, chance.choice([40, 100, 400])) for _ in range(300)]
+    copies = [edited(chance, text, percent * len(text.split()) // 100) for text in originals]
+    ours, theirs = (np.array(method.sketch(hashed(t)).to_pylist()) for t in (originals, copies))
+    assert (ours == theirs).any(axis=1).mean() >= 0.98
+    assert all(map(method.aligns, hashed(originals), hashed(copies)))
+
+
+def test_a_very_long_copy_aligns_and_a_reordered_one_is_refused_without_aligning():
+    text = mix(np.random.default_rng(0).zipf(1.2, 300_000))
+    copy = np.delete(text, np.s_[::500])
+    assert banded_edit_distance(text, copy, 60_000) == 600 and OrderMinHash().aligns(text, copy)
+    with mock.patch.object(order_minhash, "banded_edit_distance", side_effect=AssertionError):
+        assert not OrderMinHash().aligns(text, np.roll(text, 150_000))
+
+
 def test_sketches_notice_order_and_repetition():
     chance = random.Random(0)
     parts = [prose(chance, 150) for _ in range(6)]
     text = " ".join(parts)
     texts = [text, edited(chance, text, 4), " ".join(reversed(parts)), " ".join(parts * 3)]
-    words, method = Words.of(Ragged.of_bytes(texts)).hashes(), OrderMinHash(sketches=200)
+    words, method = hashed(texts), OrderMinHash(sketch_size=5, sketches=200)
     original, *others = np.array(method.sketch(words).to_pylist())
     lightly_edited, reordered, tripled = (others == original).mean(axis=1)
     assert lightly_edited > 0.65 and reordered < 0.03 and tripled < 0.03
-    assert list(method.links(list(words), np.arange(4), np.ones(4, bool))) == [(0, 1)]
+    assert list(map(sorted, method.links(words, np.arange(4), np.ones(4, bool)))) == [[0, 1]]
 
 
 def test_no_link_is_lost_in_large_groups_cut_into_blocks(table, hot_keys):
@@ -74,6 +118,36 @@ def test_no_link_is_lost_in_large_groups_cut_into_blocks(table, hot_keys):
     assert_rows(near_duplicate_classes(table(DOCS, rows), block_bytes=30_000), brute_force(rows))
 
 
+def test_pages_around_one_notice_cost_in_proportion_and_lose_no_link(spark, table):
+    chance = random.Random(4)
+    notice = prose(chance, 100)
+
+    def shuffled_for(n_pages):
+        own = [[f"w{chance.randrange(10**6)}" for _ in range(28)] for _ in range(n_pages)]
+        # Three words in common just bring the last ten pages within reach of the first ten.
+        for n in range(10):
+            own[-1 - n][:3] = own[n][:3]
+        docs = table(DOCS, [(n, " ".join([notice, *words])) for n, words in enumerate(own)])
+        expected = [(n, n if n < n_pages - 10 else n_pages - 1 - n) for n in range(n_pages)]
+        return rows_shuffled(
+            spark, lambda: assert_rows(near_duplicate_classes(docs, block_bytes=10_000), expected)
+        )
+
+    assert shuffled_for(1000) < 2.1 * shuffled_for(500)
+
+
+def test_the_job_finds_the_classes_of_edit_similarity_alone(spark, sample_dir):
+    rows = read_corpus_table(spark, sample_dir, "documents").collect()
+    assert_rows(jobs.near_duplicate_classes(spark, sample_dir), brute_force(rows))
+
+
+def test_every_character_is_a_word_in_scripts_without_spaces():
+    assert hashed(["漢字かなabc 12、ไทย", "字", "é字é"]).lengths.tolist() == [9, 1, 3]
+    text = unspaced(random.Random(5), 929)
+    words, method = hashed([text, text[:400] + "改" + text[401:]]), OrderMinHash()
+    assert np.equal(*method.sketch(words).to_pylist()).any() and method.aligns(*words)
+
+
 def test_odd_rows_and_clashing_columns(table):
     long_copy = edited(random.Random(2), dict(odd_rows())[9005], 200)
     rows = [*odd_rows(), (9500, long_copy), (None, "X!")]
