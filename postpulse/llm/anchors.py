@@ -62,14 +62,13 @@ class _Stretches:
     windows: np.ndarray
 
 
-def shared_segments(docs: DataFrame, window: int) -> DataFrame:
+def shared_segments(docs: DataFrame, window: int, text_bytes: int) -> DataFrame:
     """The parts of `docs` (`doc_id`, `variant`, `text`) that may recur under another id.
 
     The result has `doc_id`, `variant`, `start`, `windows` and `bucket`. Each occurrence of a window
     that two ids share lies inside exactly one segment, and all of them in the same bucket.
     """
     spark = docs.sparkSession
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(4 * shuffle_partitions(spark), text_bytes // _GROUP_TEXT_BYTES)
     shuffle = RecordShuffle(_STRETCH, groups)
     hot = spark.sparkContext.broadcast(_hot_anchors(docs, window))

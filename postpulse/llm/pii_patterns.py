@@ -13,6 +13,18 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+# Generous outlines of all spellings, those that only the tagger knows included. Each is what an
+# item goes on with, and the characters that may lead up to that.
+_OUTLINES = [
+    (re.compile(rest.encode()), lead.encode())
+    for rest, lead in (
+        (r"(?:@|[\[(]at[\])]) ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++", _MAILBOX_CHARACTERS),
+        (r"[0-9](?:[ ()+./-]*+[0-9]){6,}+[ ()+./-]*+", " ()+./-"),
+        (r"[0-9](?<![0-9]{2})[0-9]*+(?:\[?\.\]?[0-9]++){3,}+", ""),
+        (r":[0-9A-Fa-f]*+(?::[0-9A-Fa-f]*+){3,}+", string.hexdigits),
+    )
+]
+
 
 class Span(NamedTuple):
     """A piece of personal data, in code points with the end exclusive."""
@@ -43,6 +55,22 @@ def pattern_spans(text: str) -> list[Span]:
     return in_order([*_emails(text), *numbers])
 
 
+def possible_items(content: bytes) -> list[tuple[int, int]]:
+    """The bytes of all that is shaped like personal data, valid or not; overlaps go as one."""
+    outlines = []
+    for rest, lead in _OUTLINES:
+        floor = 0
+        for match in rest.finditer(content):
+            before = content[floor : match.start()].removesuffix(b" ").rstrip(lead)
+            outlines.append((floor + len(before), floor := match.end()))
+    items = []
+    for start, end in sorted(outlines):
+        if items and start <= items[-1][1]:
+            start, end = items[-1][0], max(end, items.pop()[1])
+        items.append((start, end))
+    return items
+
+
 def digits(text: str) -> str:
     """The ASCII digits of a text."""
     return re.sub("[^0-9]", "", text)

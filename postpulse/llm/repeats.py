@@ -9,6 +9,7 @@ into slices. A slice settles every window but its own first occurrence of each.
 compared across slices, so the removal stays exact. `repeat_groups` lists the repeats instead.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -21,7 +22,13 @@ from postpulse.llm.anchors import shared_segments
 from postpulse.llm.arrays import Ragged, ranges
 from postpulse.llm.rows import restored
 from postpulse.llm.suffix_array import maximal_repeats
-from postpulse.llm.tasks import Columns, map_groups, lean_execution
+from postpulse.llm.tasks import (
+    Columns,
+    lean_execution,
+    map_groups,
+    partitions_for,
+    total_text_bytes,
+)
 from postpulse.operators.skew import join_skewed
 from postpulse.storage.workspace import materialize
 
@@ -34,29 +41,40 @@ _ARRAY_BYTES = 40 << 10
 # `variant` is a hash of the text, which tells apart different rows that share an id.
 ROW_KEY = ["doc_id", "variant"]
 
+# Gives the start and end of some items in the bytes of a text, in order and without overlaps.
+ItemFinder = Callable[[bytes], list[tuple[int, int]]]
+
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = MIN_LENGTH, slice_bytes: int = SLICE_BYTES
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    slice_bytes: int = SLICE_BYTES,
+    indivisible: ItemFinder | None = None,
 ) -> DataFrame:
     """Remove each byte inside `min_length` bytes that also occur under a smaller `doc_id`.
 
     Adds `kept` (the remaining bytes), `n_removed` and `n_spans` (maximal removed runs). `text`
     becomes what remains, without the characters that a cut went through. Repeats are judged on the
-    input and never cross documents.
+    input and never cross documents. A cut that touches an item which `indivisible` finds takes all
+    of it, so that no fragment is left for a later search to miss.
 
-    A null text keeps nothing and stays null. Rows that share an id remove nothing from each other,
-    and a row without an id takes no part. Other columns pass through, except those that are
-    replaced; an empty table stays empty.
+    Texts of any length are searched in full, a long one in segments. A null text keeps nothing and
+    stays null. Rows that share an id remove nothing from each other, and a row without an id takes
+    no part. Other columns pass through, except those that are replaced; an empty table stays empty.
     """
-    with lean_execution(docs.sparkSession):
-        found = materialize(_scan_buckets(searchable(docs, min_length), min_length, slice_bytes))
-    seen_earlier = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("unsettled"))
-    across_slices = found.dropna().withColumn("seen", seen_earlier).where("seen").drop("seen")
-    removals = found.where(F.isnull("unsettled")).union(across_slices)
+    spark, texts = docs.sparkSession, searchable(docs, min_length)
+    text_bytes = total_text_bytes(texts)
+    partitions = partitions_for(spark, text_bytes)
+    with lean_execution(spark, partitions):
+        found = materialize(_scan_buckets(texts, min_length, slice_bytes, text_bytes))
+        remainders = materialize(_remainders(_settled(found)))
 
     boxed = docs.select(F.struct("*").alias("row"), "doc_id", F.hash("text").alias("variant"))
     text, parts, untouched = F.col("row.text"), F.col("parts"), F.isnull("parts")
-    cut = boxed.join(_remainders(removals), ROW_KEY, "left").withColumn(
+    cut = boxed.repartition(partitions, *ROW_KEY).join(remainders, ROW_KEY, "left")
+    if indivisible:
+        cut = cut.withColumn("remainders", _clear_of_items(text, F.col("remainders"), indivisible))
+    cut = cut.withColumn(
         "parts", excerpts(text, F.col("remainders"), lambda _, part: part.cast("string"))
     )
     mended = F.transform(parts, lambda part: F.btrim(F.make_valid_utf8(part), F.lit("�")))
@@ -79,10 +97,11 @@ def searchable(docs: DataFrame, min_length: int) -> DataFrame:
     return docs.select("doc_id", F.hash("text").alias("variant"), "text").dropna()
 
 
-def _scan_buckets(docs: DataFrame, min_length: int, slice_bytes: int) -> DataFrame:
+def _scan_buckets(docs: DataFrame, min_length: int, slice_bytes: int, text_bytes: int) -> DataFrame:
     """The removals in whole buckets, or in whole slices of those that are `sliced`."""
     length = F.col("windows") + (min_length - 1)
-    segments = materialize(shared_segments(docs, min_length).withColumn("length", length))
+    segments = shared_segments(docs, min_length, text_bytes)
+    segments = materialize(segments.withColumn("length", length))
     sizes = segments.groupBy("bucket").agg(F.ceil(F.sum("length") / slice_bytes).alias("slices"))
     # Stored, the few oversized buckets have a known size, by which Spark may broadcast them.
     oversized = materialize(sizes.where("slices > 1"))
@@ -115,6 +134,41 @@ def excerpts(text: Column, places: Column, build: Callable[[Column, Column], Col
     return F.transform(F.array(text.cast("binary")), all_of)[0]
 
 
+def _settled(found: DataFrame) -> DataFrame:
+    """The removals within slices, and the windows that a smaller id has in another slice."""
+    windows = found.dropna().withColumn("place", F.xxhash64("doc_id", "start"))
+    firsts = windows.groupBy("unsettled").agg(F.min("doc_id").alias("first"), F.max("doc_id"))
+    recurring = firsts.where(F.col("first") < F.col("max(doc_id)"))
+    later = join_skewed(windows, recurring, ["unsettled"], "place").where("doc_id > first")
+    return found.where(F.isnull("unsettled")).union(later.select(*found.columns))
+
+
+def _clear_of_items(text: Column, remainders: Column, find: ItemFinder) -> Column:
+    """The remainders without the items that reach to a cut. Only texts with cuts are searched."""
+    schema = "array<struct<start: int, length: int>>"
+    arrow_type = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))
+
+    def trimmed(content: bytes, places: list[dict]) -> Iterator[tuple[int, int]]:
+        starts, ends = zip((0, 0), *find(content), (len(content), len(content)))
+        for number, place in enumerate(places):
+            start, end = place["start"], min(place["start"] + place["length"], len(content))
+            after_cut, before_cut = number > 0, number < len(places) - 1
+            if after_cut:
+                start = max(start, ends[bisect_right(starts, start) - 1])
+            if before_cut:
+                end = min(end, starts[bisect_left(ends, end)])
+            if start < end or not (after_cut and before_cut):
+                yield start, max(end - start, 0)
+
+    @F.arrow_udf(schema)
+    def trim(contents: pa.Array, kept: pa.Array) -> pa.Array:
+        rows = zip(contents, kept.to_pylist())
+        return pa.array([at and list(trimmed(own.as_py(), at)) for own, at in rows], arrow_type)
+
+    with_cuts = F.when(remainders.isNotNull(), text.cast("binary"))
+    return trim.asNondeterministic()(with_cuts, remainders)
+
+
 def _remainders(removals: DataFrame) -> DataFrame:
     """Per row with removals: the places before each maximal removed run, and after the last."""
     in_text = Window.partitionBy(*ROW_KEY).orderBy("start")

@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from postpulse.session import small_table
 from postpulse.storage.location import Location
-from tests.llm.corpus import edited, insulting, odd_rows, prose
+from tests.llm.corpus import DOCS, edited, insulting, odd_rows, prose
 
 # The last three columns are named like some that the operators add.
 DOCUMENTS = "doc_id bigint, text string, n_chars bigint, score string, row int, kept int"
@@ -17,13 +17,16 @@ LABELS = "doc_id bigint, toxic int"
 _chance = random.Random(0)
 CLEAN = {n: prose(_chance, 100) for n in range(200)}
 TOXIC = {n: insulting(_chance, 100) for n in range(200, 260)}
-# The address is made up for the test.
+TEMPLATE = "Thank you for your order. It was paid with the card number "
+# The address and the card numbers are made up for the test.
 PLANTED = {
     300: CLEAN[0],
     301: edited(_chance, CLEAN[1], 1),
     302: f"<{CLEAN[2][100:500]}>",
     303: CLEAN[3][:80],
     304: "write to ann@example.org",
+    305: f"{TEMPLATE}4111 1111 1111 1111 today",
+    306: f"{TEMPLATE}4012 8888 8888 1881 on Monday",
 }
 
 
@@ -58,8 +61,9 @@ def test_the_first_of_each_group_stays(stages):
 
 def test_passages_and_personal_data_are_cut_and_all_else_is_unchanged(stages):
     before, after = set(stages["near_duplicates"]), set(stages["personal_data"])
-    assert {row.doc_id for row in before - after} == {302, 303, 304}
-    assert after - before == {(302, "<>", 2, None, 1, 2), (304, "write to [EMAIL]", 16, None, 1, 2)}
+    assert {row.doc_id for row in before - after} == {302, 303, 304, 305, 306}
+    changed = {302: "<>", 304: "write to [EMAIL]", 305: f"{TEMPLATE}[CARD] today", 306: "on Monday"}
+    assert after - before == {(n, text, len(text), None, 1, 2) for n, text in changed.items()}
 
 
 def test_what_remains_is_packed(stages, library_tokenizer):
@@ -71,5 +75,26 @@ def test_what_remains_is_packed(stages, library_tokenizer):
     assert packed == expected
 
 
+def test_a_cut_beside_personal_data_leaves_no_part_of_it(spark, table):
+    # All numbers and addresses are made up for the test.
+    items = [
+        ("4111 1111 1111 1111", "4012 8888 8888 1881"),
+        ("+1 415 555 0127", "+1 212 555 0177"),
+        ("jo.kim@example.org", "jo.quux@example.org"),
+        ("10.0.0.11", "10.0.7.21"),
+        ("(415) 555-0137", "(415) 555-0197"),
+        ("zq [at] example [dot] org", "zqx [at] example [dot] org"),
+        ("2001:db8::ff:1", "2001:db8::aa:1"),
+    ]
+    chance, rows = random.Random(1), []
+    for pair in items:
+        before, after = prose(chance, 20), prose(chance, 20)
+        rows += [f"{before} {item} {own}" for item, own in zip(pair, ("first", "SECOND"))]
+        rows += [f"{own} {item} {after}" for item, own in zip(pair, ("first", "SECOND"))]
+    cut = corpus_pipeline.remove_repeated_passages(spark, table(DOCS, enumerate(rows)), "")
+    texts = [text.strip() for _, text in sorted(cut.collect())]
+    assert texts[::2] == rows[::2] and set(texts[1::2]) == {"SECOND"}
+
+
 def test_an_empty_corpus(spark, folder):
     assert corpus_pipeline.run(spark, write_corpus(spark, folder, [])).collect() == []

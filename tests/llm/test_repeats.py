@@ -19,6 +19,7 @@ from postpulse.llm.tasks import map_batches
 from postpulse.session import overridden
 from tests.llm.corpus import DOCS, edited, odd_rows, prose
 from tests.support.compare import assert_rows
+from tests.support.scans import shuffled_per_task
 
 
 def brute_force(rows, length):
@@ -184,3 +185,15 @@ def test_later_occurrences_of_the_groups_are_what_is_removed(spark, sample_dir):
     removed = remove_repeats(docs).where("n_removed > 0").select("doc_id", "n_removed")
     assert covered
     assert_rows(removed, [(doc_id, len(places)) for doc_id, places in covered.items()])
+
+
+def test_one_endlessly_repeated_byte_is_not_gathered_in_one_task(spark, table, hot_keys):
+    rows = [(n, "=" * 4000) for n in range(32)]
+
+    def remove():
+        assert_exact(rows, remove_repeats(table(DOCS, rows), slice_bytes=8000))
+
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, plain):
+        tasks = shuffled_per_task(spark, remove)
+    assert max(tasks) < 0.35 * sum(tasks)
