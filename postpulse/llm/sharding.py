@@ -1,20 +1,29 @@
 """Dividing a corpus into even shards that keep linked documents together.
 
-Linked documents start evenly spread. In each round of label propagation they join their
-neighbours' shards, wish for the commonest, and are admitted in order of gain while its quota lasts.
-Documents without links cut no edge wherever they go, so they are dealt last, to level the shards.
+Linked documents start evenly spread. In each round of label propagation they count their
+neighbours in every shard, wish for the commonest that has room, and are admitted in order of gain
+while its quota lasts. All members of a group are neighbours, but they are counted per shard and
+never paired. Documents without links cut no edge wherever they go, so they are dealt last, to level
+the shards.
 """
 
+import logging
+from itertools import count
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.rows import numbered, restored
+from postpulse.operators.relational import union_all
 from postpulse.operators.running import running_totals
 from postpulse.operators.skew import join_skewed
 from postpulse.storage.workspace import materialize
 
 _LINKED, _LARGE, _SMALL = range(3)
+_NO_VOTER = 2**63 - 1
+
+_log = logging.getLogger(__name__)
 
 
 def assign_shards(
@@ -23,17 +32,19 @@ def assign_shards(
     group: str | None = None,
     links: DataFrame | None = None,
     slack: float = 0.01,
-    max_rounds: int = 20,
+    max_rounds: int | None = None,
 ) -> DataFrame:
     """Add `shard` and `slot` (gapless from 0 in each shard) to rows that have a `size`.
 
     Rows are linked if they agree in the column `group`, or if `links` pairs their ids as `doc_id`
     and `other_id`. No move takes a shard beyond `1 + slack` times the mean size, so a group that is
-    too large for one shard is split. More slack lets a densely linked corpus settle faster.
+    too large for one shard fills one after another. Rounds go on while they cut fewer links; if
+    `max_rounds` is given and ends them sooner, a warning is logged.
 
-    A null group or id links nothing, and a size that is null or below 1 counts as 1. Repeated rows
-    are placed separately, and ties go by input order. Other columns pass through, except the two
-    that are replaced; an empty table stays empty.
+    A null group or id links nothing, and a size that is null or below 1 counts as 1. A row is never
+    split, so one that is larger than a shard makes its shard too large. Repeated rows are placed
+    separately, and ties go by input order. Other columns pass through, except the two that are
+    replaced; an empty table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -42,13 +53,13 @@ def assign_shards(
         size=F.greatest(F.col("size").cast("bigint"), F.lit(1)),
         group=F.col(group) if group else F.lit(None).cast("int"),
     )
-    edges, n_rows = materialize(_edges(rows, links)), rows.count()
+    edges, n_rows = None if links is None else materialize(_edges(rows, links)), rows.count()
     nodes = materialize(_lined_up(rows, edges, n_rows))
     totals = dict(nodes.groupBy("kind").sum("size").collect())
 
     def dealt(kind: int, loads: np.ndarray) -> DataFrame:
         shard = _shard_at(F.col("position"), _levelling_shares(loads, totals.get(kind, 0)))
-        return nodes.where(F.col("kind") == kind).select("id", "size", shard.alias("shard"))
+        return nodes.where(F.col("kind") == kind).select("id", "size", "hub", shard.alias("shard"))
 
     capacity = (1 + slack) * sum(totals.values()) / shards
     labels = _propagate(dealt(_LINKED, np.zeros(shards)), edges, shards, capacity, max_rounds)
@@ -60,31 +71,36 @@ def assign_shards(
     return restored(rows.join(placed, "id"), ["shard", "slot"])
 
 
-def _edges(rows: DataFrame, links: DataFrame | None) -> DataFrame:
-    """`id` and `neighbour`, both ways round. A group is a star around its first row."""
-    grouped = rows.select("id", "group").dropna()
-    hubs = grouped.groupBy("group").agg(F.min("id").alias("neighbour"), F.count("*").alias("n"))
-    pairs = join_skewed(grouped, hubs.where("n > 1"), ["group"], "id").select("id", "neighbour")
-    if links is not None:
-        firsts = rows.groupBy("row.doc_id").agg(F.min("id").alias("id"))
-        half = join_skewed(links.select("doc_id", "other_id"), firsts, ["doc_id"], "other_id")
-        named = join_skewed(half, firsts.toDF("other_id", "neighbour"), ["other_id"], "doc_id")
-        ends = F.greatest("id", "neighbour"), F.least("id", "neighbour")
-        pairs = pairs.union(named.select(*ends)).distinct()
+def _edges(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """The links as `id` and `neighbour`, both ways round."""
+    firsts = rows.groupBy("row.doc_id").agg(F.min("id").alias("id"))
+    half = join_skewed(links.select("doc_id", "other_id"), firsts, ["doc_id"], "other_id")
+    named = join_skewed(half, firsts.toDF("other_id", "neighbour"), ["other_id"], "doc_id")
     both_ways = "stack(2, id, neighbour, neighbour, id) AS (id, neighbour)"
-    return pairs.where("id != neighbour").selectExpr(both_ways)
+    return named.where("id != neighbour").selectExpr(both_ways).distinct()
 
 
-def _lined_up(rows: DataFrame, edges: DataFrame, n_rows: int) -> DataFrame:
-    """Each row's `kind`, and the `position` of its middle when its kind is shuffled into a line."""
-    size = F.col("size")
-    linked = edges.select("id").distinct().withColumn("kind", F.lit(_LINKED))
+def _lined_up(rows: DataFrame, edges: DataFrame | None, n_rows: int) -> DataFrame:
+    """Each row's `kind`, and the `position` of its middle when its kind is shuffled into a line.
+
+    `hub` is the first row of its group, or the row itself.
+    """
+    size, narrow = F.col("size"), rows.select("id", "size", "group")
+    hubs = narrow.groupBy("group").agg(F.min("id").alias("hub"), F.count("*").alias("n"))
+    narrow, is_linked = join_skewed(narrow, hubs.where("n > 1"), ["group"], "id", "left"), "n > 1"
+    if edges is not None:
+        narrow = narrow.join(edges.groupBy("id").count(), "id", "left")
+        is_linked += " OR count > 0"
     free = F.when(size > rows.agg(F.avg("size")).scalar(), _LARGE).otherwise(_SMALL)
-    kinds = rows.join(linked, "id", "left").select(
-        "id", "size", F.coalesce("kind", free).alias("kind"), F.hash("id").alias("lot")
+    kinds = narrow.select(
+        "id",
+        "size",
+        F.coalesce("hub", "id").alias("hub"),
+        F.when(F.expr(is_linked), _LINKED).otherwise(free).alias("kind"),
+        F.hash("id").alias("lot"),
     )
-    line = running_totals(kinds, ["kind"], ["lot", "id"], {"end": size}, n_rows=n_rows)
-    return line.select("id", "size", "kind", (F.col("end") - size / 2).alias("position"))
+    line = running_totals(materialize(kinds), ["kind"], ["lot", "id"], {"end": size}, n_rows=n_rows)
+    return line.select("id", "size", "hub", "kind", (F.col("end") - size / 2).alias("position"))
 
 
 def _loads(labels: DataFrame, shards: int) -> np.ndarray:
@@ -105,52 +121,117 @@ def _shard_at(position: Column, shares: np.ndarray) -> Column:
 
 
 def _propagate(
-    labels: DataFrame, edges: DataFrame, shards: int, capacity: float, max_rounds: int
+    labels: DataFrame, edges: DataFrame | None, shards: int, capacity: float, max_rounds: int | None
 ) -> DataFrame:
-    """Move documents towards their neighbours until none wishes to, or none is admitted."""
-    restless, history = F.col("wish") != F.col("shard"), []
-    for turn in range(max_rounds):
-        wishes = materialize(_wishes(labels, edges))
-        labels = wishes.select("id", "size", "shard")
-        by_shard = wishes.groupBy("shard").agg(F.sum("size"), F.count_if(restless), F.bit_xor("id"))
-        history.append(state := sorted(by_shard.collect()))
-        n_restless = sum(count for _, _, count, _ in state)
-        if not n_restless or state in history[-3:-2]:
-            break
-        room = [capacity] * shards
-        for shard, load, _, _ in state:
-            room[shard] -= load
-
-        # Hubs and their followers take turns, or they would keep swapping places.
-        applies = restless & (F.col("follows") == (turn % 2 == 0))
-        by_gain, sums = ["loss", "voter", "id"], {"queued": F.col("size")}
+    """The best labels that moves reach. Two rounds in a row without a better cut end the search."""
+    restless, best, most_kept, best_turn = F.col("wish") != F.col("shard"), labels, -1, 0
+    for turn in count():
+        room = F.lit((capacity - _loads(labels, shards)).tolist())
+        wishes = materialize(_wishes(_votes(labels, edges, room), room))
+        labels = wishes.select(*labels.columns)
+        uncut = F.expr("coalesce(sum(cast(at_home AS decimal(28))), 0)")
+        kept, n_restless = wishes.agg(uncut, F.count_if(restless)).first()
+        if kept > most_kept:
+            best, most_kept, best_turn = labels, kept, turn
+        if not n_restless or turn == best_turn + 2:
+            return best
+        if turn == max_rounds:
+            _log.warning("%d documents still wish to move after %d rounds", n_restless, turn)
+            return best
+
+        # The two ends of a link take turns, or they would keep swapping places.
+        applies = restless & F.coalesce(F.col("follows") == (turn % 2 == 0), F.lit(True))
+        by_gain, sums = ["loss", "hub", "id"], {"queued": F.col("size")}
         queue = running_totals(wishes.where(applies), ["wish"], by_gain, sums, n_rows=n_restless)
-        admitted = F.col("queued") <= F.lit(room)[F.col("wish")]
+        admitted = F.col("queued") <= room[F.col("wish")]
         moved = queue.withColumn("shard", F.when(admitted, F.col("wish")).otherwise(F.col("shard")))
         labels = wishes.where(~applies).select(*labels.columns).union(moved.select(*labels.columns))
-    return labels
+        labels = materialize(labels)
 
 
-def _wishes(labels: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each document, the commonest shard among itself and its neighbours.
+def _votes(labels: DataFrame, edges: DataFrame | None, room: Column) -> DataFrame:
+    """Per document, `votes` for its own shard, for its group's goal, and from each linked `voter`.
 
-    A tie goes to the shard of the earliest `voter`. `loss` is the number of votes that moving there
-    gives up, at most 0, and `follows` tells whether any neighbour comes before the document.
+    The first of these count the document itself, and carry its whole row as `own`.
     """
-    theirs = labels.select(F.col("id").alias("neighbour"), "shard")
-    votes = join_skewed(edges, theirs, ["neighbour"], "id").unionByName(
-        labels.withColumn("neighbour", F.col("id")), allowMissingColumns=True
+    members = join_skewed(labels, _group_goals(labels, room), ["hub", "shard"], "id")
+    own = "struct(size, hub, shard, at_home)"
+    votes = members.selectExpr(
+        "id", f"stack(2, shard, at_home, {own}, goal, at_goal, null) AS (shard, votes, own)"
+    ).withColumn("voter", F.lit(None).cast("bigint"))
+    votes = votes.where(F.isnotnull("shard"))
+    if edges is None:
+        return votes
+    theirs = labels.selectExpr("id AS neighbour", "id AS voter", "shard", "1L AS votes")
+    return union_all([votes, join_skewed(edges, theirs, ["neighbour"], "id").drop("neighbour")])
+
+
+def _group_goals(labels: DataFrame, room: Column) -> DataFrame:
+    """Per group and shard: its members `at_home`, any other `goal`, and those to expect `at_goal`.
+
+    A group gathers in a shard of its own that can take the rest, or else in any that can take it
+    all. Failing both, it fills the shard that has most of it and still has room.
+    """
+    parts = labels.groupBy("hub", "shard").agg(
+        F.count("*").alias("at_home"), F.sum("size").alias("held"), F.min("size").alias("least")
+    )
+    whole, free = Window.partitionBy("hub"), room[F.col("shard")]
+    total, best, refuges = F.col("total"), F.col("best"), F.col("refuges")
+    appeal = F.struct(
+        ((free >= total - F.col("held")) | (total == F.col("held"))).alias("takes_rest"),
+        (free >= F.col("least")).alias("has_room"),
+        "at_home",
+        F.hash("hub", "shard").alias("lot"),
+        "shard",
+    )
+    roomy = F.transform(room, lambda space, shard: F.when(space >= total, shard))
+    sized = parts.withColumns(
+        {"total": F.sum("held").over(whole), "members": F.sum("at_home").over(whole)}
+    ).withColumns({"best": F.max(appeal).over(whole), "refuges": F.array_compact(roomy)})
+
+    drawn = F.get(refuges, F.pmod(F.hash("hub"), F.greatest(F.size(refuges), F.lit(1))))
+    gathering = F.when(best["takes_rest"], best["shard"]).otherwise(drawn)
+    return sized.select(
+        "hub",
+        "shard",
+        "at_home",
+        F.nullif(F.coalesce(gathering, best["shard"]), F.col("shard")).alias("goal"),
+        F.nvl2(gathering, "members", best["at_home"] + 1).alias("at_goal"),
     )
+
+
+def _wishes(votes: DataFrame, room: Column) -> DataFrame:
+    """For each document, the shard with the most votes among its own and those with room for it.
+
+    A tie goes against a full shard, which no neighbour could enter, and then to the earliest voter.
+    `loss` is the number of votes that moving gives up, at most 0. `follows` tells whether a linked
+    document comes before this one, and is null without links.
+    """
     tally = votes.groupBy("id", "shard").agg(
-        F.count("*").alias("votes"), F.min("neighbour").alias("voter"), F.max("size").alias("size")
+        F.sum("votes").alias("votes"),
+        F.min("voter").alias("voter"),
+        F.first("own", ignorenulls=True).alias("own"),
     )
-    # Only a document's own vote carries its size.
-    best = F.min(F.struct(-F.col("votes"), "voter", "shard"))
-    return tally.groupBy("id").agg(
-        F.max("size").alias("size"),
-        F.max_by("shard", "size").alias("shard"),
-        best["shard"].alias("wish"),
-        best["voter"].alias("voter"),
-        (F.max_by("votes", "size") - F.max("votes")).alias("loss"),
+    is_own = F.isnotnull("own")
+    earliest = F.least("voter", F.when(is_own, F.col("id")).otherwise(_NO_VOTER))
+    options = tally.groupBy("id").agg(
+        *[F.max(F.col("own")[name]).alias(name) for name in ("size", "hub", "shard")],
+        F.max(F.when(is_own, F.col("votes"))).alias("at_home"),
+        F.collect_list(F.struct("votes", earliest.alias("voter"), "shard")).alias("options"),
         (F.min("voter") < F.col("id")).alias("follows"),
     )
+
+    def ranked(option: Column) -> Column:
+        is_full = room[option["shard"]] < F.col("size")
+        order = (-option["votes"]).alias("against"), is_full, option["voter"]
+        ranking = F.struct(*order, option["shard"].alias("shard"))
+        return F.when(~is_full | (option["shard"] == F.col("shard")), ranking)
+
+    # Alone in a full shard, a document loses nothing by going where its neighbours can follow.
+    roomiest = (F.array_position(room, F.array_max(room)) - 1).cast("int").alias("shard")
+    retreat = F.struct(F.expr("1L AS votes"), F.lit(_NO_VOTER).alias("voter"), roomiest)
+    rankings = F.transform(F.array_append("options", retreat), ranked)
+    chosen = options.withColumn("best", F.array_min(rankings))
+    return chosen.selectExpr(
+        "* EXCEPT (options, best)", "best.shard AS wish", "at_home + best.against AS loss"
+    )

@@ -1,5 +1,6 @@
 """Shards are even, and linked documents end up together as far as the quotas allow."""
 
+import itertools
 import random
 from collections import Counter, defaultdict
 
@@ -33,6 +34,34 @@ def test_a_group_of_a_third_of_the_rows_fills_one_shard_and_no_more(table, hot_k
     assert max(Counter(row.shard for row in placed if row.family).values()) == 121
 
 
+def test_pairs_leave_the_shards_that_a_large_group_fills(table, caplog):
+    families = ["hot"] * 1000 + [f"f{n // 2}" for n in range(800)] + [None] * 1200
+    random.Random(2).shuffle(families)
+    rows = [(n, 10, family) for n, family in enumerate(families)]
+    placed = assign_shards(table(ROWS, rows), 8, group="family").collect()
+    assert all(3700 <= load <= 3787 for load in loads_of(placed, 8))
+    spread = Counter(family for family, _ in {(r.family, r.shard) for r in placed if r.family})
+    assert spread.pop("hot") <= 4 and set(spread.values()) == {1}
+    assert "still wish" not in caplog.text
+
+
+def test_a_small_graph_gets_the_least_cut_that_exhaustive_search_finds(table):
+    families = [*"aaaaaabb", None, None]
+    links = [(8, 9)]
+    edges = [(a, b) for b in range(8) for a in range(b) if families[a] == families[b]] + links
+
+    def cut(shard):
+        return sum(shard[a] != shard[b] for a, b in edges)
+
+    every = itertools.product(range(3), repeat=len(families))
+    least = min(cut(shard) for shard in every if max(Counter(shard).values()) <= 4)
+    docs = table(ROWS, [(n, 1, family) for n, family in enumerate(families)])
+    pairs = table("doc_id bigint, other_id bigint", links)
+    placed = assign_shards(docs, 3, "family", pairs, slack=0.25).collect()
+    assert max(loads_of(placed, 3)) <= 4
+    assert cut({row.doc_id: row.shard for row in placed}) == least
+
+
 def test_propagation_cuts_few_links_of_a_clustered_graph(table):
     chance = random.Random(1)
     links = [(a, b) for a in range(400) for b in range(a // 8 * 8, a) if chance.random() < 0.7]
