@@ -3,7 +3,8 @@
 A short word is held as two contiguous arrays: where its parts begin, and the merge rank of each
 adjacent pair. A step scans for the lowest rank, deletes that boundary and refreshes the two ranks
 beside it. Words with equally many parts take each step together, as the rows of one matrix, and a
-word that recurs within a chunk is merged only once.
+word that recurs within a chunk is merged only once. Words are first cut between any two bytes that
+no token holds side by side, which makes short ones of the long clauses in scripts without spaces.
 
 In DataFrames, ids are a binary of little-endian unsigned 32-bit integers, which training loaders
 map straight into memory.
@@ -14,7 +15,7 @@ import json
 import os
 import re
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
 from postpulse.errors import ConfigurationError
-from postpulse.llm.arrays import Ragged, offsets_of
+from postpulse.llm.arrays import Ragged, offsets_of, packed_bytes
 from postpulse.llm.tasks import with_text_columns
 from postpulse.llm.words import classify_bytes, starts_character
 
@@ -36,7 +37,7 @@ ID_TYPE = np.dtype("<u4")
 ENCODING_CHUNK_BYTES = 4 << 20
 
 # Scanning is quadratic in the length of a word, so longer ones keep their ranks in a heap.
-_SHORT_WORD_BYTES = 48
+_SHORT_WORD_BYTES = 256
 
 _NO_RANK = np.iinfo(np.int32).max
 _NO_PART = -1
@@ -83,7 +84,7 @@ class BytePairEncoding:
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each UTF-8 text. A special token spelled out in a text gets its own id."""
-        bounds = _word_bounds(texts, list(self.special_ids))
+        bounds = _word_bounds(texts, list(self.special_ids), self._never_adjacent)
         words = Ragged(texts.values, bounds).to_binary().dictionary_encode()
         distinct = Ragged.of_bytes(words.dictionary)
 
@@ -107,6 +108,18 @@ class BytePairEncoding:
         spelled = self.token_bytes.take(ids.values[known])
         return Ragged(spelled.values, spelled.offsets[offsets_of(known)[ids.offsets]]).to_strings()
 
+    @cached_property
+    def _never_adjacent(self) -> np.ndarray:
+        """For each two bytes, read as one integer, whether no token has them in a row."""
+        followed = np.ones(len(self.token_bytes.values), bool)
+        followed[self.token_bytes.offsets - 1] = False
+        pairs = packed_bytes(self.token_bytes.values, np.uint16)[followed]
+        return np.bincount(pairs, minlength=2**16) == 0
+
+    @cached_property
+    def _rank_of(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self.pairs.tolist())}
+
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         found = self.pairs.get_indexer((left.astype(np.int64) << 32 | right).ravel())
         return np.where(found < 0, _NO_RANK, found).astype(np.int32).reshape(left.shape)
@@ -147,8 +160,8 @@ class BytePairEncoding:
             return parts[left] << 32 | parts[after[left]] if exists else _NO_PART
 
         def offer(left: int) -> None:
-            if (pair := pair_at(left)) in self.pairs:
-                heapq.heappush(queue, (self.pairs.get_loc(pair), left, pair))
+            if (pair := pair_at(left)) in self._rank_of:
+                heapq.heappush(queue, (self._rank_of[pair], left, pair))
 
         for left in range(size):
             offer(left)
@@ -180,7 +193,10 @@ def with_token_ids(docs: DataFrame, encoding: BytePairEncoding, verify: bool = F
 
 
 def with_decoded_text(rows: DataFrame, encoding: BytePairEncoding) -> DataFrame:
-    """Add or replace `decoded`, the text of each row's `ids`. Null ids give the empty text."""
+    """Add or replace `decoded`, the text of each row's `ids`, however many they are.
+
+    Null ids give the empty text. Other columns pass through, and an empty table stays empty.
+    """
     shared = rows.sparkSession.sparkContext.broadcast(encoding)
     return with_text_columns(
         rows, lambda ids: [shared.value.decode(ids.view(ID_TYPE))], "decoded string", source="ids"
@@ -216,7 +232,7 @@ def _character_class(character: str) -> int:
     return _SPACE
 
 
-def _word_bounds(texts: Ragged, special_tokens: list[bytes]) -> np.ndarray:
+def _word_bounds(texts: Ragged, special_tokens: list[bytes], apart: np.ndarray) -> np.ndarray:
     """Where each word begins, followed by the number of bytes. No merge crosses these bounds."""
     data = texts.values
     special = re.compile(b"|".join(map(re.escape, sorted(special_tokens, key=len, reverse=True))))
@@ -245,6 +261,7 @@ def _word_bounds(texts: Ragged, special_tokens: list[bytes]) -> np.ndarray:
             found = found[data[found + step] == letter]
         cuts[found + 1], cuts[found + 1 + len(ending)] = False, True
 
+    cuts[1:] |= apart[packed_bytes(data, np.uint16)]
     for start, stop in specials:
         cuts[start + 1 : stop] = False
     return np.flatnonzero(cuts)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from postpulse.errors import ConfigurationError
 from postpulse.llm import bpe
 from postpulse.llm.arrays import Ragged
-from tests.llm.corpus import DOCS, odd_rows
+from tests.llm.corpus import DOCS, odd_rows, unspaced
 
 FRAGMENTS = [*" \n\t'  \x1c\x85!é1²\U0001f600", "  ", "s", "re", "ll", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=14).map("".join)
@@ -27,7 +27,8 @@ def test_any_text_encodes_like_the_library_and_back(encoding, library_tokenizer,
 
 def test_words_on_both_sides_of_the_short_limit(encoding, library_tokenizer):
     chance = random.Random(0)
-    texts = ["".join(chance.choices("aeinst", k=n)) for n in (47, 48, 49, 5000)] + ["a" * 20_001]
+    texts = ["".join(chance.choices("aeinst", k=n)) for n in (48, 255, 256, 257, 5000)]
+    texts += ["a" * 20_001, "。".join(unspaced(chance, n) for n in (25, 25, 3000)), "のの" * 99]
     ids = encoding.encode(Ragged.of_bytes(texts))
     assert [row.tolist() for row in ids] == [library_tokenizer.encode(text).ids for text in texts]
 
