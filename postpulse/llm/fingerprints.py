@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.llm.scripts import UNSPACED
+
 # The hexadecimal digits kept of each sample. Unlike samples then agree once in 65,536 times.
 _DIGITS = 4
 
@@ -27,9 +29,10 @@ def fingerprints(
 ) -> DataFrame:
     """The `keys` and the `fingerprint` of each whole `text`; other columns are ignored.
 
-    Terms are the lower-cased runs between white space and sentence punctuation. A text without any,
-    such as a null or empty one, has the empty term alone. Null keys are keys like any other. Rows
-    that agree in keys and text give one row, and an empty table gives none.
+    Terms are the lower-cased runs between white space and sentence punctuation, and in scripts
+    without spaces each character with the next. A text without any, such as a null or empty one,
+    has the empty term alone. Null keys are keys like any other. Rows that agree in keys and text
+    give one row, and an empty table gives none.
 
     The terms of a text are sampled in the task that reads it, so only fingerprints are shuffled.
     Up to about 90 samples fit one generated loop; more need `spark.sql.codegen.maxFields` raised.
@@ -37,7 +40,8 @@ def fingerprints(
     if samples < 1:
         raise ValueError("a fingerprint needs at least one sample")
     text = F.coalesce("text", F.lit(""))
-    words = F.array_remove(F.split(F.lower(text), rf"[\s{_PUNCTUATION}]+"), "")
+    spaced = F.regexp_replace(text, f"{UNSPACED}(?=({UNSPACED}?))", " $0$1 ")
+    words = F.array_remove(F.split(F.lower(spaced), rf"[\s{_PUNCTUATION}]+"), "")
     own_keys = [F.col(key).alias(f"key_{n}") for n, key in enumerate(keys)]
     identity = [*(f"key_{n}" for n in range(len(keys))), "text_hash"]
     hashed = docs.select(

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from postpulse.llm.fingerprints import fingerprints, likeness
-from tests.llm.corpus import DOCS, odd_rows
+from tests.llm.corpus import DOCS, odd_rows, unspaced
 
 # The weights of some terms in two texts.
 CASES = [([1, 1, 1, 0], [0, 1, 1, 1]), ([1], [2]), ([3, 1, 7], [2, 5, 7]), ([40, 1], [10, 2])]
@@ -52,3 +52,13 @@ def test_empty_table_and_null_fingerprint(table):
     assert fingerprints(table(DOCS, [])).collect() == []
     pairs = table("a string, b string", [(None, "abcd"), ("abcd", None)])
     assert pairs.select(likeness("a", "b")).collect() == [(None,), (None,)]
+
+
+def test_scripts_without_spaces_are_compared_by_pairs_of_characters(table):
+    chance = random.Random(1)
+    text = unspaced(chance, 929)
+    texts = [text, text[:400] + "改" + text[401:], "".join(chance.sample(text, len(text)))]
+    prints = dict(fingerprints(table(DOCS, enumerate(texts))).collect())
+    pairs = table("a string, b string", [(prints[0], prints[1]), (prints[0], prints[2])])
+    (edited,), (shuffled,) = pairs.select(likeness("a", "b")).collect()
+    assert edited > 0.9 and shuffled < 0.1
