@@ -34,8 +34,8 @@ _ANCHORS_AT_ONCE = 1024
 class IndexOptions:
     """The shape of the index. It decides how much is scored, and never the result.
 
-    Each codebook has `words` entries, fitted on a repeatable sample of at most `sample_rows`. A task
-    holds about `block_values` components of indexed rows, and as many of anchors.
+    Each codebook has `words` entries, fitted on a repeatable sample of at most `sample_rows`. A
+    task holds about `block_values` components of indexed rows, and as many of anchors.
     """
 
     words: int = 16

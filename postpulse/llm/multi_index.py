@@ -93,7 +93,7 @@ class MultiIndex:
 
     @classmethod
     def of(cls, vectors: np.ndarray, codebooks: list[np.ndarray]) -> "MultiIndex":
-        """Index every row. Radii are measured on these rows, so any codebooks give exact results."""
+        """Index every row. Radii are measured on these rows, so any codebooks are safe."""
         codes, radii = [], []
         for halves, words in zip(_halves(vectors), codebooks):
             codes.append(code := _nearest(halves, words))

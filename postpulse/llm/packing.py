@@ -84,7 +84,10 @@ def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its `ids` end to end, and the `doc_ids` and `lengths` of its pieces."""
+    """One row per sequence: its `ids` end to end, and the `doc_ids` and `lengths` of its pieces.
+
+    Pieces without a sequence are left out, other columns are ignored, and no pieces give no rows.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = packed.dropna(subset="sequence_id").groupBy("sequence_id")
     return sequences.agg(in_order.alias("pieces")).select(

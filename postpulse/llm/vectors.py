@@ -66,7 +66,7 @@ def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def require_exact(scored: DataFrame) -> DataFrame:
     """The stored rows as they are, unless the `score` of one has been clipped."""
     if not scored.where(F.col("score").isin(-SATURATED, SATURATED)).isEmpty():
-        raise PostpulseError("a score to be returned would overflow 64 bits; quantize more coarsely")
+        raise PostpulseError("a chosen score would overflow 64 bits; quantize more coarsely")
     return scored
 
 

@@ -21,7 +21,8 @@ def brute_force(rows, anchors, k=5, percents=(80, 100)):
         alike = [(n, -loss) for loss, n, own in ranked if own == label]
         unlike = [(n, -loss) for loss, n, own in ranked if own != label]
         for positive, bar in alike[:k]:
-            inside = [(n, s) for n, s in unlike if percents[0] * bar <= 100 * s <= percents[1] * bar]
+            low, high = (percent * bar for percent in percents)
+            inside = [(n, score) for n, score in unlike if low <= 100 * score <= high]
             for rank, (negative, score) in enumerate(inside[:k], 1):
                 yield anchor_id, positive, rank, negative, bar, score
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from collections import defaultdict
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,7 @@ import pytest
 
 from postpulse.llm import jobs
 from postpulse.llm.pii_patterns import KINDS, pattern_spans
+from tests.llm.test_repeats import brute_force as without_repeats
 from tests.support.compare import assert_rows
 
 
@@ -36,6 +38,39 @@ def test_the_round_trip_digests(spark, sample_dir, texts, library_tokenizer):
     assert_rows(jobs.bpe_round_trip(spark, sample_dir), expected)
 
 
+def test_the_packed_pieces_spell_out_every_document(spark, sample_dir, texts, library_tokenizer):
+    ids = {n: np.array([*library_tokenizer.encode(t).ids, 2], "<u4") for n, t in texts.items()}
+    pieces, taken, filled = jobs.best_fit_packing(spark, sample_dir).collect(), {}, defaultdict(int)
+    for row in sorted(pieces, key=lambda row: row.piece):
+        assert (row.piece, row.start) == taken.get(row.doc_id, (0, 0))
+        taken[row.doc_id] = row.piece + 1, row.start + row.length
+        assert row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start :][: row.length])
+    assert {n: end for n, (_, end) in taken.items()} == {n: len(own) for n, own in ids.items()}
+    for row in sorted(pieces, key=lambda row: row.offset):
+        assert row.offset == filled[row.sequence_id] <= 1024 - row.length
+        filled[row.sequence_id] += row.length
+
+
+def test_the_shards_describe_every_document_and_hold_its_copies(spark, table, texts, folder):
+    texts = texts | {-1: None, -2: ""}
+    (folder / "documents.parquet").write_table(table("doc_id bigint, text string", texts.items()))
+    found, homes = jobs.balanced_shards(spark, folder.path).toPandas(), {}
+    for row in found.itertuples():
+        content = (texts[row.doc_id] or "").encode()
+        assert (row.size, row.text_crc32) == (len(content) + 1, zlib.crc32(content))
+        assert homes.setdefault(content, row.shard) == row.shard and row.law == "bytes"
+    loads = found.groupby("shard")["size"].sum()
+    assert len(found) == len(texts) and len(loads) == 8 and loads.max() < 1.02 * loads.min()
+
+
+def test_the_digests_of_what_remains_without_repeats(spark, sample_dir, texts):
+    expected = [
+        (doc_id, len(kept) + n_removed, n_removed, n_spans, sha256(kept))
+        for doc_id, kept, n_removed, n_spans in without_repeats(texts.items(), 50)
+    ]
+    assert_rows(jobs.repeated_passages(spark, sample_dir), expected)
+
+
 def test_personal_data_is_listed_and_counted(spark, sample_dir, texts):
     for doc_id, *counts, digest, spans in jobs.personal_data_spans(spark, sample_dir).collect():
         matched = pattern_spans(texts[doc_id])

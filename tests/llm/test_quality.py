@@ -81,3 +81,27 @@ def test_the_training_sample_is_bounded_and_weighted_by_class(table):
     sample = sample_labelled(docs, labels, max_documents=24, max_bytes=1000)
     assert np.bincount(sample.labels).tolist() == [12, 3]
     assert np.bincount(sample.labels, sample.weights).tolist() == pytest.approx([96, 4])
+
+
+def test_scores_equal_a_convolution_in_plain_loops(model):
+    weights, stride, width = model.weights, 128, 8
+
+    def channels(chunk, at):
+        gram, earlier = chunk[at : at + 4], range(max(at - 24, 0), at)
+        echo = len(gram) == 4 and any(chunk[n : n + 4] == gram for n in earlier)
+        return [*weights["embedding"][chunk[at]], echo and chunk[at] != 0xFF]
+
+    def chunk_logit(chunk):
+        inputs = np.array([channels(chunk, at) for at in range(len(chunk))])
+        responses = [inputs[at : at + width].ravel() @ weights["filters"] for at in range(stride)]
+        active = np.maximum(np.max(responses, axis=0) - weights["thresholds"], 0)
+        return active @ weights["output"] + weights["bias"][0]
+
+    def probability(text):
+        chunks = [text[at : at + stride + width] for at in range(0, max(len(text), 1), stride)]
+        logit = np.mean([chunk_logit(chunk.ljust(stride + width, b"\xff")) for chunk in chunks])
+        return 1 / (1 + np.exp(-logit))
+
+    texts = [text.encode() for text in ["", "é", "x" * 128, *labelled_corpus(2, 6)[0]]]
+    found = model.probabilities(Ragged.of_bytes(texts))
+    assert found == pytest.approx(list(map(probability, texts)), rel=1e-3)
