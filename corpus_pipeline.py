@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm import jobs, near_duplicates, pii, repeats, toxicity
+from postpulse.llm.pii_patterns import possible_items
 from postpulse.llm.tables import table_path, training_labels
 from postpulse.llm.tasks import lean_execution
 from postpulse.storage.workspace import output_folder, scratch_scope
@@ -27,8 +28,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document has, and drop a document that loses everything."""
-    trimmed = repeats.remove_repeats(_boxed(docs, with_text=False))
+    """Cut the passages that an earlier document has, and drop a document that loses everything.
+
+    A cut takes all of any number or address that it touches, since the next stage could not
+    recognise the rest as personal data.
+    """
+    trimmed = repeats.remove_repeats(_boxed(docs, with_text=False), indivisible=possible_items)
     return _rewritten(trimmed.where("text != '' OR n_removed = 0"))
 
 
