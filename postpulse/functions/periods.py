@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 WHOLE_PERIOD = "all"
 
+_MICROSECOND = timedelta(microseconds=1)
+
 
 def instant(value: datetime) -> Column:
     """A zone-less literal. `lit` would read the value in this machine's time zone."""
@@ -16,7 +18,17 @@ def instant(value: datetime) -> Column:
 
 def microseconds(timestamp: Column | str) -> Column:
     """The time since 1970. Spark skips Parquet pages by an integer, not by a zone-less time."""
-    return F.timestamp_diff("MICROSECOND", instant(datetime(1970, 1, 1)), timestamp)
+    # `timestamp_diff` would pass through the session's zone.
+    time = F.col(timestamp) if isinstance(timestamp, str) else timestamp
+    return F.call_function("div", time - instant(datetime(1970, 1, 1)), F.lit(_MICROSECOND))
+
+
+def time_bin(timestamp: Column | str, width: timedelta) -> Column:
+    """The number of whole `width`s since 1970, rounded down also before it."""
+    at, size = microseconds(timestamp), width // _MICROSECOND
+    if size < 1:
+        raise ValueError(f"a stretch of time must be positive, not {width}")
+    return F.call_function("div", at - F.pmod(at, F.lit(size)), F.lit(size))
 
 
 def hours(count: int) -> Column:
