@@ -14,8 +14,8 @@ from postpulse.storage.workspace import materialize
 
 SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
 
-# Gaps are looked for among this many of the lowest keys; one last range holds all higher ones.
-_KEYS_INSPECTED = 4096
+# Gaps are looked for in a histogram of all keys, which has about this many cells.
+_CELLS = 4096
 _MAX_RANGES = 64
 
 # A gap is not worth another range unless it spans one part in this many of those keys.
@@ -38,14 +38,22 @@ def near_keys(rows: DataFrame, key: str) -> Column:
     The ranges leave out the widest gaps between the keys. So they skip most of a table if the keys
     are few or lie close together, and nothing if they are many and scattered.
     """
-    lowest = rows.select(key).dropna().distinct().orderBy(key).limit(_KEYS_INSPECTED)
-    keys = lowest.toArrow()[key].to_pylist()
-    if not keys:
+    extents = _extents(rows.select(key).dropna(), key)
+    if not extents:
         return F.lit(False)
-    gaps = {n: keys[n] - keys[n - 1] - 1 for n in range(1, len(keys))}
-    wide = [n for n, gap in gaps.items() if gap * _NARROWEST_GAP > keys[-1] - keys[0]]
-    splits = sorted(nlargest(_MAX_RANGES - 1, wide, gaps.get))
-    if len(keys) == _KEYS_INSPECTED:
-        keys.append(2**63 - 1)
-    spans = pairwise([0, *splits, len(keys)])
-    return F.expr(" OR ".join(f"{key} >= {keys[a]}L AND {key} <= {keys[b - 1]}L" for a, b in spans))
+    lows, highs = zip(*extents)
+    gaps = {n: lows[n] - highs[n - 1] - 1 for n in range(1, len(lows))}
+    wide = [n for n, gap in gaps.items() if gap * _NARROWEST_GAP > highs[-1] - lows[0]]
+    spans = pairwise([0, *sorted(nlargest(_MAX_RANGES - 1, wide, gaps.get)), len(lows)])
+    ranges = [f"{key} >= {lows[a]}L AND {key} <= {highs[b - 1]}L" for a, b in spans]
+    return F.expr(" OR ".join(ranges))
+
+
+def _extents(keys: DataFrame, key: str) -> list[tuple[int, int]]:
+    """In order, the least and greatest key of each filled cell. Few keys get a cell each."""
+    lowest = keys.distinct().orderBy(key).limit(_CELLS).toArrow()[key].to_pylist()
+    if len(lowest) < _CELLS:
+        return list(zip(lowest, lowest))
+    (highest,) = keys.agg(F.max(key)).first()
+    cell = F.shiftright(key, ((highest - lowest[0]) // _CELLS).bit_length())
+    return sorted(row[1:] for row in keys.groupBy(cell).agg(F.min(key), F.max(key)).collect())

@@ -109,3 +109,8 @@ def test_compaction_shortens_reads_and_changes_no_result(folder, table):
 def test_the_ranges_near_some_keys_hold_them_all(spark, n_keys):
     keys = spark.range(n_keys).selectExpr("xxhash64(id) AS key")
     assert keys.where(near_keys(keys, "key")).count() == n_keys
+
+
+def test_many_keys_in_a_few_clusters_still_skip_what_lies_between(spark):
+    keys = spark.range(100_000).where("id % 20000 < 2000").toDF("key")
+    assert spark.range(100_000).toDF("key").where(near_keys(keys, "key")).count() == 10_000
