@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
+            # Tables are split alike on any number of cores.
+            "spark.default.parallelism": "8",
             "spark.sql.crossJoin.enabled": "false",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.driver.memory": "6g",
@@ -71,3 +73,11 @@ def hot_keys(spark):
     """Makes 16 rows a hot key, so that small input takes the paths meant for skewed data."""
     with overridden(spark, {HOT_KEY_ROWS_SETTING: "16"}):
         yield
+
+
+@pytest.fixture
+def plain_shuffles(spark):
+    """Keeps Spark from merging or avoiding shuffles, so that small input shows how it is spread."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, settings):
+        yield

@@ -1,4 +1,4 @@
-"""Counting the rows that Spark reads from Parquet or shuffles, by its event log."""
+"""What Spark runs, and how many rows it reads from Parquet or shuffles, by its event log."""
 
 import json
 import tempfile
@@ -29,6 +29,14 @@ def shuffled_per_task(spark: SparkSession, work: Callable[[], object]) -> list[i
     return [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
 
 
+def operators_run(spark: SparkSession, work: Callable[[], object]) -> set[str]:
+    """The names of the operators in all physical plans of `work`."""
+    nodes = [event["sparkPlanInfo"] for event in _events(spark, work) if "sparkPlanInfo" in event]
+    for node in nodes:
+        nodes.extend(node["children"])
+    return {node["nodeName"] for node in nodes}
+
+
 def _events(spark: SparkSession, work: Callable[[], object]) -> list[dict]:
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf()

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from postpulse.operators import running
 from postpulse.operators.running import running_totals
 from postpulse.operators.skew import join_skewed
-from postpulse.session import overridden
 from tests.support.compare import assert_rows
 
 ROWS = 6000
@@ -26,13 +25,6 @@ def rows(spark):
     )
 
 
-@pytest.fixture
-def plain_shuffles(spark):
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with overridden(spark, settings):
-        yield
-
-
 def largest_task_share(df, column):
     sizes = df.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max(column))
     return max(row.n for row in sizes.collect()) / ROWS
