@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.operators import sketches, trends
+from postpulse.operators import cubes, sketches, trends
 from postpulse.plans.inputs import read_counts
 from postpulse.sources.tables import Dataset
 
@@ -19,6 +19,12 @@ def engagement_age_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.age_curve(data.posts, data.interactions)
 
 
+def engagement_cube(spark: SparkSession, data_dir: str, rollup: bool = False) -> DataFrame:
+    """Total reactions, their posts and their actors by month, length and kind, with subtotals."""
+    data = Dataset(spark, data_dir)
+    return cubes.engagement_cube(data.posts, data.interactions, rollup)
+
+
 def top_posts_by_week(spark: SparkSession, data_dir: str, k: int = trends.TOP_POSTS) -> DataFrame:
     """List the posts of each week that drew the most engagement."""
     return trends.top_posts_by_week(read_counts(spark, data_dir), k)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.posts import is_reaction
-from postpulse.operators import influence, sketches, users
+from postpulse.operators import cohorts, influence, sessions, sketches, spillover, users
 from postpulse.operators.relational import union_all
 from postpulse.sources.tables import Dataset
 
@@ -21,6 +21,25 @@ def user_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return influence.influence_rank(data.posts, data.interactions)
 
 
+def user_reaction_sessions(
+    spark: SparkSession, data_dir: str, gap_minutes: int = sessions.SESSION_GAP_MINUTES
+) -> DataFrame:
+    """Group each user's likes and comments into visits, to show how long and how busy they are."""
+    return sessions.reaction_sessions(Dataset(spark, data_dir).interactions, gap_minutes)
+
+
+def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users first seen in each week, count those who take part in each later week."""
+    data = Dataset(spark, data_dir)
+    return cohorts.retention(cohorts.active_weeks(data.posts, data.interactions))
+
+
+def post_spillover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the reactions to an author's other posts in each post's first day and before it."""
+    data = Dataset(spark, data_dir)
+    return spillover.post_spillover(data.posts, data.interactions)
+
+
 def approx_author_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many people react to each author, to tell broad appeal from a few devotees."""
     data = Dataset(spark, data_dir)
