@@ -6,12 +6,14 @@ hand the same job a stream from `postpulse.streaming.sources.read_stream`.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postpulse.operators.bursts import MIN_RATE, WINDOW_MINUTES, BurstRule
 from postpulse.operators.engagement import stored_reactions
 from postpulse.plans.prediction.training import MODEL_FILE, load_model
 from postpulse.sources.deliveries import FileLog
 from postpulse.sources.tables import Dataset
 from postpulse.storage.workspace import output_folder
 from postpulse.streaming.alerts import LikeAlerts
+from postpulse.streaming.bursts import BurstAlerts
 from postpulse.streaming.counts import HourlyCounts, LatestCounters, PostCounts
 from postpulse.streaming.feed import FeedIngest
 from postpulse.streaming.first_day import FirstDayCounts, posts_and_reactions
@@ -66,6 +68,19 @@ def stream_like_outlier_alerts(
     return _backfill(LikeAlerts(folder, data.posts), data, "interactions")
 
 
+def stream_burst_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_rate: int = MIN_RATE,
+    window_minutes: int = WINDOW_MINUTES,
+) -> DataFrame:
+    """Alert whenever a post draws a burst of reactions, and end the alert once it has died down."""
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    job = BurstAlerts(folder, data.posts, BurstRule(min_rate, window_minutes))
+    return _backfill(job, data, "interactions")
+
+
 def stream_first_day_engagement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -32,6 +32,7 @@ STOPS = {
     "stream_engagement_statistics": "published",
     "stream_hourly_interactions": "hours",
     "stream_like_outlier_alerts": "alerts",
+    "stream_burst_alerts": "moments",
     "stream_first_day_engagement": "first_day_counts",
     "stream_latest_counters": "latest_counters",
     "stream_score_new_posts": "scores",
