@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.models import evaluation, forest, regression, selection
-from postpulse.operators.examples import is_test, is_train
+from postpulse.functions.probability import sigmoid
+from postpulse.models import evaluation, forest, regression, selection, text
+from postpulse.models.logistic import with_predictions
+from postpulse.operators.examples import FEATURES, is_test, is_train
 from postpulse.operators.relational import union_all
 from postpulse.plans.inputs import read_examples
 from postpulse.plans.prediction.training import MODEL_FILE, Trained
@@ -70,11 +72,51 @@ def challenger_popularity_model(
     scored = (folder / "test_predictions").write_table(
         forest.score(model, examples.where(is_test())).select(*columns)
     )
-    both = union_all(
-        rows.select(F.lit(name).alias("model"), *columns)
-        for name, rows in (("random_forest", scored), ("logistic_regression", baseline.scored_test))
-    )
-    at_cutoff = evaluation.classification_metrics(both, ["model"])
-    metrics = evaluation.ranking_quality(both, ["model"]).join(F.broadcast(at_cutoff), "model")
+    metrics = _side_by_side(random_forest=scored, logistic_regression=baseline.scored_test)
     (folder / "metrics").write_table(metrics)
     return scored.drop("logit")
+
+
+@scratch_scope()
+def text_popularity_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    buckets: int = text.BUCKETS,
+    penalty: float = text.PENALTY,
+) -> DataFrame:
+    """Predict popularity from a post's words, and show whether they add to length and history.
+
+    Writes `text_models` (the term weights and both classifiers), `metrics` on the test posts for
+    the two-feature, text-only and combined model, and `test_predictions`, which it returns. The
+    scores come from the models as read back.
+    """
+    baseline, folder = Trained.on(spark, data_dir), output_folder(spark, output_dir)
+    contents = Dataset(spark, data_dir).posts.select("post_id", "content")
+    examples = baseline.examples.select("post_id", *FEATURES, "label", "split")
+    examples = materialize(examples.join(contents, "post_id"), ["split"])
+    text.fit(examples.where(is_train()), buckets, penalty).save(folder / "text_models")
+
+    models = text.TextModels.load(folder / "text_models")
+    test = examples.where(is_test()).withColumn("baseline_logit", baseline.model.logit())
+    scored = materialize(models.score(test))
+    judged = {
+        name: with_predictions(scored.withColumn("logit", F.col(f"{name}_logit")))
+        for name in ("baseline", *text.CLASSIFIERS)
+    }
+    others = [sigmoid(F.col(f"{n}_logit")).alias(f"{n}_probability") for n in ("baseline", "text")]
+    predictions = judged["combined"].select(
+        "post_id", "label", "n_terms", *others, "probability", "prediction"
+    )
+    tables = {"metrics": _side_by_side(**judged), "test_predictions": predictions}
+    return folder.write_tables(tables)["test_predictions"]
+
+
+def _side_by_side(**scored: DataFrame) -> DataFrame:
+    """One row of metrics for each named `model`."""
+    rows = union_all(
+        own.select(F.lit(name).alias("model"), "label", "logit", "prediction")
+        for name, own in scored.items()
+    )
+    at_cutoff = evaluation.classification_metrics(rows, ["model"])
+    return evaluation.ranking_quality(rows, ["model"]).join(F.broadcast(at_cutoff), "model")
