@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.numeric import sample_variance
 from postpulse.functions.periods import hours
 from postpulse.maintenance.daily_store import decode_by_day, new_records
-from postpulse.models import evaluation, logistic
+from postpulse.models import calibration, evaluation, logistic
 from postpulse.models.logistic import PopularityModel
 from postpulse.operators.engagement import (
     REACTION_COLUMNS,
@@ -25,13 +25,14 @@ from postpulse.operators.examples import (
     with_label,
 )
 from postpulse.operators.relational import named_rows, union_all
-from postpulse.plans.prediction.training import MODEL_FILE
+from postpulse.plans.prediction.training import MODEL_FILE, Trained
 from postpulse.sources.tables import Dataset
 from postpulse.storage.location import Location
 from postpulse.storage.workspace import materialize, output_folder, scratch_scope
 
 EARLY_COUNTS = ("early_likes", "early_comments")
 SECOND_MODEL_FILE = "second_model.json"
+CALIBRATION_FILE = "calibration.json"
 
 
 @scratch_scope()
@@ -80,6 +81,34 @@ def evaluate_saved_model(
     return (folder / "report").write_table(report)
 
 
+@scratch_scope()
+def recalibrate_popularity_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Correct a saved model's probabilities to match how often posts really become popular.
+
+    The correction is fitted on the train posts and judged on the test posts. Without `model_dir`, a
+    model is first fitted and saved as `model.json`. Writes `calibration.json`, which
+    `score_new_posts` accepts, its `curve`, `log_loss`, and the `predictions` that it returns.
+    """
+    folder, trained = output_folder(spark, output_dir), Trained.on(spark, data_dir, model_dir)
+    if not model_dir:
+        trained.model.save(folder / MODEL_FILE)
+    model = PopularityModel.load(Location(spark, model_dir or folder.path) / MODEL_FILE)
+    calibration.fit(model, trained.train).save(folder / CALIBRATION_FILE)
+    curve = calibration.Calibration.load(folder / CALIBRATION_FILE)
+
+    columns = ("post_id", "label", "probability", "calibrated_probability", "prediction")
+    scored = materialize(curve.score(model, trained.examples.where(is_test())).select(*columns))
+    losses = scored.agg(
+        calibration.mean_log_loss("probability").alias("log_loss_before"),
+        calibration.mean_log_loss("calibrated_probability").alias("log_loss_after"),
+    )
+    losses = folder.write_tables({"log_loss": losses, "curve": curve.knot_table(spark)})["log_loss"]
+    overall = {name: losses.select(name).scalar() for name in losses.columns}
+    return (folder / "predictions").write_table(scored.withColumns(overall))
+
+
 @scratch_scope()
 def rescue_overlooked_posts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_file: str | None = None

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.models import evaluation, logistic
+from postpulse.models.calibration import Calibration
 from postpulse.models.logistic import PopularityModel
 from postpulse.operators.engagement import stored_reactions
 from postpulse.operators.examples import (
@@ -119,22 +120,29 @@ def popularity_prediction_run(
 
 @scratch_scope()
 def score_new_posts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_file: str | None = None,
+    calibration_file: str | None = None,
 ) -> DataFrame:
     """Predict the popularity of new, unlabelled posts with a saved model.
 
-    Authors' histories come from `posts` and `interactions` alone, so a post's score does not
-    depend on the other new posts. Without `model_file`, a model is fitted and saved first. Writes
-    and returns `predictions`.
+    Authors' histories come from `posts` and `interactions` alone, so a post's score does not depend
+    on the other new posts. Without `model_file`, a model is fitted and saved first. With that
+    model's `calibration_file`, predictions follow an added `calibrated_probability`. Writes and
+    returns `predictions`.
     """
     data = Dataset(spark, data_dir)
     new_posts, folder = data.new_posts, output_folder(spark, output_dir)
     reactions = stored_reactions(data.interactions)
     model = load_model(data.posts, reactions, folder, model_file)
-    scored = model.score(new_post_features(new_posts, data.posts, reactions))
-    return (folder / "predictions").write_table(
-        scored.select("post_id", *FEATURES, "probability", "prediction")
-    )
+    features = new_post_features(new_posts, data.posts, reactions).select("post_id", *FEATURES)
+    if calibration_file:
+        scored = Calibration.load(Location(spark, calibration_file)).score(model, features)
+    else:
+        scored = model.score(features)
+    return (folder / "predictions").write_table(scored.drop("logit"))
 
 
 def explain_new_post_predictions(
