@@ -9,7 +9,7 @@ import typing
 from collections.abc import Mapping, Sequence
 
 from postpulse.errors import PostpulseError
-from postpulse.plans.catalog import JOBS, Job
+from postpulse.plans.catalog import FILE_JOBS, JOBS, Job
 from postpulse.session import build_session
 from postpulse.storage.location import Location
 
@@ -18,7 +18,7 @@ RESULT_TABLE = "result"
 
 def main(
     arguments: Sequence[str] | None = None,
-    jobs: Mapping[str, Job] = JOBS,
+    jobs: Mapping[str, Job] = JOBS | FILE_JOBS,
     about: str = "Engagement statistics and popularity prediction on Spark.",
 ) -> int:
     """Run the job named on the command line and return the exit status."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from postpulse.plans.activity import over_time, users
 from postpulse.plans.analysis import full_run, revised
-from postpulse.plans.loading import daily, ingest, upkeep
+from postpulse.plans.loading import daily, exchange, ingest, upkeep
 from postpulse.plans.prediction import assessment, experiments, features, monitoring, training
 from postpulse.plans.statistics import relationship, reports, summaries, unusual_posts
 from postpulse.plans.streams import backfill
@@ -56,3 +56,6 @@ def jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 
 JOBS = jobs_in(*_MODULES)
+
+# These have a folder of text files at one end, in place of input or output tables.
+FILE_JOBS = jobs_in(exchange)
