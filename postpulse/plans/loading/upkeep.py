@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postpulse.maintenance.bucketed_engagement import BucketedEngagement, buckets_for
 from postpulse.maintenance.engagement_table import EngagementTable
 from postpulse.maintenance.history_table import HistoryTable, posts_to_revisit
 from postpulse.maintenance.post_table import PostTable
@@ -59,3 +60,17 @@ def repair_prior_engagement(
         posts = data.posts if log.is_empty() else posts_to_revisit(data.posts, *new)
         table.update(posts, data.interactions)
     return table.corrections()
+
+
+def bucketed_post_engagement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Store posts and their counts in matching buckets, and join them without any shuffle.
+
+    Writes `posts` and `counts`. The first run fixes the number of `buckets`, by default from the
+    size of the posts.
+    """
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    buckets = buckets or buckets_for(data.posts)
+    stored = BucketedEngagement.store(folder, data.posts, data.interactions, buckets)
+    return stored.read().select("post_id", "user_id", "likes", "comments", "engagement")

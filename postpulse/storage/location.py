@@ -36,6 +36,11 @@ class Location:
     def _file_system(self) -> Any:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified_path(self) -> str:
+        """The absolute path, with its file system."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._file_system.exists(self._hadoop_path)
