@@ -1,50 +1,65 @@
 """Posts and interactions that grow by a day of collector files at a time."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.numeric import pearson, sample_variance, zero_if_null
-from postpulse.functions.posts import is_reaction
-from postpulse.maintenance.history_table import posts_by_authors_of
+from postpulse.functions.numeric import zero_if_null
+from postpulse.functions.periods import hours, instant, microseconds
 from postpulse.models.logistic import PopularityModel
-from postpulse.operators import history
-from postpulse.operators.engagement import METRICS, like_and_comment_counts
+from postpulse.operators import history, moments
+from postpulse.operators.engagement import (
+    METRICS,
+    join_posts,
+    like_and_comment_counts,
+    stored_reactions,
+)
 from postpulse.operators.examples import with_features
-from postpulse.operators.outliers import LIKE_CUTOFF
 from postpulse.operators.relational import union_all
 from postpulse.session import map_concurrently
 from postpulse.sources.feed import ACCEPTED, decode_lines
 from postpulse.sources.schemas import FEED_LINES, INTERACTIONS, POSTS
-from postpulse.storage.batches import MergeTable
-from postpulse.storage.clustering import near_keys
+from postpulse.storage.batches import BatchStore
+from postpulse.storage.clustering import SMALL_PAGES, clustered, near_keys
 from postpulse.storage.location import Location
+from postpulse.storage.steps import StepTables
 from postpulse.storage.workspace import materialize, scratch_scope
 
+# Every so many steps hold the totals per post and author in full, and not just their gains.
+SNAPSHOT_EVERY = 16
+
+_START = "start"
 _ADDED = ("n_lines", "n_rejected", "n_new_posts", "n_new_interactions")
-_STANDING = {
-    "n_waiting": "bigint",
-    "n_posts": "bigint",
-    **{f"{figure}_{metric}": "double" for figure in ("mean", "stddev") for metric in METRICS},
-    "r": "double",
-    "n_like_outliers": "bigint",
-}
-_REPORT = {
-    "feed_day": "string",
-    **dict.fromkeys(("batch_id", *_ADDED, "n_predicted_popular"), "bigint"),
-    **_STANDING,
+
+_LINES = {
+    "line_ids": "line_id bigint",
+    "decoded_lines": (
+        f"feed_day string, {FEED_LINES}, status string, record_type string, interaction_id bigint, "
+        "post_id bigint, user_id bigint, ts timestamp_ntz, content string"
+    ),
 }
 
-_COUNTS = "post_id bigint, likes bigint, comments bigint, is_known boolean"
-_TABLES = {
+# The tables that a day looks things up in, each sorted by its first column.
+_SORTED = {
     "posts.parquet": POSTS,
     "interactions.parquet": INTERACTIONS,
-    "lines": "line_id bigint",
+    "post_totals": "post_id bigint, user_id bigint, n_posts bigint, likes bigint, comments bigint",
+    "author_totals": "user_id bigint, weight bigint",
+    "received": "microsecond bigint, user_id bigint, at timestamp_ntz, id bigint, weight int",
+    "waiting": "post_id bigint, interaction_id bigint, ts timestamp_ntz",
+}
+_TABLES = {
+    **_SORTED,
     "quarantine": f"{FEED_LINES}, status string",
     "predictions": (
         "post_id bigint, content_length bigint, prior_engagement bigint, probability double, "
         "prediction int"
     ),
-    "reports": ", ".join(f"{name} {kind}" for name, kind in _REPORT.items()),
+    "reports": (
+        f"feed_day string, {', '.join(f'{name} bigint' for name in _ADDED)}, n_waiting bigint, "
+        f"{moments.STATISTICS}, n_predicted_popular bigint"
+    ),
 }
 
 
@@ -85,88 +100,164 @@ def new_records(
     return tuple(map_concurrently(lines.sparkSession, lambda kind: unknown(*kind), kinds))
 
 
+@dataclass(frozen=True)
+class _Growth:
+    """What some new records add to the `_SORTED` tables, and how the whole store then stands."""
+
+    rows: dict[str, DataFrame]
+    standing: DataFrame
+
+
 class DailyStore:
     """A folder that the analysis jobs accept as input, with counts and predictions kept current.
 
-    Each day is one batch across all its tables. Run other jobs on it only between feed runs: they
-    read the files directly, so they would also see a batch that has not been confirmed yet.
+    Each day is one step across all its tables, and days count in the order of their names. When
+    lines arrive for an earlier day, that day and those after it are applied again, so the tables
+    never depend on the order of delivery. Run other jobs on the folder only between feed runs: they
+    read the files directly, so they would also see a step that has not been confirmed yet.
+
+    A day looks up only the posts, authors and ids that it names, and the reactions received since
+    its oldest post. The statistics follow from running sums.
     """
 
     def __init__(self, folder: Location):
-        self._counts = MergeTable(folder, _COUNTS, _add_up, _TABLES)
+        self._lines = BatchStore(folder, _LINES, ledger="_received", bundled=["line_ids"])
+        self._days = StepTables(folder, _TABLES)
 
     def read(self, table: str) -> DataFrame:
         """One of 'posts.parquet', 'interactions.parquet', 'quarantine' and 'predictions'."""
-        return self._counts.read_companion(table)
+        return self._days.read(table)
+
+    def counts(self) -> DataFrame:
+        """The `post_id`, `user_id`, `likes` and `comments` of every stored post."""
+        return _per_post(self._totals("post_totals")).where("n_posts > 0").drop("n_posts")
+
+    def report(self) -> DataFrame:
+        """Per `feed_day`, what it added and how the whole store stood after it."""
+        return self.read("reports").dropna(subset="feed_day").drop(*moments.SUMS)
 
+    @scratch_scope()
     def start_from(self, posts: DataFrame, interactions: DataFrame) -> None:
         """Store the posts and each interaction once, unless the store has been started already."""
-        distinct = interactions.distinct().sortWithinPartitions("interaction_id")
-        tables = {name: self.read(name).limit(0) for name in _TABLES}
-        tables |= {"posts.parquet": posts, "interactions.parquet": distinct}
-        self._counts.merge(0, _increments(posts, distinct), tables)
+        if not self._days.labels():
+            growth = self._growth(posts, materialize(interactions.distinct()))
+            self._append(_START, growth, {"reports": growth.standing})
+
+    @scratch_scope()
+    def receive(self, lines: DataFrame) -> None:
+        """Decode and keep the lines whose ids are new. They take effect in `apply_days`."""
+        seen = self._lines.read("line_ids").where(near_keys(lines, "line_id"))
+        decoded = decode_by_day(lines.join(seen, "line_id", "left_anti"))
+        payload = F.when(F.col("status") != ACCEPTED, F.col("payload"))
+        decoded = materialize(decoded.withColumn("payload", payload))
+        number, deliveries = self._lines.ledger.next_number(), self._lines.ledger.last_note()
+        if days := decoded.select("feed_day").distinct().collect():
+            deliveries |= {day: [*deliveries.get(day, []), number] for (day,) in days}
+            tables = {
+                "line_ids": clustered(decoded.select("line_id")),
+                "decoded_lines": decoded.sortWithinPartitions("feed_day"),
+            }
+            self._lines.append(number, tables, deliveries, SMALL_PAGES)
 
-    def unseen(self, lines: DataFrame) -> DataFrame:
-        """The lines that have not been added yet."""
-        return lines.join(self.read("lines"), "line_id", "left_anti")
+    def apply_days(self, model: PopularityModel) -> None:
+        """Apply every day from the earliest that has lines which were not applied yet."""
+        days = sorted(self._lines.ledger.last_note().items())
+        labels = [f"{day} as of delivery {deliveries[-1]}" for day, deliveries in days]
+        n_current = self._days.rewind_to([_START, *labels]) - 1
+        for label, (day, deliveries) in zip(labels[n_current:], days[n_current:]):
+            lines = self._lines.read("decoded_lines", deliveries)
+            self._add_day(label, day, lines.where(F.col("feed_day") == day), model)
 
     @scratch_scope()
-    def add_day(self, feed_day: str, lines: DataFrame, model: PopularityModel) -> None:
-        """Add a day's unseen, decoded lines, score its posts and record the statistics after it."""
+    def _add_day(self, label: str, day: str, lines: DataFrame, model: PopularityModel) -> None:
         stored = self.read("posts.parquet"), self.read("interactions.parquet")
         posts, interactions = new_records(lines, *stored)
-        theirs = posts_by_authors_of(posts, stored[0].unionByName(posts))
-        reactions = stored[1].unionByName(interactions).where(is_reaction())
-        received = materialize(history.received(theirs, reactions))
-        predictions = materialize(model.score(with_features(posts, received)))
+        growth = self._growth(posts, interactions)
+        predictions = materialize(model.score(with_features(posts, self._history(posts, growth))))
 
-        batch_id, increments = self._counts.ledger.next_number(), _increments(posts, interactions)
         rejected = lines.where(F.col("status") != ACCEPTED)
         counted = dict(zip(_ADDED, (lines, rejected, posts, interactions)))
         counted["n_predicted_popular"] = predictions.where("prediction = 1")
-        report = _standing(_add_up(self._counts.read().unionByName(increments))).withColumns(
-            {
-                "feed_day": F.lit(feed_day),
-                "batch_id": F.lit(batch_id),
-                **{name: rows.agg(F.count("*")).scalar() for name, rows in counted.items()},
-            }
-        )
-        tables = (posts, interactions, lines, rejected, predictions, report)
-        self._counts.merge(batch_id, increments, dict(zip(_TABLES, tables)))
+        figures = {name: rows.agg(F.count("*")).scalar() for name, rows in counted.items()}
+        report = growth.standing.withColumns({"feed_day": F.lit(day), **figures})
+        outputs = {"quarantine": rejected, "predictions": predictions, "reports": report}
+        self._append(label, growth, outputs)
 
-    def report(self) -> DataFrame:
-        """Per `feed_day`, what it added and how the whole store stood after it."""
-        return (
-            self.read("reports")
-            .groupBy("feed_day")
-            .agg(
-                *[F.sum(name).alias(name) for name in _ADDED],
-                *[F.max_by(name, "batch_id").alias(name) for name in _STANDING],
-                F.sum("n_predicted_popular").alias("n_predicted_popular"),
-            )
+    def _growth(self, posts: DataFrame, interactions: DataFrame) -> _Growth:
+        reactions = stored_reactions(interactions)
+        counts = reactions.groupBy("post_id").agg(*like_and_comment_counts())
+        arrivals = posts.selectExpr("post_id", "user_id", "1 AS n_posts")
+        touched = reactions.select("post_id").union(posts.select("post_id"))
+        stored = self._totals("post_totals").where(near_keys(touched, "post_id"))
+        # Reactions to a post that is not known yet are counted too, but wait outside the sums.
+        rows = union_all([counts, arrivals, stored.withColumn("is_old", F.lit(True))])
+        amounts = ("n_posts", *METRICS)
+        changed = materialize(
+            _per_post(rows, *[F.expr(f"sum(if(is_old, {n}, 0)) AS old_{n}") for n in amounts])
+            .where(" OR ".join(f"{name} > old_{name}" for name in amounts))
         )
 
+        waiting = self.read("waiting").where(near_keys(posts, "post_id"))
+        due = union_all([reactions, waiting.join(posts, "post_id", "left_semi")])
+        placed = materialize(join_posts(due, changed.select("post_id", "user_id", "n_posts")))
+        received = history.as_events(placed, F.col("ts"), "interaction_id")
+        gains = {name: F.expr(f"{name} - old_{name}") for name in amounts}
+        added = {
+            "posts.parquet": posts,
+            "interactions.parquet": interactions,
+            "post_totals": changed.withColumns(gains),
+            "author_totals": _per_author(received),
+            "received": received.select(microseconds("at").alias("microsecond"), "*"),
+            "waiting": placed.where("n_posts = 0"),
+        }
+        terms = union_all([self._days.read("reports", first=-1), _shifts(changed)])
+        return _Growth(added, moments.statistics(terms, tallies=["n_waiting"]))
 
-def _increments(posts: DataFrame, interactions: DataFrame) -> DataFrame:
-    reactions = interactions.where(is_reaction()).withColumn("is_like", F.col("kind") == "like")
-    counts = reactions.groupBy("post_id").agg(*like_and_comment_counts())
-    return union_all([counts, posts.select("post_id", F.lit(True).alias("is_known"))])
+    def _history(self, posts: DataFrame, growth: _Growth) -> DataFrame:
+        """The authors' events: each reaction since the oldest of `posts`, and one for the rest."""
+        oldest, since = posts.agg(F.min("created_at"), F.min(microseconds("created_at"))).first()
+        if oldest is None:
+            return growth.rows["received"].limit(0)
 
+        def theirs(stored: DataFrame, name: str) -> DataFrame:
+            return stored.unionByName(growth.rows[name]).where(authors)
 
-def _add_up(increments: DataFrame) -> DataFrame:
-    return increments.groupBy("post_id").agg(
-        *[zero_if_null(F.sum(name)).alias(name) for name in METRICS],
-        F.max("is_known").alias("is_known"),
-    )
+        authors = near_keys(posts, "user_id")
+        recent = theirs(self.read("received"), "received").where(F.col("microsecond") >= since)
+        totals = theirs(self._totals("author_totals"), "author_totals")
+        earlier = _per_author(totals.union(recent.select("user_id", -F.col("weight"))))
+        lumped = earlier.withColumns({"at": instant(oldest) - hours(1), "id": F.col("user_id")})
+        return lumped.unionByName(recent.drop("microsecond"))
+
+    def _totals(self, table: str) -> DataFrame:
+        """The last snapshot of a table of totals, and the gains since."""
+        last = max(len(self._days.labels()) - 1, 0)
+        return self._days.read(table, first=last - last % SNAPSHOT_EVERY)
+
+    def _append(self, label: str, growth: _Growth, outputs: dict[str, DataFrame]) -> None:
+        rows = dict(growth.rows)
+        if len(self._days.labels()) % SNAPSHOT_EVERY == 0:
+            for name, fold in (("post_totals", _per_post), ("author_totals", _per_author)):
+                rows[name] = fold(union_all([rows[name], self._totals(name)]))
+        self._days.append(label, {name: clustered(rows[name]) for name in _SORTED} | outputs)
+
+
+def _per_post(rows: DataFrame, *more: Column) -> DataFrame:
+    """The totals of each id. `n_posts` is 1 once the post itself has arrived."""
+    sums = [zero_if_null(F.sum(name)).alias(name) for name in ("n_posts", *METRICS)]
+    return rows.groupBy("post_id").agg(F.max("user_id").alias("user_id"), *sums, *more)
+
+
+def _per_author(events: DataFrame) -> DataFrame:
+    return events.groupBy("user_id").agg(F.sum("weight").alias("weight"))
 
 
-def _standing(counts: DataFrame) -> DataFrame:
-    known = {name: F.when(F.col("is_known"), F.col(name)) for name in METRICS}
-    return counts.agg(
-        F.expr("coalesce(sum(if(is_known, 0, likes + comments)), 0) AS n_waiting"),
-        F.count("is_known").alias("n_posts"),
-        *[F.avg(value).alias(f"mean_{name}") for name, value in known.items()],
-        *[F.sqrt(sample_variance(value)).alias(f"stddev_{name}") for name, value in known.items()],
-        pearson(*known.values()).alias("r"),
-        F.count_if(known["likes"] >= LIKE_CUTOFF).alias("n_like_outliers"),
+def _shifts(changed: DataFrame) -> DataFrame:
+    """How each changed id moves the running sums, `n_posts` and `n_waiting`."""
+    counted = changed.selectExpr(
+        *[f"{age}{name} * {age}n_posts AS {age}{name}" for age in ("", "old_") for name in METRICS],
+        "n_posts - old_n_posts AS n_posts",
+        "(1 - n_posts) * (likes + comments) - (1 - old_n_posts) * (old_likes + old_comments) "
+        "AS n_waiting",
     )
+    return counted.select("n_posts", "n_waiting", *moments.shifts())

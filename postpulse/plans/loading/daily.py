@@ -1,32 +1,48 @@
 """The daily routine: from the collector's files to current tables, statistics and predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from postpulse.maintenance.daily_store import DailyStore, decode_by_day
+from postpulse.errors import ModelMismatchError
+from postpulse.maintenance.daily_store import DailyStore
 from postpulse.models.logistic import PopularityModel
 from postpulse.operators.engagement import stored_reactions
 from postpulse.plans.prediction.training import MODEL_FILE, fit_and_save
+from postpulse.sources.deliveries import FileLog
 from postpulse.sources.tables import Dataset
-from postpulse.storage.workspace import materialize, output_folder, scratch_scope
+from postpulse.storage.location import Location
+from postpulse.storage.workspace import output_folder, scratch_scope
 
 
 @scratch_scope()
-def daily_feed_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_feed_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_file: str | None = None
+) -> DataFrame:
     """Add each day's collector files to the stored tables, then report on them and score its posts.
 
-    The first run fits `model.json` and starts `store` from the posts and interactions. Any other
-    job can take `store` as its input folder. A later run adds only the lines that are new, and
-    keeps the model. Returns one row per day.
+    The first run starts `store` from the posts and interactions, and keeps as `model.json` the
+    model in `model_file` or else one that it fits. Any other job can take `store` as its input
+    folder. A later run reads only new files, and gives the rows of a first run on all of them, even
+    if they belong to earlier days. Returns one row per day.
     """
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    store, lines = DailyStore(folder / "store"), data.feed_lines
-    if not (folder / MODEL_FILE).exists():
-        fit_and_save(data.posts, stored_reactions(data.interactions), folder)
-    model = PopularityModel.load(folder / MODEL_FILE)
+    data.read("feed_lines")
+    model, store = _lasting_model(data, folder, model_file), DailyStore(folder / "store")
     store.start_from(data.posts, data.interactions)
-
-    pending = materialize(decode_by_day(store.unseen(lines)), ["feed_day"])
-    for (day,) in sorted(pending.select("feed_day").distinct().collect()):
-        store.add_day(day, pending.where(F.col("feed_day") == day), model)
+    for (lines,) in FileLog(folder).new_rows(data, "feed_lines"):
+        store.receive(lines)
+    store.apply_days(model)
     return store.report()
+
+
+def _lasting_model(data: Dataset, folder: Location, model_file: str | None) -> PopularityModel:
+    """The model that the first run kept, so that all stored predictions come from the same one."""
+    kept = folder / MODEL_FILE
+    given = PopularityModel.load(Location(folder.spark, model_file)) if model_file else None
+    if given and not kept.exists():
+        given.save(kept)
+    if not kept.exists():
+        fit_and_save(data.posts, stored_reactions(data.interactions), folder)
+    model = PopularityModel.load(kept)
+    if given and given != model:
+        raise ModelMismatchError(f"the stored predictions come from another model, {kept.path}")
+    return model

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.numeric import correlation_from, zero_if_null
 from postpulse.functions.periods import whole_and_month
+from postpulse.operators import moments
 from postpulse.operators.engagement import METRICS, distinct_reactions, like_and_comment_counts
-from postpulse.operators.outliers import LIKE_CUTOFF
 from postpulse.operators.relational import union_all
 from postpulse.session import cached
 from postpulse.storage.batches import BatchStore, MergeTable, last_write_wins
@@ -14,21 +13,6 @@ from postpulse.storage.clustering import lookup_table, near_keys
 from postpulse.storage.location import Location
 from postpulse.streaming.job import StreamJob
 
-# What one post adds to each sum. The sums are exact, so taking a post out again leaves no trace.
-_SUMS = {
-    "sum_likes": "{likes}",
-    "sum_comments": "{comments}",
-    "sum_likes_likes": "cast({likes} AS decimal(18)) * cast({likes} AS decimal(18))",
-    "sum_likes_comments": "cast({likes} AS decimal(18)) * cast({comments} AS decimal(18))",
-    "sum_comments_comments": "cast({comments} AS decimal(18)) * cast({comments} AS decimal(18))",
-    "sum_outliers": f"int({{likes}} >= {LIKE_CUTOFF})",
-}
-
-_PUBLISHED = (
-    "period string, n_posts bigint, mean_likes double, mean_comments double, stddev_likes double, "
-    "stddev_comments double, r double, n_like_outliers bigint"
-)
-
 
 class LiveStatistics(StreamJob):
     """From a stream of interactions, statistics over all static `posts` and each month's.
@@ -45,14 +29,14 @@ class LiveStatistics(StreamJob):
             "post_id bigint, likes bigint, comments bigint",
             last_write_wins("post_id"),
         )
-        schema = ", ".join([_PUBLISHED, *(f"{name} decimal(38)" for name in _SUMS)])
+        schema = f"period string, {moments.STATISTICS}"
         self._published = BatchStore(folder / "published", {"statistics": schema})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return distinct_reactions(stream, "post_id", "is_like")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        old, new = {m: f"old_{m}" for m in METRICS}, {m: m for m in METRICS}
+        old = {m: f"old_{m}" for m in METRICS}
         gains = batch.groupBy("post_id").agg(*like_and_comment_counts())
         earlier = self._counts.read(before=batch_id, keys=batch)
         changed = (
@@ -62,48 +46,23 @@ class LiveStatistics(StreamJob):
             .join(self._posts.where(near_keys(batch, "post_id")), "post_id")
         )
         with cached(changed):
-            shifts = changed.select(
-                whole_and_month("created_at").alias("period"),
-                *[
-                    (F.expr(term.format(**new)) - F.expr(term.format(**old))).alias(name)
-                    for name, term in _SUMS.items()
-                ],
-            )
-            statistics = _statistics(union_all([self._sums(before=batch_id), shifts]))
+            period = whole_and_month("created_at").alias("period")
+            shifts = changed.select(period, *moments.shifts())
+            statistics = moments.statistics(union_all([self._sums(batch_id), shifts]), ["period"])
             self._counts.merge(batch_id, changed)
             self._published.append(batch_id, {"statistics": statistics})
 
     def result(self) -> DataFrame:
-        return _statistics(self._sums()).drop(*_SUMS)
+        return moments.statistics(self._sums(), ["period"]).drop(*moments.SUMS)
 
     def _sums(self, before: int | None = None) -> DataFrame:
         """The last published sums, or at first those of posts that have no reactions."""
         latest = self._published.ledger.numbers(before)[-1:]
         if latest:
-            return self._published.read("statistics", latest).select("period", "n_posts", *_SUMS)
+            published = self._published.read("statistics", latest)
+            return published.select("period", "n_posts", *moments.SUMS)
         return self._posts.select(
             whole_and_month("created_at").alias("period"),
             F.lit(1).alias("n_posts"),
-            *[F.lit(0).alias(name) for name in _SUMS],
+            *[F.lit(0).alias(name) for name in moments.SUMS],
         )
-
-
-def _statistics(terms: DataFrame) -> DataFrame:
-    """Add up the terms of each period, and derive its statistics from the sums."""
-    sums = terms.groupBy("period").agg(
-        zero_if_null(F.sum("n_posts")).alias("n_posts"),
-        *[F.sum(name).cast("decimal(38)").alias(name) for name in _SUMS],
-    )
-    scatter = {
-        (x, y): F.expr(f"double(n_posts * sum_{x}_{y} - sum_{x} * sum_{y})")
-        for x, y in [("likes", "likes"), ("likes", "comments"), ("comments", "comments")]
-    }
-    n_pairs = F.expr("double(n_posts) * (n_posts - 1)")
-    return sums.withColumns(
-        {
-            **{f"mean_{m}": F.expr(f"double(sum_{m}) / n_posts") for m in METRICS},
-            **{f"stddev_{m}": F.sqrt(F.try_divide(scatter[m, m], n_pairs)) for m in METRICS},
-            "r": correlation_from(scatter[METRICS], *[scatter[m, m] for m in METRICS]),
-            "n_like_outliers": F.col("sum_outliers").cast("long"),
-        }
-    )

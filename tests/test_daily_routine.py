@@ -8,6 +8,8 @@ from unittest import mock
 import numpy as np
 import pytest
 
+from postpulse.errors import ModelMismatchError
+from postpulse.maintenance import daily_store
 from postpulse.maintenance.daily_store import DailyStore
 from postpulse.models import logistic
 from postpulse.models.logistic import PopularityModel
@@ -15,9 +17,13 @@ from postpulse.plans.catalog import JOBS
 from postpulse.plans.definitions import definition
 from postpulse.plans.loading.daily import daily_feed_run
 from postpulse.plans.prediction import monitoring
+from postpulse.sources import schemas
 from tests.support.compare import assert_matches_definition, assert_rows, connect
 from tests.support.datasets import write_file
 from tests.support.faults import Stopped, stop_before_publishing
+from tests.support.scans import rows_scanned
+
+MODEL = PopularityModel(-1.0, {"content_length": 0.0, "prior_engagement": 0.5})
 
 PASSED_OVER = f"""
     SELECT p.post_id, split, label, probability, content_length, prior_engagement,
@@ -32,7 +38,7 @@ PASSED_OVER = f"""
 def line(number, day, **fields):
     """A made-up collector line about post 5000."""
     payload = {"post_id": 5000, "user_id": 1, "ts": "2024-07-01T12:00:00", **fields}
-    return number, f"feed-2024-07-0{day}.jsonl", json.dumps(payload)
+    return number, f"feed-2024-07-0{day}.jsonl" if day else "feed.jsonl", json.dumps(payload)
 
 
 def test_a_feed_run_resumes_takes_new_files_and_feeds_other_jobs(
@@ -62,6 +68,56 @@ def test_a_feed_run_resumes_takes_new_files_and_feeds_other_jobs(
     assert_rows(late.select("collected_at"), [(datetime(2024, 7, 2),)])
 
 
+def test_late_files_give_the_rows_of_a_first_run(spark, awkward_dir, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(daily_store, "SNAPSHOT_EVERY", 2)
+    data_dir = shutil.copytree(awkward_dir, tmp_path / "input", ignore=shutil.ignore_patterns("f*"))
+    second_day = [
+        line(1, 2, type="post", content="superseded"),
+        line(2, 2, type="comment", interaction_id=-1),
+        line(3, 2, type="like", interaction_id=-2, post_id=5001),
+    ]
+    undated = [line(4, None, type="post", post_id=5001, ts="2024-03-10T02:30:00")]
+    # The late day has two ids of the next, and the post for which old reactions have been waiting.
+    first_day = [
+        line(5, 1, type="post", content="wins"),
+        line(6, 1, type="like", interaction_id=-1),
+        line(7, 1, type="post", post_id=9999),
+    ]
+    for number, lines in enumerate([second_day + undated, first_day]):
+        write_file(data_dir / "feed_lines.parquet" / f"{number}.parquet", "feed_lines", lines)
+        report = daily_feed_run(spark, str(data_dir), folder.path)
+        assert_matches_definition(report, "daily_feed_run", str(data_dir))
+
+    store, store_dir = DailyStore(folder / "store"), (folder / "store").path
+    assert_rows(store.counts(), JOBS["post_engagement"](spark, store_dir).drop("engagement"))
+    assert_rows(store.counts().where("post_id = 5000"), [(5000, 1, 1, 0)])
+    features = ["post_id", "content_length", "prior_engagement"]
+    examples = JOBS["training_examples"](spark, store_dir).where("post_id >= 5000")
+    assert_rows(store.read("predictions").select(features), examples.select(features))
+
+    MODEL.save(folder / "other.json")
+    with pytest.raises(ModelMismatchError):
+        daily_feed_run(spark, str(data_dir), folder.path, (folder / "other.json").path)
+
+
+def test_a_day_reads_no_more_after_history_has_grown(spark, table, folder):
+    time = "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 SECOND"
+    day = [line(1, 1, type="post", post_id=-1), line(2, 1, type="like", interaction_id=-1)]
+
+    def rows_for_a_day(n_posts):
+        store, ids = DailyStore(folder / str(n_posts)), spark.range(n_posts)
+        store.start_from(
+            ids.selectExpr("id post_id", "id div 3 user_id", "'' content", f"{time} created_at"),
+            ids.selectExpr("id interaction_id", "id post_id", "'like' kind", f"{time} ts"),
+        )
+        store.receive(table(schemas.FEED_LINES, day))
+        n_read = rows_scanned(spark, lambda: store.apply_days(MODEL))
+        assert_rows(store.read("predictions").select("prior_engagement", "prediction"), [(3, 1)])
+        return n_read
+
+    assert 0 < rows_for_a_day(150_000) <= 1.5 * rows_for_a_day(15_000)
+
+
 def test_a_saved_model_is_evaluated_from_storage_alone(spark, awkward_dir, tmp_path, folder):
     first = monitoring.evaluate_saved_model(spark, awkward_dir, folder.path)
     stored = {
