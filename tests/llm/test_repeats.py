@@ -187,13 +187,11 @@ def test_later_occurrences_of_the_groups_are_what_is_removed(spark, sample_dir):
     assert_rows(removed, [(doc_id, len(places)) for doc_id, places in covered.items()])
 
 
-def test_one_endlessly_repeated_byte_is_not_gathered_in_one_task(spark, table, hot_keys):
+def test_an_endlessly_repeated_byte_is_spread_over_tasks(spark, table, hot_keys, plain_shuffles):
     rows = [(n, "=" * 4000) for n in range(32)]
 
     def remove():
         assert_exact(rows, remove_repeats(table(DOCS, rows), slice_bytes=8000))
 
-    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with overridden(spark, plain):
-        tasks = shuffled_per_task(spark, remove)
+    tasks = shuffled_per_task(spark, remove)
     assert max(tasks) < 0.35 * sum(tasks)
