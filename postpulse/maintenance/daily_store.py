@@ -21,7 +21,7 @@ from postpulse.session import map_concurrently
 from postpulse.sources.feed import ACCEPTED, decode_lines
 from postpulse.sources.schemas import FEED_LINES, INTERACTIONS, POSTS
 from postpulse.storage.batches import BatchStore
-from postpulse.storage.clustering import SMALL_PAGES, clustered, near_keys
+from postpulse.storage.clustering import SMALL_PAGES, clustered, near_keys, rows_with_keys
 from postpulse.storage.location import Location
 from postpulse.storage.steps import StepTables
 from postpulse.storage.workspace import materialize, scratch_scope
@@ -188,17 +188,14 @@ class DailyStore:
         counts = reactions.groupBy("post_id").agg(*like_and_comment_counts())
         arrivals = posts.selectExpr("post_id", "user_id", "1 AS n_posts")
         touched = reactions.select("post_id").union(posts.select("post_id"))
-        stored = self._totals("post_totals").where(near_keys(touched, "post_id"))
+        stored = rows_with_keys(self._totals("post_totals"), touched, "post_id")
         # Reactions to a post that is not known yet are counted too, but wait outside the sums.
         rows = union_all([counts, arrivals, stored.withColumn("is_old", F.lit(True))])
         amounts = ("n_posts", *METRICS)
-        changed = materialize(
-            _per_post(rows, *[F.expr(f"sum(if(is_old, {n}, 0)) AS old_{n}") for n in amounts])
-            .where(" OR ".join(f"{name} > old_{name}" for name in amounts))
-        )
+        old_amounts = [F.expr(f"sum(if(is_old, {name}, 0)) AS old_{name}") for name in amounts]
+        changed = materialize(_per_post(rows, *old_amounts))
 
-        waiting = self.read("waiting").where(near_keys(posts, "post_id"))
-        due = union_all([reactions, waiting.join(posts, "post_id", "left_semi")])
+        due = union_all([reactions, rows_with_keys(self.read("waiting"), posts, "post_id")])
         placed = materialize(join_posts(due, changed.select("post_id", "user_id", "n_posts")))
         received = history.as_events(placed, F.col("ts"), "interaction_id")
         gains = {name: F.expr(f"{name} - old_{name}") for name in amounts}
@@ -218,13 +215,10 @@ class DailyStore:
         oldest, since = posts.agg(F.min("created_at"), F.min(microseconds("created_at"))).first()
         if oldest is None:
             return growth.rows["received"].limit(0)
-
-        def theirs(stored: DataFrame, name: str) -> DataFrame:
-            return stored.unionByName(growth.rows[name]).where(authors)
-
-        authors = near_keys(posts, "user_id")
-        recent = theirs(self.read("received"), "received").where(F.col("microsecond") >= since)
-        totals = theirs(self._totals("author_totals"), "author_totals")
+        received = self.read("received").unionByName(growth.rows["received"])
+        recent = received.where(F.col("microsecond") >= since).join(posts, "user_id", "left_semi")
+        totals = self._totals("author_totals").unionByName(growth.rows["author_totals"])
+        totals = rows_with_keys(totals, posts, "user_id")
         earlier = _per_author(totals.union(recent.select("user_id", -F.col("weight"))))
         lumped = earlier.withColumns({"at": instant(oldest) - hours(1), "id": F.col("user_id")})
         return lumped.unionByName(recent.drop("microsecond"))

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from postpulse.operators.relational import latest_per_key
 from postpulse.session import input_bytes, map_concurrently, small_table
-from postpulse.storage.clustering import SMALL_PAGES, clustered, near_keys
+from postpulse.storage.clustering import SMALL_PAGES, clustered, rows_with_keys
 from postpulse.storage.location import Location
 
 BATCH_ID = "batch_id"
@@ -205,8 +205,7 @@ class MergeTable:
         if snapshots:
             rows = rows.unionByName(self._snapshots.read("snapshots", snapshots))
         if keys is not None and batch_ids:
-            wanted = keys.select(self._key).distinct()
-            rows = rows.where(near_keys(keys, self._key)).join(wanted, self._key, "left_semi")
+            rows = rows_with_keys(rows, keys, self._key)
         return self._resolve(rows).drop(BATCH_ID)
 
     def read_companion(self, name: str) -> DataFrame:

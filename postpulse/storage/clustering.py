@@ -49,6 +49,11 @@ def near_keys(rows: DataFrame, key: str) -> Column:
     return F.expr(" OR ".join(ranges))
 
 
+def rows_with_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of a sorted table whose `key` occurs in `keys`, read from the pages near those."""
+    return table.where(near_keys(keys, key)).join(keys.select(key).distinct(), key, "left_semi")
+
+
 def _extents(keys: DataFrame, key: str) -> list[tuple[int, int]]:
     """In order, the least and greatest key of each filled cell. Few keys get a cell each."""
     lowest = keys.distinct().orderBy(key).limit(_CELLS).toArrow()[key].to_pylist()
