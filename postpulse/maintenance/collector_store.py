@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postpulse.errors import SchemaError
 from postpulse.operators.engagement import post_engagement
 from postpulse.operators.relational import union_all
 from postpulse.session import map_concurrently, small_table
@@ -67,6 +68,8 @@ class CollectorStore:
         JSON lines end in .jsonl, .json or .txt. The name of a .csv file, or of its folder, must
         begin with its table's. Other files are left for later, with a warning.
         """
+        if not inbox.exists():
+            raise SchemaError(f"there are no files to load: {inbox.path} does not exist")
         seen, by_kind = self.read("input_files"), defaultdict(list)
         for file in inbox.files().join(seen, seen.columns, "left_anti").collect():
             by_kind[_kind_of(file.path)].append(file)
