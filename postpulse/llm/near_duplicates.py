@@ -35,7 +35,7 @@ from postpulse.llm.tasks import (
 )
 from postpulse.llm.words import Words
 from postpulse.operators.skew import join_skewed
-from postpulse.storage.workspace import materialize
+from postpulse.storage.workspace import materialize, temporary_folder
 
 BLOCK_BYTES = 4 << 20
 
@@ -97,7 +97,8 @@ def _classify(
 
 def _link(docs: DataFrame, method: OrderMinHash, block_bytes: int) -> DataFrame:
     """The components of the graph that has one node per distinct text, named by its digest."""
-    sketched = materialize(_sketched(docs, method))
+    sketches = temporary_folder(docs.sparkSession)
+    sketched = (sketches / "rows").write_table(_sketched(docs, method))
     signed = sketched.select("digest", "n_words", "content")
     buckets = sketched.select("digest", F.explode("sketch").alias("bucket"))
     groups = _in_blocks(_by_leader(buckets, "count(*) > 1"), signed, block_bytes)
@@ -105,8 +106,10 @@ def _link(docs: DataFrame, method: OrderMinHash, block_bytes: int) -> DataFrame:
 
     clusters = possible.toDF("digest", "leader").union(possible.select("root", "root").distinct())
     unsettled = clusters.select("digest").union(groups.where("blocks > 1").select("digest"))
-    wanted = _listed_rows(docs, sketched.join(unsettled, "digest", "semi"))
-    texts = materialize(wanted.selectExpr("digest", "text AS content"))
+    wanted = materialize(sketched.select("digest", "doc_id").join(unsettled, "digest", "semi"))
+    # The sketches make room before the texts are shuffled.
+    sketches.discard()
+    texts = materialize(_listed_rows(docs, wanted).selectExpr("digest", "text AS content"))
     align = partial(_meet, contents=texts, compare=partial(_align, method))
     clusters = _in_blocks(clusters, texts, block_bytes)
     roots = connected_components(align(_within_blocks(clusters)))
@@ -114,7 +117,7 @@ def _link(docs: DataFrame, method: OrderMinHash, block_bytes: int) -> DataFrame:
     crowded = _crowded(groups.union(clusters), roots)
     if crowded.isEmpty():
         return roots
-    rarest = materialize(_rarest_tokens(crowded.join(texts, "digest"), method))
+    rarest = materialize(_rarest_tokens(materialize(crowded.join(texts, "digest")), method))
     groups = _in_blocks(_by_leader(rarest, _IS_DIVIDED), texts, block_bytes)
     for tiles_of in (_within_blocks, _across_blocks):
         tiles = tiles_of(materialize(_with_roots(groups, roots, "leader")))
