@@ -63,9 +63,10 @@ class LabelledIndex:
         least = usable.groupBy("vec_id").agg(F.min(F.struct("vector", "label")).alias("least"))
         rows = materialize(least.select("vec_id", "least.*"))
         n_rows, width = rows.selectExpr("count(*)", "greatest(max(size(vector)), 2)").first()
-        drawn = rows.orderBy(F.xxhash64("vec_id")).limit(options.sample_rows).toArrow()
-        codebooks = fit_codebooks(as_matrix(drawn["vector"], width), options.words)
-        return cls(rows, n_rows, max(options.block_values // width, 1), codebooks)
+        block_rows = max(options.block_values // width, 1)
+        drawn = rows.orderBy(F.xxhash64("vec_id")).limit(min(options.sample_rows, block_rows))
+        codebooks = fit_codebooks(as_matrix(drawn.toArrow()["vector"], width), options.words)
+        return cls(rows, n_rows, block_rows, codebooks)
 
     def search(self, windows: DataFrame, k: int, same_label: bool) -> DataFrame:
         """The best `k` other rows, of the same label or of another, in each window of scores.
