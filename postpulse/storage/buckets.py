@@ -43,16 +43,24 @@ class BucketedTables:
     def write(self, name: str, df: DataFrame) -> None:
         """Store a table in place of any earlier version, as one sorted file per bucket."""
         self._insert(name, df, df.schema, overwrite=True)
+        # A table without rows has no file that could tell its columns.
+        self._schema_file(name).write_json(df.schema.jsonValue())
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a stored table. Only they are shuffled, and each bucket gains a file."""
-        self._insert(name, df, (self.folder / name).read_table().schema, overwrite=False)
+        self._insert(name, df, self._schema(name), overwrite=False)
 
     def read(self, name: str) -> DataFrame:
         """A table with a partition per bucket. A filter on the key reads only its buckets."""
-        with self._declared(name, (self.folder / name).read_table().schema) as table:
+        with self._declared(name, self._schema(name)) as table:
             return self.folder.spark.table(table)
 
+    def _schema_file(self, name: str) -> Location:
+        return self.folder / f"_{name}.schema.json"
+
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._schema_file(name).read_json())
+
     def _insert(self, name: str, df: DataFrame, schema: StructType, overwrite: bool) -> None:
         # Partitions are hashed like buckets, so each task fills exactly one.
         rows = df.select(*schema.names).repartition(self.buckets, self.key)
