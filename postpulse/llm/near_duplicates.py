@@ -42,6 +42,7 @@ BLOCK_BYTES = 4 << 20
 # Charged to each member of a block on top of its bytes, which bounds the pairs in it as well.
 _OVERHEAD_BYTES = 1 << 10
 
+_IS_SPLIT = "blocks > 1"
 _IS_DIVIDED = "min(root) != max(root)"
 
 
@@ -105,23 +106,25 @@ def _link(docs: DataFrame, method: OrderMinHash, block_bytes: int) -> DataFrame:
     possible = connected_components(_meet(_within_blocks(groups), signed, partial(_screen, method)))
 
     clusters = possible.toDF("digest", "leader").union(possible.select("root", "root").distinct())
-    unsettled = clusters.select("digest").union(groups.where("blocks > 1").select("digest"))
+    unsettled = clusters.select("digest").union(groups.where(_IS_SPLIT).select("digest"))
     wanted = materialize(sketched.select("digest", "doc_id").join(unsettled, "digest", "semi"))
     # The sketches make room before the texts are shuffled.
     sketches.discard()
     texts = materialize(_listed_rows(docs, wanted).selectExpr("digest", "text AS content"))
     align = partial(_meet, contents=texts, compare=partial(_align, method))
     clusters = _in_blocks(clusters, texts, block_bytes)
-    roots = connected_components(align(_within_blocks(clusters)))
+    # Blocks share only their cluster's least member, so their links lead straight to the roots.
+    roots = materialize(align(_within_blocks(clusters)))
 
     crowded = _crowded(groups.union(clusters), roots)
     if crowded.isEmpty():
         return roots
     rarest = materialize(_rarest_tokens(materialize(crowded.join(texts, "digest")), method))
     groups = _in_blocks(_by_leader(rarest, _IS_DIVIDED), texts, block_bytes)
-    for tiles_of in (_within_blocks, _across_blocks):
-        tiles = tiles_of(materialize(_with_roots(groups, roots, "leader")))
-        roots = connected_components(roots.union(materialize(align(tiles))))
+    for tiles_of, members in ((_within_blocks, groups), (_across_blocks, groups.where(_IS_SPLIT))):
+        if not members.isEmpty():
+            links = materialize(align(tiles_of(materialize(_with_roots(members, roots, "leader")))))
+            roots = roots if links.isEmpty() else connected_components(roots.union(links))
     return roots
 
 
@@ -162,7 +165,7 @@ def _in_blocks(members: DataFrame, contents: DataFrame, block_bytes: int) -> Dat
 
 def _crowded(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The `digest` and `root` of the texts in groups of several blocks and several classes."""
-    split = materialize(_with_roots(members.where("blocks > 1"), roots, "leader"))
+    split = materialize(_with_roots(members.where(_IS_SPLIT), roots, "leader"))
     divided = split.groupBy("leader").agg(F.expr(f"{_IS_DIVIDED} AS divided")).where("divided")
     found = join_skewed(split, divided, ["leader"], "digest")
     return materialize(found.select("digest", "root").distinct())
@@ -213,9 +216,8 @@ def _within_blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def _across_blocks(members: DataFrame) -> DataFrame:
+def _across_blocks(split: DataFrame) -> DataFrame:
     """Tiles in which the texts outside the largest class of a group meet each of its blocks."""
-    split = members.where("blocks > 1")
     classes = split.groupBy("leader", "blocks", "root").count()
     divided = classes.groupBy("leader").agg(
         F.max(F.struct("count", "root"))["root"].alias("largest"),

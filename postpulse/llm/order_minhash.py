@@ -80,7 +80,7 @@ class OrderMinHash:
         return banded_edit_distance(left, right, band) is not None
 
     def links(self, texts: Ragged, labels: np.ndarray, probes: np.ndarray) -> Links:
-        """Align the `probes` with all texts, and give each pair of class `labels` that merges."""
+        """Align the `probes` with all texts, and pair each merged label with the least it joins."""
         order = np.argsort(texts.lengths, kind="stable")
         texts = texts.take(order)
         bounds = SignatureBound(signatures(texts)), BagBound(list(texts))
@@ -105,7 +105,8 @@ class OrderMinHash:
         confirm: Callable[[int, int], bool],
     ) -> Links:
         """Over texts of rising length, try each pair of two classes that no bound rules out."""
-        allowed, pending = self.most_edits(lengths), np.ones(len(labels), bool)
+        given, allowed = labels.copy(), self.most_edits(lengths)
+        pending = np.ones(len(labels), bool)
         firsts = np.searchsorted(lengths, lengths - allowed)
         stops = np.searchsorted(lengths - allowed, lengths, "right")
         for probe in np.flatnonzero(probes):
@@ -117,9 +118,10 @@ class OrderMinHash:
                     others = others[bound.least_edits(probe, others) <= limits]
             for other in others:
                 if labels[other] != labels[probe] and confirm(probe, other):
-                    yield labels[probe], labels[other]
                     least, greatest = sorted((labels[probe], labels[other]))
                     labels[labels == greatest] = least
+        merged = labels != given
+        return iter(dict(zip(given[merged].tolist(), labels[merged].tolist())).items())
 
 
 def _lowest(keys: np.ndarray, count: int) -> np.ndarray:
