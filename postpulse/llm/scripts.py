@@ -3,12 +3,12 @@
 # The Unicode blocks of scripts that put no spaces between words, as a character class.
 UNSPACED = (
     "["
-    "฀-႟"  # Thai, Lao, Tibetan, Myanmar
-    "ក-៿"  # Khmer
-    "぀-ヿ"  # Hiragana, Katakana
-    "㐀-鿿"  # Han
-    "豈-﫿"  # Han, compatibility forms
-    "ｦ-ﾟ"  # Half-width Katakana
+    "\u0e00-\u109f"  # Thai, Lao, Tibetan, Myanmar
+    "\u1780-\u17ff"  # Khmer
+    "\u3040-\u30ff"  # Hiragana, Katakana
+    "\u3400-\u9fff"  # Han
+    "\uf900-\ufaff"  # Han, compatibility forms
+    "\uff66-\uff9f"  # Half-width Katakana
     "\U00020000-\U000323af"  # Han, extensions
     "]"
 )

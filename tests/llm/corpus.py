@@ -51,7 +51,7 @@ def odd_rows(long_words: int = 40_000) -> list[tuple]:
         (9001, None),
         (9002, ""),
         (9003, " \n\t "),
-        (9004, "日本語 \U0001f600 é \x00"),
+        (9004, "日本語 \U0001f600 e\u0301 \x00"),
         (9005, prose(chance, long_words)),
         (9006, twice),
         (9006, twice),
