@@ -229,8 +229,8 @@ class DailyStore:
         return self._days.read(table, first=last - last % SNAPSHOT_EVERY)
 
     def _append(self, label: str, growth: _Growth, outputs: dict[str, DataFrame]) -> None:
-        rows = dict(growth.rows)
-        if len(self._days.labels()) % SNAPSHOT_EVERY == 0:
+        rows, step = dict(growth.rows), len(self._days.labels())
+        if step and step % SNAPSHOT_EVERY == 0:
             for name, fold in (("post_totals", _per_post), ("author_totals", _per_author)):
                 rows[name] = fold(union_all([rows[name], self._totals(name)]))
         self._days.append(label, {name: clustered(rows[name]) for name in _SORTED} | outputs)

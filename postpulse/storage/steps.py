@@ -6,6 +6,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from postpulse.errors import ConfigurationError
 from postpulse.session import map_concurrently, small_table
 from postpulse.storage.batches import Ledger
 from postpulse.storage.clustering import SMALL_PAGES
@@ -22,6 +23,8 @@ class StepTables:
     def __init__(self, folder: Location, schemas: Mapping[str, str]):
         self._folder, self._schemas = folder, schemas
         self._ledger = Ledger(folder / "_applied")
+        if self._ledger.numbers() and "steps" not in self._ledger.last_note():
+            raise ConfigurationError(f"{folder.path} has another layout; use a new output folder")
 
     def labels(self) -> list[str]:
         """The steps that count, in order."""
