@@ -79,7 +79,7 @@ def read_csv(spark: SparkSession, paths: Sequence[str], table: str) -> DataFrame
     is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in _REQUIRED[table]))
     status = (
         F.when(raw.isNull() & is_complete, ACCEPTED)
-        .when(F.translate(raw, '"\r\n﻿', "") == ",".join(names), "header")
+        .when(F.translate(raw, '"\r\n\ufeff', "") == ",".join(names), "header")
         .when(n_fields != len(names), "malformed")
         .otherwise("bad_field")
     )

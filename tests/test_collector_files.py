@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from postpulse import cli
 from postpulse.maintenance.collector_store import CollectorStore
 from postpulse.plans.catalog import JOBS
 from postpulse.plans.loading.exchange import export_collector_files, load_collector_folder
@@ -20,7 +21,7 @@ HEADER = "post_id,user_id,content,created_at"
 CONTENTS = [
     *(None, "", " ", "  padded\t", '"', '""', '"quoted", she said', 'end"', "it's, a,b"),
     *("\\", 'back\\"slash\\', "\\N", "null", "#hash", HEADER, f"\n{HEADER}\n"),
-    *("\n", "a\nb", "a\r\nb", "\r", "a\rb\n\n", " \x85﻿", "nul\x00\x01", "é\U0001f600"),
+    *("\n", "a\nb", "a\r\nb", "\r", "a\rb\n\n", "\u2028\x85\ufeff", "nul\x00\x01", "é\U0001f600"),
     "long " * 100_000,
 ]
 
@@ -57,7 +58,7 @@ def test_bad_records_are_quarantined_with_their_file_text_and_reason(spark, tmp_
     post = json.dumps({"type": "post", "post_id": 7, "ts": "2024-01-01T08:00:00"})
     texts = {
         "posts-1.csv": "\n".join([HEADER, *rejected, "1,,ok,2024-01-01T08:00:00"]),
-        "posts-2.csv": f'﻿{HEADER}\r\n2,9,"",2024-01-01 08:00:00\r\n',
+        "posts-2.csv": f'\ufeff{HEADER}\r\n2,9,"",2024-01-01 08:00:00\r\n',
         "posts-3.csv": "user_id,post_id,content,created_at\n6,1,a,2024-01-01T08:00:00.000000\n",
         "feed.jsonl": f"{post[:-1]}\n\n{post}\r\n[]\n[]\n",
         "notes.md": "no collector file",
@@ -100,3 +101,13 @@ def test_a_rerun_loads_only_new_files_also_after_a_stop(spark, tmp_path, folder)
     assert_rows(store.summary(), versions)
     assert_rows(JOBS["scan_posts"](spark, folder.path), [(1, None, "original", at("08:00"))])
     assert store.records("interactions").count() == 1
+
+
+def test_the_command_line_exports_empty_tables_and_loads_them(spark, tmp_path, folder, capsys):
+    data_dir, inbox = write_dataset(tmp_path / "input"), str(tmp_path / "inbox")
+    load = ["load_collector_folder", "--input", inbox, "--output", folder.path]
+    assert cli.main(load) == 1 and "does not exist" in capsys.readouterr().err
+    assert cli.main(["export_collector_files", "--input", data_dir, "--output", inbox]) == 0
+    assert cli.main(load) == 0
+    assert JOBS["post_engagement"](spark, folder.path).collect() == []
+    assert CollectorStore(folder).read("quarantine").collect() == []

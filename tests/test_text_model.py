@@ -40,7 +40,7 @@ def models(spark):
 
 
 def test_terms_are_words_and_their_pairs(table):
-    contents = [None, "", " \n!", "One", "a A, a_b", "é̀té 42²  日本語\U0001f600x", "İ ΟΔΟΣ"]
+    contents = [None, "", " \n!", "One", "a A, a_b", "é\u0300té 42²  日本語\U0001f600x", "İ ΟΔΟΣ"]
     found = text.with_terms(table("content string", zip(contents)))
     assert_rows(found, [(c, terms_of(c), len(terms_of(c))) for c in contents])
 
