@@ -32,6 +32,10 @@ PSEUDO_COUNT = 2
 BLOCK_SOURCES = 48
 STRIP_CELLS = 1 << 17
 
+# Several strips per task even out the luck of hashing.
+_STRIPS_PER_TASK = 8
+_LEAST_STRIP_CELLS = 512
+
 
 @dataclass(frozen=True)
 class TermShares:
@@ -86,12 +90,15 @@ class TermShares:
         """Each group's divergence from every other source of its language, summed over all terms.
 
         Returns `lang`, `source`, the other source as `item`, `value` and `rank`: from 1 by falling
-        value, ties by item. A task holds two blocks of about `block_sources` and `strip_cells`.
+        value, ties by item. Two blocks of about `block_sources`, and up to about `strip_cells`
+        each, are held at a time.
         """
         tile = ["lang", "strip", "first_block", "second_block"]
+        tasks = shuffle_partitions(self.cells.sparkSession)
+        even_share = max(self.cells.count() // (_STRIPS_PER_TASK * tasks), _LEAST_STRIP_CELLS)
         strips = (
-            self._tiles(block_sources, strip_cells)
-            .repartition(shuffle_partitions(self.cells.sparkSession), *tile)
+            self._tiles(block_sources, min(strip_cells, even_share))
+            .repartition(tasks, *tile)
             .groupBy(*tile)
             .applyInArrow(_compare_blocks, "lang string, a string, b string, value bigint")
         )
