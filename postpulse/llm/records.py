@@ -47,9 +47,10 @@ class RecordShuffle:
         return range(0, max(self.groups - 1, 1).bit_length(), self.bits_per_hop)[::-1]
 
     def _hop(self, parcels: DataFrame, work: Callable, schema: str, whole: bool) -> DataFrame:
-        return map_groups(
-            parcels, "address", lambda batches: work(self._unpack(batches)), schema, whole=whole
-        )
+        def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterable[Columns]:
+            return work(self._unpack(batches))
+
+        return map_groups(parcels, "address", unpacked, schema, whole=whole, numbered=True)
 
     def _pack(self, shift: int, arrays: Iterable[np.ndarray]) -> Iterator[Columns]:
         codec = pa.Codec("zstd", 1)
