@@ -39,8 +39,10 @@ from postpulse.storage.workspace import materialize, temporary_folder
 
 BLOCK_BYTES = 4 << 20
 
-# Charged to each member of a block on top of its bytes, which bounds the pairs in it as well.
-_OVERHEAD_BYTES = 1 << 10
+# Charged to each member of a block on top of its bytes, which bounds the work in it as well.
+# Thousands of signatures are compared in the time it takes to align one text or rank its words.
+_SIGNATURE_OVERHEAD = 128
+_TEXT_OVERHEAD = 4 << 10
 
 _IS_SPLIT = "blocks > 1"
 _IS_DIVIDED = "min(root) != max(root)"
@@ -102,7 +104,8 @@ def _link(docs: DataFrame, method: OrderMinHash, block_bytes: int) -> DataFrame:
     sketched = (sketches / "rows").write_table(_sketched(docs, method))
     signed = sketched.select("digest", "n_words", "content")
     buckets = sketched.select("digest", F.explode("sketch").alias("bucket"))
-    groups = _in_blocks(_by_leader(buckets, "count(*) > 1"), signed, block_bytes)
+    in_blocks = partial(_in_blocks, block_bytes=block_bytes)
+    groups = in_blocks(_by_leader(buckets, "count(*) > 1"), signed, _SIGNATURE_OVERHEAD)
     possible = connected_components(_meet(_within_blocks(groups), signed, partial(_screen, method)))
 
     clusters = possible.toDF("digest", "leader").union(possible.select("root", "root").distinct())
@@ -112,7 +115,7 @@ def _link(docs: DataFrame, method: OrderMinHash, block_bytes: int) -> DataFrame:
     sketches.discard()
     texts = materialize(_listed_rows(docs, wanted).selectExpr("digest", "text AS content"))
     align = partial(_meet, contents=texts, compare=partial(_align, method))
-    clusters = _in_blocks(clusters, texts, block_bytes)
+    clusters = in_blocks(clusters, texts, _TEXT_OVERHEAD)
     # Blocks share only their cluster's least member, so their links lead straight to the roots.
     roots = materialize(align(_within_blocks(clusters)))
 
@@ -120,7 +123,7 @@ def _link(docs: DataFrame, method: OrderMinHash, block_bytes: int) -> DataFrame:
     if crowded.isEmpty():
         return roots
     rarest = materialize(_rarest_tokens(materialize(crowded.join(texts, "digest")), method))
-    groups = _in_blocks(_by_leader(rarest, _IS_DIVIDED), texts, block_bytes)
+    groups = in_blocks(_by_leader(rarest, _IS_DIVIDED), texts, _TEXT_OVERHEAD)
     for tiles_of, members in ((_within_blocks, groups), (_across_blocks, groups.where(_IS_SPLIT))):
         if not members.isEmpty():
             links = materialize(align(tiles_of(materialize(_with_roots(members, roots, "leader")))))
@@ -154,9 +157,11 @@ def _by_leader(buckets: DataFrame, is_open: str) -> DataFrame:
     return met.select("digest", "leader").distinct()
 
 
-def _in_blocks(members: DataFrame, contents: DataFrame, block_bytes: int) -> DataFrame:
+def _in_blocks(
+    members: DataFrame, contents: DataFrame, overhead: int, block_bytes: int
+) -> DataFrame:
     """Add how many `blocks` each group's contents fill, and make each member its own `root`."""
-    share = (F.octet_length("content") + _OVERHEAD_BYTES) / block_bytes
+    share = (F.octet_length("content") + overhead) / block_bytes
     weighed = materialize(members.join(contents.select("digest", share.alias("share")), "digest"))
     needed = weighed.groupBy("leader").agg(F.ceil(F.sum("share")).alias("blocks"))
     sized = join_skewed(weighed, needed, ["leader"], "digest")
