@@ -2,7 +2,7 @@
 
 Rows are grouped by a 128-bit hash of their content, and inside such a group by the content's bytes,
 so texts that merely collide stay apart. Each task reduces its copies to one before the shuffle,
-which is the only one that carries text. The verdict then travels back to the rows by hash alone,
+which is the only one that carries text. The outcome then travels back to the rows by hash alone,
 split into lots so that a text with very many copies does not end up in one task.
 """
 
@@ -62,12 +62,12 @@ def exact_duplicate_groups(docs: DataFrame, equality: Equality = Equality()) ->
     groups = materialize(_groups(rows).drop("content"))
     collisions = materialize(groups.groupBy("digest").count().where("count > 1").select("digest"))
     if collisions.isEmpty():
-        return _verdicts(rows, groups, ["digest"])
+        return _outcomes(rows, groups, ["digest"])
 
     # A hash that stands for several contents cannot lead a row back to its group, but bytes can.
     ambiguous = rows.join(collisions, "digest", "left_semi")
-    by_bytes = _verdicts(ambiguous, _groups(ambiguous), ["digest", "content"])
-    return by_bytes.union(_verdicts(rows, groups.join(collisions, "digest", "anti"), ["digest"]))
+    by_bytes = _outcomes(ambiguous, _groups(ambiguous), ["digest", "content"])
+    return by_bytes.union(_outcomes(rows, groups.join(collisions, "digest", "anti"), ["digest"]))
 
 
 def drop_exact_duplicates(docs: DataFrame, equality: Equality = Equality()) -> DataFrame:
@@ -87,7 +87,7 @@ def _groups(rows: DataFrame) -> DataFrame:
     return grouped.withColumn("text_sha256", F.sha2("content", 256))
 
 
-def _verdicts(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+def _outcomes(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
     by_lot = groups.withColumn("lot", F.explode("lots"))
     # Both sides grow with the corpus, so neither is ever broadcast.
     return rows.join(by_lot.hint("merge"), [*keys, "lot"]).select(
