@@ -3,6 +3,7 @@
 import logging
 import math
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -40,6 +41,9 @@ Z_CRITICAL = 1.959964
 _LAST_STEP = 1e-6
 _MAX_REFINEMENTS = 150
 
+# An earlier model that needs more steps than this is no better a start than none.
+_MAX_WARM_STEPS = 10
+
 # A post on the wrong side costs more than this, so a total loss below it proves classes separable.
 _SEPARABLE_LOSS = 0.25
 
@@ -114,6 +118,7 @@ def fit(
     features: Sequence[str] = FEATURES,
     penalty: float = 0.0,
     balanced: bool = False,
+    start: PopularityModel | None = None,
 ) -> PopularityModel:
     """Fit `label` on `features` by maximum likelihood, with an intercept.
 
@@ -122,7 +127,8 @@ def fit(
     the `threshold` of their label, the model records it.
 
     Posts with equal features are first merged into one weighted cell. The likelihood stays the
-    same, but the solver's passes read far fewer rows.
+    same, but the solver's passes read far fewer rows. A model of similar rows to `start` from saves
+    most of those passes, and leads to the same optimum.
 
     Raises `TrainingDataError` if there are no rows, a single class, or null or infinite values.
     """
@@ -135,7 +141,7 @@ def fit(
         weighted = _balance(cells, profile) if balanced else cells
         scales = {name: scale for name, scale in zip(features, profile.stddevs) if scale > 0}
         if scales:
-            model = _refine(_fit_with_mllib(weighted, scales, penalty), weighted, scales, profile.n)
+            model = _solve(weighted, scales, profile.n, penalty, start)
         else:
             odds = 1 if balanced else profile.n_popular / (profile.n - profile.n_popular)
             model = PopularityModel(math.log(odds), {})
@@ -180,6 +186,33 @@ def _balance(cells: DataFrame, profile: Row) -> DataFrame:
     return cells.withColumn("weight", F.col("weight") / class_size * (profile.n / 2))
 
 
+def _solve(
+    cells: DataFrame,
+    scales: dict[str, float],
+    n_posts: int,
+    penalty: float,
+    start: PopularityModel | None,
+) -> PopularityModel:
+    """Refine the `start`, or MLlib's fit if there is none or it leads nowhere.
+
+    MLlib stops once the gradient is small. With heavy-tailed features the likelihood is so flat
+    that the coefficients are then still open, and would vary with the partitioning. If the classes
+    are separable there is no optimum, and the best model found is returned with a warning.
+    """
+    if start:
+        slopes = {name: start.coefficients.get(name, 0.0) for name in scales}
+        guess = PopularityModel(start.intercept, slopes, penalty)
+        with suppress(ConvergenceError):
+            model, is_optimal = _refine(guess, cells, scales, n_posts, _MAX_WARM_STEPS)
+            if is_optimal:
+                return model
+    guess = _fit_with_mllib(cells, scales, penalty)
+    model, is_optimal = _refine(guess, cells, scales, n_posts, _MAX_REFINEMENTS)
+    if not is_optimal:
+        _log.warning("the fit on %s has no unique finite optimum; consider a penalty", list(scales))
+    return model
+
+
 def _fit_with_mllib(cells: DataFrame, scales: dict[str, float], penalty: float) -> PopularityModel:
     # MLlib would not read the weights as repeats when it standardises, so that is done here.
     scaled = cells.withColumns({name: F.col(name) / scale for name, scale in scales.items()})
@@ -194,14 +227,9 @@ def _fit_with_mllib(cells: DataFrame, scales: dict[str, float], penalty: float)
 
 
 def _refine(
-    model: PopularityModel, cells: DataFrame, scales: dict[str, float], n_posts: int
-) -> PopularityModel:
-    """Finish MLlib's fit with Newton steps, usually two. A step that overshoots is halved.
-
-    MLlib stops once the gradient is small. With heavy-tailed features the likelihood is so flat
-    that the coefficients are then still open, and would vary with the partitioning. If the classes
-    are separable there is no optimum, and the best model found is returned with a warning.
-    """
+    model: PopularityModel, cells: DataFrame, scales: dict[str, float], n_posts: int, steps: int
+) -> tuple[PopularityModel, bool]:
+    """The model after Newton steps, and whether it is the optimum. An overshoot is halved."""
 
     def with_terms(terms: np.ndarray) -> PopularityModel:
         intercept, *slopes = terms.tolist()
@@ -210,7 +238,7 @@ def _refine(
     ridge = n_posts * model.penalty * np.array([0.0, *scales.values()]) ** 2
     best, best_loss, gain = np.array(list(model.terms.values())), math.inf, math.inf
     step, units = np.zeros_like(best), np.array([1.0, *scales.values()])
-    for _ in range(_MAX_REFINEMENTS):
+    for _ in range(steps):
         trial = best + step
         loss, gradient, information = _likelihood(with_terms(trial), cells, F.col("weight"))
         loss += ridge @ trial**2 / 2
@@ -223,12 +251,11 @@ def _refine(
             break
         step = covariance @ (gradient - ridge * best)
         if np.allclose(best + step, best, rtol=_LAST_STEP, atol=1e-14 / units):
-            return with_terms(best + step)
+            return with_terms(best + step), True
     else:
         if gain > best_loss * NEGLIGIBLE:
             raise ConvergenceError(f"the fit on {list(scales)} did not converge")
-    _log.warning("the fit on %s has no unique finite optimum; consider a penalty", list(scales))
-    return with_terms(best)
+    return with_terms(best), False
 
 
 def _likelihood(

@@ -86,7 +86,8 @@ class ModelUpdater(StreamJob):
        One that arrives before its post waits for it.
     3. Posts whose first day is over mature. They are popular if their engagement so far exceeds
        the threshold of the model that scored them, which settles its predictions.
-    4. The mature posts of the last `training_days` are labelled anew, and the model is refitted.
+    4. The mature posts of the last `training_days` are labelled anew, and the model is refitted
+       from its current coefficients.
 
     So no prediction is judged on a post that its model has seen. The result has one row per batch:
     the metrics of the predictions it settled, and the model it left behind.
@@ -126,7 +127,7 @@ class ModelUpdater(StreamJob):
         is_new = (F.col("matures") > _at(before)) | (F.col("scored_in") == number)
         matured = matured_since(min(before, oldest)).where(is_new)
         recent = matured_since(now - self._training_span + _DAY)
-        learnt = _refit(materialize(recent)) or current
+        learnt = _refit(materialize(recent), current.model) or current
         self._store.append(
             number,
             {"updates": _report(matured, now, learnt)},
@@ -164,14 +165,14 @@ def _at(time: datetime) -> Column:
     return microseconds(instant(time))
 
 
-def _refit(recent: DataFrame) -> _Learnt | None:
+def _refit(recent: DataFrame, previous: PopularityModel | None) -> _Learnt | None:
     """A new model, or None if the recent posts do not have both classes."""
     frequencies = frequency_table(recent, ["engagement"])
     n_train, threshold = frequencies.agg(F.sum("n_posts"), quantile(POPULAR_QUANTILE)).first()
     if not n_train:
         return None
     try:
-        model = logistic.fit(with_label(recent, threshold=threshold))
+        model = logistic.fit(with_label(recent, threshold=threshold), start=previous)
     except NothingToLearnError:
         return None
     return _Learnt(replace(model, label_metric=_LABEL_METRIC), threshold, n_train)

@@ -1,6 +1,7 @@
 """Fitting, storing and judging models."""
 
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -57,6 +58,24 @@ def test_an_enormous_feature_value_does_not_spoil_the_fit(table, history):
     assert list(model.terms.values()) == pytest.approx(expected, rel=1e-7)
 
 
+@pytest.mark.parametrize("penalty", [0.0, 0.1])
+def test_a_nearby_start_reaches_the_same_optimum_by_newton_steps_alone(table, penalty):
+    earlier = logistic.fit(table(EXAMPLES, [*TRIPLING, (70, 5, 1)]))
+    fresh = logistic.fit(table(EXAMPLES, TRIPLING), penalty=penalty)
+    with mock.patch.object(logistic, "LogisticRegression", side_effect=AssertionError):
+        resumed = logistic.fit(table(EXAMPLES, TRIPLING), penalty=penalty, start=earlier)
+    assert resumed.terms == pytest.approx(fresh.terms, rel=1e-9)
+
+
+@pytest.mark.parametrize("slope", [-0.2, 50.0])
+def test_a_useless_start_is_given_up(table, caplog, slope):
+    start = PopularityModel(3.0, {"content_length": slope, "retired_feature": 1.0})
+    model = logistic.fit(table(EXAMPLES, TRIPLING), start=start)
+    expected = np.array([-1.2, 0.01, 0.1]) * math.log(3)
+    assert list(model.terms.values()) == pytest.approx(expected, rel=1e-9)
+    assert "optimum" not in caplog.text
+
+
 def test_a_step_that_overshoots_is_shortened(table, caplog):
     model = logistic.fit(table(EXAMPLES, [*TRIPLING, (5e4, 1e9, 1), (3e4, 5, 1), (20, 300, 0)]))
     assert model.coefficients["prior_engagement"] == pytest.approx(-5.848e-7, rel=1e-3)
