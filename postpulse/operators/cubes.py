@@ -7,10 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.periods import month_name
-from postpulse.functions.posts import content_length
+from postpulse.operators.bands import length_bands
 from postpulse.operators.engagement import join_posts, stored_reactions
-from postpulse.operators.frequency import QUARTILES, frequency_table, quantile
-from postpulse.storage.workspace import materialize
 
 SUBTOTAL = "all"
 MISSING = "none"
@@ -73,18 +71,10 @@ def with_labels(totals: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 def engagement_cube(posts: DataFrame, interactions: DataFrame, rollup: bool = False) -> DataFrame:
     """Reactions to known posts, and their distinct posts and actors, by month, length and kind.
 
-    `length_band` is 1 plus the quartiles of all posts' lengths that lie strictly below the post's,
-    or 'none' without text. With `rollup`, subtotals follow that order instead of covering all sets.
+    `length_band` is that of `length_bands`, or 'none' without text. With `rollup`, subtotals follow
+    that order instead of covering all sets.
     """
-    lengths = materialize(
-        posts.select("post_id", content_length().alias("length"), F.isnull("content").alias("mute"))
-    )
-    quartiles = frequency_table(lengths, ["length"]).agg(F.array(*map(quantile, QUARTILES)))
-    band = 1 + F.size(F.filter("quartiles", lambda edge: edge < F.col("length")))
-    banded = lengths.withColumn("quartiles", quartiles.scalar()).select(
-        "post_id", F.when(~F.col("mute"), band).alias("length_band")
-    )
-    facts = join_posts(stored_reactions(interactions, "user_id", "kind"), banded)
+    facts = join_posts(stored_reactions(interactions, "user_id", "kind"), length_bands(posts))
 
     dimensions = ("month", "length_band", "kind")
     totals = subtotals(

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.operators import cubes, sketches, trends
+from postpulse.operators import cubes, sketches, survival, trends
+from postpulse.operators.outliers import LIKE_CUTOFF
 from postpulse.plans.inputs import read_counts
 from postpulse.sources.tables import Dataset
+from postpulse.storage.workspace import materialize, output_folder, scratch_scope
 
 
 def daily_engagement_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +21,23 @@ def engagement_age_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.age_curve(data.posts, data.interactions)
 
 
+@scratch_scope()
+def time_to_like_cutoff(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, at_least: int = LIKE_CUTOFF
+) -> DataFrame:
+    """Show how soon posts of each length become outliers, allowing for those that are still young.
+
+    Writes `curves`, which it returns, and `band_tests`, which tests each band against the others.
+    """
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    risks = materialize(survival.risks_by_length(data.posts, data.interactions, at_least))
+    tables = {
+        "curves": survival.product_limit(risks, "length_band"),
+        "band_tests": survival.log_rank(risks, "length_band"),
+    }
+    return folder.write_tables(tables)["curves"]
+
+
 def engagement_cube(spark: SparkSession, data_dir: str, rollup: bool = False) -> DataFrame:
     """Total reactions, their posts and their actors by month, length and kind, with subtotals."""
     data = Dataset(spark, data_dir)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.periods import whole_and_month
-from postpulse.operators import examples, feature_analysis, history, sketches
+from postpulse.operators import examples, feature_analysis, history, panel, sketches
 from postpulse.operators.engagement import METRICS, stored_reactions
 from postpulse.operators.examples import FEATURES, POPULAR_QUANTILE, SPLIT_SALT, TRAIN_PERCENT
 from postpulse.operators.relational import union_all
@@ -88,6 +88,12 @@ def popularity_by_length_and_history(spark: SparkSession, data_dir: str) -> Data
     return feature_analysis.popularity_by_bands(read_examples(spark, data_dir))
 
 
+def within_author_length_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether longer posts draw more, or whether well-liked authors merely write longer."""
+    data = Dataset(spark, data_dir)
+    return panel.length_effect(data.posts, data.interactions)
+
+
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the candidate features with each other and with likes, comments and popularity."""
     rows = read_examples(spark, data_dir, include_activity=True)

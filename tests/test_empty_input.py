@@ -30,6 +30,7 @@ FIXED_ROWS = {
     "paired_difference_test": 1,
     "two_sample_test": 1,
     "label_threshold_sensitivity": 5,
+    "within_author_length_effect": 3,
     "feature_correlation_matrix": 15,
     "new_post_feature_drift": 8,
     "cross_validate_popularity_model": 5,
