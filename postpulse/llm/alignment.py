@@ -9,6 +9,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from postpulse.llm.arrays import Ragged, ranges
+
 STRIP_ROWS = 4096
 
 
@@ -27,6 +29,52 @@ def banded_edit_distance(left: np.ndarray, right: np.ndarray, band: int) -> int
     return distance
 
 
+def edit_distances(probe: np.ndarray, others: Ragged) -> np.ndarray:
+    """The Levenshtein distances from one short sequence to many, in a single sweep.
+
+    The columns of all tables lie side by side in one integer (Hyyrö, Fredriksson and Navarro,
+    2005). An empty bit after each keeps its carries from the next.
+    """
+    probe, others = _without_common_ends(probe, others)
+    laid_out = np.insert(others.values, others.offsets[1:], 0)
+    is_row = np.insert(np.ones(len(others.values), bool), others.offsets[1:], False)
+    rises_down = every_row = _as_integer(is_row)
+    first_rows, falls_down = every_row & ~(every_row << 1), 0
+    for element in probe:
+        matches = _as_integer(laid_out == element) | falls_down
+        level = (((matches & rises_down) + rises_down) ^ rises_down | matches) & every_row
+        rises = (falls_down | every_row ^ (level | rises_down)) << 1 & every_row | first_rows
+        falls = (rises_down & level) << 1 & every_row
+        rises_down, falls_down = falls | every_row ^ (level | rises), rises & level
+    steps = _as_bits(rises_down, len(is_row)) - _as_bits(falls_down, len(is_row))
+    tops = others.starts + np.arange(len(others))
+    return len(probe) + np.add.reduceat(steps, tops, dtype=np.int64)
+
+
+def _without_common_ends(probe: np.ndarray, others: Ragged) -> tuple[np.ndarray, Ragged]:
+    """Drop the elements that all sequences begin or end with, which changes no distance."""
+
+    def agreeing(ours: np.ndarray, places: np.ndarray) -> int:
+        return np.append((others.values[places] != ours).any(axis=0), True).argmax()
+
+    reach = np.arange(others.lengths.min(initial=len(probe)))
+    front = agreeing(probe[reach], others.starts[:, None] + reach)
+    from_end = ~reach[: len(reach) - front]
+    back = agreeing(probe[from_end], others.offsets[1:, None] + from_end)
+    lengths = others.lengths - front - back
+    middles = Ragged.of_lengths(others.values[ranges(others.starts + front, lengths)], lengths)
+    return probe[front : len(probe) - back], middles
+
+
+def _as_integer(bits: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+
+def _as_bits(number: int, count: int) -> np.ndarray:
+    packed = np.frombuffer(number.to_bytes(count // 8 + 1, "little"), np.uint8)
+    return np.unpackbits(packed, count=count, bitorder="little").view(np.int8)
+
+
 def _distance_within(left: np.ndarray, right: np.ndarray, band: int) -> int | None:
     excess = len(right) - len(left)
     # The distances from the rows done so far to the first `columns` elements of `right`.

@@ -74,7 +74,10 @@ class BagBound:
     def __init__(self, texts: list[np.ndarray]):
         numbers, distinct = pd.factorize(np.concatenate(list(map(occurrence_labelled, texts))))
         self._lengths = np.array(list(map(len, texts)))
-        recurs = np.bincount(numbers)[numbers] > 1
+        holders = np.bincount(numbers)
+        # The words that all texts have, such as those of a notice, are counted only once.
+        self._in_all = np.count_nonzero(holders == len(texts))
+        recurs = ((holders > 1) & (holders < len(texts)))[numbers]
         self._shared = Ragged(numbers[recurs], offsets_of(recurs)[offsets_of(self._lengths)])
         self._holder = np.full(len(distinct), -1)
 
@@ -82,7 +85,7 @@ class BagBound:
         """The bound for one text against several."""
         self._holder[self._shared[probe]], theirs = probe, self._shared.take(others)
         common = np.diff(offsets_of(self._holder[theirs.values] == probe)[theirs.offsets])
-        return np.maximum(self._lengths[others], self._lengths[probe]) - common
+        return np.maximum(self._lengths[others], self._lengths[probe]) - common - self._in_all
 
 
 def is_displaced(left: np.ndarray, right: np.ndarray, edits: int) -> bool:

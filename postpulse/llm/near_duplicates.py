@@ -126,7 +126,8 @@ def _link(docs: DataFrame, method: OrderMinHash, block_bytes: int) -> DataFrame:
     groups = in_blocks(_by_leader(rarest, _IS_DIVIDED), texts, _TEXT_OVERHEAD)
     for tiles_of, members in ((_within_blocks, groups), (_across_blocks, groups.where(_IS_SPLIT))):
         if not members.isEmpty():
-            links = materialize(align(tiles_of(materialize(_with_roots(members, roots, "leader")))))
+            tiles = tiles_of(materialize(_with_roots(members, roots, "leader")))
+            links = materialize(align(tiles, costly=True))
             roots = roots if links.isEmpty() else connected_components(roots.union(links))
     return roots
 
@@ -245,6 +246,7 @@ def _meet(
     tiles: DataFrame,
     contents: DataFrame,
     compare: Callable[[pa.RecordBatch, list[np.ndarray]], Links],
+    costly: bool = False,
 ) -> DataFrame:
     """The links that `compare` finds, given a batch and the numbers of the rows of each tile."""
 
@@ -258,7 +260,7 @@ def _meet(
 
     # A group's leader goes to every one of its tiles, which makes it a hot key in a huge group.
     filled = join_skewed(tiles, contents, ["digest"], "tile")
-    return map_groups(filled, "tile", work, "a bigint, b bigint")
+    return map_groups(filled, "tile", work, "a bigint, b bigint", costly=costly)
 
 
 def _screen(method: OrderMinHash, batch: pa.RecordBatch, tiles: list[np.ndarray]) -> Links:

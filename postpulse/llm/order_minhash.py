@@ -5,13 +5,13 @@ takes the few labelled shingles that hash lowest and keeps them in text order, s
 edits but not rearrangement.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from postpulse.llm.alignment import STRIP_ROWS, banded_edit_distance
+from postpulse.llm.alignment import STRIP_ROWS, banded_edit_distance, edit_distances
 from postpulse.llm.arrays import Ragged, mix, offsets_of
 from postpulse.llm.edit_bounds import (
     BagBound,
@@ -26,6 +26,10 @@ Links = Iterator[tuple[int, int]]
 
 _HASHES_AT_ONCE = 1 << 20
 
+# One sweep over several texts beats an alignment of each if they are this many, and this short.
+_LEAST_SWEPT_TEXTS = 4
+_MOST_SWEPT_WORDS = 1024
+
 
 @dataclass(frozen=True)
 class OrderMinHash:
@@ -85,16 +89,26 @@ class OrderMinHash:
         texts = texts.take(order)
         bounds = SignatureBound(signatures(texts)), BagBound(list(texts))
 
-        def confirm(a: int, b: int) -> bool:
-            return self.aligns(texts[a], texts[b])
-
-        return self._merges(texts.lengths, labels[order], probes[order], bounds, confirm)
+        def partners(probe: int, others: np.ndarray, labels: np.ndarray) -> Iterator[int]:
+            # Copies align one after the other. A miss suggests many more, which are sifted at once.
+            is_sifted = len(texts[probe]) > _MOST_SWEPT_WORDS
+            while len(others):
+                other, others = others[0], others[1:]
+                if self.aligns(texts[probe], texts[other]):
+                    others = others[labels[others] != labels[other]]
+                    yield other
+                elif not is_sifted and len(others) >= _LEAST_SWEPT_TEXTS:
+                    rest = texts.take(others)
+                    limits = self.most_edits(np.maximum(rest.lengths, len(texts[probe])))
+                    others, is_sifted = others[edit_distances(texts[probe], rest) <= limits], True
+
+        return self._merges(texts.lengths, labels[order], probes[order], bounds, partners)
 
     def possible_links(self, signed: Ragged, n_words: np.ndarray, labels: np.ndarray) -> Links:
         """Like `links`, but from signatures alone. They join at least what `links` would."""
         order, everyone = np.argsort(n_words, kind="stable"), np.ones(len(labels), bool)
         bounds = [SignatureBound(signed.take(order))]
-        return self._merges(n_words[order], labels[order], everyone, bounds, lambda a, b: True)
+        return self._merges(n_words[order], labels[order], everyone, bounds, _all_others)
 
     def _merges(
         self,
@@ -102,7 +116,7 @@ class OrderMinHash:
         labels: np.ndarray,
         probes: np.ndarray,
         bounds: Sequence[SignatureBound | BagBound],
-        confirm: Callable[[int, int], bool],
+        partners: Callable[[int, np.ndarray, np.ndarray], Iterable[int]],
     ) -> Links:
         """Over texts of rising length, try each pair of two classes that no bound rules out."""
         given, allowed = labels.copy(), self.most_edits(lengths)
@@ -116,14 +130,18 @@ class OrderMinHash:
                 if len(others):
                     limits = allowed[np.maximum(others, probe)]
                     others = others[bound.least_edits(probe, others) <= limits]
-            for other in others:
-                if labels[other] != labels[probe] and confirm(probe, other):
+            for other in partners(probe, others, labels):
+                if labels[other] != labels[probe]:
                     least, greatest = sorted((labels[probe], labels[other]))
                     labels[labels == greatest] = least
         merged = labels != given
         return iter(dict(zip(given[merged].tolist(), labels[merged].tolist())).items())
 
 
+def _all_others(probe: int, others: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    return others
+
+
 def _lowest(keys: np.ndarray, count: int) -> np.ndarray:
     """The columns of the `count` lowest keys of each row, which are used up by this."""
     rows, found = np.arange(len(keys)), np.empty((count, len(keys)), np.int64)

@@ -97,16 +97,19 @@ def map_groups(
     batch_bytes: int = CHUNK_BYTES,
     whole: bool = True,
     numbered: bool = False,
+    costly: bool = False,
 ) -> DataFrame:
     """`map_batches` over rows sorted by an integer `key`, with many small groups to a batch.
 
     The last column is a text or binary, of which a batch holds about `batch_bytes`. With `whole` a
     batch never splits a group, so the caller must have bounded their size. Groups that are
     `numbered` from 0 are dealt out in turn, since hashing so few would load the tasks unevenly.
+    Groups that are `costly` for their bytes keep all partitions, which Spark would otherwise merge.
     """
     tasks = shuffle_partitions(df.sparkSession)
     turn = (F.col(key) % tasks).cast("int")
-    dealt = df.repartitionById(tasks, turn) if numbered else df.repartition(key)
+    hashed = df.repartition(tasks, key) if costly else df.repartition(key)
+    dealt = df.repartitionById(tasks, turn) if numbered else hashed
     grouped = dealt.sortWithinPartitions(key)
 
     def regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from postpulse.llm import alignment, jobs, order_minhash
-from postpulse.llm.alignment import banded_edit_distance
+from postpulse.llm.alignment import banded_edit_distance, edit_distances
 from postpulse.llm.arrays import Ragged, mix
 from postpulse.llm.components import connected_components
 from postpulse.llm.edit_bounds import BagBound, SignatureBound, is_displaced, signatures
@@ -75,6 +75,30 @@ def test_no_bound_exceeds_the_true_distance(left, right, repeats):
     assert not is_displaced(*texts, distance)
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(SEQUENCES, min_size=2, max_size=9), SEQUENCES, SEQUENCES)
+def test_one_sweep_gives_the_distances_to_many_sequences(middles, front, back):
+    probe, *others = [np.array(front + middle + back, np.uint64) for middle in middles]
+    laid_out = Ragged.of_lengths(np.concatenate(others), np.array(list(map(len, others))))
+    assert edit_distances(probe, laid_out).tolist() == [edit_distance(probe, o) for o in others]
+
+
+@pytest.mark.parametrize("before", [0, 15])
+def test_near_misses_of_common_words_are_not_aligned_one_by_one(before):
+    chance = random.Random(6)
+    notice = prose(chance, 100)
+    own = [chance.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=33) for _ in range(70)]
+    # Seven words in place just bring the last page within reach of the first.
+    own[-1][:7] = own[0][:7]
+    pages = [" ".join([*words[:before], notice, *words[before:]]) for words in own]
+    expected = {page: least for page, least in brute_force(enumerate(pages)) if page != least}
+    spy = mock.Mock(wraps=banded_edit_distance)
+    with mock.patch.object(order_minhash, "banded_edit_distance", spy):
+        links = OrderMinHash().links(hashed(pages), np.arange(70), np.ones(70, bool))
+    assert expected and dict(links) == expected
+    assert spy.call_count < 3 * len(pages)
+
+
 @pytest.mark.parametrize("percent", [3, 5, 10, 15])
 def test_texts_with_scattered_edits_share_a_sketch_and_align(percent):
     chance, method = random.Random(percent), OrderMinHash()
