@@ -19,7 +19,7 @@ from postpulse.llm.tasks import map_batches
 from postpulse.session import overridden
 from tests.llm.corpus import DOCS, edited, odd_rows, prose
 from tests.support.compare import assert_rows
-from tests.support.scans import shuffled_per_task
+from tests.support.scans import rows_shuffled, shuffled_per_task
 
 
 def brute_force(rows, length):
@@ -156,6 +156,33 @@ def test_groups_stay_whole_across_blocks_and_tasks(spark, table, nested_repeats,
         assert_all_groups(nested_repeats, found)
 
 
+def test_the_occurrences_in_near_copies_are_not_shuffled(spark, table):
+    # Made-up near copies: each has a fault at a place of its own.
+    text = prose(random.Random(2), 40).encode("ascii", "ignore").decode()[:100]
+    rows = [(n, f"{text[:n]}#{text[n + 1 :]}") for n in range(len(text))]
+    expected = sum(map(len, brute_force_groups(rows, 8)))
+
+    def count():
+        assert repeat_groups(table(DOCS, rows), 8, block_bytes=2000).count() == expected
+
+    assert rows_shuffled(spark, count) < expected / 2
+
+
+def test_groups_stay_whole_across_sliced_buckets(table, nested_repeats, monkeypatch):
+    monkeypatch.setattr("postpulse.llm.repeat_groups.SLICE_BYTES", 1500)
+    assert_all_groups(nested_repeats, repeat_groups(table(DOCS, nested_repeats)))
+
+
+def test_the_windows_inside_a_copied_text_are_not_shuffled(spark, table):
+    text = prose(random.Random(3), 5000)
+    size, docs = len(text.encode()), table(DOCS, [(1, text), (2, text)])
+
+    def list_groups():
+        assert_rows(repeat_groups(docs).drop("group_id"), [(size, 1, 0), (size, 2, 0)])
+
+    assert rows_shuffled(spark, list_groups) < size / 10
+
+
 def test_empty_table(table):
     assert remove_repeats(table(DOCS, [])).collect() == []
     assert repeat_groups(table(DOCS, [])).collect() == []
