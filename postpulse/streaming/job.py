@@ -5,9 +5,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from postpulse.session import SESSION_LOCK, cached, overridden
+from postpulse.session import SESSION_LOCK, overridden
 from postpulse.storage.location import Location
-from postpulse.storage.workspace import scratch_scope
+from postpulse.storage.workspace import materialize, scratch_scope
 
 # No row is ever too late, so state has no watermark and must be able to outgrow memory.
 # A session that sets these itself has the last word.
@@ -79,8 +79,10 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with scratch_scope():
             # This commits the state once, whether `store` reads the batch many times or never.
-            batch.count()
-            with overridden(batch.sparkSession, _ADAPTIVE), scratch_scope():
-                self.store(batch, batch_id)
+            # A cache would keep the stream's plan, and every task that read it would report the
+            # metrics of all state partitions to the driver.
+            rows = materialize(batch)
+            with overridden(batch.sparkSession, _ADAPTIVE):
+                self.store(rows, batch_id)

@@ -23,7 +23,7 @@ from postpulse.streaming.statistics import LiveStatistics
 from tests.support.compare import assert_matches_definition, assert_rows
 from tests.support.datasets import at, write_file
 from tests.support.faults import Stopped, stop_before_publishing
-from tests.support.scans import rows_scanned
+from tests.support.scans import operators_run, rows_scanned
 
 # Where each job is stopped in its second batch. Jobs with two tables stop between them.
 STOPS = {
@@ -227,3 +227,16 @@ def test_the_updated_model_resumes_and_beats_guessing(spark, sample_dir, folder)
     assert PopularityModel.load(folder / "model.json").intercept == later[-1].intercept
     for row in later:
         assert row.tp + row.tn > max(row.tp + row.fn, row.tn + row.fp)
+
+
+def test_queries_on_a_batch_carry_no_metrics_of_the_state(spark, folder, posts, interactions):
+    operators = set()
+
+    class Watched(ModelUpdater):
+        def store(self, batch, batch_id):
+            operators.update(operators_run(spark, batch.count))
+
+    stream = arrivals(posts.stream, interactions.deliver([like(1, at("10:00"))]))
+    Watched(folder).catch_up(stream)
+    assert "Scan parquet" in {name.strip() for name in operators}
+    assert not operators & {"InMemoryTableScan", "Scan ExistingRDD", "StreamingDeduplicate"}
