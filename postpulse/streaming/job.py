@@ -22,6 +22,9 @@ _STATE_ON_DISK = {
 # Spark turns this off for a stateful stream, but the plain queries on each batch gain from it.
 _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
+# A broadcast passes through the driver, anew for every join of every batch.
+_SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "256k"}
+
 
 class StreamJob(ABC):
     """A stream that ends in stored tables, all kept in one `folder` beside its checkpoint.
@@ -79,7 +82,7 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
+        with overridden(batch.sparkSession, _SMALL_BROADCASTS), scratch_scope():
             # This commits the state once, whether `store` reads the batch many times or never.
             # A cache would keep the stream's plan, and every task that read it would report the
             # metrics of all state partitions to the driver.

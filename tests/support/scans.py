@@ -29,6 +29,12 @@ def shuffled_per_task(spark: SparkSession, work: Callable[[], object]) -> list[i
     return [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
 
 
+def bytes_sent_to_driver(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How much the tasks of `work` send back, beyond the 10 kB that a task's metrics may take."""
+    tasks = [event["Task Metrics"] for event in _events(spark, work) if "Task Metrics" in event]
+    return sum(max(task["Result Size"] - 10_000, 0) for task in tasks)
+
+
 def operators_run(spark: SparkSession, work: Callable[[], object]) -> set[str]:
     """The names of the operators in all physical plans of `work`."""
     nodes = [event["sparkPlanInfo"] for event in _events(spark, work) if "sparkPlanInfo" in event]

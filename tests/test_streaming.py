@@ -23,7 +23,7 @@ from postpulse.streaming.statistics import LiveStatistics
 from tests.support.compare import assert_matches_definition, assert_rows
 from tests.support.datasets import at, write_file
 from tests.support.faults import Stopped, stop_before_publishing
-from tests.support.scans import operators_run, rows_scanned
+from tests.support.scans import bytes_sent_to_driver, operators_run, rows_scanned
 
 # Where each job is stopped in its second batch. Jobs with two tables stop between them.
 STOPS = {
@@ -240,3 +240,24 @@ def test_queries_on_a_batch_carry_no_metrics_of_the_state(spark, folder, posts,
     Watched(folder).catch_up(stream)
     assert "Scan parquet" in {name.strip() for name in operators}
     assert not operators & {"InMemoryTableScan", "Scan ExistingRDD", "StreamingDeduplicate"}
+
+
+@pytest.fixture(scope="module")
+def many_liked_posts(spark, tmp_path_factory):
+    """100,000 stored posts, a stream of them, and a stream of one like for each."""
+    path, ids = tmp_path_factory.mktemp("liked"), spark.range(100_000)
+    keys, time = ("xxhash64(id) post_id", "xxhash64(-id) user_id"), "TIMESTAMP_NTZ '2024-01-01'"
+    ids.selectExpr(*keys, f"{time} created_at").write.parquet(str(path / "posts"))
+    likes = ids.selectExpr("id interaction_id", *keys, "'like' kind", f"{time} ts")
+    likes.write.parquet(str(path / "interactions"))
+    streams = [
+        read_stream(spark, str(path / name), schemas.BY_TABLE[name])
+        for name in ("posts", "interactions")
+    ]
+    return spark.read.parquet(str(path / "posts")), *streams
+
+
+def test_matching_a_large_batch_sends_no_table_to_the_driver(spark, folder, many_liked_posts):
+    job, stream = FirstDayCounts(folder), posts_and_reactions(*many_liked_posts[1:])
+    assert bytes_sent_to_driver(spark, lambda: job.catch_up(stream)) < 600_000
+    assert_rows(job.result().groupBy("likes").count(), [(1, 100_000)])
