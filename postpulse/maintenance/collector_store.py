@@ -3,8 +3,11 @@
 import logging
 import re
 from collections import defaultdict
+from collections.abc import Collection
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +35,8 @@ _TABLES = {
 }
 _PARSED = f"{_QUARANTINE}, table string, {INTERACTIONS}, content string, created_at timestamp_ntz"
 
+_PACKED = {"compression": "zstd"}
+
 _COMPRESSED = r"(?:\.(?:gz|bz2|deflate|zst))?$"
 _CSV_FILE = re.compile(rf".*/(posts|interactions)[^/]*(?:/[^/]*)?\.csv{_COMPRESSED}")
 _JSON_FILE = re.compile(rf".*\.(?:jsonl|json|txt){_COMPRESSED}")
@@ -89,9 +94,10 @@ class CollectorStore:
             "quarantine": parsed.where(F.col("status") != ACCEPTED),
             "input_files": small_table(spark, taken, FILES),
         }
-        for additions in map_concurrently(spark, lambda t: self._additions(t, accepted), _RECORDS):
+        added = map_concurrently(spark, lambda t: self._additions(t, accepted, by_kind), _RECORDS)
+        for additions in added:
             tables |= additions
-        self._store.append(self._store.ledger.next_number(), tables, options=SMALL_PAGES)
+        self._store.append(self._store.ledger.next_number(), tables, options=SMALL_PAGES | _PACKED)
         return len(taken)
 
     def summary(self) -> DataFrame:
@@ -108,24 +114,50 @@ class CollectorStore:
         spark = self._store.folder.spark
         if kind == "jsonl":
             # A line does not say when it was collected, so it counts as collected at once.
-            return materialize(files.read_json_lines(spark, paths)).selectExpr(
+            return materialize(files.read_json_lines(spark, paths), options=_PACKED).selectExpr(
                 *("*", "'jsonl' AS file_format", "record_type AS kind"),
                 *("ts AS created_at", "ts AS collected_at"),
                 "if(record_type = 'post', 'posts', 'interactions') AS table",
             )
-        rows = files.with_checked_headers(materialize(files.read_csv(spark, paths, kind)))
+        records = materialize(files.read_csv(spark, paths, kind), options=_PACKED)
+        rows = files.with_checked_headers(records)
         return rows.withColumns({"file_format": F.lit("csv"), "table": F.lit(kind)})
 
-    def _additions(self, table: str, accepted: DataFrame) -> dict[str, DataFrame]:
-        """The records that the store lacks, divided into those of new ids and rivals."""
+    def _additions(
+        self, table: str, accepted: DataFrame, kinds: Collection[str]
+    ) -> dict[str, DataFrame]:
+        """The records that the store lacks, divided into those of new ids and rivals.
+
+        One shuffle by id settles both: sorted, a copy follows the record that it repeats.
+        """
         columns = StructType.fromDDL(_RECORDS[table]).names
         key, arrived = columns[0], accepted.where(F.col("table") == table).select(*columns)
-        nearby = near_keys(arrived, key)
-        fresh = materialize(arrived.distinct().subtract(self.records(table).where(nearby)))
-        least = fresh.groupBy(key).agg(F.min(F.struct(*columns)).alias("record"))
-        firsts = least.join(self.read(f"{table}.parquet").where(nearby), key, "left_anti")
-        firsts = materialize(firsts.select("record.*"))
-        added = {f"{table}.parquet": firsts, f"rival_{table}": fresh.subtract(firsts)}
+        held = self.records(table)
+        if self._store.ledger.numbers():
+            held = held.where(near_keys(arrived, key))
+        if table == "posts":
+            # A post in a format that was not delivered can have no copy, so its text stays behind.
+            formats = [name for name, kind in zip(FORMATS, (table, "jsonl")) if kind in kinds]
+            is_comparable = F.col("file_format").isin(formats)
+            held = held.withColumn("content", F.when(is_comparable, F.col("content")))
+
+        rows = union_all([held.withColumn("is_held", F.lit(True)), arrived])
+        in_order = Window.partitionBy(key).orderBy(*columns[1:], F.desc("is_held"))
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        repeats = [F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in columns]
+        opens_id = F.row_number().over(in_order) == 1
+        compared = rows.withColumns(
+            {
+                "is_copy": reduce(and_, repeats, ~opens_id),
+                "is_first": opens_id & (F.count("is_held").over(whole) == 0),
+            }
+        )
+        fresh = compared.where("is_held IS NULL AND NOT is_copy").select(*columns, "is_first")
+        fresh = materialize(fresh, options=_PACKED)
+        added = {
+            f"{table}.parquet": fresh.where("is_first"),
+            f"rival_{table}": fresh.where("NOT is_first"),
+        }
         return {name: rows.sortWithinPartitions(key) for name, rows in added.items()}
 
 

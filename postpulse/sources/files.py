@@ -19,6 +19,9 @@ from postpulse.storage.location import Location
 # Since a record may span lines, one task must read a whole CSV file.
 MAX_CSV_RECORDS = 1_000_000
 
+# Nor can a compressed file of JSON lines be split.
+MAX_JSON_RECORDS = 250_000
+
 _WRITTEN_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # Every table ends in a time, which therefore takes the carriage return of a CRLF.
@@ -47,7 +50,7 @@ def write_csv(df: DataFrame, folder: Location, compression: str = "none") -> Non
 def write_json_lines(records: DataFrame, folder: Location, compression: str = "none") -> None:
     """Write one JSON object per row. Null fields are left out."""
     writer = records.write.options(timestampNTZFormat=_WRITTEN_TIME, compression=compression)
-    writer.json(folder.path, "overwrite")
+    writer.option("maxRecordsPerFile", MAX_JSON_RECORDS).json(folder.path, "overwrite")
 
 
 def as_collector_records(posts: DataFrame) -> DataFrame:
@@ -91,13 +94,14 @@ def read_csv(spark: SparkSession, paths: Sequence[str], table: str) -> DataFrame
 def with_checked_headers(records: DataFrame) -> DataFrame:
     """Drop the headers from stored rows of `read_csv`, and reject each file that lacks its own.
 
-    Its columns could be in any order, so all its records get the status 'bad_header'.
+    Its columns could be in any order, so all its records get the status 'bad_header'. The records
+    stay where they are; only the names of the files, which the driver has listed, are broadcast.
     """
     names, is_header = records.columns[:-3], F.col("status") == "header"
     sound = records.where(is_header).selectExpr("file_name", "true AS has_header").distinct()
     return (
         records.where(~is_header)
-        .join(sound, "file_name", "left")
+        .join(F.broadcast(sound), "file_name", "left")
         .withColumn("status", F.expr("if(has_header, status, 'bad_header')"))
         .withColumn("raw_text", _if_rejected(F.coalesce("raw_text", _respelled(names))))
         .drop("has_header")

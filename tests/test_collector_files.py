@@ -15,6 +15,7 @@ from postpulse.storage.location import Location
 from tests.support.compare import assert_rows
 from tests.support.datasets import at, write_dataset
 from tests.support.faults import Stopped, stop_before_publishing
+from tests.support.scans import rows_shuffled
 
 HEADER = "post_id,user_id,content,created_at"
 
@@ -111,3 +112,13 @@ def test_the_command_line_exports_empty_tables_and_loads_them(spark, tmp_path, f
     assert cli.main(load) == 0
     assert JOBS["post_engagement"](spark, folder.path).collect() == []
     assert CollectorStore(folder).read("quarantine").collect() == []
+
+
+def test_a_delivery_is_shuffled_once(spark, tmp_path, folder, plain_shuffles):
+    records = [f"{n},1,a,2024-01-01T08:00:00" for n in [*range(5000), 7]]
+    (inbox := tmp_path / "inbox").mkdir()
+    (inbox / "posts.csv").write_text("\n".join([HEADER, *records, "7,1,b,2024-01-01T08:00:00"]))
+    store = CollectorStore(folder)
+    assert rows_shuffled(spark, lambda: store.load(Location(spark, str(inbox)))) < 1.1 * 5000
+    assert_rows(store.read("posts.parquet").groupBy("content").count(), [("a", 5000)])
+    assert_rows(store.read("rival_posts").select("post_id", "content"), [(7, "b")])
