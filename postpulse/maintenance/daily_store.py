@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.numeric import zero_if_null
 from postpulse.functions.periods import hours, instant, microseconds
+from postpulse.functions.posts import is_reaction
 from postpulse.models.logistic import PopularityModel
 from postpulse.operators import history, moments
 from postpulse.operators.engagement import (
@@ -137,11 +138,20 @@ class DailyStore:
         return self.read("reports").dropna(subset="feed_day").drop(*moments.SUMS)
 
     @scratch_scope()
-    def start_from(self, posts: DataFrame, interactions: DataFrame) -> None:
-        """Store the posts and each interaction once, unless the store has been started already."""
+    def start_from(
+        self, posts: DataFrame, interactions: DataFrame, reactions: DataFrame | None = None
+    ) -> None:
+        """Store the posts and each interaction once, unless the store has been started already.
+
+        A caller that has the `stored_reactions` of these interactions can hand them in.
+        """
         if not self._days.labels():
-            growth = self._growth(posts, materialize(interactions.distinct()))
-            self._append(_START, growth, {"reports": growth.standing})
+            reactions = stored_reactions(interactions) if reactions is None else reactions
+            growth = self._growth(posts, interactions, reactions)
+            # Copies share their id, so the shuffle that clusters them also brings them together.
+            once = interactions.repartitionByRange("interaction_id").distinct()
+            outputs = {"interactions.parquet": once.sortWithinPartitions("interaction_id")}
+            self._append(_START, growth, outputs | {"reports": growth.standing})
 
     @scratch_scope()
     def receive(self, lines: DataFrame) -> None:
@@ -172,7 +182,11 @@ class DailyStore:
     def _add_day(self, label: str, day: str, lines: DataFrame, model: PopularityModel) -> None:
         stored = self.read("posts.parquet"), self.read("interactions.parquet")
         posts, interactions = new_records(lines, *stored)
-        growth = self._growth(posts, interactions)
+        # New records have one row per id, so there are no copies to drop.
+        reactions = interactions.where(is_reaction()).selectExpr(
+            "interaction_id", "post_id", "ts", "kind = 'like' AS is_like"
+        )
+        growth = self._growth(posts, interactions, reactions)
         predictions = materialize(model.score(with_features(posts, self._history(posts, growth))))
 
         rejected = lines.where(F.col("status") != ACCEPTED)
@@ -183,19 +197,23 @@ class DailyStore:
         outputs = {"quarantine": rejected, "predictions": predictions, "reports": report}
         self._append(label, growth, outputs)
 
-    def _growth(self, posts: DataFrame, interactions: DataFrame) -> _Growth:
-        reactions = stored_reactions(interactions)
+    def _growth(self, posts: DataFrame, interactions: DataFrame, reactions: DataFrame) -> _Growth:
         counts = reactions.groupBy("post_id").agg(*like_and_comment_counts())
         arrivals = posts.selectExpr("post_id", "user_id", "1 AS n_posts")
         touched = reactions.select("post_id").union(posts.select("post_id"))
-        stored = rows_with_keys(self._totals("post_totals"), touched, "post_id")
+        stored, released = self._totals("post_totals"), self.read("waiting")
+        if self._days.labels():
+            lookups = [(stored, touched, "post_id"), (released, posts, "post_id")]
+            stored, released = map_concurrently(
+                posts.sparkSession, lambda lookup: rows_with_keys(*lookup), lookups
+            )
         # Reactions to a post that is not known yet are counted too, but wait outside the sums.
         rows = union_all([counts, arrivals, stored.withColumn("is_old", F.lit(True))])
         amounts = ("n_posts", *METRICS)
         old_amounts = [F.expr(f"sum(if(is_old, {name}, 0)) AS old_{name}") for name in amounts]
         changed = materialize(_per_post(rows, *old_amounts))
 
-        due = union_all([reactions, rows_with_keys(self.read("waiting"), posts, "post_id")])
+        due = union_all([reactions, released])
         placed = materialize(join_posts(due, changed.select("post_id", "user_id", "n_posts")))
         received = history.as_events(placed, F.col("ts"), "interaction_id")
         gains = {name: F.expr(f"{name} - old_{name}") for name in amounts}
@@ -221,7 +239,7 @@ class DailyStore:
         totals = rows_with_keys(totals, posts, "user_id")
         earlier = _per_author(totals.union(recent.select("user_id", -F.col("weight"))))
         lumped = earlier.withColumns({"at": instant(oldest) - hours(1), "id": F.col("user_id")})
-        return lumped.unionByName(recent.drop("microsecond"))
+        return materialize(lumped.unionByName(recent.drop("microsecond")))
 
     def _totals(self, table: str) -> DataFrame:
         """The last snapshot of a table of totals, and the gains since."""

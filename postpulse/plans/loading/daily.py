@@ -26,22 +26,24 @@ def daily_feed_run(
     """
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
     data.read("feed_lines")
-    model, store = _lasting_model(data, folder, model_file), DailyStore(folder / "store")
-    store.start_from(data.posts, data.interactions)
+    reactions = None
+    if not model_file and not (folder / MODEL_FILE).exists():
+        reactions = stored_reactions(data.interactions)
+        fit_and_save(data.posts, reactions, folder)
+    model, store = _lasting_model(folder, model_file), DailyStore(folder / "store")
+    store.start_from(data.posts, data.interactions, reactions)
     for (lines,) in FileLog(folder).new_rows(data, "feed_lines"):
         store.receive(lines)
     store.apply_days(model)
     return store.report()
 
 
-def _lasting_model(data: Dataset, folder: Location, model_file: str | None) -> PopularityModel:
+def _lasting_model(folder: Location, model_file: str | None) -> PopularityModel:
     """The model that the first run kept, so that all stored predictions come from the same one."""
     kept = folder / MODEL_FILE
     given = PopularityModel.load(Location(folder.spark, model_file)) if model_file else None
     if given and not kept.exists():
         given.save(kept)
-    if not kept.exists():
-        fit_and_save(data.posts, stored_reactions(data.interactions), folder)
     model = PopularityModel.load(kept)
     if given and given != model:
         raise ModelMismatchError(f"the stored predictions come from another model, {kept.path}")

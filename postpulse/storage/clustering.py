@@ -55,10 +55,9 @@ def rows_with_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 
 def _extents(keys: DataFrame, key: str) -> list[tuple[int, int]]:
-    """In order, the least and greatest key of each filled cell. Few keys get a cell each."""
-    lowest = keys.distinct().orderBy(key).limit(_CELLS).toArrow()[key].to_pylist()
-    if len(lowest) < _CELLS:
-        return list(zip(lowest, lowest))
-    (highest,) = keys.agg(F.max(key)).first()
-    cell = F.shiftright(key, ((highest - lowest[0]) // _CELLS).bit_length())
+    """In order, the least and greatest key of each filled cell. No cell can hide a wide gap."""
+    lowest, highest, n_keys = keys.agg(F.min(key), F.max(key), F.count(key)).first()
+    if n_keys <= 2:
+        return [(own, own) for own in sorted({lowest, highest} - {None})]
+    cell = F.shiftright(key, ((highest - lowest) // _CELLS).bit_length())
     return sorted(row[1:] for row in keys.groupBy(cell).agg(F.min(key), F.max(key)).collect())

@@ -21,7 +21,7 @@ from postpulse.sources import schemas
 from tests.support.compare import assert_matches_definition, assert_rows, connect
 from tests.support.datasets import write_file
 from tests.support.faults import Stopped, stop_before_publishing
-from tests.support.scans import rows_scanned
+from tests.support.scans import rows_scanned, rows_shuffled
 
 MODEL = PopularityModel(-1.0, {"content_length": 0.0, "prior_engagement": 0.5})
 
@@ -118,6 +118,18 @@ def test_a_day_reads_no_more_after_history_has_grown(spark, table, folder):
     assert 0 < rows_for_a_day(150_000) <= 1.5 * rows_for_a_day(15_000)
 
 
+def test_a_start_drops_copies_in_the_shuffle_that_sorts_them(spark, folder):
+    store, time = DailyStore(folder), "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 SECOND"
+    posts = spark.range(10).selectExpr("id post_id", "id user_id", f"{time} created_at")
+    likes = spark.range(10_000).selectExpr(
+        "id interaction_id", "id % 10 post_id", "'like' kind", f"{time} ts"
+    )
+    delivered = likes.union(likes.where("interaction_id < 100"))
+    assert rows_shuffled(spark, lambda: store.start_from(posts, delivered)) < 3.5 * 10_000
+    assert store.read("interactions.parquet").count() == 10_000
+    assert_rows(store.counts(), [(n, n, 1000, 0) for n in range(10)])
+
+
 def test_a_saved_model_is_evaluated_from_storage_alone(spark, awkward_dir, tmp_path, folder):
     first = monitoring.evaluate_saved_model(spark, awkward_dir, folder.path)
     stored = {
