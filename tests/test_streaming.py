@@ -15,7 +15,7 @@ from postpulse.plans.streams.backfill import stream_latest_counters, stream_mode
 from postpulse.sources import schemas
 from postpulse.storage import batches
 from postpulse.streaming.alerts import LikeAlerts
-from postpulse.streaming.counts import HourlyCounts
+from postpulse.streaming.counts import HourlyCounts, PostCounts
 from postpulse.streaming.first_day import FirstDayCounts, posts_and_reactions
 from postpulse.streaming.learning import ModelUpdater, arrivals
 from postpulse.streaming.sources import read_stream
@@ -261,3 +261,10 @@ def test_matching_a_large_batch_sends_no_table_to_the_driver(spark, folder, many
     job, stream = FirstDayCounts(folder), posts_and_reactions(*many_liked_posts[1:])
     assert bytes_sent_to_driver(spark, lambda: job.catch_up(stream)) < 600_000
     assert_rows(job.result().groupBy("likes").count(), [(1, 100_000)])
+
+
+def test_counting_a_large_batch_sends_no_table_to_the_driver(spark, folder, many_liked_posts):
+    stored, _, likes = many_liked_posts
+    job = PostCounts(folder, stored)
+    assert bytes_sent_to_driver(spark, lambda: job.catch_up(likes)) < 600_000
+    assert_rows(job.result().groupBy("likes").count(), [(1, 100_000)])
