@@ -1,18 +1,23 @@
 """Totals by several dimensions at once, with subtotals and exact distinct counts."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.periods import month_name
 from postpulse.operators.bands import length_bands
 from postpulse.operators.engagement import join_posts, stored_reactions
+from postpulse.session import shuffle_partitions
 
 SUBTOTAL = "all"
 MISSING = "none"
 
+_ROWS_PER_TASK = 250_000
+
 
 def cube_sets(dimensions: Sequence[str]) -> list[tuple[str, ...]]:
     """Every subset of the dimensions."""
@@ -29,6 +34,7 @@ def subtotals(
     dimensions: Sequence[str],
     sets: Sequence[Sequence[str]],
     distinct: Mapping[str, str] | None = None,
+    n_rows: int = 0,
 ) -> DataFrame:
     """For each of the grouping `sets`, a row per combination that occurs, from a single scan.
 
@@ -37,8 +43,10 @@ def subtotals(
     `grouping_id` tells that from a null in the data; the first dimension has the highest bit.
 
     Spark would copy every row once per set and counted column. Here rows are first reduced to one
-    per finest cell and value, and only those are copied. The value stays in the key until the last
-    step, so even the grand total is counted by all tasks.
+    per finest cell and value. Sorted by value, each is marked for the sets in which it is the first
+    of its combination. The marks add up, so only the totals of the finest cells are copied, and
+    even the grand total is counted by all tasks. Given the `n_rows` of `df`, the sort gets more
+    tasks than the session's if those would each have too many.
     """
     distinct = distinct or {}
     role = F.explode(F.sequence(F.lit(0), F.lit(max(len(distinct) - 1, 0))))
@@ -48,14 +56,51 @@ def subtotals(
     ]
     fixed = ["_role", *distinct]
     finest = df.withColumn("_role", role).groupBy(*dimensions, "_role", *values).count()
-    per_value = finest.groupingSets([[*kept, *fixed] for kept in sets], *dimensions, *fixed).agg(
-        F.shiftright(F.grouping_id(), len(fixed)).alias("grouping_id"), F.sum("count").alias("_n")
-    )
-    return per_value.groupBy(*dimensions, "grouping_id").agg(
-        F.sum(F.when(F.col("_role") == 0, F.col("_n"))).alias("n_rows"),
-        *[F.count(name).alias(name) for name in distinct],
+    tasks = max(shuffle_partitions(df.sparkSession), n_rows // _ROWS_PER_TASK)
+    by_value = finest.repartition(tasks, *fixed) if distinct else finest
+
+    def is_first(kept: Sequence[str], order: Sequence[str]) -> Column:
+        in_order = Window.partitionBy(*fixed).orderBy("_role", *order)
+        same = [F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in ("_role", *kept)]
+        return ~reduce(and_, same)
+
+    marks = {f"_first_{n}": is_first(*pair) for n, pair in enumerate(zip(sets, _sort_orders(sets)))}
+    cells = (
+        by_value.withColumns(marks)
+        .groupBy(*dimensions, "_role")
+        .agg(
+            F.sum(F.when(F.col("_role") == 0, F.col("count"))).alias("n_rows"),
+            *[
+                F.count_if(F.col(mark) & F.isnotnull(name)).alias(f"{mark}_{name}")
+                for mark in marks
+                for name in distinct
+            ],
+        )
     )
 
+    def share(kept: Sequence[str], mark: str) -> Column:
+        bits = sum(2**bit for bit, name in enumerate(reversed(dimensions)) if name not in kept)
+        return F.struct(
+            *[F.when(F.lit(name in kept), F.col(name)).alias(name) for name in dimensions],
+            F.lit(bits).cast("long").alias("grouping_id"),
+            "n_rows",
+            *[F.col(f"{mark}_{name}").alias(name) for name in distinct],
+        )
+
+    shares = cells.select(F.inline(F.array(*map(share, sets, marks))))
+    totals = [F.sum(name).alias(name) for name in ("n_rows", *distinct)]
+    return shares.groupBy(*dimensions, "grouping_id").agg(*totals)
+
+
+def _sort_orders(sets: Sequence[Sequence[str]]) -> list[list[str]]:
+    """For each set, an order that begins with it. Nested sets share one, and so share a sort."""
+    orders: dict[frozenset[str], list[str]] = {}
+    for kept in sorted(sets, key=len):
+        order = next((own for own in orders.values() if set(own) <= set(kept)), [])
+        order += [name for name in kept if name not in order]
+        orders[frozenset(kept)] = order
+    return [orders[frozenset(kept)] for kept in sets]
+
 
 def with_labels(totals: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Spell out the dimensions of `subtotals` as text: 'all' for a subtotal, 'none' for a null."""
@@ -74,7 +119,8 @@ def engagement_cube(posts: DataFrame, interactions: DataFrame, rollup: bool = Fa
     `length_band` is that of `length_bands`, or 'none' without text. With `rollup`, subtotals follow
     that order instead of covering all sets.
     """
-    facts = join_posts(stored_reactions(interactions, "user_id", "kind"), length_bands(posts))
+    reactions = stored_reactions(interactions, "user_id", "kind")
+    facts = join_posts(reactions, length_bands(posts))
 
     dimensions = ("month", "length_band", "kind")
     totals = subtotals(
@@ -82,5 +128,6 @@ def engagement_cube(posts: DataFrame, interactions: DataFrame, rollup: bool = Fa
         dimensions,
         (rollup_sets if rollup else cube_sets)(dimensions),
         distinct={"n_posts": "post_id", "n_actors": "user_id"},
+        n_rows=reactions.count(),
     )
     return with_labels(totals, dimensions).withColumnRenamed("n_rows", "n_interactions")

@@ -11,7 +11,7 @@ from postpulse.operators.cubes import cube_sets, engagement_cube, rollup_sets, s
 from postpulse.sources import schemas
 from tests.support.compare import assert_rows
 from tests.support.datasets import at
-from tests.support.scans import rows_scanned
+from tests.support.scans import rows_scanned, rows_shuffled
 
 DIMENSIONS = ("a", "b", "c")
 FACTS = "a int, b string, c boolean, x bigint, y string"
@@ -36,6 +36,15 @@ def test_one_scan_gives_every_set_with_real_nulls_told_apart(spark, table, folde
     assert rows_scanned(spark, lambda: assert_rows(found, expected)) == len(rows)
 
 
+def test_values_are_not_copied_for_every_set(spark):
+    facts = spark.range(5000).selectExpr("id % 2 a", "id % 3 b", "id % 5 c", "id x", "-id y")
+    found = subtotals(facts, DIMENSIONS, cube_sets(DIMENSIONS), {"n_x": "x", "n_y": "y"})
+    rows = []
+    assert rows_shuffled(spark, lambda: rows.extend(found.collect())) < 5 * 5000
+    assert len(rows) == 3 * 4 * 6
+    assert all(row.n_rows == row.n_x == row.n_y for row in rows)
+
+
 def test_posts_without_text_are_not_a_subtotal(table):
     posts = [(n, 7, content, at("08:00")) for n, content in enumerate([None, "", "abc"])]
     likes = [(n, n % 3, [5, 5, 5, None][n], "like", at("09:00"), at("09:00")) for n in range(4)]
