@@ -268,3 +268,10 @@ def test_counting_a_large_batch_sends_no_table_to_the_driver(spark, folder, many
     job = PostCounts(folder, stored)
     assert bytes_sent_to_driver(spark, lambda: job.catch_up(likes)) < 600_000
     assert_rows(job.result().groupBy("likes").count(), [(1, 100_000)])
+
+
+def test_statistics_of_a_large_batch_send_no_table_to_the_driver(spark, folder, many_liked_posts):
+    stored, _, likes = many_liked_posts
+    job = LiveStatistics(folder, stored)
+    assert bytes_sent_to_driver(spark, lambda: job.catch_up(likes)) < 600_000
+    assert_rows(job.result().select("n_posts", "mean_likes"), [(100_000, 1.0)] * 2)
