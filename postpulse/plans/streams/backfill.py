@@ -20,12 +20,21 @@ from postpulse.streaming.first_day import FirstDayCounts, posts_and_reactions
 from postpulse.streaming.job import StreamJob
 from postpulse.streaming.learning import TRAINING_DAYS, ModelUpdater, arrivals
 from postpulse.streaming.scoring import PostScorer
-from postpulse.streaming.sources import replay, replay_in_order, replay_partitions
+from postpulse.streaming.sources import (
+    replay,
+    replay_in_order,
+    replay_partitions,
+    replay_state_partitions,
+)
 from postpulse.streaming.statistics import LiveStatistics
 
 
 def _backfill(job: StreamJob, data: Dataset, table: str) -> DataFrame:
-    return job.catch_up(replay(data, table, job.folder), replay_partitions(data.read(table)))
+    return _catch_up(job, replay(data, table, job.folder), data.read(table))
+
+
+def _catch_up(job: StreamJob, stream: DataFrame, replayed: DataFrame) -> DataFrame:
+    return job.catch_up(stream, replay_partitions(replayed), replay_state_partitions(replayed))
 
 
 def stream_feed_ingest(
@@ -89,7 +98,7 @@ def stream_first_day_engagement(
     stream = posts_and_reactions(
         replay(data, "posts", folder), replay(data, "interactions", folder)
     )
-    return FirstDayCounts(folder).catch_up(stream, replay_partitions(data.interactions))
+    return _catch_up(FirstDayCounts(folder), stream, data.interactions)
 
 
 def stream_latest_counters(
@@ -133,7 +142,7 @@ def stream_model_update(
     for new in FileLog(folder).new_rows(data, *tables):
         rows, identity = arrivals(*new), data.fingerprint(*tables)
         for stream in replay_in_order(rows, identity, "arrived_at", folder, updates):
-            updater.catch_up(stream, replay_partitions(rows))
+            _catch_up(updater, stream, rows)
     if model := updater.model:
         model.save(folder / MODEL_FILE)
     return updater.result()

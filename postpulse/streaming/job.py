@@ -1,11 +1,12 @@
 """What all streaming jobs share: checkpointing, exactly-once batches, and running to completion."""
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from postpulse.session import SESSION_LOCK, overridden
+from postpulse.session import SESSION_LOCK, overridden, shuffle_partitions
 from postpulse.storage.location import Location
 from postpulse.storage.workspace import materialize, scratch_scope
 
@@ -25,6 +26,8 @@ _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 # A broadcast passes through the driver, anew for every join of every batch.
 _SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "256k"}
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A stream that ends in stored tables, all kept in one `folder` beside its checkpoint.
@@ -50,42 +53,48 @@ class StreamJob(ABC):
         """The stored result as of the last applied batch."""
 
     def start(
-        self, stream: DataFrame, interval: str | None = None, partitions: int | None = None
+        self,
+        stream: DataFrame,
+        interval: str | None = None,
+        partitions: int | None = None,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
         """Process a batch every `interval`, such as '1 minute'; without one, stop when caught up.
 
-        `partitions` replaces the session's number of shuffle partitions. The first start of a job
-        fixes that number for its state.
+        `partitions` replaces the session's number of shuffle partitions. The state has as many,
+        unless `state_partitions` is given, and keeps the number it had at the job's first start.
         """
         spark = stream.sparkSession
         settings = {key: spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
-        if partitions:
-            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        partitions = partitions or shuffle_partitions(spark)
+        settings[_PARTITIONS_SETTING] = str(state_partitions or partitions)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger)
-            .foreachBatch(self._on_batch)
+            .foreachBatch(partial(self._on_batch, partitions=partitions))
         )
         with SESSION_LOCK, overridden(spark, settings):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
+    def catch_up(
+        self, stream: DataFrame, partitions: int | None = None, state_partitions: int | None = None
+    ) -> DataFrame:
         """Process all that has arrived so far, and return the result."""
-        query = self.start(stream, partitions=partitions)
+        query = self.start(stream, partitions=partitions, state_partitions=state_partitions)
         try:
             query.awaitTermination()
         finally:
             query.stop()
         return self.result()
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _on_batch(self, batch: DataFrame, batch_id: int, partitions: int) -> None:
         with overridden(batch.sparkSession, _SMALL_BROADCASTS), scratch_scope():
             # This commits the state once, whether `store` reads the batch many times or never.
             # A cache would keep the stream's plan, and every task that read it would report the
             # metrics of all state partitions to the driver.
             rows = materialize(batch)
-            with overridden(batch.sparkSession, _ADAPTIVE):
+            with overridden(batch.sparkSession, _ADAPTIVE | {_PARTITIONS_SETTING: str(partitions)}):
                 self.store(rows, batch_id)

@@ -37,6 +37,18 @@ def replay_partitions(table: DataFrame) -> int:
     return min(needed, shuffle_partitions(table.sparkSession))
 
 
+def replay_state_partitions(table: DataFrame) -> int:
+    """The partitions for the state that Spark keeps during a replay of this table.
+
+    Every task of a stateful step reports a metric for each of them, so a batch's reports grow with
+    the square of their number. That number therefore follows the square root of the table's size,
+    less any last wave of tasks that would leave cores idle.
+    """
+    most = 2 * math.isqrt(input_bytes(table) // _MIN_BYTES_PER_PARTITION + 1)
+    wave = min(most, table.sparkSession.sparkContext.defaultParallelism)
+    return min(most - most % wave, replay_partitions(table))
+
+
 def replay(data: Dataset, table: str, job_folder: Location, batches: int = BATCHES) -> DataFrame:
     """A stored table as a stream. A later call on the same folder adds the files that are new.
 

@@ -12,8 +12,10 @@ from postpulse.errors import ConfigurationError
 from postpulse.models.logistic import PopularityModel
 from postpulse.plans.catalog import JOBS
 from postpulse.plans.streams.backfill import stream_latest_counters, stream_model_update
+from postpulse.session import overridden, shuffle_partitions
 from postpulse.sources import schemas
 from postpulse.storage import batches
+from postpulse.streaming import sources
 from postpulse.streaming.alerts import LikeAlerts
 from postpulse.streaming.counts import HourlyCounts, PostCounts
 from postpulse.streaming.first_day import FirstDayCounts, posts_and_reactions
@@ -275,3 +277,59 @@ def test_statistics_of_a_large_batch_send_no_table_to_the_driver(spark, folder,
     job = LiveStatistics(folder, stored)
     assert bytes_sent_to_driver(spark, lambda: job.catch_up(likes)) < 600_000
     assert_rows(job.result().select("n_posts", "mean_likes"), [(100_000, 1.0)] * 2)
+
+
+@pytest.fixture(scope="module")
+def bulky_dir(spark, tmp_path_factory):
+    """100 posts with three likes each. A column of made-up filler brings the likes to 64 MB."""
+    path, time = tmp_path_factory.mktemp("bulky"), "TIMESTAMP_NTZ '2024-01-02'"
+    write_file(path / "posts.parquet", "posts", [(i, 7, "", at("09:00")) for i in range(100)])
+    likes = spark.range(300).selectExpr(
+        "id interaction_id",
+        "id % 100 post_id",
+        "id user_id",
+        "'like' kind",
+        f"{time} ts",
+        f"{time} collected_at",
+        "rpad(id, 213000, 'x') filler",
+    )
+    likes.write.parquet(str(path / "interactions.parquet"), compression="none")
+    return str(path)
+
+
+def backfill_with_many_partitions(spark, name, data_dir):
+    """The result of a backfill, and how much its tasks send back."""
+    results = []
+    with overridden(spark, {"spark.sql.shuffle.partitions": "64"}):
+        sent = bytes_sent_to_driver(spark, lambda: results.append(JOBS[name](spark, data_dir)))
+    return results[0], sent
+
+
+def test_counting_a_large_table_reports_few_metrics(spark, bulky_dir):
+    counted, sent = backfill_with_many_partitions(spark, "stream_post_engagement", bulky_dir)
+    assert_rows(counted.groupBy("likes").count(), [(3, 100)])
+    assert sent < 1_000_000
+
+
+@pytest.mark.parametrize("megabytes", [1, 10, 1_000, 100_000])
+def test_the_state_is_split_by_the_square_root_of_a_table(spark, monkeypatch, megabytes):
+    monkeypatch.setattr(sources, "input_bytes", lambda table: megabytes * 1024**2 - 1)
+    with overridden(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        assert megabytes <= sources.replay_state_partitions(spark.range(1)) ** 2 <= 4 * megabytes
+    assert sources.replay_state_partitions(spark.range(1)) <= shuffle_partitions(spark)
+
+
+def test_the_state_keeps_its_partitions_while_batches_get_their_own(folder, interactions):
+    used = []
+
+    class Watched(HourlyCounts):
+        def store(self, batch, batch_id):
+            used.append(shuffle_partitions(batch.sparkSession))
+            super().store(batch, batch_id)
+
+    likes = [like(number, at("10:00")) for number in range(20)]
+    Watched(folder).catch_up(interactions.deliver(likes[:10]), partitions=5, state_partitions=3)
+    hours = Watched(folder).catch_up(interactions.deliver(likes), partitions=7, state_partitions=2)
+    assert_rows(hours, [(at("10:00"), 20, 0, 0)])
+    assert used == [5, 7]
+    assert (folder / "checkpoint" / "state" / "0").count_entries("[0-9]*") == 3
