@@ -333,3 +333,9 @@ def test_the_state_keeps_its_partitions_while_batches_get_their_own(folder, inte
     assert_rows(hours, [(at("10:00"), 20, 0, 0)])
     assert used == [5, 7]
     assert (folder / "checkpoint" / "state" / "0").count_entries("[0-9]*") == 3
+
+
+def test_statistics_of_a_large_table_report_few_metrics(spark, bulky_dir):
+    periods, sent = backfill_with_many_partitions(spark, "stream_engagement_statistics", bulky_dir)
+    assert_rows(periods.select("n_posts", "mean_likes"), [(100, 3.0)] * 2)
+    assert sent < 1_000_000
