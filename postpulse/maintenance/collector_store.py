@@ -7,21 +7,21 @@ from collections.abc import Collection
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postpulse.errors import SchemaError
 from postpulse.operators.engagement import post_engagement
 from postpulse.operators.relational import union_all
-from postpulse.session import map_concurrently, small_table
+from postpulse.session import map_concurrently, overridden, small_table
 from postpulse.sources import files
 from postpulse.sources.feed import ACCEPTED
 from postpulse.sources.schemas import INTERACTIONS, POSTS
 from postpulse.storage.batches import BatchStore
 from postpulse.storage.clustering import SMALL_PAGES, near_keys
 from postpulse.storage.location import FILES, Location
-from postpulse.storage.workspace import materialize, scratch_scope
+from postpulse.storage.workspace import UNSORTED_WRITES, materialize, scratch_scope
 
 FORMATS = ("csv", "jsonl")
 
@@ -85,16 +85,15 @@ class CollectorStore:
             return 0
 
         spark = inbox.spark
-        parts = map_concurrently(
-            spark, lambda kind: self._parse(kind, [file.path for file in by_kind[kind]]), by_kind
-        )
-        parsed = union_all([small_table(spark, [], _PARSED), *parts])
-        accepted = parsed.where(F.col("status") == ACCEPTED)
+        paths = {kind: [file.path for file in listed] for kind, listed in by_kind.items()}
+        with overridden(spark, UNSORTED_WRITES):
+            parts = map_concurrently(spark, lambda kind: self._parse(kind, paths[kind]), paths)
+            parsed = union_all([small_table(spark, [], _PARSED), *parts])
+            added = map_concurrently(spark, lambda t: self._additions(t, parsed, paths), _RECORDS)
         tables = {
-            "quarantine": parsed.where(F.col("status") != ACCEPTED),
+            "quarantine": parsed.where(F.col("table") == "quarantine"),
             "input_files": small_table(spark, taken, FILES),
         }
-        added = map_concurrently(spark, lambda t: self._additions(t, accepted, by_kind), _RECORDS)
         for additions in added:
             tables |= additions
         self._store.append(self._store.ledger.next_number(), tables, options=SMALL_PAGES | _PACKED)
@@ -110,28 +109,32 @@ class CollectorStore:
         return counted.select("file_format", *posts.columns[:-1], "likes", "comments", n_rejected)
 
     def _parse(self, kind: str, paths: list[str]) -> DataFrame:
-        """The records of some files of one kind, in the columns of `_PARSED` that apply."""
+        """The records of some files of one kind, in the columns of `_PARSED` that apply.
+
+        Those bound for different tables are stored apart, so a filter on `table` reads no others.
+        """
         spark = self._store.folder.spark
         if kind == "jsonl":
+            table = _destination(F.expr("if(record_type = 'post', 'posts', 'interactions')"))
+            lines = files.read_json_lines(spark, paths).withColumn("table", table)
             # A line does not say when it was collected, so it counts as collected at once.
-            return materialize(files.read_json_lines(spark, paths), options=_PACKED).selectExpr(
+            return materialize(lines, ["table"], _PACKED).selectExpr(
                 *("*", "'jsonl' AS file_format", "record_type AS kind"),
                 *("ts AS created_at", "ts AS collected_at"),
-                "if(record_type = 'post', 'posts', 'interactions') AS table",
             )
-        records = materialize(files.read_csv(spark, paths, kind), options=_PACKED)
-        rows = files.with_checked_headers(records)
-        return rows.withColumns({"file_format": F.lit("csv"), "table": F.lit(kind)})
+        records = materialize(files.read_csv(spark, paths, kind), ["status"], _PACKED)
+        rows = files.with_checked_headers(records, len(paths))
+        return rows.withColumns({"file_format": F.lit("csv"), "table": _destination(F.lit(kind))})
 
     def _additions(
-        self, table: str, accepted: DataFrame, kinds: Collection[str]
+        self, table: str, parsed: DataFrame, kinds: Collection[str]
     ) -> dict[str, DataFrame]:
         """The records that the store lacks, divided into those of new ids and rivals.
 
         One shuffle by id settles both: sorted, a copy follows the record that it repeats.
         """
         columns = StructType.fromDDL(_RECORDS[table]).names
-        key, arrived = columns[0], accepted.where(F.col("table") == table).select(*columns)
+        key, arrived = columns[0], parsed.where(F.col("table") == table).select(*columns)
         held = self.records(table)
         if self._store.ledger.numbers():
             held = held.where(near_keys(arrived, key))
@@ -153,7 +156,7 @@ class CollectorStore:
             }
         )
         fresh = compared.where("is_held IS NULL AND NOT is_copy").select(*columns, "is_first")
-        fresh = materialize(fresh, options=_PACKED)
+        fresh = materialize(fresh, ["is_first"], _PACKED)
         added = {
             f"{table}.parquet": fresh.where("is_first"),
             f"rival_{table}": fresh.where("NOT is_first"),
@@ -161,6 +164,11 @@ class CollectorStore:
         return {name: rows.sortWithinPartitions(key) for name, rows in added.items()}
 
 
+def _destination(table: Column) -> Column:
+    """The given table for an accepted record, and the quarantine for any other."""
+    return F.when(F.col("status") == ACCEPTED, table).otherwise("quarantine")
+
+
 def _kind_of(path: str) -> str | None:
     """The table of a CSV file, 'jsonl', or None for any other file."""
     if named := _CSV_FILE.match(path):

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postpulse.session import small_table
 from postpulse.sources import schemas
 from postpulse.sources.feed import ACCEPTED, decode_lines
 from postpulse.storage.location import Location
@@ -91,14 +92,19 @@ def read_csv(spark: SparkSession, paths: Sequence[str], table: str) -> DataFrame
     return judged.withColumn("raw_text", _if_rejected(text))
 
 
-def with_checked_headers(records: DataFrame) -> DataFrame:
+def with_checked_headers(records: DataFrame, n_files: int | None = None) -> DataFrame:
     """Drop the headers from stored rows of `read_csv`, and reject each file that lacks its own.
 
     Its columns could be in any order, so all its records get the status 'bad_header'. The records
     stay where they are; only the names of the files, which the driver has listed, are broadcast.
+    The headers are looked for once, right away. If all `n_files` have theirs, nothing is joined,
+    so a filter on the status still reaches the stored rows.
     """
     names, is_header = records.columns[:-3], F.col("status") == "header"
-    sound = records.where(is_header).selectExpr("file_name", "true AS has_header").distinct()
+    headers = records.where(is_header).selectExpr("file_name", "true").distinct().collect()
+    if len(headers) == n_files:
+        return records.where(~is_header)
+    sound = small_table(records.sparkSession, headers, "file_name string, has_header boolean")
     return (
         records.where(~is_header)
         .join(F.broadcast(sound), "file_name", "left")

@@ -15,6 +15,9 @@ from postpulse.storage.location import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For a write partitioned by a few values: a task keeps a file open for each, and need not sort.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 _cleanups: ContextVar[ExitStack | None] = ContextVar("cleanups", default=None)
 
 

@@ -12,10 +12,11 @@ from postpulse.plans.catalog import JOBS
 from postpulse.plans.loading.exchange import export_collector_files, load_collector_folder
 from postpulse.session import overridden
 from postpulse.storage.location import Location
+from postpulse.storage.workspace import UNSORTED_WRITES
 from tests.support.compare import assert_rows
 from tests.support.datasets import at, write_dataset
 from tests.support.faults import Stopped, stop_before_publishing
-from tests.support.scans import rows_shuffled
+from tests.support.scans import rows_scanned, rows_shuffled
 
 HEADER = "post_id,user_id,content,created_at"
 
@@ -122,3 +123,34 @@ def test_a_delivery_is_shuffled_once(spark, tmp_path, folder, plain_shuffles):
     assert rows_shuffled(spark, lambda: store.load(Location(spark, str(inbox)))) < 1.1 * 5000
     assert_rows(store.read("posts.parquet").groupBy("content").count(), [("a", 5000)])
     assert_rows(store.read("rival_posts").select("post_id", "content"), [(7, "b")])
+
+
+def test_each_step_of_a_load_reads_only_its_own_records(spark, tmp_path, folder):
+    # These records are made up, and the last of each file is corrupted on purpose.
+    time = "2024-01-01T08:00:00"
+    posts = [f"{n},1,a,{time}" for n in range(2000)]
+    like = {"type": "like", "post_id": 1, "ts": time}
+    likes = [json.dumps(like | {"interaction_id": n}) for n in range(2000)]
+    (inbox := tmp_path / "inbox").mkdir()
+    (inbox / "posts.csv").write_text("\n".join([HEADER, *posts, f"7,1,b,{time}", "8,1"]))
+    (inbox / "feed.jsonl").write_text("\n".join([*likes, "{"]))
+    store = CollectorStore(folder)
+
+    # Once parsed, a record is read to be compared and to be stored.
+    assert rows_scanned(spark, lambda: store.load(Location(spark, str(inbox)))) < 2.1 * 4000
+    sizes = {"posts.parquet": 2000, "rival_posts": 1, "interactions.parquet": 2000, "quarantine": 2}
+    assert {name: store.read(name).count() for name in sizes} == sizes
+    assert not any(spark.conf.get(setting, None) for setting in UNSORTED_WRITES)
+
+
+@pytest.mark.parametrize("other_file", ["", HEADER, "2,1,a,2024-01-01T08:00:00"])
+def test_null_ids_repeats_and_a_second_header_in_one_file(spark, tmp_path, folder, other_file):
+    records = [f"{fields},2024-01-01T08:00:00" for fields in ("1,,", '1,,""', ",1,a")]
+    (inbox := tmp_path / "inbox").mkdir()
+    (inbox / "posts-1.csv").write_text("\n".join([HEADER, *records] * 2))
+    (inbox / "posts-2.csv").write_text(other_file)
+
+    found = load_collector_folder(spark, str(inbox), folder.path)
+    n_rejected = 2 if other_file in ("", HEADER) else 3
+    expected = [(1, None, n_rejected), (1, "", n_rejected)]
+    assert_rows(found.select("post_id", "content", "n_rejected"), expected)
