@@ -37,7 +37,8 @@ class BurstRule:
 
     def bursts(self, reactions: DataFrame) -> DataFrame:
         """The bursts among distinct reactions, as spans with `post_id`, `n_hot` and `peak_rate`."""
-        return self.merged(self.growth(reactions.selectExpr("*", "0 AS n_old", "1 AS n_new")))
+        moments = materialize(reactions.selectExpr("post_id", "ts", "0 AS n_old", "1 AS n_new"))
+        return self.merged(self.growth(moments))
 
     def growth(self, moments: DataFrame) -> DataFrame:
         """What new reactions add to the bursts of the old, as spans to be `merged` with those.
@@ -45,6 +46,9 @@ class BurstRule:
         `moments` counts the reactions per `post_id` and `ts` as `n_old` and `n_new`. It needs only
         those within one window of a new one. More reactions never cool a hot one, so each span's
         `n_hot` counts just those that have turned hot, and its `peak_rate` is the raised rate.
+
+        The moments should be stored: they are read twice, the first time for a sample that is drawn
+        before any shuffle.
         """
         sign = F.col("sign")
         at = F.when(sign > 0, F.col("ts")).otherwise(F.col("ts") + F.lit(self.window))
@@ -58,7 +62,7 @@ class BurstRule:
         )
         rates = {"old_rate": F.col("n_old_step"), "peak_rate": F.expr("n_old_step + n_new_step")}
         is_moment = F.isnotnull("n_new")
-        rated = running_totals(materialize(steps), ["post_id"], ["ts"], rates, keep=is_moment)
+        rated = running_totals(steps, ["post_id"], ["ts"], rates, keep=is_moment)
         raised = rated.where(f"peak_rate > old_rate AND peak_rate >= {self.min_rate:d}")
         n_hot = f"n_new + if(old_rate < {self.min_rate:d}, n_old, 0) AS n_hot"
         return as_spans(raised).selectExpr("post_id", "first_at", "last_at", n_hot, "peak_rate")

@@ -2,7 +2,7 @@
 
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postpulse.errors import ConfigurationError
@@ -56,12 +56,12 @@ class BurstAlerts(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         counted = join_posts(batch, self._posts.where(near_keys(batch, "post_id")))
-        arrived = materialize(
-            counted.groupBy(self._slot(), "post_id", "ts").agg(F.count("*").alias("n"))
-        )
+        moments = counted.groupBy(self._slot(), "post_id", "ts").agg(F.count("*").alias("n"))
+        seen = Observation()
+        arrived = materialize(moments.observe(seen, F.max("ts").alias("latest")))
         revised = self._revisions(self._growth(arrived, batch_id), batch_id)
         settings = revised.withColumn("due_at", F.col("last_at") + F.lit(self._rule.window))
-        news = self._timers.advance(batch_id, arrived.agg(F.max("ts")).first()[0], settings)
+        news = self._timers.advance(batch_id, seen.get["latest"], settings)
         news = news.withColumnRenamed("fired", "ended").fillna({"change": "ended"})
         self._moments.merge(batch_id, arrived)
         self._alerts.merge(batch_id, news, {"notices": news.withColumn(BATCH_ID, F.lit(batch_id))})
@@ -85,6 +85,8 @@ class BurstAlerts(StreamJob):
     def _growth(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         beside = F.array(*[F.col("slot") + step * _SLOTS_PER_WINDOW for step in (-1, 0, 1)])
         known = self._moments.read(batch_id, keys=arrived.select(F.explode(beside).alias("slot")))
+        if batch_id:
+            known = materialize(known)
         counts = known.withColumnRenamed("n", "n_old"), arrived.withColumnRenamed("n", "n_new")
         return materialize(self._rule.merged(self._rule.growth(union_all(counts).fillna(0))))
 

@@ -98,3 +98,20 @@ def test_a_folder_keeps_its_rule(folder, posts):
     BurstAlerts(folder, posts)
     with pytest.raises(ConfigurationError, match="min_rate=4"):
         BurstAlerts(folder, posts, BurstRule(min_rate=5))
+
+
+def test_a_batch_is_read_in_few_passes(spark, folder, posts):
+    time = "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 7 MINUTES AS ts"
+    batch = materialize(spark.range(3000).selectExpr("id AS interaction_id", "1L AS post_id", time))
+    job = BurstAlerts(folder, posts)
+    # Four passes find the posts, two the rates, and one stores the moments.
+    assert rows_scanned(spark, lambda: job.store(batch, 0)) < 7.1 * 3000
+    assert_rows(job.result().select("n_hot", "peak_rate", "ended"), [(2997, 9, False)])
+
+
+def test_empty_batches_and_null_keys_leave_alerts_and_clock_alone(table, folder, posts):
+    job, ten = BurstAlerts(folder, posts), at("10:00")
+    odd = [(None, at("23:00")), (99, at("23:00")), (1, None)] * 4
+    for number, rows in enumerate([[], [(1, ten)] * 4, odd[:2], odd, []]):
+        job.store(materialize(table(REACTIONS, [(number, *row) for row in rows])), number)
+    assert_rows(job.notices(), [(1, "opened", 1, ten, ten, 4, 4, False)])
