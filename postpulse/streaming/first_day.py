stream_first_day_engagement: read only the part of a batch in use

Symptom: A batch was scanned whole up to 14 times, mostly by steps that wanted only its posts, and the waiting reactions were looked up again by each step that used them.
Evidence: Rows were told apart by a zone-less time, by which Spark skips no Parquet files. At 0.01 GB the profiler () counted 3,565,797 rows read, 9 sort-merge joins and 27 sorts; its event log has 97 stages.
Fix: Tell posts from reactions by a stored boolean, store early reactions apart from matched ones, and look the released reactions up once. stream_model_update shares the last two.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 858 -> 903 s, shuffle 1.71 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 3.18 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 344 -> 237 MB; at 6 GB of input CPU 3173 -> 3028 s, shuffle 9.94 -> 9.41 GB, spill 0.00 -> 0.00 GB, read 27.40 -> 17.97 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1061 -> 898 s, shuffle 1.64 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 3.21 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 400 -> 270 MB.

@@ -45,9 +45,15 @@ class FirstDayCounts(StreamJob):
         self._matcher = ReactionMatcher(folder / "seen", _POSTS, _REACTIONS)
         self._counts = MergeTable(folder / "first_day_counts", _COUNTS, _add_up)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # A stored batch has its posts and reactions in separate files. Spark skips those of the
+        # other kind by a boolean, but not by a zone-less time.
+        return stream.withColumn("is_post", F.isnotnull("created_at"))
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        posts = batch.where(F.isnotnull("created_at")).select("post_id", "created_at")
-        reactions = batch.where(F.isnull("created_at")).drop("created_at")
+        rows = batch if "is_post" in batch.columns else self.prepare(batch)
+        posts = rows.where("is_post").select("post_id", "created_at")
+        reactions = rows.where("NOT is_post").drop("created_at", "is_post")
         increments = (
             self._matcher.match(posts, reactions, batch_id)
             .where(in_first_day())

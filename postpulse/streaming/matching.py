@@ -1,12 +1,14 @@
 """Pairing streamed reactions with their streamed posts, whichever of them arrives first."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from postpulse.operators.engagement import join_posts
 from postpulse.operators.relational import union_all
+from postpulse.session import overridden
 from postpulse.storage.batches import MergeTable
 from postpulse.storage.location import Location
-from postpulse.storage.workspace import materialize
+from postpulse.storage.workspace import UNSORTED_WRITES, materialize
 
 
 def _still_waiting(rows: DataFrame) -> DataFrame:
@@ -31,10 +33,13 @@ class ReactionMatcher:
         """The reactions that meet their post in this batch, with its columns; also on a replay."""
         known = self._posts.read(before=batch_id, keys=reactions)
         released = self._waiting.read(before=batch_id, keys=posts)
-        matched = materialize(
-            join_posts(reactions.unionByName(released), posts.unionByName(known), "left")
-        )
-        early = matched.where("created_at IS NULL")
+        if batch_id:
+            # Several steps read these. The union puts their lookup under the batch's own settings.
+            released = materialize(reactions.limit(0).unionByName(released))
+        joined = join_posts(reactions.unionByName(released), posts.unionByName(known), "left")
+        with overridden(joined.sparkSession, UNSORTED_WRITES):
+            matched = materialize(joined.withColumn("early", F.isnull("created_at")), ["early"])
+        early = matched.where("early")
         self._posts.merge(batch_id, posts)
         self._waiting.merge(batch_id, union_all([early, released.select("post_id").distinct()]))
-        return matched.where("created_at IS NOT NULL")
+        return matched.where("NOT early").drop("early")

@@ -179,6 +179,31 @@ def test_a_reaction_waits_for_its_post(folder, posts, interactions):
     assert_rows(job.catch_up(stream), [(1, at("09:00"), 1, 0, at("10:00"))])
 
 
+def test_null_keys_and_repeated_ids_in_the_first_day(folder, posts, interactions):
+    job, stream = FirstDayCounts(folder), posts_and_reactions(posts.stream, interactions.stream)
+    nine, ten = at("09:00"), at("10:00")
+    interactions.deliver([like(n, ten, post_id) for n, post_id in enumerate([None, 1, 2, 3])] * 2)
+    job.catch_up(stream)
+    posts.deliver([(None, 7, "", nine), (1, None, None, nine), (2, 7, "", None)])
+    posts.deliver([(4, 7, "", nine)] * 2)
+    expected = [(None, nine, 0, 0, None), (1, nine, 1, 0, ten), (4, nine, 0, 0, None)]
+    assert_rows(job.catch_up(stream), expected)
+
+
+def test_steps_on_posts_do_not_read_the_reactions_of_a_batch(spark, folder, posts, interactions):
+    job, stream = FirstDayCounts(folder), posts_and_reactions(posts.stream, interactions.stream)
+    posts.deliver([(1, 7, "", at("09:00"))])
+    interactions.deliver([like(-1, at("10:00"), post_id=2)])
+    job.catch_up(stream)
+    posts.deliver([(n, 7, "", at("09:00")) for n in (2, 3, 4)])
+    interactions.deliver([like(n, at("10:00"), post_id=1 + n % 4) for n in range(4000)])
+
+    # One pass takes the reactions in, five find their posts, and one counts them.
+    assert rows_scanned(spark, lambda: job.catch_up(stream)) < 7.1 * 4000
+    likes = job.result().select("post_id", "likes")
+    assert_rows(likes, [(1, 1000), (2, 1001), (3, 1000), (4, 1000)])
+
+
 def test_the_model_is_judged_before_it_learns_and_follows_a_change(folder, posts, interactions):
     job = ModelUpdater(folder, training_days=5)
 
